@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     distinct = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-    stored, measured = materialize_and_measure(distinct, edges=F.count("*"))
+    stored, measured = materialize_and_measure(distinct, edges="count(*)")
     return stored, measured["edges"]
 
 
@@ -60,7 +60,7 @@ def trace_roots(nodes: DataFrame, payload: str) -> DataFrame:
     )
     arrived = []
     while True:
-        walking, measured = materialize_and_measure(walking, under_way=F.count("parent"))
+        walking, measured = materialize_and_measure(walking, under_way="count(parent)")
         arrived.append(walking.where(is_root))
         known = reduce(DataFrame.unionByName, arrived)
         if not measured["under_way"]:

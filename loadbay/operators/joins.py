@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.rows import shuffle_partitions
+from loadbay.scratch import materialize_and_measure
 
 _ROWS_PER_SALT = 10_000
 
@@ -11,22 +12,22 @@ _ROWS_PER_SALT = 10_000
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with few rows per key; ``how`` is inner, left, semi or anti.
 
-    The lookup is broadcast if its size is within the session's broadcast limit. Otherwise the most
-    frequent keys of ``rows`` are salted. Adaptive skew handling is not enough here, because it
-    leaves alone any join whose lookup side is an aggregate.
+    The lookup is broadcast if its size is within the session's broadcast limit. Otherwise the keys
+    of ``rows`` are counted, at once, and the most frequent ones are salted. Adaptive skew handling
+    is not enough here, because it leaves alone any join whose lookup side is an aggregate.
     """
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    hot = _hot_keys(rows, on)
+    if _fits_broadcast(rows):
+        return rows.join(lookup, on, how)
+    hot, found = materialize_and_measure(_hot_keys(rows, on), keys="count(*)")
+    if not found["keys"]:
+        return rows.join(lookup, on, how)
     # The input partition is a salt that stays the same when a task is retried and that also
     # separates exact copies of a row.
-    salted = _with_salts(rows, hot, on).withColumn(
-        "_salt", F.spark_partition_id() % F.col("_salts")
-    )
-    copies = _with_salts(lookup, hot, on).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    return salted.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    salted = _with_salt(rows, hot, on, "spark_partition_id() % nvl(_salts, 1)")
+    copies = _with_salt(lookup, hot, on, "explode(sequence(0, nvl(_salts, 1) - 1))")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -35,24 +36,18 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The most frequent keys, one per shuffle partition, and how many salts each gets.
+    """The most frequent keys, at most one per shuffle partition, and how many salts each gets.
 
     Any other key has less than one partition's fair share of the rows and needs no salt.
     """
     partitions = shuffle_partitions(rows)
-    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(partitions))
-    return (
-        rows.groupBy(F.struct(*on).alias("_hot_key"))
-        .count()
-        .where(F.col("count") > _ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(partitions)
-        .select("_hot_key", salts.cast("int").alias("_salts"))
-    )
-
-
-def _with_salts(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+    salts = f"int(least(ceil(count / {_ROWS_PER_SALT}), {partitions})) AS _salts"
+    frequent = rows.groupBy(*on).count().where(f"count > {_ROWS_PER_SALT}")
+    top = frequent.orderBy(F.desc("count")).limit(partitions)
+    return top.select(F.struct(*on).alias("_hot_key"), F.expr(salts))
+
+
+def _with_salt(rows: DataFrame, hot: DataFrame, on: list[str], salt: str) -> DataFrame:
     """Keys are compared as structs, in which null equals null: a hot null key is salted too."""
-    keyed = rows.withColumn("_hot_key", F.struct(*on))
-    joined = keyed.join(F.broadcast(hot), "_hot_key", "left").drop("_hot_key")
-    return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    keyed = rows.withColumn("_hot_key", F.struct(*on)).join(F.broadcast(hot), "_hot_key", "left")
+    return keyed.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")

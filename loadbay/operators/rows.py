@@ -12,9 +12,13 @@ from loadbay.functions.text import is_filled
 _COPIES_PER_TASK = 100_000
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """A column by its literal name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def filter_non_blank(rows: DataFrame, name: str) -> DataFrame:
@@ -32,7 +36,7 @@ def normalize_dates(rows: DataFrame, name: str) -> DataFrame:
 
 def row_digest(names: Iterable[str]) -> Column:
     """A 32-byte stand-in for a wide row in joins and state. Null differs from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*map(column, names))), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, names))), 256))
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -69,9 +73,9 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
 
 def unpivot_as_text(rows: DataFrame, names: list[str]) -> DataFrame:
     """One row (``column_name``, ``value_text``) per row and named column; other columns stay."""
-    others = [column(name) for name in rows.columns if name not in names]
+    others = [quoted(name) for name in rows.columns if name not in names]
     texts = rows.withColumns({name: column(name).cast("string") for name in names})
-    return texts.unpivot(others, [column(name) for name in names], "column_name", "value_text")
+    return texts.unpivot(others, list(map(quoted, names)), "column_name", "value_text")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

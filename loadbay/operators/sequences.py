@@ -35,49 +35,51 @@ def sliced_window(
     by: list[str],
     order: list[str],
     *,
-    running_sum: Mapping[str, Column] | None = None,
-    last_before: Mapping[str, Column] | None = None,
-    first_after: Mapping[str, Column] | None = None,
+    running_sum: Mapping[str, str] | None = None,
+    last_before: Mapping[str, str] | None = None,
+    first_after: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add columns computed along ``order`` within each group of ``by``, whose keys are not null.
 
-    Each mapping names new columns: the sum of a value up to and including the row, its last
-    non-null occurrence before the row, or its first one after the row.
+    Each mapping names new columns and gives their values in SQL: the sum of the value up to and
+    including the row, its last non-null occurrence before the row, or its first one after the row.
     """
     keys = [*by, SLICE]
-    position = F.struct(*order)
-    in_slice, of_slices = Window.partitionBy(*keys), Window.partitionBy(*by)
-    start = Window.unboundedPreceding
-    summary, carried, result = {}, {}, {}
+    summaries, carries, results = [], {}, []
 
     for name, value in (running_sum or {}).items():
-        earlier = F.sum(name).over(of_slices.orderBy(SLICE).rowsBetween(start, -1))
-        summary[name], carried[f"_carried_{name}"] = F.sum(value), earlier
-        local = F.sum(value).over(in_slice.orderBy(*order).rowsBetween(start, 0))
-        result[name] = local + F.coalesce(f"_carried_{name}", F.lit(0))
-
-    for values, direction, pick in ((last_before, F.asc, F.max_by), (first_after, F.desc, F.min_by)):
-        nearer = in_slice.orderBy(*map(direction, order)).rowsBetween(start, -1)
-        further = of_slices.orderBy(direction(SLICE)).rowsBetween(start, -1)
+        summaries.append(f"sum({value}) AS {name}")
+        carries[f"_{name}"] = f"sum({name}) {_over(by, [SLICE], 'ASC', '1 PRECEDING')}"
+        local = f"sum({value}) {_over(keys, order, 'ASC', 'CURRENT ROW')}"
+        results.append(f"{local} + nvl(_{name}, 0) AS {name}")
+
+    for values, direction, nearest in (last_before, "ASC", "max"), (first_after, "DESC", "min"):
         for name, value in (values or {}).items():
-            summary[name] = pick(value, F.when(value.isNotNull(), position))
-            carried[f"_carried_{name}"] = F.last(name, ignorenulls=True).over(further)
-            local = F.last(value, ignorenulls=True).over(nearer)
-            result[name] = F.coalesce(local, f"_carried_{name}")
+            position = f"if(({value}) IS NULL, NULL, struct({', '.join(order)}))"
+            summaries.append(f"{nearest}_by({value}, {position}) AS {name}")
+            carries[f"_{name}"] = f"last({name}, true) {_over(by, [SLICE], direction, '1 PRECEDING')}"
+            local = f"last({value}, true) {_over(keys, order, direction, '1 PRECEDING')}"
+            results.append(f"coalesce({local}, _{name}) AS {name}")
 
-    carries = (
+    carried = (
         rows.groupBy(*keys)
-        .agg(*(value.alias(name) for name, value in summary.items()))
-        .select(*keys, *(value.alias(name) for name, value in carried.items()))
-        .dropna("all", subset=list(carried))
+        .agg(*map(F.expr, summaries))
+        .selectExpr(*keys, *(f"{carry} AS {name}" for name, carry in carries.items()))
+        .dropna("all", subset=list(carries))
     )
-    return rows.join(carries, keys, "left").withColumns(result).drop(*carried)
+    return rows.join(carried, keys, "left").selectExpr("*", *results).drop(*carries)
+
+
+def _over(by: list[str], order: list[str], direction: str, last_row: str) -> str:
+    groups = f"PARTITION BY {', '.join(by)}" if by else ""
+    ordering = ", ".join(f"{name} {direction}" for name in order)
+    return f"OVER ({groups} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
 
 
 def number_rows(rows: DataFrame, by: list[str], order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 1; with no ``by`` columns, those of the whole table."""
     sliced = slice_by_range(rows, *by, *order)
-    return sliced_window(sliced, by, order, running_sum={name: F.lit(1)}).drop(SLICE)
+    return sliced_window(sliced, by, order, running_sum={name: "1"}).drop(SLICE)
 
 
 def number_sessions(spans: DataFrame, by: list[str], gap: timedelta) -> DataFrame:

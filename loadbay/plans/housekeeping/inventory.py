@@ -97,7 +97,7 @@ def copy_origins(events: DataFrame) -> DataFrame:
         slice_by_range(timeline, "key", *order),
         ["key"],
         order,
-        last_before={"last_write": F.when(is_write, F.col("event_id"))},
+        last_before={"last_write": "if(is_write = 1, event_id, NULL)"},
     )
     nodes = seen.where(~is_write | F.isnull("source_key")).select(
         F.col("event_id").alias("node"),

@@ -36,7 +36,7 @@ def identical_files(landing: Landing, feed: Feed) -> DataFrame:
         slice_by_position(texts, F.col("record_no")),
         ["file_name"],
         ["record_no"],
-        running_sum={"place": F.lit(1)},
+        running_sum={"place": "1"},
     )
     digests = (
         numbered.withColumn("placed", F.sha2(F.concat_ws(":", "place", "text"), 256))

@@ -35,7 +35,7 @@ def sample_files(landing: Landing, feed: Feed, one_in: int, seed: int) -> DataFr
         slice_by_position(candidates, F.col("lot") * F.col("file_records")),
         ["file_name"],
         ["lot", "record_no"],
-        running_sum={"rank": F.lit(1)},
+        running_sum={"rank": "1"},
     )
     drawn = ranked.where("rank <= wanted")
     return drawn.select("file_name", "record_no", "record_text", "file_records")

@@ -6,16 +6,18 @@ that table, so a file cannot change between being checked and being loaded.
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadbay.concurrency import side_by_side
 from loadbay.functions.keys import fits_ledger, is_csv
 from loadbay.functions.times import clock_time, utc_now
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, check_records
-from loadbay.operators.rows import column
+from loadbay.operators.rows import quoted
 from loadbay.scratch import materialize, materialize_and_measure
 from loadbay.settings import require
 from loadbay.sinks.database import append_to_tables
@@ -63,7 +65,7 @@ class _Outcome:
 
     @property
     def loaded_files(self) -> DataFrame:
-        return self.report.where(F.col("status") == LOADED)
+        return self.report.where(f"status = '{LOADED}'")
 
 
 def load_prefix(
@@ -118,13 +120,14 @@ def load_within(
     objects = _pending(landing, transaction.read(ledger), policy)
     staged = transaction.stage(target, _checked(landing, objects, feed), "file_name", "fault")
     outcome = _judge(objects, staged.rows, policy, clock)
+    steps = [partial(transaction.append, report_table(ledger), outcome.report)]
     if outcome.loads_any_file:
+        steps.append(partial(record_loads, transaction, ledger, outcome.loaded_files, clock))
         if outcome.loads_every_row:
             transaction.adopt(staged)
         else:
-            transaction.append(target, outcome.rows)
-        record_loads(transaction, ledger, outcome.loaded_files, clock)
-    return transaction.append(report_table(ledger), outcome.report)
+            steps.append(partial(transaction.append, target, outcome.rows))
+    return side_by_side(transaction.spark, *steps)[0]
 
 
 def load_files_into_database(
@@ -173,44 +176,42 @@ def _pending(landing: Landing, ledger: DataFrame, policy: LoadPolicy) -> DataFra
 
 def _checked(landing: Landing, objects: DataFrame, feed: Feed) -> DataFrame:
     records = landing.records(objects.where(is_csv(F.col("file_name"))))
-    return check_records(records, feed).select("file_name", *map(column, feed.columns), "fault")
+    return check_records(records, feed).select("file_name", *map(quoted, feed.columns), "fault")
 
 
 def _judge(objects: DataFrame, checked: DataFrame, policy: LoadPolicy, clock: datetime) -> _Outcome:
-    name, data, bad = F.col("file_name"), F.col("data_records"), F.col("bad_records")
-    counts = checked.groupBy(name).agg(
-        F.count("*").alias("data_records"), F.count("fault").alias("bad_records")
+    name = F.col("file_name")
+    counts = checked.groupBy("file_name").agg(
+        F.expr("count(*) AS data_records"), F.expr("count(fault) AS bad_records")
     )
-    fails = is_csv(name) & (~fits_ledger(name) | (bad * 100 > data * policy.max_bad_percent))
+    too_faulty = F.expr(f"bad_records * 100 > data_records * {policy.max_bad_percent}")
     verdicts, found = materialize_and_measure(
-        objects.select(name).join(counts, "file_name", "left").fillna(0).withColumn("fails", fails),
-        first_failure=F.min(F.when(F.col("fails"), name)),
-        first_success=F.min(F.when(is_csv(name) & ~F.col("fails"), name)),
-        bad_records=F.count_if(bad > 0),
+        objects.select("file_name")
+        .join(counts, "file_name", "left")
+        .fillna(0)
+        .withColumns({"is_csv": is_csv(name), "fails": ~fits_ledger(name) | too_faulty}),
+        first_failure="min(if(is_csv AND fails, file_name, NULL))",
+        first_success="min(if(is_csv AND NOT fails, file_name, NULL))",
+        faulty_files="count_if(bad_records > 0)",
     )
     first_failure, first_success = found["first_failure"], found["first_success"]
 
-    rows, unreached = checked.where(F.isnull("fault")), F.lit(False)
+    rows, unreached = checked.where("fault IS NULL"), F.lit(False)
     loads_any_file = first_success is not None
     if first_failure is not None and policy.stop_at_failure:
         rows, unreached = rows.where(name < first_failure), name > first_failure
         loads_any_file = loads_any_file and first_success < first_failure
     elif first_failure is not None:
-        rows = join_lookup(rows, verdicts.where("fails").select(name), ["file_name"], "anti")
-
-    status = (
-        F.when(~is_csv(name), SKIPPED)
-        .when(unreached, NOT_ATTEMPTED)
-        .when(F.col("fails"), FAILED)
-        .otherwise(LOADED)
-    )
-    report = verdicts.select(
-        name,
-        status.alias("status"),
-        data,
-        bad,
-        F.when(status == LOADED, data - bad).otherwise(0).alias("rows_loaded"),
-        clock_time(clock).alias("run_at"),
+        rows = join_lookup(rows, verdicts.where("fails").select("file_name"), ["file_name"], "anti")
+
+    report = verdicts.withColumns({"unreached": unreached, "run_at": clock_time(clock)}).selectExpr(
+        "file_name",
+        f"""CASE WHEN NOT is_csv THEN '{SKIPPED}' WHEN unreached THEN '{NOT_ATTEMPTED}'
+                 WHEN fails THEN '{FAILED}' ELSE '{LOADED}' END AS status""",
+        "data_records",
+        "bad_records",
+        "if(NOT is_csv OR unreached OR fails, 0, data_records - bad_records) AS rows_loaded",
+        "run_at",
     )
-    loads_every_row = first_failure is None and not found["bad_records"]
+    loads_every_row = first_failure is None and not found["faulty_files"]
     return _Outcome(report, rows, loads_any_file, loads_every_row)

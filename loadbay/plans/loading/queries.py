@@ -1,13 +1,14 @@
 """The loaders, run on a folder of tables. Each loads into a scratch warehouse."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.operators.records import sound_rows
+from loadbay.concurrency import side_by_side
+from loadbay.operators.records import Feed, sound_rows
 from loadbay.plans.loading import repair, salvage
 from loadbay.plans.loading.loader import RESUME, LoadPolicy, load_files
 from loadbay.sales import (
@@ -33,14 +34,14 @@ def scan_files_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the headerless and the headed zone, and say what became of every object."""
     data = Dataset(spark, data_dir)
-    reports = []
-    for prefix, feed in ((DATA, ORDERS_AS_DELIVERED), (EXPORT, ORDERS)):
-        landing = data.landing().under(prefix)
-        report = load_files(landing, feed, data.warehouse(), "orders", "ledger")
-        reports.append(
-            report.select(F.lit(prefix).alias("prefix"), "file_name", "status", "rows_loaded")
-        )
-    return reduce(DataFrame.unionByName, reports)
+
+    def run(prefix: str, feed: Feed) -> DataFrame:
+        report = load_files(data.landing().under(prefix), feed, data.warehouse(), "orders", "ledger")
+        return report.select(F.lit(prefix).alias("prefix"), "file_name", "status", "rows_loaded")
+
+    runs = partial(run, DATA, ORDERS_AS_DELIVERED), partial(run, EXPORT, ORDERS)
+    headerless, headed = side_by_side(spark, *runs)
+    return headerless.unionByName(headed)
 
 
 def ledger_after_reruns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.concurrency import side_by_side
 from loadbay.functions.keys import fits_ledger
 from loadbay.operators.records import Feed, sound_rows
-from loadbay.operators.rows import column
+from loadbay.operators.rows import quoted
 from loadbay.scratch import materialize_and_measure
 from loadbay.sinks.ledger import loads_per_file, record_loads
 from loadbay.sinks.warehouse import Warehouse
@@ -35,12 +36,16 @@ def reload_stale_files(
     """
     with warehouse.transaction() as transaction:
         stale, found = materialize_and_measure(
-            stale_files(landing.csv_files(), transaction.read(ledger)), files=F.count("*")
+            stale_files(landing.csv_files(), transaction.read(ledger)), files="count(*)"
         )
         if not found["files"]:
             return
         rows = sound_rows(landing.records(stale), feed).select(
-            "file_name", *map(column, feed.columns), F.lit(True).alias("reloaded")
+            "file_name", *map(quoted, feed.columns), F.lit(True).alias("reloaded")
+        )
+        recordable = stale.where(fits_ledger(F.col("file_name")))
+        side_by_side(
+            warehouse.spark,
+            lambda: transaction.replace_keys(target, stale.select("file_name"), rows),
+            lambda: record_loads(transaction, ledger, recordable, clock),
         )
-        transaction.replace_keys(target, stale.select("file_name"), rows)
-        record_loads(transaction, ledger, stale.where(fits_ledger(F.col("file_name"))), clock)

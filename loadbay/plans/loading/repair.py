@@ -12,7 +12,7 @@ from loadbay.functions import csv_fields, dates
 from loadbay.functions.text import matches, standardize
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, check_records
-from loadbay.operators.rows import column, evaluate_once, is_text
+from loadbay.operators.rows import evaluate_once, is_text, quoted
 from loadbay.plans.loading.salvage import RECORD_KEY, quarantine_rows
 from loadbay.scratch import materialize
 from loadbay.sinks.warehouse import Warehouse
@@ -50,7 +50,7 @@ def load_repaired_records(
 
         done = F.col("outcome") == "repaired"
         transaction.append(
-            target, retried.where(done).select(*RECORD_KEY, *map(column, feed.columns))
+            target, retried.where(done).select(*RECORD_KEY, *map(quoted, feed.columns))
         )
         entries = retried.select(
             *RECORD_KEY,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, check_records, file_headers, is_sound
-from loadbay.operators.rows import column
+from loadbay.operators.rows import quoted
 from loadbay.scratch import materialize, materialize_and_measure
 from loadbay.sinks.warehouse import Transaction, Warehouse
 from loadbay.sources.landing import Landing
@@ -25,11 +25,17 @@ def load_with_quarantine(
     with warehouse.transaction() as transaction:
         checked, read = materialize_and_measure(
             checked.withColumn("record_text", F.when(faulty, F.col("record_text"))),
-            records=F.count("*"),
+            records="count(*)",
         )
-        good = checked.where(~faulty).select(*RECORD_KEY, *map(column, feed.columns))
-        stored = _append_counted(transaction, target, good)
-        stored += _append_counted(transaction, quarantine, quarantine_rows(checked))
+        tables = {
+            target: checked.where(~faulty).select(*RECORD_KEY, *map(quoted, feed.columns)),
+            quarantine: quarantine_rows(checked),
+        }
+        counters = {table: Observation() for table in tables}
+        transaction.append_all(
+            {table: rows.observe(counters[table], F.count("*")) for table, rows in tables.items()}
+        )
+        stored = sum(count for counter in counters.values() for count in counter.get.values())
         if stored != read["records"]:
             raise RuntimeError(f"read {read['records']} records but stored {stored}")
 
@@ -43,12 +49,6 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
     )
 
 
-def _append_counted(transaction: Transaction, table: str, rows: DataFrame) -> int:
-    written = Observation()
-    transaction.append(table, rows.observe(written, F.count("*").alias("rows")))
-    return written.get["rows"]
-
-
 def load_by_header_names(
     landing: Landing,
     feed: Feed,
@@ -68,13 +68,17 @@ def load_by_header_names(
         usable = layouts.where(F.isnull("reason")).select("file_name", "width", "offsets")
         records = join_lookup(landing.unmatched_records(), usable, ["file_name"])
         checked = check_records(records, feed, by_layout=True)
-        columns = [*RECORD_KEY, *map(column, feed.columns)]
+        columns = [*RECORD_KEY, *map(quoted, feed.columns)]
         checked = materialize(checked.select(*columns, "fault"))
 
-        transaction.append(target, checked.where(is_sound()).select(*columns))
-        bad_records = checked.where(~is_sound()).select(*RECORD_KEY, F.col("fault").alias("reason"))
+        bad_records = checked.where(~is_sound()).selectExpr(*RECORD_KEY, "fault AS reason")
         bad_files = layouts.where(F.isnotnull("reason")).select("file_name", "reason")
-        transaction.append(left_out, bad_records.unionByName(bad_files, allowMissingColumns=True))
+        transaction.append_all(
+            {
+                target: checked.where(is_sound()).select(*columns),
+                left_out: bad_records.unionByName(bad_files, allowMissingColumns=True),
+            }
+        )
 
 
 def file_layouts(landing: Landing, feed: Feed, required: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.dates import normalize_date
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, sound_rows
-from loadbay.operators.rows import column, normalize_dates, repeat_rows
+from loadbay.operators.rows import column, normalize_dates, quoted, repeat_rows
 from loadbay.scratch import materialize, materialize_and_measure
 from loadbay.sinks.ledger import LEDGER_SCHEMA
 from loadbay.sinks.warehouse import Warehouse
@@ -20,7 +20,7 @@ def deduplicate(warehouse: Warehouse, table: str, feed: Feed) -> None:
     with warehouse.transaction() as transaction:
         rows = normalize_dates(transaction.read(table), feed.date_column)
         weight = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
-        distinct = rows.groupBy(*map(column, feed.columns)).agg(F.sum(weight).alias("copies"))
+        distinct = rows.groupBy(*map(quoted, feed.columns)).agg(F.sum(weight).alias("copies"))
         transaction.replace(table, distinct)
 
 
@@ -40,7 +40,7 @@ def undo_repeated_loads(
         first = first.join(landing.csv_files(), "file_name", "semi")
         surplus = join_lookup(loads, first, ["file_name"]).where("id > first_id")
         surplus, found = materialize_and_measure(
-            surplus.join(transaction.read(undone), "id", "anti"), loads=F.count("*")
+            surplus.join(transaction.read(undone), "id", "anti"), loads="count(*)"
         )
         if not found["loads"]:
             date = feed.date_column

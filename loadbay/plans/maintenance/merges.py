@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, check_records
-from loadbay.operators.rows import column, latest_per_key
+from loadbay.operators.rows import column, latest_per_key, quoted
 from loadbay.operators.sequences import slice_by_range, sliced_window
 from loadbay.scratch import materialize
 from loadbay.sinks.warehouse import Warehouse
@@ -30,7 +30,7 @@ def upsert_files(
     order = ["last_modified", "file_name", "record_no"]
     checked = check_records(records, feed).select(
         *order,
-        *map(column, feed.columns),
+        *map(quoted, feed.columns),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("record_text")).alias("record_text"),
     )
@@ -84,16 +84,16 @@ def status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
     states = snapshot.unionByName(logged.distinct()).withColumn("in_log", F.isnotnull("change_id"))
     by, order = ["order_number"], ["in_log", "change_id"]
-    state = F.struct("order_status", "is_deleted")
+    state = "struct(order_status, is_deleted)"
     compared = sliced_window(
         slice_by_range(states, *by, *order), by, order, last_before={"previous": state}
     )
     versions = sliced_window(
-        compared.where(~state.eqNullSafe(F.col("previous"))),
+        compared.where(f"{state} IS DISTINCT FROM previous"),
         by,
         order,
-        running_sum={"version_no": F.lit(1)},
-        first_after={"next": F.struct("valid_from")},
+        running_sum={"version_no": "1"},
+        first_after={"next": "struct(valid_from)"},
     )
     return versions.select(
         "order_number",

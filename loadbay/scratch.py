@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.settings import MissingSettings
 from loadbay.storage import Location, WorkFolders
@@ -44,15 +45,21 @@ def scratch_scope() -> Iterator[None]:
             _scope.reset(token)
 
 
+def write_parquet(rows: DataFrame, folder: Location, *partition_by: str) -> None:
+    """Fill a new folder. Nothing reads it before the call returns, so it needs no marker file."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder.uri, partitionBy=list(partition_by) or None)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table."""
+    """Compute ``rows`` once and return them as a stored table, read by the given session."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder.uri)
+    write_parquet(rows, folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.uri)
 
 
-def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """As ``materialize``, also returning aggregates taken during the same pass."""
+def materialize_and_measure(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
+    """As ``materialize``, also returning SQL aggregates taken during the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
+    named = [F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get

@@ -38,11 +38,10 @@ def new_entries(files: DataFrame, ledger: DataFrame, clock: datetime | None = No
     All share one time, ``clock`` or now. A name that is null or too long fails the job.
     """
     name = F.col("file_name")
-    refusal = F.raise_error(F.format_string("the ledger cannot hold the name %s", name))
+    refusal = F.expr("raise_error(format_string('the ledger cannot hold the name %s', file_name))")
     names = files.select(F.when(fits_ledger(name), name).otherwise(refusal).alias("file_name"))
-    last_id = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     return number_rows(names, [], ["file_name"], "id").select(
-        (F.col("id") + last_id).alias("id"),
+        (F.col("id") + ledger.selectExpr("nvl(max(id), 0)").scalar()).alias("id"),
         "file_name",
         clock_time(clock or utc_now()).alias("load_timestamp"),
     )

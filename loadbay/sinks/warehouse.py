@@ -10,25 +10,26 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadbay.concurrency import side_by_side
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.rows import column
-from loadbay.scratch import scratch_scope
+from loadbay.operators.rows import column, quoted
+from loadbay.scratch import scratch_scope, write_parquet
 from loadbay.storage import Location, WorkFolders
 
 Change = Callable[[DataFrame], DataFrame]
 
 _TABLE_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
 _WRITE = "_write"
-_WRITE_ID = f".*/{_WRITE}=([0-9a-f]+)"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -104,7 +105,7 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         names = self.schema(table).fieldNames()
-        return self._scan(table, self.folders(table)).select(*map(column, names))
+        return self._scan(table, self.folders(table)).select(*map(quoted, names))
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema(table))
@@ -143,21 +144,22 @@ class Transaction(Snapshot):
 
     def stage(self, table: str, rows: DataFrame, *extra: str) -> Staged:
         """Write rows in the table's form, plus ``extra`` columns that its readers never see."""
-        given = set(rows.columns)
-        conformed = (
-            (column(field.name) if field.name in given else F.lit(None)).cast(field.dataType)
-            for field in self.schema(table)
-        )
-        names = self.schema(table).fieldNames()
-        extra = [name for name in extra if name not in names]
-        rows = rows.select(*conformed, *extra).toDF(*names, *extra)
+        given = {field.name: field.dataType for field in rows.schema}
+
+        def conformed(field: T.StructField) -> Column | str:
+            if given.get(field.name) == field.dataType:
+                return quoted(field.name)
+            value = column(field.name) if field.name in given else F.lit(None)
+            return value.cast(field.dataType).alias(field.name)
 
+        schema = self.schema(table)
+        rows = rows.select(*map(conformed, schema), *(n for n in extra if n not in schema.names))
         folder = self._unpublished.new(self._location / table, f"{_WRITE}=")
         partition_by = self._tables[table]["partition_by"]
         if partition_by:
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder.uri)
+            write_parquet(rows.hint("rebalance", partition_by), folder, partition_by)
         else:
-            rows.write.parquet(folder.uri)
+            write_parquet(rows, folder)
         staged = Staged(table, folder, self.spark.read.schema(rows.schema).parquet(folder.uri))
         self._staged.append(staged)
         return staged
@@ -181,6 +183,10 @@ class Transaction(Snapshot):
         self.adopt(staged)
         return staged.rows
 
+    def append_all(self, appends: Mapping[str, DataFrame]) -> None:
+        """Append to several tables, writing them side by side."""
+        side_by_side(self.spark, *(partial(self.append, *entry) for entry in appends.items()))
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the table's rows and columns. It keeps its partitioning unless given another."""
         previous = self._tables.pop(table, {})
@@ -220,10 +226,11 @@ class Transaction(Snapshot):
         entry, uris = self._tables[table], self.folders(table)
         if not uris:
             return []
-        write_id = F.regexp_extract("_metadata.file_path", _WRITE_ID, 1)
-        tagged = self._scan(table, uris).withColumn(_WRITE, write_id)
-        ids = {row[0] for row in affected(tagged).select(_WRITE).distinct().collect()}
-        hit = {uri for uri in uris if "".join(re.findall(_WRITE_ID, uri)) in ids}
+        # The same rule names the write on both sides. Attached files share one name, their scheme.
+        write = f"substring_index(substring_index(_metadata.file_path, '/{_WRITE}=', -1), '/', 1)"
+        tagged = self._scan(table, uris).withColumn(_WRITE, F.expr(write))
+        writes = {row[0] for row in affected(tagged).select(_WRITE).distinct().collect()}
+        hit = {uri for uri in uris if uri.split(f"/{_WRITE}=")[-1].split("/")[0] in writes}
         entry["folders"] = [f for f in entry["folders"] if self._uri(table, f) not in hit]
         return sorted(hit)
 

@@ -74,6 +74,9 @@ class Bucket(Landing):
             partial(_read_spans, self.root, self._pattern()),
             "file_name string, record_no bigint, record_text binary",
         )
+        if min(largest or 0, self.split_bytes) * cores(files) > 4 * (effort or 0):
+            # A small load that is mostly one file: share out the parsing, which costs the most.
+            records = records.repartition(cores(files), "record_no")
         return records.withColumn("record_text", F.col("record_text").cast("string"))
 
     def _pattern(self) -> re.Pattern[bytes]:

@@ -161,7 +161,7 @@ def match_uploads_to_loads(
             slice_by_range(touched, "object_key", *order),
             ["object_key"],
             order,
-            first_after={"load": F.when(F.col("is_load"), F.struct("time", "id"))},
+            first_after={"load": "if(is_load, struct(time, id), NULL)"},
         )
         in_time = F.col("load.time") <= F.col("time") + F.lit(LOAD_DEADLINE)
         load = F.when(in_time, F.col("load"))

@@ -33,8 +33,7 @@ def stream_reject_monitor(
 ) -> DataFrame:
     """Running counts of faults per sender, to notice a broken feed early."""
     data, warehouse = _open(spark, data_dir, warehouse)
-    records = by_file_name(data.stream("landing_records"))
-    files.monitor_rejects(records, ORDERS, warehouse, "rejects").awaitTermination()
+    files.monitor_rejects(data.record_stream(), ORDERS, warehouse, "rejects").awaitTermination()
     return warehouse.read("rejects")
 
 
@@ -43,8 +42,7 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Daily sales totals from arriving records, counting resent rows once."""
     data, warehouse = _open(spark, data_dir, warehouse)
-    records = by_file_name(data.stream("landing_records"))
-    files.total_daily_sales(records, warehouse, "daily_sales").awaitTermination()
+    files.total_daily_sales(data.record_stream(), warehouse, "daily_sales").awaitTermination()
     return warehouse.read("daily_sales")
 
 
