@@ -5,6 +5,8 @@ null, ``""`` is empty text and nothing is trimmed. Spark's CSV parser is too for
 with: it accepts broken quoting, rounds surplus decimals and reads ``"\\N"`` as null.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,13 +20,13 @@ DELIMITERS = {"comma": ",", "semicolon": ";", "bar": "|", "tab": "\t"}
 
 # The quantifiers are possessive, so that long fields neither backtrack nor exhaust the stack.
 QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
-FIELD = rf'(?:{QUOTED_FIELD}|(?!")[^,\r\n]*+)'
+FIELD = rf'(?:(?!")[^,\r\n]*+|{QUOTED_FIELD})'
 RECORD = f"{FIELD}(?:,{FIELD})*+"
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = rf"{_DAY}(?:[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?)?"
 _VALUE_FORMS = {
-    T.IntegralType: "-?[0-9]+",
+    T.IntegralType: "-?[0-9]++",
     T.FractionalType: r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN|-?Infinity",
     T.BooleanType: "(?i:true|false|t|f|1|0)",
     T.DateType: _DAY,
@@ -33,12 +35,28 @@ _VALUE_FORMS = {
 }
 
 
-def split_record(text: Column) -> Column:
-    """The record's fields, still quoted; null if its quoting or its encoding is broken."""
-    plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({FIELD})"))
-    split = F.when(plain, F.split(text, ",")).when(matches(text, RECORD), fields)
-    return F.when(F.is_valid_utf8(text), split)
+def split_record(text: Column, form: str = RECORD) -> Column:
+    """The record's fields, still quoted; null unless it is valid UTF-8 of the given form."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({FIELD})"))
+    fields = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+    return F.when(has_form(text, form), fields)
+
+
+def has_form(text: Column, form: str) -> Column:
+    return matches(text, form) & F.is_valid_utf8(text)
+
+
+def record_form(schema: T.StructType, null_marker: str | None = NULL_MARKER) -> str:
+    """A pattern for records whose every field is null or is written as its column's type is."""
+    null = f"{re.escape(null_marker)}|" if null_marker else ""
+
+    def field_form(data_type: T.DataType) -> str:
+        if isinstance(data_type, T.StringType):
+            return FIELD
+        value = _value_form(data_type)
+        return f'(?:{value}|"(?:{value})"|{null})'
+
+    return ",".join(field_form(field.dataType) for field in schema)
 
 
 def field_value(field: Column, null_marker: str | None = NULL_MARKER) -> Column:

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import is_filled, matches
 
 _YEAR = "(?!0000)[0-9]{4}"
-_US_DATE = rf"(?s)\A(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/({_YEAR})(?: .*)?\z"
+_US_DATE = rf"\A(?:0?[1-9]|1[0-2])/(?:0?[1-9]|[12][0-9]|3[01])/{_YEAR}(?: |\z)"
 _ISO_DAY = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def parse_us_date(text: Column) -> Column:
     """The day that a US date names, else null. Impossible days never roll over."""
-    reordered = F.regexp_replace(text, _US_DATE, "$3-$1-$2")
+    month_and_day = F.substring_index(text, "/", 2)
+    year = F.substring(text, F.length(month_and_day) + 2, 4)
+    reordered = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-")))
     return F.when(text.rlike(_US_DATE), reordered.try_cast("date"))
 
 
@@ -48,7 +50,8 @@ def format_timestamp_text(day: Column) -> Column:
 
 
 def format_us_date(day: Column) -> Column:
-    return F.regexp_replace(day.cast("string"), r"\A(.+)-(..)-(..)\z", "$2/$3/$1")
+    iso = day.cast("string")
+    return F.concat(iso.substr(-5, 2), F.lit("/"), iso.substr(-2, 2), F.lit("/"), iso.substr(1, 4))
 
 
 def format_month(day: Column) -> Column:

@@ -5,7 +5,7 @@ generated JVM code and without a shuffle, so a fault never spreads and file size
 """
 
 from dataclasses import dataclass, replace
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,19 @@ from pyspark.sql import types as T
 
 from loadbay.functions import dates
 from loadbay.functions.csv_fields import (
+    FIELD,
     NULL_MARKER,
+    RECORD,
     field_value,
+    has_form,
     header_names,
+    record_form,
     split_record,
     typed_value,
 )
 from loadbay.functions.keys import is_under
-from loadbay.functions.text import is_filled
-from loadbay.operators.rows import column, evaluate_once, is_text
+from loadbay.functions.text import is_filled, matches
+from loadbay.operators.rows import column, evaluate_once, is_text, quoted
 
 BROKEN_QUOTING = "broken_quoting"
 WRONG_WIDTH = "wrong_width"
@@ -29,7 +33,7 @@ BAD_VALUE = "bad_value"
 BAD_DATE = "bad_date"
 FAULTS = (BROKEN_QUOTING, WRONG_WIDTH, BAD_VALUE, BAD_DATE)
 
-_RESERVED = {"file_name", "record_no", "record_text", "fault", "fault_column", "row_day"}
+_RESERVED = {"file_name", "record_no", "record_text", "fault", "row_day"}
 
 
 @dataclass(frozen=True)
@@ -112,58 +116,72 @@ def header_columns(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def check_records(records: DataFrame, feed: Feed, *, by_layout: bool = False) -> DataFrame:
-    """The data records with the feed's columns, typed and with normalized dates, and a verdict.
+def check_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """The data records with the feed's columns, bound by position, and a verdict.
 
-    ``fault`` is the first of ``FAULTS`` that applies, or null; ``fault_column`` is the leftmost
-    column to blame; ``row_day`` is the day that the date column names. Fields bind by position,
-    or, with ``by_layout``, through each record's ``width`` and zero-based ``offsets`` columns.
+    ``fault`` is the first of ``FAULTS`` that applies, or null. The columns hold the typed values
+    of sound records, with the date normalized; ``row_day`` is the day that this date names.
     """
-    texts, values, misfit, fault = _expressions(feed, by_layout)
-    rows = with_fields(data_records(records, feed)).withColumns(texts).withColumns(values)
-    rows = evaluate_once(rows.withColumn("fault_column", misfit), "fault", fault)
-    reason = F.col("fault")
-    blamed = F.when(reason == BAD_VALUE, F.col("fault_column"))
-    finished = {"fault_column": blamed.when(reason == BAD_DATE, feed.date_column)}
-    if feed.date_column:
-        date = column(feed.date_column)
-        rewritten = F.when(date.contains("/"), dates.format_timestamp_text(F.col("row_day")))
-        finished[feed.date_column] = F.coalesce(rewritten, date)
-    return rows.withColumns(finished).drop("_fields", *texts)
+    fields, texts, values, fault, normalized = _expressions(feed)
+    rows = evaluate_once(data_records(records, feed), "_fields", fields)
+    rows = evaluate_once(rows.select("*", *texts).select("*", *values), "fault", fault)
+    return rows.select(*map(quoted, records.columns), *normalized, "row_day", "fault")
 
 
 def is_sound() -> Column:
     """A sound record has the right fields in the right types; its date may still be bad."""
-    return F.col("fault").isNull() | (F.col("fault") == BAD_DATE)
+    return F.expr(f"fault IS NULL OR fault = '{BAD_DATE}'")
 
 
 def sound_rows(records: DataFrame, feed: Feed) -> DataFrame:
     return check_records(records, feed).where(is_sound())
 
 
+def with_blamed_column(faulty: DataFrame, feed: Feed) -> DataFrame:
+    """Add ``column_name``: the leftmost column behind a bad value or date, else null."""
+    return with_fields(faulty).withColumn("column_name", _blame(feed)).drop("_fields")
+
+
 @cache
-def _expressions(feed: Feed, by_layout: bool) -> tuple[dict, dict, Column, Column]:
-    """Built once per feed, as it takes some hundred calls into the JVM."""
-    texts, values, misfits = {}, {}, []
+def _expressions(feed: Feed) -> tuple[Column, list, list, Column, list]:
+    """Built once per feed, as that takes some hundred calls into the JVM.
+
+    One pattern admits nearly all sound records. Only those that it turns away are looked at
+    again, to tell what is wrong with them.
+    """
+    record = F.col("record_text")
+    fields = split_record(record, record_form(feed.schema, feed.null_marker))
+    texts, values, normalized, out_of_range = [], [], [], F.lit(False)
+    day = F.lit(None).cast("date")
     for index, field in enumerate(feed.schema):
-        offset = F.get("offsets", index) if by_layout else index
-        texts[f"_text_{index}"] = field_value(F.get("_fields", offset), feed.null_marker)
-        text = F.col(f"_text_{index}")
-        values[field.name] = typed_value(text, field.dataType)
+        texts.append(field_value(F.get("_fields", index), feed.null_marker).alias(f"_text_{index}"))
+        text, value = F.col(f"_text_{index}"), column(field.name)
+        values.append(text.try_cast(field.dataType).alias(field.name))
         if not is_text(field):
-            misfits.append((text.isNotNull() & column(field.name).isNull(), field.name))
+            out_of_range |= text.isNotNull() & value.isNull()
         if field.name == feed.date_column:
-            values["row_day"] = dates.parse_day(text)
-    values.setdefault("row_day", F.lit(None).cast("date"))
-
-    none = F.when(F.lit(False), F.lit(None).cast("string"))
-    misfit = reduce(lambda cases, case: cases.when(*case), misfits, none)
-    width = F.col("width") if by_layout else len(feed.columns)
-    fault = (
-        F.when(F.col("_fields").isNull(), BROKEN_QUOTING)
-        .when(F.size("_fields") != width, WRONG_WIDTH)
-        .when(F.col("fault_column").isNotNull(), BAD_VALUE)
+            day = dates.parse_day(text)
+            rewritten = F.when(value.contains("/"), dates.format_timestamp_text(F.col("row_day")))
+            value = F.coalesce(rewritten, value).alias(field.name)
+        normalized.append(value)
+
+    malformed = (
+        F.when(~has_form(record, RECORD), BROKEN_QUOTING)
+        .when(~matches(record, ",".join([FIELD] * len(feed.columns))), WRONG_WIDTH)
+        .otherwise(BAD_VALUE)
     )
+    fault = F.when(F.isnull("_fields"), malformed).when(out_of_range, BAD_VALUE)
     if feed.date_column:
         fault = fault.when(is_filled(column(feed.date_column)) & F.isnull("row_day"), BAD_DATE)
-    return texts, values, misfit, fault
+    return fields, texts, [*values, day.alias("row_day")], fault, normalized
+
+
+@cache
+def _blame(feed: Feed) -> Column:
+    fault = F.col("fault")
+    blame = F.when(fault == BAD_DATE, feed.date_column).when(fault != BAD_VALUE, None)
+    for index, field in enumerate(feed.schema):
+        if not is_text(field):
+            text = field_value(F.get("_fields", index), feed.null_marker)
+            blame = blame.when(text.isNotNull() & typed_value(text, field.dataType).isNull(), field.name)
+    return blame.cast("string")

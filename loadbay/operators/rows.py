@@ -1,7 +1,5 @@
 """Small row-level operators shared by the jobs."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,11 +32,6 @@ def normalize_dates(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, normalize_date(column(name)))
 
 
-def row_digest(names: Iterable[str]) -> Column:
-    """A 32-byte stand-in for a wide row in joins and state. Null differs from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, names))), 256))
-
-
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters cannot inline.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.dates import parse_day
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import sound_rows
-from loadbay.operators.rows import normalize_dates, row_digest, unpivot_as_text
+from loadbay.operators.rows import normalize_dates, unpivot_as_text
 from loadbay.sales import MONEY, ORDER_COLUMNS, ORDER_DATE, ORDER_LINE, ORDERS, amount, total_amount
 from loadbay.sinks.ledger import loads_per_file, recorded_files
 from loadbay.sources.landing import Landing
@@ -39,14 +39,16 @@ def repeated_loads(landing: Landing, ledger: DataFrame) -> DataFrame:
 def verify_loads(landing: Landing, ledger: DataFrame, stored: DataFrame) -> DataFrame:
     """Per CSV file in the ledger: how many of its sound records are in the warehouse."""
     files = recorded_files(landing.csv_files(), ledger)
-    digest = row_digest(ORDER_COLUMNS).alias("digest")
+    # Inside a struct, null equals null.
+    row = F.struct(*ORDER_COLUMNS).alias("row")
     delivered = (
         sound_rows(landing.records(files), ORDERS)
-        .groupBy("file_name", digest)
+        .groupBy("file_name", *ORDER_COLUMNS)
         .agg(F.count("*").alias("records"), F.min("record_no").alias("first_record"))
+        .select("file_name", row, "records", "first_record")
     )
-    present = normalize_dates(stored, ORDER_DATE).select(digest, F.lit(True).alias("found"))
-    matched = join_lookup(delivered, present.distinct(), ["digest"], "left")
+    present = normalize_dates(stored, ORDER_DATE).select(*ORDER_COLUMNS).distinct()
+    matched = join_lookup(delivered, present.select(row, F.lit(True).alias("found")), ["row"], "left")
     counts = matched.groupBy("file_name").agg(
         F.sum("records").alias("sound_records"),
         F.sum(F.when(F.col("found"), F.col("records"))).alias("found_records"),

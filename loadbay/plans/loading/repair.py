@@ -13,7 +13,7 @@ from loadbay.functions.text import matches, standardize
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, check_records
 from loadbay.operators.rows import evaluate_once, is_text, quoted
-from loadbay.plans.loading.salvage import RECORD_KEY, quarantine_rows
+from loadbay.plans.loading.salvage import RECORD_KEY
 from loadbay.scratch import materialize
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.landing import Landing
@@ -40,7 +40,8 @@ def load_repaired_records(
     (with ``repairs`` and ``repaired_text``), ``repeated_header`` or ``left``.
     """
     with warehouse.transaction() as transaction:
-        rejected = materialize(quarantine_rows(check_records(landing.records(), feed)))
+        faulty = check_records(landing.records(), feed).where("fault IS NOT NULL")
+        rejected = materialize(faulty.selectExpr(*RECORD_KEY, "fault AS reason", "record_text"))
         headers = landing.unmatched_records().where(feed.is_header())
         mended = mend_records(rejected, headers, feed).withColumnRenamed("record_text", "original")
         retried = check_records(mended.withColumnRenamed("repaired_text", "record_text"), feed)
@@ -74,7 +75,7 @@ def mend_records(rejected: DataFrame, headers: DataFrame, feed: Feed) -> DataFra
         indexes = [i for i, field in enumerate(feed.schema) if isinstance(field.dataType, kind)]
         rows = _edit_cells(rows, name, indexes, _replacing(pattern, replacement))
     typed = [i for i, field in enumerate(feed.schema) if not is_text(field)]
-    rows = _edit_cells(rows, "blank_to_null", typed, _null_if_blank)
+    rows = _edit_cells(rows, "blank_to_null", typed, _null_if(" *"))
     if feed.date_column:
         rows = _mend_dates(rows, feed.columns.index(feed.date_column))
     text = F.array_join(F.transform("cells", csv_fields.format_field), ",")
@@ -171,7 +172,8 @@ def _mend_dates(rows: DataFrame, index: int) -> DataFrame:
     def full_date(text: Column) -> Column:
         return F.coalesce(dates.format_timestamp_text(dates.parse_iso_day(text)), text)
 
-    rows = _edit_cells(rows, "blank_to_null", [index], _null_if_blank)
+    # Unlike an empty number, an empty date is a valid value.
+    rows = _edit_cells(rows, "blank_to_null", [index], _null_if(" +"))
     rows = materialize(_edit_cells(rows, "date_without_time", [index], full_date))
     date = F.get("cells", index)
     us, swapped = dates.parse_us_date(date), dates.parse_day_first_date(date)
@@ -193,8 +195,8 @@ def _replacing(pattern: str, replacement: str):
     return lambda text: F.regexp_replace(text, pattern, replacement)
 
 
-def _null_if_blank(text: Column) -> Column:
-    return F.when(~matches(text, " +"), text)
+def _null_if(pattern: str):
+    return lambda text: F.when(~matches(text, pattern), text)
 
 
 def _edit_cells(rows: DataFrame, repair: str, indexes: list[int], edit) -> DataFrame:

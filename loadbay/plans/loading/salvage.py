@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadbay.functions.csv_fields import split_record
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.records import Feed, check_records, file_headers, is_sound
-from loadbay.operators.rows import quoted
+from loadbay.operators.records import (
+    BROKEN_QUOTING,
+    WRONG_WIDTH,
+    Feed,
+    check_records,
+    data_records,
+    file_headers,
+    is_sound,
+    with_blamed_column,
+)
+from loadbay.operators.rows import evaluate_once, quoted
 from loadbay.scratch import materialize, materialize_and_measure
 from loadbay.sinks.warehouse import Transaction, Warehouse
 from loadbay.sources.landing import Landing
@@ -29,7 +39,7 @@ def load_with_quarantine(
         )
         tables = {
             target: checked.where(~faulty).select(*RECORD_KEY, *map(quoted, feed.columns)),
-            quarantine: quarantine_rows(checked),
+            quarantine: quarantine_rows(checked, feed),
         }
         counters = {table: Observation() for table in tables}
         transaction.append_all(
@@ -40,13 +50,9 @@ def load_with_quarantine(
             raise RuntimeError(f"read {read['records']} records but stored {stored}")
 
 
-def quarantine_rows(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("fault").isNotNull()).select(
-        *RECORD_KEY,
-        F.col("fault").alias("reason"),
-        F.col("fault_column").alias("column_name"),
-        "record_text",
-    )
+def quarantine_rows(checked: DataFrame, feed: Feed) -> DataFrame:
+    faulty = with_blamed_column(checked.where("fault IS NOT NULL"), feed)
+    return faulty.selectExpr(*RECORD_KEY, "fault AS reason", "column_name", "record_text")
 
 
 def load_by_header_names(
@@ -67,9 +73,9 @@ def load_by_header_names(
         layouts = materialize(file_layouts(landing, feed, required))
         usable = layouts.where(F.isnull("reason")).select("file_name", "width", "offsets")
         records = join_lookup(landing.unmatched_records(), usable, ["file_name"])
-        checked = check_records(records, feed, by_layout=True)
+        checked = check_records(_in_feed_order(data_records(records, feed), feed), feed)
         columns = [*RECORD_KEY, *map(quoted, feed.columns)]
-        checked = materialize(checked.select(*columns, "fault"))
+        checked = materialize(checked.selectExpr(*columns, "coalesce(layout_fault, fault) AS fault"))
 
         bad_records = checked.where(~is_sound()).selectExpr(*RECORD_KEY, "fault AS reason")
         bad_files = layouts.where(F.isnotnull("reason")).select("file_name", "reason")
@@ -81,6 +87,24 @@ def load_by_header_names(
         )
 
 
+def _in_feed_order(records: DataFrame, feed: Feed) -> DataFrame:
+    """Rewrite each record with its fields in the feed's order, or give it a ``layout_fault``."""
+    text, fields = F.col("record_text"), F.col("_fields")
+    in_order = (F.col("offsets") == F.lit(list(range(len(feed.columns))))) & (
+        F.col("width") == len(feed.columns)
+    )
+    taken = [F.coalesce(F.get(fields, F.get("offsets", i)), F.lit("")) for i in range(len(feed.columns))]
+    fault = (
+        F.when(in_order, None)
+        .when(fields.isNull(), BROKEN_QUOTING)
+        .when(F.size(fields) != F.col("width"), WRONG_WIDTH)
+    )
+    split = evaluate_once(records, "_fields", F.when(~in_order, split_record(text)))
+    rewritten = F.when(in_order, text).otherwise(F.concat_ws(",", *taken))
+    reordered = evaluate_once(split.withColumn("layout_fault", fault), "record_text", rewritten)
+    return reordered.select(*RECORD_KEY, "record_text", "layout_fault")
+
+
 def file_layouts(landing: Landing, feed: Feed, required: list[str]) -> DataFrame:
     """Per file with a header: its ``width``, each column's offset, and any ``reason`` against it."""
     headers = file_headers(landing.unmatched_records(), feed).withColumn("found", F.lit(True))

@@ -5,24 +5,23 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.dates import format_month, parse_day
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.rows import normalize_dates, row_digest
+from loadbay.operators.rows import normalize_dates
 from loadbay.sales import MONEY, ORDER_COLUMNS, ORDER_DATE, amount, total_units
 
 
 def monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Totals by month and product line, by month and overall, counting each distinct row once."""
-    rows = normalize_dates(orders.select(*ORDER_COLUMNS), ORDER_DATE)
-    lines = join_lookup(rows, products.select("product_code", "product_line"), ["product_code"], "left")
-    distinct = lines.select(
-        row_digest(ORDER_COLUMNS),
+    distinct = normalize_dates(orders.select(*ORDER_COLUMNS), ORDER_DATE).distinct()
+    rows = distinct.select(
         format_month(parse_day(F.col(ORDER_DATE))).alias("order_month"),
-        "product_line",
+        "product_code",
         "order_number",
         "quantity",
         amount().alias("amount"),
-    ).distinct()
+    )
+    lines = join_lookup(rows, products.select("product_code", "product_line"), ["product_code"], "left")
     level = F.grouping_id()
-    totals = distinct.rollup("order_month", "product_line").agg(
+    totals = lines.rollup("order_month", "product_line").agg(
         F.when(level == 0, "month_line").when(level == 1, "month").otherwise("total").alias("grain"),
         F.count("*").alias("row_count"),
         F.count_distinct("order_number").alias("order_count"),

@@ -24,12 +24,12 @@ from loadbay.sources.landing import Landing
 from loadbay.sources.listing import list_files
 from loadbay.storage import Location
 
-SPLIT_BYTES = 64 * 2**20
+SPLIT_BYTES = 32 * 2**20
 
 # How far past its split a task looks for the end of a record.
 _LOOKAHEAD_BYTES = 16 * 2**20
-# Opening a file takes about as long as reading this many bytes.
-_OPEN_COST_BYTES = 2**16
+# Opening this many files takes about as long as reading one split.
+_FILES_PER_TASK = 512
 _RECORDS_PER_BATCH = 20_000
 _SPAN_SCHEMA = (
     "file_name string, size_bytes bigint, start bigint, begin bigint, end bigint, records bigint"
@@ -61,20 +61,22 @@ class Bucket(Landing):
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
         files = (self.csv_files() if files is None else files).select("file_name", "size_bytes")
-        size = F.col("size_bytes")
-        effort, largest = files.agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).first()
-        tasks = max(cores(files), (effort or 0) // self.split_bytes)
+        count, total, largest = files.selectExpr(
+            "count(*)", "nvl(sum(size_bytes), 0)", "nvl(max(size_bytes), 0)"
+        ).first()
+        tasks = max(cores(files), total // self.split_bytes + count // _FILES_PER_TASK + 1)
 
-        spans = files.where(size <= self.split_bytes).selectExpr(
+        is_large = F.col("size_bytes") > self.split_bytes
+        spans = files.where(~is_large).selectExpr(
             "*", "0L AS begin", "size_bytes AS end", "1L AS first_record"
         )
-        if (largest or 0) > self.split_bytes:
-            spans = spans.unionByName(self._split(files.where(size > self.split_bytes), tasks))
-        records = spans.repartition(tasks, "file_name", "begin").mapInArrow(
+        if largest > self.split_bytes:
+            spans = spans.unionByName(self._split(files.where(is_large), tasks))
+        records = spans.repartition(tasks).mapInArrow(
             partial(_read_spans, self.root, self._pattern()),
             "file_name string, record_no bigint, record_text binary",
         )
-        if min(largest or 0, self.split_bytes) * cores(files) > 4 * (effort or 0):
+        if min(largest, self.split_bytes) * cores(files) > 2 * total:
             # A small load that is mostly one file: share out the parsing, which costs the most.
             records = records.repartition(cores(files), "record_no")
         return records.withColumn("record_text", F.col("record_text").cast("string"))
@@ -94,8 +96,7 @@ class Bucket(Landing):
         probe = partial(_measure_spans, self.root, self._pattern(), self.split_bytes)
 
         def measure(splits: DataFrame) -> DataFrame:
-            spread = splits.repartition(tasks, "file_name", "start")
-            return run_in_tasks(spread, probe, _SPAN_SCHEMA)
+            return run_in_tasks(splits.repartition(tasks), probe, _SPAN_SCHEMA)
 
         starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self.split_bytes))
         spans = materialize(measure(files.withColumn("start", F.explode(starts))))

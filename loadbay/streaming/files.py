@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.keys import is_csv, is_under, sender, zone
 from loadbay.operators.records import BAD_DATE, Feed, check_records, is_sound, sound_rows
-from loadbay.operators.rows import latest_per_key, row_digest
+from loadbay.operators.rows import latest_per_key
 from loadbay.plans.loading.loader import LoadPolicy, create_target, load_within
 from loadbay.sales import LOADED_ZONES, ORDER_COLUMNS, ORDERS, amount
 from loadbay.scratch import materialize
@@ -76,17 +76,19 @@ def total_daily_sales(
     """Keep sales totals per order day. A resent row counts once, a late one on its own day."""
     name = F.col("file_name")
     rows = sound_rows(records.where(is_csv(name) & is_under(name, LOADED_ZONES)), ORDERS)
-    sales = rows.select(
-        row_digest(ORDER_COLUMNS).alias("digest"),
-        F.col("row_day").alias("order_day"),
-        F.coalesce("quantity", F.lit(0)).alias("units"),
-        amount().alias("amount"),
-    ).where(F.isnotnull("order_day"))
+    # The state remembers every row, so it keeps just a digest of the one column that can be long.
+    sales = rows.withColumn("remarks", F.unhex(F.sha2("remarks", 256)))
+    sales = sales.select(*ORDER_COLUMNS, "row_day").where(F.isnotnull("row_day"))
     schema = "order_day date, row_count bigint, units bigint, amount decimal(38,2)"
     warehouse.create(table, schema)
 
     def add(transaction: Transaction, batch: DataFrame) -> None:
-        counted = batch.drop("digest").withColumn("row_count", F.lit(1))
+        counted = batch.select(
+            F.col("row_day").alias("order_day"),
+            F.lit(1).alias("row_count"),
+            F.coalesce("quantity", F.lit(0)).alias("units"),
+            amount().alias("amount"),
+        )
         transaction.replace(table, with_added(transaction, table, ["order_day"], counted))
 
     return deliver(first_sightings(sales), warehouse, table, add, "update", every)
