@@ -8,11 +8,11 @@ _TERMS = Path(__file__).with_name("terms.sql")
 
 
 def sql_for(query: Callable) -> str | None:
-    """The statement in the ``.sql`` file named after the query and lying beside it, if any.
-
-    It reads the tables as views and may use the relations that ``terms.sql`` defines.
-    """
+    """The statement in the ``.sql`` file named after the query and lying beside it, if any."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not path.exists():
-        return None
-    return f"{_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_terms(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_terms(statement: str) -> str:
+    """Let a statement over the tables also use the relations that ``terms.sql`` defines."""
+    return f"{_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
