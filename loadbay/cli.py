@@ -21,6 +21,7 @@ from loadbay.operators.records import Feed
 from loadbay.plans.extraction.extract import extract, extract_and_load
 from loadbay.plans.inspection import columns, copies, validation
 from loadbay.plans.loading import loader
+from loadbay.plans.maintenance import updates
 from loadbay.session import session_builder
 from loadbay.settings import MissingSettings, require
 from loadbay.sinks.warehouse import Snapshot, Warehouse
@@ -40,7 +41,7 @@ _SETTINGS = {
     "prefix": "text that the keys start with",
     "warehouse": "folder or URI of a Parquet warehouse, or a JDBC URL",
     "warehouse_user": "user name in a JDBC warehouse",
-    "target": "table to append to",
+    "target": "table in the warehouse",
     "ledger": "table that records the loaded files",
     "schema": "the files' columns, as in 'id bigint, day string' (default: the target's)",
     "date_column": "text column whose US dates are checked and normalized",
@@ -90,11 +91,8 @@ def _load(spark: SparkSession, settings: Namespace) -> int:
         max_bad_percent=float(settings.max_bad_percent or 0),
         skip_loaded=settings.resume,
     )
-    if settings.warehouse.startswith("jdbc:"):
-        warehouse = _database(settings.warehouse, settings.warehouse_user, "warehouse")
-        load = loader.load_files_into_database
-    else:
-        warehouse, load = Warehouse(spark, settings.warehouse), loader.load_files
+    warehouse = _warehouse(spark, settings)
+    load = loader.load_files_into_database if isinstance(warehouse, Database) else loader.load_files
     feed = _feed(settings, _target_schema(spark, warehouse, settings))
     landing = Bucket.open(spark, settings.bucket, settings.prefix)
     return _summarize(load(landing, feed, warehouse, settings.target, settings.ledger, policy))
@@ -118,6 +116,20 @@ def _transfer(spark: SparkSession, settings: Namespace) -> int:
     return _summarize(report)
 
 
+def _backfill(spark: SparkSession, settings: Namespace) -> None:
+    """Normalize the US dates that are already in a table."""
+    warehouse = _warehouse(spark, settings)
+    if isinstance(warehouse, Database):
+        updates.backfill_database_dates(spark, warehouse, settings.target, settings.date_column)
+    else:
+        updates.backfill_dates(warehouse, settings.target, settings.date_column)
+
+
+def _compact(spark: SparkSession, settings: Namespace) -> None:
+    """Merge the small loads of a table in a Parquet warehouse."""
+    Warehouse(spark, settings.warehouse).compact(settings.target)
+
+
 def _inspect(spark: SparkSession, settings: Namespace) -> None:
     """Report on the CSV files under a prefix without loading them."""
     if settings.report == "date-order":
@@ -160,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
         ("source_url", "query", "bucket", "key", *tables),
         ("schema", "date_column", *_SOURCE_OPTIONS),
     )
+    command(_backfill, ("warehouse", "target", "date_column"), ("warehouse_user",))
+    command(_compact, ("warehouse", "target"), ())
     inspect = command(_inspect, ("bucket", "prefix", "schema"), (*_FEED_OPTIONS, "output"))
     inspect.add_argument("report", choices=_INSPECTIONS)
     query = command(_query, ("data",), ("output",))
@@ -180,6 +194,12 @@ def _database(url: str, user: str | None, role: str) -> Database:
     return Database(url, {name: value for name, value in given.items() if value})
 
 
+def _warehouse(spark: SparkSession, settings: Namespace) -> Warehouse | Database:
+    if settings.warehouse.startswith("jdbc:"):
+        return _database(settings.warehouse, settings.warehouse_user, "warehouse")
+    return Warehouse(spark, settings.warehouse)
+
+
 def _source(settings: Namespace) -> Database:
     return _database(settings.source_url, settings.source_user, "source")
 

@@ -43,6 +43,13 @@ def verify_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.verify_loads(data.landing(), ledger, stored)
 
 
+def find_unrecorded_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that seem to be waiting although some or all of their rows are in the warehouse."""
+    data = Dataset(spark, data_dir)
+    ledger, stored = data.table("file_metadata"), data.table("warehouse_orders")
+    return reconciliation.unrecorded_but_stored(data.landing().under(*LOADED_ZONES), ledger, stored)
+
+
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and products that loaded rows name but the source does not have."""
     data = Dataset(spark, data_dir)

@@ -15,7 +15,7 @@ from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import sound_rows
 from loadbay.operators.rows import normalize_dates, unpivot_as_text
 from loadbay.sales import MONEY, ORDER_COLUMNS, ORDER_DATE, ORDER_LINE, ORDERS, amount, total_amount
-from loadbay.sinks.ledger import loads_per_file, recorded_files
+from loadbay.sinks.ledger import loads_per_file, recorded_files, unrecorded_files
 from loadbay.sources.landing import Landing
 
 
@@ -38,7 +38,20 @@ def repeated_loads(landing: Landing, ledger: DataFrame) -> DataFrame:
 
 def verify_loads(landing: Landing, ledger: DataFrame, stored: DataFrame) -> DataFrame:
     """Per CSV file in the ledger: how many of its sound records are in the warehouse."""
-    files = recorded_files(landing.csv_files(), ledger)
+    return _find_in_warehouse(landing, recorded_files(landing.csv_files(), ledger), stored)
+
+
+def unrecorded_but_stored(landing: Landing, ledger: DataFrame, stored: DataFrame) -> DataFrame:
+    """CSV files that the ledger does not name although the warehouse holds rows of theirs.
+
+    Their load died before its ledger entry, or they repeat another file. Either way a resumed load
+    would take them and double those rows.
+    """
+    files = unrecorded_files(landing.csv_files(), ledger)
+    return _find_in_warehouse(landing, files, stored).where("found_records > 0")
+
+
+def _find_in_warehouse(landing: Landing, files: DataFrame, stored: DataFrame) -> DataFrame:
     # Inside a struct, null equals null.
     row = F.struct(*ORDER_COLUMNS).alias("row")
     delivered = (
@@ -48,7 +61,8 @@ def verify_loads(landing: Landing, ledger: DataFrame, stored: DataFrame) -> Data
         .select("file_name", row, "records", "first_record")
     )
     present = normalize_dates(stored, ORDER_DATE).select(*ORDER_COLUMNS).distinct()
-    matched = join_lookup(delivered, present.select(row, F.lit(True).alias("found")), ["row"], "left")
+    present = present.select(row, F.lit(True).alias("found"))
+    matched = join_lookup(delivered, present, ["row"], "left")
     counts = matched.groupBy("file_name").agg(
         F.sum("records").alias("sound_records"),
         F.sum(F.when(F.col("found"), F.col("records"))).alias("found_records"),

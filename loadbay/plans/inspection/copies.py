@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadbay.operators.graphs import connected_components
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, data_records, sound_rows
+from loadbay.operators.rows import shuffle_partitions
 from loadbay.operators.sequences import slice_by_position, sliced_window
 from loadbay.scratch import materialize
 from loadbay.sources.landing import Landing
@@ -81,11 +82,16 @@ def overlapping_files(landing: Landing, feed: Feed, threshold: float = 0.7) -> D
     copies = distinct.where("files > 1").selectExpr(
         "content AS content_a", "content AS content_b", "1D AS similarity"
     )
-    pairs = alike.unionByName(copies)
-    for side in ("a", "b"):
-        named = sets.selectExpr(f"content AS content_{side}", f"file_name AS file_{side}")
-        pairs = named.join(pairs, f"content_{side}")
-    return pairs.where("content_a != content_b OR file_a < file_b").select(
+    return _name_pairs(materialize(alike.unionByName(copies)), sets)
+
+
+def _name_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """From pairs of contents to pairs of files, sharing out those of a much-copied content."""
+    names = sets.select("content", "file_name")
+    halves = join_lookup(names.toDF("content_a", "file_a"), pairs, ["content_a"])
+    halves = halves.repartition(shuffle_partitions(halves), "file_a")
+    named = join_lookup(halves, names.toDF("content_b", "file_b"), ["content_b"])
+    return named.where("content_a != content_b OR file_a < file_b").select(
         F.least("file_a", "file_b").alias("file_a"),
         F.greatest("file_a", "file_b").alias("file_b"),
         "similarity",

@@ -30,7 +30,8 @@ def undo_repeated_loads(
     """Take one copy of a file's rows out of ``target`` for each load of it after the first.
 
     Unlike ``deduplicate``, this keeps the duplicates that the files themselves hold. The ledger
-    rows taken back are added to ``undone`` and never counted again. Dates are normalized.
+    rows taken back are added to ``undone`` and never counted again. Dates are normalized, and
+    columns that are not the feed's are dropped.
     """
     columns = [column(name) for name in feed.columns]
     with warehouse.transaction() as transaction:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.dates import is_bad_date
 from loadbay.functions.text import is_filled, standardize
-from loadbay.plans.maintenance import duplicates, merges, updates
+from loadbay.plans.maintenance import duplicates, lineage, merges, updates
 from loadbay.sales import LOADED_ZONES, ORDER_DATE, ORDER_LINE, ORDERS, sales_rows
 from loadbay.sources.dataset import Dataset
 
@@ -16,7 +16,8 @@ def update_rows_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse with its order statuses trimmed and in lower case."""
     warehouse = Dataset(spark, data_dir).warehouse(orders="warehouse_orders")
     status = F.col("order_status")
-    updates.update_where(warehouse, "orders", "order_status", standardize(status), is_filled(status))
+    new_value, condition = standardize(status), is_filled(status)
+    updates.update_where(warehouse, "orders", "order_status", new_value, condition)
     return warehouse.read("orders")
 
 
@@ -60,6 +61,14 @@ def undo_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("orders")
 
 
+def attribute_rows_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse with the file that each row came from, where a recorded load explains it."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(orders="warehouse_orders", ledger="file_metadata")
+    lineage.add_file_names(data.landing(), ORDERS, warehouse, "orders", "ledger")
+    return warehouse.read("orders")
+
+
 def upsert_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse with every delivered order line in its latest version."""
     data = Dataset(spark, data_dir)

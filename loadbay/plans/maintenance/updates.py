@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import format_month, normalize_date, parse_day
 from loadbay.functions.text import is_filled
 from loadbay.operators.rows import column, filter_non_blank, normalize_dates, set_where
 from loadbay.sales import MONEY, ORDER_COLUMNS, ORDER_DATE, ORDER_LINE, amount
+from loadbay.sinks.database import replace_values
 from loadbay.sinks.warehouse import Warehouse
+from loadbay.sources.database import Database, read_query
 
 MONTH = "order_month"
 
@@ -32,10 +34,18 @@ def backfill_dates(warehouse: Warehouse, table: str, name: str) -> None:
     update_where(warehouse, table, name, normalize_date(column(name)), is_filled(column(name)))
 
 
+def backfill_database_dates(spark: SparkSession, database: Database, table: str, name: str) -> None:
+    """``backfill_dates`` for a table reached over JDBC. Only its distinct dates travel."""
+    dates = read_query(spark, database, f"SELECT DISTINCT {name} FROM {table}")
+    spelled = dates.columns[0]
+    changes = dates.toDF("old_value").withColumn("new_value", normalize_date(F.col("old_value")))
+    replace_values(database, table, spelled, changes.where("new_value != old_value"))
+
+
 def with_typed_dates(orders: DataFrame) -> DataFrame:
     """The rows that have a date, with that date as a real day and month; null if it is bad."""
-    dated = filter_non_blank(orders, ORDER_DATE).withColumn("order_day", parse_day(F.col(ORDER_DATE)))
-    return dated.select(
+    dated = filter_non_blank(orders, ORDER_DATE)
+    return dated.withColumn("order_day", parse_day(F.col(ORDER_DATE))).select(
         *ORDER_LINE,
         ORDER_DATE,
         "order_day",

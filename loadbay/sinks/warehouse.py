@@ -30,6 +30,7 @@ Change = Callable[[DataFrame], DataFrame]
 
 _TABLE_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
 _WRITE = "_write"
+_SMALL_FILE_BYTES = 16 * 2**20
 
 
 class ConcurrentWrite(RuntimeError):
@@ -46,6 +47,8 @@ class Staged:
 
 
 class Warehouse:
+    """The tables under one folder. Each method here is one whole transaction."""
+
     def __init__(self, spark: SparkSession, location: Location | str):
         self.spark = spark
         self.location = Location.of(location)
@@ -64,8 +67,9 @@ class Warehouse:
 
     def create(self, table: str, schema: T.StructType | str) -> None:
         """Create an empty table unless there is one."""
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         with self.transaction() as transaction:
-            transaction.create(table, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+            transaction.create(table, schema)
 
     def save(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace one table and return it as stored."""
@@ -78,6 +82,16 @@ class Warehouse:
         with self.transaction() as transaction:
             transaction.attach(table, Location.of(parquet), schema)
 
+    def compact(self, table: str, small_bytes: int = _SMALL_FILE_BYTES) -> None:
+        """Merge the writes that hold only small files, as frequent loads and streams leave them."""
+
+        def small_writes(rows: DataFrame) -> DataFrame:
+            largest = rows.groupBy(_WRITE).agg(F.max("_metadata.file_size").alias("largest"))
+            return largest.where(F.col("largest") < small_bytes)
+
+        with self.transaction() as transaction:
+            transaction.rewrite(table, lambda rows: rows.hint("rebalance"), small_writes)
+
 
 class Snapshot:
     """All tables at one version. ``marks`` are small values that jobs keep with their tables."""

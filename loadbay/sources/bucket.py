@@ -28,8 +28,9 @@ SPLIT_BYTES = 32 * 2**20
 
 # How far past its split a task looks for the end of a record.
 _LOOKAHEAD_BYTES = 16 * 2**20
-# Opening this many files takes about as long as reading one split.
-_FILES_PER_TASK = 512
+# In a large load, a task takes about this many whole splits, or this many small files.
+_SPLITS_PER_TASK = 8
+_FILES_PER_TASK = 2_000
 _RECORDS_PER_BATCH = 20_000
 _SPAN_SCHEMA = (
     "file_name string, size_bytes bigint, start bigint, begin bigint, end bigint, records bigint"
@@ -64,7 +65,8 @@ class Bucket(Landing):
         count, total, largest = files.selectExpr(
             "count(*)", "nvl(sum(size_bytes), 0)", "nvl(max(size_bytes), 0)"
         ).first()
-        tasks = max(cores(files), total // self.split_bytes + count // _FILES_PER_TASK + 1)
+        full_tasks = total // (self.split_bytes * _SPLITS_PER_TASK) + count // _FILES_PER_TASK
+        tasks = max(cores(files), full_tasks + 1)
 
         is_large = F.col("size_bytes") > self.split_bytes
         spans = files.where(~is_large).selectExpr(
