@@ -16,7 +16,16 @@ from loadbay.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = extraction, inspection, loading, auditing, maintenance, reporting, housekeeping, streaming
+_MODULES = (
+    extraction,
+    inspection,
+    loading,
+    auditing,
+    maintenance,
+    reporting,
+    housekeeping,
+    streaming,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

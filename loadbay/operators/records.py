@@ -183,5 +183,6 @@ def _blame(feed: Feed) -> Column:
     for index, field in enumerate(feed.schema):
         if not is_text(field):
             text = field_value(F.get("_fields", index), feed.null_marker)
-            blame = blame.when(text.isNotNull() & typed_value(text, field.dataType).isNull(), field.name)
+            misfit = text.isNotNull() & typed_value(text, field.dataType).isNull()
+            blame = blame.when(misfit, field.name)
     return blame.cast("string")

@@ -57,7 +57,8 @@ def sliced_window(
         for name, value in (values or {}).items():
             position = f"if(({value}) IS NULL, NULL, struct({', '.join(order)}))"
             summaries.append(f"{nearest}_by({value}, {position}) AS {name}")
-            carries[f"_{name}"] = f"last({name}, true) {_over(by, [SLICE], direction, '1 PRECEDING')}"
+            other_slices = _over(by, [SLICE], direction, "1 PRECEDING")
+            carries[f"_{name}"] = f"last({name}, true) {other_slices}"
             local = f"last({value}, true) {_over(keys, order, direction, '1 PRECEDING')}"
             results.append(f"coalesce({local}, _{name}) AS {name}")
 

@@ -45,7 +45,9 @@ def loader_runs(ledger: DataFrame, objects: DataFrame, pause: timedelta) -> Data
     """
     time = F.col("load_timestamp")
     loads = ledger.where(time.isNotNull()).withColumn("period", floor_time(time, pause))
-    spans = loads.groupBy("period").agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"))
+    spans = loads.groupBy("period").agg(
+        F.min(time).alias("started_at"), F.max(time).alias("ended_at")
+    )
     periods = number_sessions(spans, [], pause).withColumnRenamed("session_no", "run_no")
 
     per_period = loads.groupBy("period", "file_name").count()

@@ -14,7 +14,11 @@ _PRIOR_OBJECTS = 5
 
 
 def forecast_arrivals(
-    objects: DataFrame, zones: Sequence[str], first_day: date, last_training_day: date, last_day: date
+    objects: DataFrame,
+    zones: Sequence[str],
+    first_day: date,
+    last_training_day: date,
+    last_day: date,
 ) -> DataFrame:
     """Per zone and day after the training period: the ``predicted`` and the ``actual`` count.
 
@@ -24,7 +28,8 @@ def forecast_arrivals(
     name, day = F.col("file_name"), F.col("calendar_day")
     counts = (
         objects.where(is_under(name, [f"{known}/" for known in zones]))
-        .groupBy(zone(name).alias("zone"), F.col("last_modified").cast("date").alias("calendar_day"))
+        .withColumn("calendar_day", F.col("last_modified").cast("date"))
+        .groupBy(zone(name).alias("zone"), day)
         .count()
     )
     calendar = objects.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).select(
@@ -40,7 +45,8 @@ def forecast_arrivals(
     in_zone, on_weekday = Window.partitionBy("zone"), Window.partitionBy("zone", F.dayofweek(day))
     slope = F.coalesce(F.regr_slope("seen", "day_no").over(in_zone), F.lit(0))
     centre = F.col("day_no") - F.regr_avgx("seen", "day_no").over(in_zone)
-    days = days.withColumn("trend", F.greatest(F.avg("seen").over(in_zone) + slope * centre, F.lit(0)))
+    trend = F.avg("seen").over(in_zone) + slope * centre
+    days = days.withColumn("trend", F.greatest(trend, F.lit(0)))
     observed = F.coalesce(F.sum("seen").over(on_weekday), F.lit(0))
     expected = F.sum(F.when(F.isnotnull("seen"), F.col("trend")).otherwise(0)).over(on_weekday)
     predicted = F.col("trend") * (observed + _PRIOR_OBJECTS) / (expected + _PRIOR_OBJECTS)

@@ -33,7 +33,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the order columns from the firm's own exports and map outside files' columns to them."""
+    """Learn the order columns from the firm's exports and map outside files' columns to them."""
     data = Dataset(spark, data_dir)
     trained = columns.train_role_model(data.landing().under(EXPORT), ORDERS)
     model = data.warehouse().save("column_roles", trained)

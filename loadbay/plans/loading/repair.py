@@ -200,15 +200,14 @@ def _null_if(pattern: str):
 
 
 def _edit_cells(rows: DataFrame, repair: str, indexes: list[int], edit) -> DataFrame:
-    edited = F.transform("cells", lambda cell, i: F.when(i.isin(indexes), edit(cell)).otherwise(cell))
+    edited = F.transform(
+        "cells", lambda cell, index: F.when(index.isin(indexes), edit(cell)).otherwise(cell)
+    )
     return _apply(rows, repair, edited)
 
 
 def _apply(rows: DataFrame, repair: str, new_cells: Column) -> DataFrame:
     """Take ``new_cells`` where it is not null, and note the repair where that changes something."""
     noted = F.when(F.col("edited") != F.col("cells"), F.array_union("repairs", F.lit([repair])))
-    return (
-        rows.withColumn("edited", new_cells)
-        .withColumns({"repairs": F.coalesce(noted, "repairs"), "cells": F.coalesce("edited", "cells")})
-        .drop("edited")
-    )
+    taken = {"repairs": F.coalesce(noted, "repairs"), "cells": F.coalesce("edited", "cells")}
+    return rows.withColumn("edited", new_cells).withColumns(taken).drop("edited")

@@ -17,7 +17,7 @@ from loadbay.operators.records import (
 )
 from loadbay.operators.rows import evaluate_once, quoted
 from loadbay.scratch import materialize, materialize_and_measure
-from loadbay.sinks.warehouse import Transaction, Warehouse
+from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.landing import Landing
 
 RECORD_KEY = ["file_name", "record_no"]
@@ -75,7 +75,8 @@ def load_by_header_names(
         records = join_lookup(landing.unmatched_records(), usable, ["file_name"])
         checked = check_records(_in_feed_order(data_records(records, feed), feed), feed)
         columns = [*RECORD_KEY, *map(quoted, feed.columns)]
-        checked = materialize(checked.selectExpr(*columns, "coalesce(layout_fault, fault) AS fault"))
+        fault = F.coalesce("layout_fault", "fault").alias("fault")
+        checked = materialize(checked.select(*columns, fault))
 
         bad_records = checked.where(~is_sound()).selectExpr(*RECORD_KEY, "fault AS reason")
         bad_files = layouts.where(F.isnotnull("reason")).select("file_name", "reason")
@@ -90,10 +91,9 @@ def load_by_header_names(
 def _in_feed_order(records: DataFrame, feed: Feed) -> DataFrame:
     """Rewrite each record with its fields in the feed's order, or give it a ``layout_fault``."""
     text, fields = F.col("record_text"), F.col("_fields")
-    in_order = (F.col("offsets") == F.lit(list(range(len(feed.columns))))) & (
-        F.col("width") == len(feed.columns)
-    )
-    taken = [F.coalesce(F.get(fields, F.get("offsets", i)), F.lit("")) for i in range(len(feed.columns))]
+    positions = list(range(len(feed.columns)))
+    in_order = (F.col("offsets") == F.lit(positions)) & (F.col("width") == len(positions))
+    taken = [F.coalesce(F.get(fields, F.get("offsets", i)), F.lit("")) for i in positions]
     fault = (
         F.when(in_order, None)
         .when(fields.isNull(), BROKEN_QUOTING)
@@ -106,7 +106,7 @@ def _in_feed_order(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def file_layouts(landing: Landing, feed: Feed, required: list[str]) -> DataFrame:
-    """Per file with a header: its ``width``, each column's offset, and any ``reason`` against it."""
+    """Per file with a header: its ``width``, the columns' offsets and any ``reason`` against it."""
     headers = file_headers(landing.unmatched_records(), feed).withColumn("found", F.lit(True))
     files = landing.csv_files().where(feed.has_header()).join(headers, "file_name", "left")
     missing = F.array_except(F.lit([name.lower() for name in required]), "names")

@@ -37,12 +37,13 @@ def upsert_files(
     with warehouse.transaction() as transaction:
         checked = materialize(checked)
         candidates = checked.where(F.isnull("reason")).drop("reason", "record_text")
-        winners = materialize(latest_per_key(candidates, key, order).drop("last_modified", "record_no"))
+        winners = latest_per_key(candidates, key, order)
+        winners = materialize(winners.drop("last_modified", "record_no"))
         transaction.create(target, feed.schema)
         transaction.add_column(target, "file_name", T.StringType())
         transaction.replace_keys(target, winners.select(*key), winners)
-        others = checked.where(F.isnotnull("reason"))
-        transaction.replace(set_aside, others.select("file_name", "record_no", "reason", "record_text"))
+        others = checked.select("file_name", "record_no", "reason", "record_text")
+        transaction.replace(set_aside, others.where(F.isnotnull("reason")))
 
 
 def known_changes(changes: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             (F.max(F.length(value)) if text else F.lit(None).cast("int")).alias("max_length"),
         )
 
-    plain = rows.agg(F.array(*map(figures, rows.schema)).alias("figures")).select(F.inline("figures"))
+    one_row = rows.agg(F.array(*map(figures, rows.schema)).alias("figures"))
+    plain = one_row.select(F.inline("figures"))
     distinct = (
         unpivot_as_text(rows, rows.columns)
         .groupBy("column_name")
@@ -59,7 +60,7 @@ def estimate_distincts(rows: DataFrame, group: str, counted: dict[str, str]) ->
 def estimate_quantiles(
     rows: DataFrame, group: str, value: str, count: str, quantiles: dict[str, float]
 ) -> DataFrame:
-    """Per group: the number of non-null values and the named quantiles, each a value that occurs."""
+    """Per group: the number of non-null values and the named quantiles, all values that occur."""
     estimates = F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         rows.where(column(value).isNotNull())
@@ -85,7 +86,8 @@ def frequent_values(rows: DataFrame, names: list[str], share: float = 0.01) -> D
         for name in names
     )
     sketched = rows.agg(
-        F.count("*").alias("row_count"), F.map_from_arrays(F.lit(names), F.array(*tops)).alias("tops")
+        F.count("*").alias("row_count"),
+        F.map_from_arrays(F.lit(names), F.array(*tops)).alias("tops"),
     )
     return (
         sketched.select("row_count", F.explode("tops").alias("column_name", "top"))

@@ -19,10 +19,12 @@ def monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
         "quantity",
         amount().alias("amount"),
     )
-    lines = join_lookup(rows, products.select("product_code", "product_line"), ["product_code"], "left")
+    product_lines = products.select("product_code", "product_line")
+    lines = join_lookup(rows, product_lines, ["product_code"], "left")
     level = F.grouping_id()
+    grain = F.when(level == 0, "month_line").when(level == 1, "month").otherwise("total")
     totals = lines.rollup("order_month", "product_line").agg(
-        F.when(level == 0, "month_line").when(level == 1, "month").otherwise("total").alias("grain"),
+        grain.alias("grain"),
         F.count("*").alias("row_count"),
         F.count_distinct("order_number").alias("order_count"),
         total_units().alias("units"),

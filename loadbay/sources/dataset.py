@@ -77,7 +77,7 @@ class Dataset:
         """Parsing costs far more than reading, so a table too small to be split is shared out."""
         cores = self.spark.sparkContext.defaultParallelism
         table = self.location("landing_records").info()
-        if table.is_file and _SMALLEST_SPLIT_BYTES // 4 < table.size < cores * _SMALLEST_SPLIT_BYTES:
+        if table.is_file and _SMALLEST_SPLIT_BYTES / 4 < table.size < cores * _SMALLEST_SPLIT_BYTES:
             records = records.repartition(cores, "record_no")
         return by_file_name(records)
 

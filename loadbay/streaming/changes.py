@@ -40,7 +40,9 @@ def total_order_statuses(
 
     def move(transaction: Transaction, batch: DataFrame) -> None:
         latest = latest_per_key(batch, ["order_number"], ["change_id"])
-        earlier = transaction.read(changed).select("order_number", F.struct(*_STATE).alias("earlier"))
+        earlier = transaction.read(changed).select(
+            "order_number", F.struct(*_STATE).alias("earlier")
+        )
         initial = transaction.read(snapshot).select(
             "order_number", "amount", F.struct(*_STATE).alias("initial")
         )

@@ -41,7 +41,8 @@ def load_arrivals(
         create_target(transaction, target, feed)
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        objects = materialize(latest_per_key(batch, ["file_name"], ["last_modified"]), warehouse.spark)
+        latest = latest_per_key(batch, ["file_name"], ["last_modified"])
+        objects = materialize(latest, warehouse.spark)
         load_within(transaction, landing_of(objects), feed, target, ledger, _EACH_FILE_ONCE)
 
     return deliver(arrivals, warehouse, target, load, every=every)

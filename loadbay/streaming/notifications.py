@@ -54,7 +54,9 @@ def current_listing(warehouse: Warehouse, table: str) -> DataFrame:
 
 def _latest_events(events: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_modified", "event_id", "is_deleted", "size_bytes"))
-    per_key = events.groupBy("object_key").agg(latest.alias("latest"), F.sum("writes").alias("writes"))
+    per_key = events.groupBy("object_key").agg(
+        latest.alias("latest"), F.sum("writes").alias("writes")
+    )
     return per_key.select("object_key", "latest.*", "writes")
 
 
@@ -151,7 +153,8 @@ def match_uploads_to_loads(
     warehouse.create(timeline, moments.schema)
     warehouse.create(
         table,
-        "event_id bigint, object_key string, ledger_id bigint, wait_seconds bigint, overdue boolean",
+        "event_id bigint, object_key string, ledger_id bigint, wait_seconds bigint, "
+        "overdue boolean",
     )
 
     def match(transaction: Transaction, batch: DataFrame) -> None:

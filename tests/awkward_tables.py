@@ -62,15 +62,21 @@ PRODUCTS = [None, "", "A-1", "A-1", "a-1", "A-1 ", "B-2", "gone"]
 STATUSES = [None, "", "  ", "open", "open", "Open", " SHIPPED ", "\tÄRGER", "shipped"]
 PRICES = [None, *map(Decimal, ("0.00", "-0.50", "1.25", "19.90", "99999999.99"))]
 QUANTITIES = [None, 0, 1, 2, -3, 2**31 - 1, -(2**31)]
-COUNTRIES = [None, "", "Arvenia", "arvenia", "Arvenia ", "Il/vane", "Gal d'Or, %41", "Fjørland", "007"]
+COUNTRIES = [
+    *(None, "", "Arvenia", "arvenia", "Arvenia ", "Il/vane", "Gal d'Or, %41", "Fjørland", "007"),
+]
 HEADER = ",".join(ORDER_COLUMNS)
 HEADERS = [
     *(HEADER, HEADER, HEADER.upper(), "﻿" + HEADER, HEADER.replace(",", ", "), "", "notes"),
     *('﻿"order_number"' + HEADER[12:], '"order" number' + HEADER[12:], HEADER + ",remarks"),
-    *(HEADER.replace("line_number", "#").replace("quantity", "line_number").replace("#", "quantity"),),
-    *(HEADER.replace("remarks", "\\N"), HEADER.replace(",", ";"), HEADER.replace("order_number", "n")),
+    HEADER.replace("line_number", "#").replace("quantity", "line_number").replace("#", "quantity"),
+    *(HEADER.replace("remarks", "\\N"), HEADER.replace(",", ";")),
+    HEADER.replace("order_number", "n"),
+]
+NAMES = [
+    *("a.csv", "_b.csv", ".c.csv", "o'b [1]+%20.csv", "ü.csv", "～.csv", "📦.csv"),
+    *("d.CSV", "e.txt"),
 ]
-NAMES = ["a.csv", "_b.csv", ".c.csv", "o'b [1]+%20.csv", "ü.csv", "～.csv", "📦.csv", "d.CSV", "e.txt"]
 # Clock times around 02:00 on 10 March 2024, which did not exist in New York.
 START = datetime(2024, 3, 10, 1)
 STEPS = [timedelta(minutes=m) for m in (0, 30, 60, 61, 90, 24 * 60, 24 * 60 + 30, 9000, 170_000)]
@@ -81,7 +87,7 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]], part: str | None
     for name, rows in tables.items():
         fields = [column.split(" ") for column in ALL_SCHEMAS[name].split(", ")]
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-        path = folder / f"{name}.parquet" / f"{part}.parquet" if part else folder / f"{name}.parquet"
+        path = folder / (f"{name}.parquet/{part}.parquet" if part else f"{name}.parquet")
         path.parent.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         pq.write_table(table, path)
@@ -179,8 +185,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         received = time + pick(STEPS[:5])
         events.append((number, pick(keys), pick(kinds), maybe(pick(keys)), size, time, received))
 
-    days = [None, date(2024, 3, 4), date(2024, 4, 30), date(2000, 10, 8), date(1, 1, 1), date(9999, 12, 31)]
-    times = [None, datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2025, 1, 1), datetime(2024, 12, 1)]
+    days = [None, date(2024, 3, 4), date(2024, 4, 30), date(2000, 10, 8), date.min, date.max]
+    times = [None, datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2025, 1, 1)]
+    times += [datetime(2024, 12, 1)]
     orders = [
         (number, pick(CUSTOMERS), pick(days), pick(STATUSES), pick(TEXTS), pick([*times, moment()]))
         for number in ORDER_NUMBERS[:-4]
@@ -192,13 +199,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ]
     by_number = {order[0]: order for order in orders}
     faithful = [
-        (number, line, order[2] and f"{order[2].isoformat()} 12:00:00", order[1], *rest, *order[3:5])
+        (number, line, order[2] and f"{order[2]} 12:00:00", order[1], *rest, *order[3:5])
         for number, line, *rest in lines[::2]
         if (order := by_number.get(number))
     ]
     stored = delivered[: len(delivered) // 3] + [order_row(BAD_DATES) for _ in range(30)] + faithful
+    change_types = ["insert", "update", "update", "delete", "Update"]
     changes = [
-        (number, pick([5, 5, *ORDER_NUMBERS]), pick(["insert", "update", "update", "delete", "Update"]))
+        (number, pick([5, 5, *ORDER_NUMBERS]), pick(change_types))
         + (moment(), pick(CUSTOMERS), pick(days), pick(STATUSES), pick(TEXTS))
         for number in chance.sample(range(-50, 500), 90)
     ]
@@ -214,9 +222,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "source_order_lines": lines,
         "source_customers": [
             (number, pick(TEXTS), country, pick(PRICES), pick([True, True, False, None]), moment())
-            for number, country in zip([1, 2, 3, 4, 5, -(2**63), 2**63 - 1, 6, 7], chance.sample(COUNTRIES, 9))
+            for number, country in zip(
+                [1, 2, 3, 4, 5, -(2**63), 2**63 - 1, 6, 7], chance.sample(COUNTRIES, 9)
+            )
+        ],
+        "source_products": [
+            ("A-1", "a", "tools", None),
+            ("B-2", "b", None, None),
+            ("", "c", "", None),
         ],
-        "source_products": [("A-1", "a", "tools", None), ("B-2", "b", None, None), ("", "c", "", None)],
         "order_changes": changes + changes[:15],
         "documents": [(n, text, pick(TEXTS), text, maybe(n)) for n, text in enumerate(TEXTS)],
         "events": [
@@ -224,7 +238,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for n, value in enumerate((DOUBLES + SPECIAL_DOUBLES) * 4)
         ],
         "lineitem": [
-            (n % 9, maybe(n), maybe(n), maybe(n), *(pick(DOUBLES + SPECIAL_DOUBLES) for _ in range(4)))
+            (n % 9, maybe(n), maybe(n), maybe(n))
+            + tuple(pick(DOUBLES + SPECIAL_DOUBLES) for _ in range(4))
             + (text, pick(TEXTS), pick(instants))
             for n, text in enumerate(TEXTS)
         ],
