@@ -13,11 +13,11 @@ from tests.helpers import session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Runs in a zone with daylight saving time, on which no result may depend."""
+    """Retries a failed task once, in a zone with daylight saving time that must not matter."""
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     session = (
         session_builder("loadbay-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
         .config("spark.sql.shuffle.partitions", "8")
