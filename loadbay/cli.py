@@ -22,11 +22,13 @@ from loadbay.plans.extraction.extract import extract, extract_and_load
 from loadbay.plans.inspection import columns, copies, validation
 from loadbay.plans.loading import loader
 from loadbay.plans.maintenance import updates
+from loadbay.scratch import scratch_scope
 from loadbay.session import session_builder
 from loadbay.settings import MissingSettings, require
 from loadbay.sinks.warehouse import Snapshot, Warehouse
 from loadbay.sources.bucket import Bucket
 from loadbay.sources.database import Database, Split
+from loadbay.storage import Location
 
 _SETTINGS = {
     "source_url": "JDBC URL of the source database",
@@ -73,7 +75,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = _parser().parse_args(arguments)
     try:
         require(**{f"--{_dashed(name)}": getattr(settings, name) for name in settings.required})
-        return settings.run(session_builder().getOrCreate(), settings) or 0
+        with scratch_scope():
+            return settings.run(session_builder().getOrCreate(), settings) or 0
     except MissingSettings as missing:
         print(missing, file=sys.stderr)
         return 2
@@ -94,7 +97,7 @@ def _load(spark: SparkSession, settings: Namespace) -> int:
     warehouse = _warehouse(spark, settings)
     load = loader.load_files_into_database if isinstance(warehouse, Database) else loader.load_files
     feed = _feed(settings, _target_schema(spark, warehouse, settings))
-    landing = Bucket.open(spark, settings.bucket, settings.prefix)
+    landing = _bucket(spark, settings)
     return _summarize(load(landing, feed, warehouse, settings.target, settings.ledger, policy))
 
 
@@ -135,7 +138,7 @@ def _inspect(spark: SparkSession, settings: Namespace) -> None:
     if settings.report == "date-order":
         require(**{"--date-column": settings.date_column})
     feed = _feed(settings, T.StructType.fromDDL(settings.schema))
-    landing = Bucket.open(spark, settings.bucket, settings.prefix)
+    landing = _bucket(spark, settings)
     _deliver(_INSPECTIONS[settings.report](landing, feed), settings.output)
 
 
@@ -194,6 +197,14 @@ def _database(url: str, user: str | None, role: str) -> Database:
     return Database(url, {name: value for name, value in given.items() if value})
 
 
+def _bucket(spark: SparkSession, settings: Namespace) -> Bucket:
+    """A mistyped bucket must not pass for an empty one."""
+    root = Location.of(settings.bucket)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no bucket at {root.uri}")
+    return Bucket.open(spark, root, settings.prefix)
+
+
 def _warehouse(spark: SparkSession, settings: Namespace) -> Warehouse | Database:
     if settings.warehouse.startswith("jdbc:"):
         return _database(settings.warehouse, settings.warehouse_user, "warehouse")
