@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,9 +29,10 @@ from loadbay.storage import Location, WorkFolders
 
 Change = Callable[[DataFrame], DataFrame]
 
+SMALL_WRITE_BYTES = 128 * 2**20
+
 _TABLE_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
 _WRITE = "_write"
-_SMALL_FILE_BYTES = 16 * 2**20
 
 
 class ConcurrentWrite(RuntimeError):
@@ -82,15 +84,10 @@ class Warehouse:
         with self.transaction() as transaction:
             transaction.attach(table, Location.of(parquet), schema)
 
-    def compact(self, table: str, small_bytes: int = _SMALL_FILE_BYTES) -> None:
-        """Merge the writes that hold only small files, as frequent loads and streams leave them."""
-
-        def small_writes(rows: DataFrame) -> DataFrame:
-            largest = rows.groupBy(_WRITE).agg(F.max("_metadata.file_size").alias("largest"))
-            return largest.where(F.col("largest") < small_bytes)
-
+    def compact(self, table: str, small_bytes: int = SMALL_WRITE_BYTES) -> None:
+        """Merge the small writes that frequent loads leave behind."""
         with self.transaction() as transaction:
-            transaction.rewrite(table, lambda rows: rows.hint("rebalance"), small_writes)
+            transaction.compact(table, small_bytes)
 
 
 class Snapshot:
@@ -105,6 +102,9 @@ class Snapshot:
         self._tables: dict[str, dict] = stored.get("tables", {})
         self.marks: dict = stored.get("marks", {})
 
+    def tables(self) -> list[str]:
+        return list(self._tables)
+
     def exists(self, table: str) -> bool:
         return table in self._tables
 
@@ -214,10 +214,9 @@ class Transaction(Snapshot):
 
     def replace_partitions(self, table: str, values: Collection[str], rows: DataFrame) -> None:
         """Take out whole partitions, whether or not ``rows`` has anything for them, and append."""
-        entry = self._tables[table]
-        if not entry["partition_by"]:
+        if not self._tables[table]["partition_by"]:
             raise ValueError(f"the table {table} is not partitioned")
-        entry["folders"] = [f for f in entry["folders"] if unquote(f.split("=")[-1]) not in values]
+        self._take_out(table, lambda folder: unquote(folder.rpartition("=")[2]) in values)
         self.append(table, rows)
 
     def rewrite(self, table: str, change: Change, affected: Change) -> None:
@@ -227,17 +226,30 @@ class Transaction(Snapshot):
             self.append(table, change(self._scan(table, taken)))
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Take out the rows that match one of the distinct ``keys`` and add ``rows``."""
+        """Take out the rows that match one of the distinct ``keys`` and add ``rows``.
+
+        The new rows get a write of their own, so that replacing them again spares the older ones.
+        """
         self.create(table, rows.schema)
         taken = self._take_affected(table, lambda old: join_lookup(old, keys, keys.columns, "semi"))
-        if taken:
-            kept = join_lookup(self._scan(table, taken), keys, keys.columns, "anti")
-            rows = kept.unionByName(rows, allowMissingColumns=True)
-        self.append(table, rows)
+        kept = [join_lookup(self._scan(table, taken), keys, keys.columns, "anti")] if taken else []
+        side_by_side(self.spark, *(partial(self.append, table, part) for part in (*kept, rows)))
+
+    def compact(self, table: str, small_bytes: int = SMALL_WRITE_BYTES) -> None:
+        """Merge the writes of less than ``small_bytes``, in each partition that has several."""
+        small = defaultdict(list)
+        for folder in self._tables[table]["folders"]:
+            if folder.startswith(_WRITE) and (self._location / table / folder).size() < small_bytes:
+                small[folder.partition("/")[2]].append(folder)
+        merged = {folder for group in small.values() if len(group) > 1 for folder in group}
+        if merged:
+            rows = self._scan(table, [self._uri(table, folder) for folder in sorted(merged)])
+            self._take_out(table, lambda folder: folder in merged)
+            self.append(table, rows.hint("rebalance"))
 
     def _take_affected(self, table: str, affected: Change) -> list[str]:
-        """Drop the affected writes from the table and return their folders."""
-        entry, uris = self._tables[table], self.folders(table)
+        """Take the affected writes out of the table and return their folders."""
+        uris = self.folders(table)
         if not uris:
             return []
         # The same rule names the write on both sides. Attached files share one name, their scheme.
@@ -245,10 +257,15 @@ class Transaction(Snapshot):
         tagged = self._scan(table, uris).withColumn(_WRITE, F.expr(write))
         writes = {row[0] for row in affected(tagged).select(_WRITE).distinct().collect()}
         hit = {uri for uri in uris if uri.split(f"/{_WRITE}=")[-1].split("/")[0] in writes}
-        entry["folders"] = [f for f in entry["folders"] if self._uri(table, f) not in hit]
+        self._take_out(table, lambda folder: self._uri(table, folder) in hit)
         return sorted(hit)
 
+    def _take_out(self, table: str, is_chosen: Callable[[str], bool]) -> None:
+        entry = self._tables[table]
+        entry["folders"] = [folder for folder in entry["folders"] if not is_chosen(folder)]
+
     def publish(self) -> None:
+        """Write the next manifest, unless nothing has changed."""
         if self._content() == self._original:
             return
         manifest = self._manifest(self.version + 1)

@@ -68,6 +68,10 @@ class Location:
         selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
         return self.filesystem.get_file_info(selector)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, at any depth."""
+        return sum(entry.size for entry in self.entries(recursive=True) if entry.is_file)
+
     def open(self):
         """Open the file for reading at any offset."""
         return self.filesystem.open_input_file(self.path)

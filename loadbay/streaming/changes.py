@@ -25,7 +25,7 @@ def total_order_statuses(
     """Keep the number and value of orders per status, starting from a snapshot of the source.
 
     A batch moves only its own orders from their old status to their new one. The snapshot is
-    stored once, on the first start, and later states are kept apart so that it is never rewritten.
+    stored once, on the first start, and later states are only appended, so nothing is rewritten.
     """
     snapshot, changed = f"{table}_snapshot", f"{table}_changed"
     log = known_changes(changes).select("order_number", *_STATE)
@@ -39,28 +39,30 @@ def total_order_statuses(
             transaction.create(changed, log.schema)
 
     def move(transaction: Transaction, batch: DataFrame) -> None:
-        latest = latest_per_key(batch, ["order_number"], ["change_id"])
-        earlier = transaction.read(changed).select(
-            "order_number", F.struct(*_STATE).alias("earlier")
-        )
+        latest = materialize(_latest(batch), warehouse.spark)
+        known = transaction.read(changed).join(latest, "order_number", "semi")
+        earlier = _latest(known).select("order_number", F.struct(*_STATE).alias("earlier"))
         initial = transaction.read(snapshot).select(
             "order_number", "amount", F.struct(*_STATE).alias("initial")
         )
         moves = materialize(
             latest.join(earlier, "order_number", "left")
             .where("earlier IS NULL OR change_id > earlier.change_id")
-            .join(initial, "order_number", "left"),
-            warehouse.spark,
+            .join(initial, "order_number", "left")
         )
         leaving = _contribution(moves, F.coalesce("earlier", "initial"), -1)
         entering = _contribution(moves, F.struct(*_STATE), 1)
         totals = with_added(transaction, table, ["order_status"], leaving.union(entering))
         transaction.replace(table, totals.where("order_count > 0"))
-        transaction.replace_keys(changed, moves.select("order_number"), moves.select(*log.columns))
+        transaction.append(changed, moves)
 
     return deliver(log, warehouse, table, move, every=every)
 
 
+def _latest(states: DataFrame) -> DataFrame:
+    return latest_per_key(states, ["order_number"], ["change_id"])
+
+
 def _valued_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines without an order are kept as a deleted order, which a later insert may bring in."""
     values = lines.groupBy("order_number").agg(total_amount().alias("amount"))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.sinks.warehouse import Transaction, Warehouse
 
+_BATCHES_PER_COMPACTION = 50
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -33,6 +34,7 @@ def deliver(
     It runs ``every`` so often, such as ``"1 minute"``, or else until it has caught up. The batch
     number is published with the batch's changes, so a batch that Spark repeats after a restart is
     recognized and changes nothing. The checkpoint is kept in the warehouse, under ``name``.
+    Now and then a batch also merges the small writes that earlier ones left.
     """
     mark = f"stream:{name}"
 
@@ -43,6 +45,9 @@ def deliver(
                 batch.write.format("noop").mode("append").save()
                 return
             apply(transaction, batch)
+            if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+                for table in transaction.tables():
+                    transaction.compact(table)
             transaction.marks[mark] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
