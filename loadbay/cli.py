@@ -33,6 +33,7 @@ from loadbay.storage import Location
 _SETTINGS = {
     "source_url": "JDBC URL of the source database",
     "source_user": "user name in the source database",
+    "source_class": "class that connects to the source, if its jar is given with --jars",
     "query": "SQL whose result is extracted",
     "split_by": "columns, joined by commas, on which to read in parallel",
     "slices": "number of parallel connections (default 8)",
@@ -43,6 +44,7 @@ _SETTINGS = {
     "prefix": "text that the keys start with",
     "warehouse": "folder or URI of a Parquet warehouse, or a JDBC URL",
     "warehouse_user": "user name in a JDBC warehouse",
+    "warehouse_class": "class that connects to a JDBC warehouse, if its jar is given with --jars",
     "target": "table in the warehouse",
     "ledger": "table that records the loaded files",
     "schema": "the files' columns, as in 'id bigint, day string' (default: the target's)",
@@ -57,7 +59,8 @@ _FLAGS = {
     "keep_going": "go on after a failing file",
     "no_null_marker": "a bare \\N is text, as in folders written by extract",
 }
-_SOURCE_OPTIONS = ("source_user", "split_by", "slices", "sample_from")
+_SOURCE_OPTIONS = ("source_user", "source_class", "split_by", "slices", "sample_from")
+_WAREHOUSE_OPTIONS = ("warehouse_user", "warehouse_class")
 _FEED_OPTIONS = ("date_column", "header", "no_null_marker")
 
 _INSPECTIONS = {
@@ -72,6 +75,7 @@ _INSPECTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     settings = _parser().parse_args(arguments)
     try:
         require(**{f"--{_dashed(name)}": getattr(settings, name) for name in settings.required})
@@ -168,14 +172,14 @@ def _parser() -> argparse.ArgumentParser:
     command(
         _load,
         ("bucket", "prefix", *tables),
-        ("schema", *_FEED_OPTIONS, "resume", "keep_going", "max_bad_percent", "warehouse_user"),
+        ("schema", *_FEED_OPTIONS, "resume", "keep_going", "max_bad_percent", *_WAREHOUSE_OPTIONS),
     )
     command(
         _transfer,
         ("source_url", "query", "bucket", "key", *tables),
         ("schema", "date_column", *_SOURCE_OPTIONS),
     )
-    command(_backfill, ("warehouse", "target", "date_column"), ("warehouse_user",))
+    command(_backfill, ("warehouse", "target", "date_column"), _WAREHOUSE_OPTIONS)
     command(_compact, ("warehouse", "target"), ())
     inspect = command(_inspect, ("bucket", "prefix", "schema"), (*_FEED_OPTIONS, "output"))
     inspect.add_argument("report", choices=_INSPECTIONS)
@@ -192,8 +196,12 @@ def _environment(name: str) -> str | None:
     return os.environ.get(f"LOADBAY_{name.upper()}")
 
 
-def _database(url: str, user: str | None, role: str) -> Database:
-    given = {"user": user, "password": _environment(f"{role}_password")}
+def _database(url: str, settings: Namespace, role: str) -> Database:
+    given = {
+        "user": getattr(settings, f"{role}_user"),
+        "password": _environment(f"{role}_password"),
+        "driver": getattr(settings, f"{role}_class"),
+    }
     return Database(url, {name: value for name, value in given.items() if value})
 
 
@@ -207,12 +215,12 @@ def _bucket(spark: SparkSession, settings: Namespace) -> Bucket:
 
 def _warehouse(spark: SparkSession, settings: Namespace) -> Warehouse | Database:
     if settings.warehouse.startswith("jdbc:"):
-        return _database(settings.warehouse, settings.warehouse_user, "warehouse")
+        return _database(settings.warehouse, settings, "warehouse")
     return Warehouse(spark, settings.warehouse)
 
 
 def _source(settings: Namespace) -> Database:
-    return _database(settings.source_url, settings.source_user, "source")
+    return _database(settings.source_url, settings, "source")
 
 
 def _split(settings: Namespace) -> Split | None:

@@ -43,6 +43,7 @@ def split_record(text: Column, form: str = RECORD) -> Column:
 
 
 def has_form(text: Column, form: str) -> Column:
+    """Whether the text is valid UTF-8 and matches the pattern as a whole."""
     return matches(text, form) & F.is_valid_utf8(text)
 
 
@@ -96,6 +97,7 @@ def without_quoted_text(text: Column) -> Column:
 
 
 def count_of(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
@@ -107,6 +109,8 @@ def format_field(text: Column) -> Column:
 
 
 def format_header(names: list[str]) -> str:
+    """The header record for the column names, without a line end."""
+
     def field(name: str) -> str:
         return '"' + name.replace('"', '""') + '"' if set(name) & set('",\r\n') else name
 

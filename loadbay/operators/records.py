@@ -134,6 +134,7 @@ def is_sound() -> Column:
 
 
 def sound_rows(records: DataFrame, feed: Feed) -> DataFrame:
+    """``check_records`` without the records that yield no row."""
     return check_records(records, feed).where(is_sound())
 
 

@@ -58,6 +58,7 @@ class IncrementalExtract:
         return Position(last.run_no + 1, cutoff)
 
     def run(self, cutoff: datetime) -> Position:
+        """Export up to ``cutoff`` and then store the new position."""
         reached = self.export(cutoff)
         stored = {"run_no": reached.run_no, "cutoff": reached.cutoff.isoformat()}
         self._position_file.write_text(json.dumps(stored))

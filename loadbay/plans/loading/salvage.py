@@ -51,6 +51,7 @@ def load_with_quarantine(
 
 
 def quarantine_rows(checked: DataFrame, feed: Feed) -> DataFrame:
+    """The faulty records with their place, reason and the column to blame, if one is."""
     faulty = with_blamed_column(checked.where("fault IS NOT NULL"), feed)
     return faulty.selectExpr(*RECORD_KEY, "fault AS reason", "column_name", "record_text")
 

@@ -50,6 +50,7 @@ def new_entries(files: DataFrame, ledger: DataFrame, clock: datetime | None = No
 def record_loads(
     transaction: Transaction, ledger: str, files: DataFrame, clock: datetime | None = None
 ) -> None:
+    """Add an entry for each of ``files``, to be published with the rows they brought."""
     transaction.append(ledger, new_entries(files, transaction.read(ledger), clock))
 
 

@@ -96,8 +96,11 @@ class Snapshot:
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self._location = warehouse.location
-        names = (entry.base_name for entry in (self._location / "_manifests").entries())
-        self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        # Names a version at or shortly before the newest, which spares listing all of them.
+        self._bookmark = self._location / "_manifests/bookmark"
+        self.version = int(self._bookmark.read_text()) if self._bookmark.exists() else 0
+        while self._manifest(self.version + 1).exists():
+            self.version += 1
         stored = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self._tables: dict[str, dict] = stored.get("tables", {})
         self.marks: dict = stored.get("marks", {})
@@ -271,6 +274,7 @@ class Transaction(Snapshot):
         manifest = self._manifest(self.version + 1)
         if manifest.exists():
             raise ConcurrentWrite(f"{self._location.uri} has changed since version {self.version}")
+        self._bookmark.write_text(str(self.version))
         for staged in self._staged:
             if any(f.startswith(staged.folder.name) for f in self._tables[staged.table]["folders"]):
                 self._unpublished.keep(staged.folder)

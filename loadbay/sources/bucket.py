@@ -52,6 +52,7 @@ class Bucket(Landing):
 
     @classmethod
     def open(cls, spark: SparkSession, root: Location | str, *prefixes: str, **options) -> Bucket:
+        """List the keys under the prefixes now; later changes to the folder are not seen."""
         return cls(Location.of(root), list_files(spark, root, *prefixes), **options)
 
     def objects(self) -> DataFrame:
@@ -61,6 +62,7 @@ class Bucket(Landing):
         return replace(self, listing=self.listing.where(is_under(F.col("file_name"), prefixes)))
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
+        """Large files are measured at once; the records are read when the result is used."""
         files = (self.csv_files() if files is None else files).select("file_name", "size_bytes")
         count, total, largest = files.selectExpr(
             "count(*)", "nvl(sum(size_bytes), 0)", "nvl(max(size_bytes), 0)"

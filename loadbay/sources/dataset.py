@@ -46,6 +46,8 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 class Dataset:
+    """Opens the tables for reading, as streams, or as the start of a scratch warehouse."""
+
     def __init__(self, spark: SparkSession, folder: Location | str):
         self.spark = spark
         self.folder = Location.of(folder)
@@ -67,6 +69,7 @@ class Dataset:
         return reader.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH).parquet(path)
 
     def landing(self) -> LandingTables:
+        """The bucket that the listing and record tables describe."""
         objects = by_file_name(self.table("landing_objects"))
         return LandingTables(objects, self._raw_records(self.table("landing_records")))
 

@@ -48,6 +48,7 @@ def maintain_listing(
 
 
 def current_listing(warehouse: Warehouse, table: str) -> DataFrame:
+    """The objects that exist, according to the table that ``maintain_listing`` keeps."""
     existing = warehouse.read(table).where("NOT is_deleted")
     return existing.select("object_key", "size_bytes", "last_modified", "writes")
 
