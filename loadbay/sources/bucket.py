@@ -21,7 +21,7 @@ from loadbay.functions.keys import is_under
 from loadbay.operators.tasks import cores, run_in_tasks
 from loadbay.scratch import materialize
 from loadbay.sources.landing import Landing
-from loadbay.sources.listing import list_files
+from loadbay.sources.listing import list_files, look_up_files
 from loadbay.storage import Location
 
 SPLIT_BYTES = 32 * 2**20
@@ -55,6 +55,11 @@ class Bucket(Landing):
         """List the keys under the prefixes now; later changes to the folder are not seen."""
         return cls(Location.of(root), list_files(spark, root, *prefixes), **options)
 
+    @classmethod
+    def of_keys(cls, root: Location | str, files: DataFrame, **options) -> Bucket:
+        """The named files as they are now, which may not be as a notification described them."""
+        return cls(Location.of(root), look_up_files(root, files), **options)
+
     def objects(self) -> DataFrame:
         return self.listing
 

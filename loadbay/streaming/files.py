@@ -33,8 +33,8 @@ def load_arrivals(
 ) -> StreamingQuery:
     """Load each file of a stream of listing rows once and whole. A failing file stops nothing.
 
-    ``landing_of`` turns a batch of listing rows into the landing area that holds their content.
-    Failed files are listed in the loader's report table.
+    ``landing_of`` turns a batch of listing rows into the landing area that holds their content,
+    as ``Bucket.of_keys`` does. Failed files are listed in the loader's report table.
     """
     with warehouse.transaction() as transaction:
         transaction.create(ledger, LEDGER_SCHEMA)
