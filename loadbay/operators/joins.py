@@ -1,12 +1,12 @@
-"""A many-to-one join that holds up when one key has a large share of the rows."""
+"""Many-to-one joins that hold up when one key has a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.rows import shuffle_partitions
+from loadbay.operators.rows import column, shuffle_partitions
 from loadbay.scratch import materialize_and_measure
 
-_ROWS_PER_SALT = 10_000
+_ROWS_PER_SALT = 1_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -16,38 +16,61 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     of ``rows`` are counted, at once, and the most frequent ones are salted. Adaptive skew handling
     is not enough here, because it leaves alone any join whose lookup side is an aggregate.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    if _fits_broadcast(rows):
+    if fits_broadcast(rows):
         return rows.join(lookup, on, how)
-    hot, found = materialize_and_measure(_hot_keys(rows, on), keys="count(*)")
-    if not found["keys"]:
-        return rows.join(lookup, on, how)
-    # The input partition is a salt that stays the same when a task is retried and that also
-    # separates exact copies of a row.
-    salted = _with_salt(rows, hot, on, "spark_partition_id() % nvl(_salts, 1)")
-    copies = _with_salt(lookup, hot, on, "explode(sequence(0, nvl(_salts, 1) - 1))")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return _join_salted(rows, lookup, on, how, rows.groupBy(*on).count())
+
+
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, on: list[str], count: str, how: str = "inner"
+) -> DataFrame:
+    """As ``join_lookup``, for a stored lookup whose ``count`` column tells how many rows have each
+    key. That saves the pass over ``rows``. The count is not part of the result.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup.drop(count)), on, how)
+    counts = lookup.select(*on, F.col(count).alias("count"))
+    return _join_salted(rows, lookup.drop(count), on, how, counts)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, which for a stored table is its size, is within the limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, counts: DataFrame
+) -> DataFrame:
+    hot, found = materialize_and_measure(_hot_keys(counts, on), keys="count(*)")
+    if not found["keys"]:
+        return rows.join(lookup, on, how)
+    salts = F.coalesce("_salts", F.lit(1))
+    # A row's values spread a key that lies in one partition, and the partition separates exact
+    # copies of a row. Both stay the same when a task is retried.
+    values = [column(name) for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *values), salts)
+    salted = _with_salts(rows, hot, on).withColumn("_salt", salt).drop("_salts")
+    copies = _with_salts(lookup, hot, on).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(counts: DataFrame, on: list[str]) -> DataFrame:
     """The most frequent keys, at most one per shuffle partition, and how many salts each gets.
 
     Any other key has less than one partition's fair share of the rows and needs no salt.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = shuffle_partitions(counts)
     salts = f"int(least(ceil(count / {_ROWS_PER_SALT}), {partitions})) AS _salts"
-    frequent = rows.groupBy(*on).count().where(f"count > {_ROWS_PER_SALT}")
-    top = frequent.orderBy(F.desc("count")).limit(partitions)
+    top = counts.where(f"count > {_ROWS_PER_SALT}").orderBy(F.desc("count")).limit(partitions)
     return top.select(F.struct(*on).alias("_hot_key"), F.expr(salts))
 
 
-def _with_salt(rows: DataFrame, hot: DataFrame, on: list[str], salt: str) -> DataFrame:
+def _with_salts(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
     """Keys are compared as structs, in which null equals null: a hot null key is salted too."""
-    keyed = rows.withColumn("_hot_key", F.struct(*on)).join(F.broadcast(hot), "_hot_key", "left")
-    return keyed.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
+    keyed = rows.withColumn("_hot_key", F.struct(*on))
+    return keyed.join(F.broadcast(hot), "_hot_key", "left").drop("_hot_key")
