@@ -1,7 +1,7 @@
 """What the document operators share: words, row keys, and putting results back beside the texts.
 
-Decisions are made on narrow tables of hashes and counts. Texts move at most once, when the
-decisions are attached, and not at all if those are few enough to broadcast.
+Decisions are made on narrow tables of hashes and counts. Texts move once, when the decisions are
+attached. Decisions grow with the corpus, so they are never broadcast.
 """
 
 from collections.abc import Callable
@@ -9,8 +9,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import fits_broadcast
-
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["_id", "_content"]
 
@@ -70,6 +68,5 @@ def attach(docs: DataFrame, key: list[Column], results: DataFrame) -> DataFrame:
     added = [name for name in results.columns if name not in KEY]
     keyed = docs.withColumns(dict(zip(names, key))).drop(*added)
     # Hashing the narrow side spares the texts a sort, which would spill them to disk.
-    strategy = "broadcast" if fits_broadcast(results) else "shuffle_hash"
-    lookup = results.withColumnsRenamed(dict(zip(KEY, names))).hint(strategy)
+    lookup = results.withColumnsRenamed(dict(zip(KEY, names))).hint("shuffle_hash")
     return keyed.join(lookup, names, "left").drop(*names)
