@@ -6,6 +6,7 @@ See Broder, "On the resemblance and containment of documents".
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,19 @@ class BottomK:
     shingle_words: int = 5
 
     def sketch(self, text: Column | str) -> Column:
-        k, width = self.k, self.shingle_words
+        return self.sketches(text)[0]
 
-        @F.arrow_udf("array<long>")
-        def smallest(texts: pa.Array) -> pa.Array:
-            sketches = [_smallest(shingle_hashes(text, width), k) for text in each_utf8(texts)]
-            return pa.array(sketches, pa.list_(pa.int64()))
+    def sketches(self, *texts: Column | str) -> Column:
+        """An array with a sketch per text. One that recurs in the next row is not hashed again."""
+        k, width, per_row = self.k, self.shingle_words, len(texts)
 
-        return smallest(text)
+        @F.arrow_udf("array<array<long>>")
+        def smallest(rows: pa.Array) -> pa.Array:
+            sketch = lru_cache(2 * per_row)(lambda text: _smallest(shingle_hashes(text, width), k))
+            found = pa.array(list(map(sketch, each_utf8(rows.flatten()))), pa.list_(pa.int64()))
+            return pa.ListArray.from_arrays(range(0, len(found) + 1, per_row), found)
+
+        return smallest(F.array(*texts))
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
         """Each input row, with the ``sketch`` of its ``text`` and the estimated ``n_shingles``."""
