@@ -129,7 +129,7 @@ def _distinct_windows(
     for numbers, pieces in _steps(texts, order):
         points = _folded("".join(pieces))
         owners = np.repeat(numbers, [len(piece) for piece in pieces])
-        # A run of spaces counts as one, and each piece starts with characters that are context only.
+        # All but the first space of a run, and the first characters of a piece, are context only.
         is_scored = (points != _SPACE) | (np.roll(points, 1) != _SPACE)
         starts = np.cumsum([0, *map(len, pieces[:-1])])
         is_scored[(starts[:, None] + np.arange(order - 1)).ravel()] = False
