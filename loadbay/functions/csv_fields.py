@@ -19,7 +19,8 @@ BYTE_ORDER_MARK = "\ufeff"
 DELIMITERS = {"comma": ",", "semicolon": ";", "bar": "|", "tab": "\t"}
 
 # The quantifiers are possessive, so that long fields neither backtrack nor exhaust the stack.
-QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
+UNCLOSED_FIELD = '"[^"]*+(?:""[^"]*+)*+'
+QUOTED_FIELD = f'{UNCLOSED_FIELD}"'
 FIELD = rf'(?:(?!")[^,\r\n]*+|{QUOTED_FIELD})'
 RECORD = f"{FIELD}(?:,{FIELD})*+"
 

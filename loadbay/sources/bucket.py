@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.csv_fields import RECORD
+from loadbay.functions.csv_fields import FIELD, RECORD, UNCLOSED_FIELD
 from loadbay.functions.keys import is_under
 from loadbay.operators.tasks import cores, run_in_tasks
 from loadbay.scratch import materialize
@@ -26,8 +26,8 @@ from loadbay.storage import Location
 
 SPLIT_BYTES = 32 * 2**20
 
-# How far past its split a task looks for the end of a record.
-_LOOKAHEAD_BYTES = 16 * 2**20
+# Spark cannot hold a longer value, so a record that may be longer fails the job.
+_MAX_RECORD_BYTES = 2**30
 # In a large load, a task takes about this many whole splits, or this many small files.
 _SPLITS_PER_TASK = 8
 _FILES_PER_TASK = 2_000
@@ -90,10 +90,15 @@ class Bucket(Landing):
             records = records.repartition(cores(files), "record_no")
         return records.withColumn("record_text", F.col("record_text").cast("string"))
 
-    def _pattern(self) -> re.Pattern[bytes]:
-        """One record: a line without quotes, a well-formed record, or else one broken line."""
+    def _pattern(self, more_follows: bool = False) -> re.Pattern[bytes]:
+        """One record: a line without quotes, a well-formed record, or else one broken line.
+
+        If ``more_follows``, what could yet become a well-formed record takes all remaining bytes.
+        """
         line_end = r"\r?\n" if self.accept_crlf else r"\n"
-        return re.compile(rf'(?!\Z)([^"\r\n]*+|{RECORD}|[^\n]*?)(?:{line_end}|\Z)'.encode())
+        unfinished = rf"(?:{FIELD},)*+(?:{UNCLOSED_FIELD}|{FIELD}\r)\Z|" if more_follows else ""
+        record = rf'[^"\r\n]*+|{RECORD}|{unfinished}[^\n]*?'
+        return re.compile(rf"(?!\Z)({record})(?:{line_end}|\Z)".encode())
 
     def _split(self, files: DataFrame, tasks: int) -> DataFrame:
         """Cut large files into spans of whole records.
@@ -102,7 +107,8 @@ class Bucket(Landing):
         last record ends. A guess is wrong if it fell inside a quoted field, which shows as a gap to
         the span before; only those splits are measured again, from the right place.
         """
-        probe = partial(_measure_spans, self.root, self._pattern(), self.split_bytes)
+        patterns = self._pattern(), self._pattern(more_follows=True)
+        probe = partial(_measure_spans, self.root, *patterns, self.split_bytes)
 
         def measure(splits: DataFrame) -> DataFrame:
             return run_in_tasks(splits.repartition(tasks), probe, _SPAN_SCHEMA)
@@ -129,21 +135,29 @@ def _read_range(root: Location, span: dict, begin: int, end: int) -> bytes:
 
 
 def _measure_spans(
-    root: Location, pattern: re.Pattern[bytes], split_bytes: int, splits: Iterator[dict]
+    root: Location,
+    at_end: re.Pattern[bytes],
+    before_end: re.Pattern[bytes],
+    split_bytes: int,
+    splits: Iterator[dict],
 ) -> Iterator[dict]:
     for split in splits:
         size, start = split["size_bytes"], split["start"]
-        stop = min(start + split_bytes, size)
-        offset, limit = max(start - 1, 0), min(stop + _LOOKAHEAD_BYTES, size)
-        data = _read_range(root, split, offset, limit)
+        stop, offset = min(start + split_bytes, size), max(start - 1, 0)
+        data = _read_range(root, split, offset, stop)
         guess = offset + (data.find(b"\n") + 1 or len(data)) if start else 0
         begin = end = split.get("true_begin", guess)
         records = 0
         while end < stop:
-            end = offset + pattern.match(data, end - offset).end()
-            records += 1
-        if records and end == limit < size and not data.endswith(b"\n"):
-            raise OSError(f"{split['file_name']} has an overlong line near byte {stop}")
+            limit = offset + len(data)
+            found = offset + (before_end if limit < size else at_end).match(data, end - offset).end()
+            if found < limit or limit == size:
+                end, records = found, records + 1
+            elif limit - end > _MAX_RECORD_BYTES:
+                raise OSError(f"{split['file_name']}: the record at byte {end} does not end")
+            else:
+                # The record goes on past what was read, however far: read twice as much of it.
+                offset, data = end, _read_range(root, split, end, min(2 * limit - end, size))
         yield {**split, "begin": begin, "end": end, "records": records}
 
 
