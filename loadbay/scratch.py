@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loadbay.settings import MissingSettings
 from loadbay.storage import Location, WorkFolders
 
+_WORK_SETTING, _WORK_NAME = "spark.loadbay.work.dir", "loadbay-work"
 _scope: ContextVar[WorkFolders | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,6 +30,21 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location.of(context.getCheckpointDir())
 
 
+def work_folder(spark: SparkSession, destination: Location) -> Location:
+    """Where drafts and replaced versions of ``destination`` lie, out of any loader's way.
+
+    They are renamed to and from there, so it must be on the same filesystem: the folder in
+    ``spark.loadbay.work.dir``, else ``spark.checkpoint.dir``, else one at the top of the bucket.
+    """
+    configured = spark.conf.get(_WORK_SETTING, None)
+    folder = Location.of(configured) if configured else shared_folder(spark).parent / _WORK_NAME
+    if folder.volume() == destination.volume():
+        return folder
+    if configured or destination.is_mounted:
+        raise ValueError(f"set {_WORK_SETTING} to a folder on the filesystem of {destination.uri}")
+    return destination.top / _WORK_NAME
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder name. Outside a ``scratch_scope`` it stays, since lazy results may read it."""
     return (_scope.get() or WorkFolders()).new(shared_folder(spark), "loadbay-")

@@ -10,9 +10,6 @@ from dataclasses import dataclass
 
 from pyarrow import fs
 
-# Starts the names of folders that hold drafts and superseded exports. Listings pass them over.
-WORK_PREFIX = "_loadbay-"
-
 _SCHEME = re.compile(r"([a-z][a-z0-9]*):(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
 _OBJECT_STORES = ("s3", "gcs")
@@ -57,6 +54,19 @@ class Location:
     def is_mounted(self) -> bool:
         return self.filesystem.type_name == "local"
 
+    @property
+    def top(self) -> Location:
+        """The bucket, or the root of the filesystem."""
+        return self.parent.top if "/" in self.path else self
+
+    def volume(self) -> object:
+        """Equal for locations between which a file can be renamed."""
+        if not self.is_mounted:
+            return self.filesystem.type_name, self.top.uri
+        if self.path and not self.exists():
+            return self.parent.volume()
+        return os.stat(self.path or "/").st_dev
+
     def info(self) -> fs.FileInfo:
         return self.filesystem.get_file_info(self.path)
 
@@ -69,7 +79,9 @@ class Location:
         return self.filesystem.get_file_info(selector)
 
     def size(self) -> int:
-        """The bytes of all files in the folder, at any depth."""
+        """The bytes of the file, or of all files in the folder, at any depth."""
+        if (own := self.info()).is_file:
+            return own.size
         return sum(entry.size for entry in self.entries(recursive=True) if entry.is_file)
 
     def open(self):
@@ -89,12 +101,26 @@ class Location:
         with self.open() as source:
             return source.read().decode()
 
-    def write_text(self, text: str) -> None:
-        """Write a small file so that readers see all of it or none of it."""
+    def write_text(self, text: str, exclusive: bool = False) -> None:
+        """Write a small file so that readers see all of it or none of it.
+
+        If ``exclusive``, an existing file raises ``FileExistsError``. On a mounted filesystem that
+        holds even against a simultaneous writer; Arrow offers no such write on other stores.
+        """
         draft = self.parent / f".{uuid.uuid4().hex}.draft"
         with draft.create() as out:
             out.write(text.encode())
-        draft.move_to(self)
+        if not exclusive:
+            draft.move_to(self)
+        elif self.is_mounted:
+            try:
+                os.link(draft.path, self.path)
+            finally:
+                os.unlink(draft.path)
+        elif self.exists():
+            raise FileExistsError(self.uri)
+        else:
+            draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename a file or folder. Object stores have no folders, so there each file moves."""
