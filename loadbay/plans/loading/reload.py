@@ -32,7 +32,7 @@ def reload_stale_files(
     """Replace the rows of each stale file by its sound records and record the new load.
 
     The target must name each row's file in ``file_name``. If it has a column ``reloaded``, that is
-    true in the new rows. Only the earlier loads that hold a stale file are rewritten.
+    true in the new rows. Only stored files that hold rows of a stale one are rewritten.
     """
     with warehouse.transaction() as transaction:
         stale, found = materialize_and_measure(

@@ -19,7 +19,7 @@ MONTH = "order_month"
 def update_where(
     warehouse: Warehouse, table: str, name: str, value: Column, condition: Column
 ) -> None:
-    """Set one column where the condition holds, rewriting only loads in which something changes."""
+    """Set one column where the condition holds, rewriting only files in which something changes."""
     changes = condition & ~value.eqNullSafe(column(name))
     with warehouse.transaction() as transaction:
         transaction.rewrite(
@@ -56,8 +56,8 @@ def with_typed_dates(orders: DataFrame) -> DataFrame:
 
 def store_by_month(warehouse: Warehouse, table: str) -> None:
     """Give the orders a folder per month, and one for those without a readable date."""
-    month = format_month(parse_day(F.col(ORDER_DATE)))
-    warehouse.save(table, warehouse.read(table).withColumn(MONTH, month), partition_by=MONTH)
+    with warehouse.transaction() as transaction:
+        transaction.partition_by_month(table, MONTH, ORDER_DATE)
 
 
 def refresh_months(

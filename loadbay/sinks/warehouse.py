@@ -3,13 +3,14 @@
 Every write goes to a folder of its own, and a numbered manifest lists the folders that make up each
 table. Publishing the next manifest is the only step that readers can notice, so a load's rows and
 its ledger entries appear together, and a job that dies leaves every table as it was. Nothing that
-was once published is deleted. One job at a time may write to a warehouse.
+was once published is deleted. Of two jobs that write at once, the later to finish is refused.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.concurrency import side_by_side
+from loadbay.functions.dates import format_month, parse_day
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.rows import column, quoted
 from loadbay.scratch import scratch_scope, write_parquet
@@ -32,7 +34,7 @@ Change = Callable[[DataFrame], DataFrame]
 SMALL_WRITE_BYTES = 128 * 2**20
 
 _TABLE_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
-_WRITE = "_write"
+_WRITE, _FILE, _HIDDEN = "_write", "_stored_in", "_staged_"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -54,11 +56,22 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: Location | str):
         self.spark = spark
         self.location = Location.of(location)
+        self._views: set[str] = set()
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
         return Snapshot(self).read(table)
 
+    def expose(self, *tables: str) -> None:
+        """Let ``spark.sql`` read the tables, by default all, through views of the same names.
+
+        The views follow this object's transactions. Call it again to see other writers' changes.
+        """
+        snapshot = Snapshot(self)
+        for table in tables or snapshot.tables():
+            snapshot.read(table).createOrReplaceTempView(table)
+            self._views.add(table)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all changes made in the block when it ends; after an error, none of them."""
@@ -66,6 +79,8 @@ class Warehouse:
             transaction = Transaction(self, unpublished)
             yield transaction
             transaction.publish()
+        if self._views:
+            self.expose(*self._views)
 
     def create(self, table: str, schema: T.StructType | str) -> None:
         """Create an empty table unless there is one."""
@@ -117,7 +132,10 @@ class Snapshot:
         return T.StructType.fromJson(self._tables[table]["schema"])
 
     def folders(self, table: str) -> list[str]:
-        """The URIs that make up the table. Other folders under it belong to earlier versions."""
+        """The URIs that make up the table: folders or, where some were rewritten, the other files.
+
+        Whatever else lies under the table's folder belongs to earlier versions.
+        """
         return [self._uri(table, folder) for folder in self._tables[table]["folders"]]
 
     def read(self, table: str) -> DataFrame:
@@ -146,6 +164,10 @@ class Transaction(Snapshot):
         self._staged: list[Staged] = []
         self._original = self._content()
 
+    def changed_tables(self) -> list[str]:
+        before = json.loads(self._original)["tables"]
+        return [table for table, entry in self._tables.items() if entry != before.get(table)]
+
     def create(self, table: str, schema: T.StructType, partition_by: str | None = None) -> None:
         """Create an empty table unless there is one."""
         if not _TABLE_NAME.fullmatch(table):
@@ -161,6 +183,11 @@ class Transaction(Snapshot):
 
     def stage(self, table: str, rows: DataFrame, *extra: str) -> Staged:
         """Write rows in the table's form, plus ``extra`` columns that its readers never see."""
+        partition_by = self._tables[table]["partition_by"]
+        if date := self._tables[table].get("month_of"):
+            rows = rows.withColumn(partition_by, format_month(parse_day(column(date))))
+        if partition_by and partition_by not in rows.columns:
+            raise ValueError(f"rows for {table} must have its partition column {partition_by}")
         given = {field.name: field.dataType for field in rows.schema}
 
         def conformed(field: T.StructField) -> Column | str:
@@ -170,14 +197,17 @@ class Transaction(Snapshot):
             return value.cast(field.dataType).alias(field.name)
 
         schema = self.schema(table)
-        rows = rows.select(*map(conformed, schema), *(n for n in extra if n not in schema.names))
+        # Under their own names, extra columns would show up if the table gained such a column.
+        hidden = {f"{_HIDDEN}{name}": name for name in extra if name not in schema.names}
+        extras = (column(name).alias(stored) for stored, name in hidden.items())
+        rows = rows.select(*map(conformed, schema), *extras)
         folder = self._unpublished.new(self._location / table, f"{_WRITE}=")
-        partition_by = self._tables[table]["partition_by"]
         if partition_by:
             write_parquet(rows.hint("rebalance", partition_by), folder, partition_by)
         else:
             write_parquet(rows, folder)
-        staged = Staged(table, folder, self.spark.read.schema(rows.schema).parquet(folder.uri))
+        stored = self.spark.read.schema(rows.schema).parquet(folder.uri)
+        staged = Staged(table, folder, stored.withColumnsRenamed(hidden))
         self._staged.append(staged)
         return staged
 
@@ -208,8 +238,18 @@ class Transaction(Snapshot):
         """Replace the table's rows and columns. It keeps its partitioning unless given another."""
         previous = self._tables.pop(table, {})
         self.create(table, rows.schema, partition_by or previous.get("partition_by"))
+        if not partition_by and "month_of" in previous:
+            self._tables[table]["month_of"] = previous["month_of"]
         return self.append(table, rows)
 
+    def partition_by_month(self, table: str, name: str, date: str) -> None:
+        """Store the table in a folder per month of a text column; later writes derive ``name`` too."""
+        rows = self.read(table).withColumn(name, F.lit(None).cast("string"))
+        del self._tables[table]
+        self.create(table, rows.schema, name)
+        self._tables[table]["month_of"] = date
+        self.append(table, rows)
+
     def add_column(self, table: str, name: str, data_type: T.DataType) -> None:
         """Add a column unless it is there. It is null in existing rows, which are not rewritten."""
         if name not in self.schema(table).fieldNames():
@@ -219,11 +259,11 @@ class Transaction(Snapshot):
         """Take out whole partitions, whether or not ``rows`` has anything for them, and append."""
         if not self._tables[table]["partition_by"]:
             raise ValueError(f"the table {table} is not partitioned")
-        self._take_out(table, lambda folder: unquote(folder.rpartition("=")[2]) in values)
+        self._take_out(table, lambda folder: self._partition(table, folder) in values)
         self.append(table, rows)
 
     def rewrite(self, table: str, change: Change, affected: Change) -> None:
-        """Apply ``change`` to just those earlier writes in which ``affected`` finds a row."""
+        """Apply ``change`` to just those files in which ``affected`` finds a row."""
         taken = self._take_affected(table, affected)
         if taken:
             self.append(table, change(self._scan(table, taken)))
@@ -243,25 +283,39 @@ class Transaction(Snapshot):
         small = defaultdict(list)
         for folder in self._tables[table]["folders"]:
             if folder.startswith(_WRITE) and (self._location / table / folder).size() < small_bytes:
-                small[folder.partition("/")[2]].append(folder)
+                small[self._partition(table, folder)].append(folder)
         merged = {folder for group in small.values() if len(group) > 1 for folder in group}
         if merged:
             rows = self._scan(table, [self._uri(table, folder) for folder in sorted(merged)])
             self._take_out(table, lambda folder: folder in merged)
             self.append(table, rows.hint("rebalance"))
 
+    def _partition(self, table: str, folder: str) -> str | None:
+        if self._tables[table]["partition_by"]:
+            return unquote(folder.split("/")[1].partition("=")[2])
+        return None
+
     def _take_affected(self, table: str, affected: Change) -> list[str]:
-        """Take the affected writes out of the table and return their folders."""
+        """Take the affected files out of the table and return them. Only names are collected."""
         uris = self.folders(table)
         if not uris:
             return []
-        # The same rule names the write on both sides. Attached files share one name, their scheme.
-        write = f"substring_index(substring_index(_metadata.file_path, '/{_WRITE}=', -1), '/', 1)"
-        tagged = self._scan(table, uris).withColumn(_WRITE, F.expr(write))
-        writes = {row[0] for row in affected(tagged).select(_WRITE).distinct().collect()}
-        hit = {uri for uri in uris if uri.split(f"/{_WRITE}=")[-1].split("/")[0] in writes}
-        self._take_out(table, lambda folder: self._uri(table, folder) in hit)
-        return sorted(hit)
+        scan = self._scan(table, uris)
+        found = affected(scan.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE)
+        hit = {_path(unquote(uri)) for (uri,) in found.distinct().collect()}
+        files = sorted(_path(unquote(uri)) for uri in scan.inputFiles())
+        entry, kept, taken = self._tables[table], [], []
+        for folder, uri in zip(entry["folders"], uris):
+            path = _path(uri)
+            # "0" is the character after "/". An entry with nothing below it is a file itself.
+            below = files[bisect_left(files, f"{path}/") : bisect_left(files, f"{path}0")] or [path]
+            if hit.isdisjoint(below):
+                kept.append(folder)
+                continue
+            kept += [folder + file[len(path) :] for file in below if file not in hit]
+            taken += [uri + file[len(path) :] for file in below if file in hit]
+        entry["folders"] = kept
+        return taken
 
     def _take_out(self, table: str, is_chosen: Callable[[str], bool]) -> None:
         entry = self._tables[table]
@@ -272,13 +326,26 @@ class Transaction(Snapshot):
         if self._content() == self._original:
             return
         manifest = self._manifest(self.version + 1)
+        refusal = ConcurrentWrite(f"{self._location.uri} has changed since version {self.version}")
         if manifest.exists():
-            raise ConcurrentWrite(f"{self._location.uri} has changed since version {self.version}")
+            raise refusal
         self._bookmark.write_text(str(self.version))
-        for staged in self._staged:
-            if any(f.startswith(staged.folder.name) for f in self._tables[staged.table]["folders"]):
-                self._unpublished.keep(staged.folder)
-        manifest.write_text(self._content())
+        used = {name.partition("/")[0] for entry in self._tables.values() for name in entry["folders"]}
+        try:
+            manifest.write_text(self._content(), exclusive=True)
+        except FileExistsError:
+            used.clear()
+            raise refusal from None
+        finally:
+            # After any other error the manifest may have arrived all the same, so its folders stay.
+            for staged in self._staged:
+                if staged.folder.name in used:
+                    self._unpublished.keep(staged.folder)
 
     def _content(self) -> str:
         return json.dumps({"tables": self._tables, "marks": self.marks})
+
+
+def _path(uri: str) -> str:
+    """Without the scheme, after which Spark writes one slash in some places and three in others."""
+    return uri.partition(":")[2].lstrip("/")

@@ -34,7 +34,7 @@ def deliver(
     It runs ``every`` so often, such as ``"1 minute"``, or else until it has caught up. The batch
     number is published with the batch's changes, so a batch that Spark repeats after a restart is
     recognized and changes nothing. The checkpoint is kept in the warehouse, under ``name``.
-    Now and then a batch also merges the small writes that earlier ones left.
+    Now and then a batch also merges the small writes that earlier ones left in the same tables.
     """
     mark = f"stream:{name}"
 
@@ -46,7 +46,7 @@ def deliver(
                 return
             apply(transaction, batch)
             if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
-                for table in transaction.tables():
+                for table in transaction.changed_tables():
                     transaction.compact(table)
             transaction.marks[mark] = batch_id
 
