@@ -1,5 +1,6 @@
 """Removing what repeated loads left in an append-only table."""
 
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import normalize_date
@@ -15,13 +16,18 @@ from loadbay.sources.landing import Landing
 def deduplicate(warehouse: Warehouse, table: str, feed: Feed) -> None:
     """Keep one row per combination of the feed's columns, after normalizing dates.
 
-    ``copies`` counts the rows behind each, also across repeated runs. Other columns are dropped.
+    ``copies`` counts the rows behind each, also across repeated runs. Other columns, such as
+    ``file_name``, take their values from one of those rows: that in which they are greatest.
     """
     with warehouse.transaction() as transaction:
         rows = normalize_dates(transaction.read(table), feed.date_column)
-        weight = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
-        distinct = rows.groupBy(*map(quoted, feed.columns)).agg(F.sum(weight).alias("copies"))
-        transaction.replace(table, distinct)
+        others = _other_columns(rows, feed)
+        chosen = [F.max(F.struct(*others)).alias("_others")] if others else []
+        distinct = rows.groupBy(*map(quoted, feed.columns)).agg(
+            F.sum(_weight(rows)).alias("copies"), *chosen
+        )
+        unpacked = [f"_others.{name}" for name in others]
+        transaction.replace(table, distinct.select(*map(quoted, feed.columns), *unpacked, "copies"))
 
 
 def undo_repeated_loads(
@@ -30,10 +36,10 @@ def undo_repeated_loads(
     """Take one copy of a file's rows out of ``target`` for each load of it after the first.
 
     Unlike ``deduplicate``, this keeps the duplicates that the files themselves hold. The ledger
-    rows taken back are added to ``undone`` and never counted again. Dates are normalized, and
-    columns that are not the feed's are dropped.
+    rows taken back are added to ``undone`` and never counted again. Dates are normalized and
+    other columns stay. Rows that name the file go first; in a deduplicated table ``copies`` falls.
     """
-    columns = [column(name) for name in feed.columns]
+    columns = [quoted(name) for name in feed.columns]
     with warehouse.transaction() as transaction:
         transaction.create(undone, LEDGER_SCHEMA)
         loads = transaction.read(ledger)
@@ -56,11 +62,38 @@ def undo_repeated_loads(
         records = landing.records(landing.csv_files().join(weights, "file_name", "semi"))
         marks = sound_rows(join_lookup(records, weights, ["file_name"]), feed)
         stored = normalize_dates(transaction.read(target), feed.date_column)
+        others = _other_columns(stored, feed)
+        named = ["file_name"] if "file_name" in stored.columns else []
         balance = (
-            stored.select(*columns, F.lit(1).alias("copies"))
-            .unionByName(marks.select(*columns, "copies"))
-            .groupBy(*columns)
+            stored.select(*columns, *others, _weight(stored).alias("copies"))
+            .unionByName(marks.select(*columns, *named, "copies"), allowMissingColumns=True)
+            .groupBy(*columns, *others)
             .agg(F.sum("copies").alias("copies"))
         )
-        transaction.replace(target, repeat_rows(materialize(balance), "copies"))
+        if others:
+            balance = _settle(_settle(balance, [*columns, *named], others), columns, others)
+        if "copies" in stored.columns:
+            transaction.replace(target, balance.where("copies > 0"))
+        else:
+            transaction.replace(target, repeat_rows(materialize(balance), "copies"))
         transaction.append(undone, surplus)
+
+
+def _other_columns(rows: DataFrame, feed: Feed) -> list[str]:
+    return [quoted(name) for name in rows.columns if name not in (*feed.columns, "copies")]
+
+
+def _weight(rows: DataFrame) -> Column:
+    return F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
+
+
+def _settle(balance: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """Within each group, cancel negative ``copies`` against positive ones, in the given order."""
+    group = Window.partitionBy(*by)
+    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held, owed = F.greatest("copies", F.lit(0)), F.greatest(-F.col("copies"), F.lit(0))
+
+    def uncovered(own: Column, other: Column) -> Column:
+        return F.least(own, F.greatest(F.sum(own).over(so_far) - F.sum(other).over(group), F.lit(0)))
+
+    return balance.withColumn("copies", uncovered(held, owed) - uncovered(owed, held))
