@@ -106,8 +106,9 @@ def _load(spark: SparkSession, settings: Namespace) -> int:
 
 
 def _transfer(spark: SparkSession, settings: Namespace) -> int:
-    """Extract a query's result to the bucket and load it into a Parquet warehouse."""
-    schema = _target_schema(spark, Warehouse(spark, settings.warehouse), settings)
+    """Extract a query's result to the bucket and load it into the warehouse."""
+    warehouse = _warehouse(spark, settings)
+    schema = _target_schema(spark, warehouse, settings)
     report = extract_and_load(
         spark,
         _source(settings),
@@ -115,7 +116,7 @@ def _transfer(spark: SparkSession, settings: Namespace) -> int:
         settings.bucket,
         settings.key,
         Feed(schema, settings.date_column),
-        settings.warehouse,
+        warehouse if isinstance(warehouse, Database) else warehouse.location,
         settings.target,
         settings.ledger,
         _split(settings),
@@ -137,6 +138,12 @@ def _compact(spark: SparkSession, settings: Namespace) -> None:
     Warehouse(spark, settings.warehouse).compact(settings.target)
 
 
+def _sql(spark: SparkSession, settings: Namespace) -> None:
+    """Run a query in Spark SQL on the tables of a Parquet warehouse."""
+    Warehouse(spark, settings.warehouse).expose()
+    _deliver(spark.sql(settings.query), settings.output)
+
+
 def _inspect(spark: SparkSession, settings: Namespace) -> None:
     """Report on the CSV files under a prefix without loading them."""
     if settings.report == "date-order":
@@ -177,10 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     command(
         _transfer,
         ("source_url", "query", "bucket", "key", *tables),
-        ("schema", "date_column", *_SOURCE_OPTIONS),
+        ("schema", "date_column", *_SOURCE_OPTIONS, *_WAREHOUSE_OPTIONS),
     )
     command(_backfill, ("warehouse", "target", "date_column"), _WAREHOUSE_OPTIONS)
     command(_compact, ("warehouse", "target"), ())
+    command(_sql, ("warehouse", "query"), ("output",))
     inspect = command(_inspect, ("bucket", "prefix", "schema"), (*_FEED_OPTIONS, "output"))
     inspect.add_argument("report", choices=_INSPECTIONS)
     query = command(_query, ("data",), ("output",))
@@ -252,13 +260,17 @@ def _target_schema(
 
 
 def _summarize(report: DataFrame) -> int:
-    """Print one line per status; the loader's report table has the details."""
+    """Print a line per status and why the first file failed; the report table has the rest."""
     totals = report.groupBy("status").agg({"*": "count", "rows_loaded": "sum", "file_name": "min"})
     statuses = totals.orderBy("status").collect()
     for row in statuses:
         counts = f"{row['count(1)']} files, {row['sum(rows_loaded)']} rows"
         print(f"{row.status}: {counts}, first {row['min(file_name)']}")
-    return int(any(row.status == loader.FAILED for row in statuses))
+    failed = report.where(report.status == loader.FAILED).orderBy("file_name").first()
+    if failed:
+        place = f", first in record {failed.first_bad_record}" if failed.bad_records else ""
+        print(f"{failed.file_name}: {failed.fault}{place}")
+    return int(failed is not None)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -16,7 +16,7 @@ from loadbay.concurrency import side_by_side
 from loadbay.functions.keys import fits_ledger, is_csv
 from loadbay.functions.times import clock_time, utc_now
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.records import Feed, check_records
+from loadbay.operators.records import FAULTS, Feed, check_records
 from loadbay.operators.rows import quoted
 from loadbay.scratch import materialize, materialize_and_measure
 from loadbay.settings import require
@@ -35,6 +35,7 @@ from loadbay.sources.landing import Landing
 from loadbay.storage import Location
 
 LOADED, FAILED, NOT_ATTEMPTED, SKIPPED = "loaded", "failed", "not_attempted", "skipped"
+KEY_TOO_LONG = "key_too_long"
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def load_prefix(
     bucket: Location | str,
     prefix: str,
     feed: Feed,
-    warehouse: Location | str,
+    warehouse: Location | str | Database,
     target: str,
     ledger: str,
     policy: LoadPolicy = STRICT,
@@ -82,6 +83,8 @@ def load_prefix(
     """List a prefix of a bucket folder and load its CSV files; see ``load_files``."""
     require(bucket=bucket, prefix=prefix, warehouse=warehouse, target=target, ledger=ledger)
     landing = Bucket.open(spark, bucket, prefix, accept_crlf=accept_crlf)
+    if isinstance(warehouse, Database):
+        return load_files_into_database(landing, feed, warehouse, target, ledger, policy)
     return load_files(landing, feed, Warehouse(spark, warehouse), target, ledger, policy)
 
 
@@ -96,9 +99,10 @@ def load_files(
 ) -> DataFrame:
     """Append the CSV files to ``target``, record them in ``ledger`` and report on every object.
 
-    The report has ``file_name``, ``status``, ``data_records``, ``bad_records``, ``rows_loaded``
-    and ``run_at``, and is also kept in the table ``report_table(ledger)``. A target that does not
-    exist is created with the feed's columns and ``file_name``. Bad data never raises an error.
+    The report has ``file_name``, ``status``, ``data_records``, ``bad_records``, ``rows_loaded``,
+    ``run_at``, and a file's first ``fault`` with its ``first_bad_record``. It is also kept in the
+    table ``report_table(ledger)``. A target that does not exist is created with the feed's columns
+    and ``file_name``. Bad data never raises an error.
     """
     create_ledger(warehouse, ledger)
     with warehouse.transaction() as transaction:
@@ -118,8 +122,12 @@ def load_within(
     clock = clock or utc_now()
     create_target(transaction, target, feed)
     objects = _pending(landing, transaction.read(ledger), policy)
-    staged = transaction.stage(target, _checked(landing, objects, feed), "file_name", "fault")
+    checked = _checked(landing, objects, feed)
+    staged = transaction.stage(target, checked, "file_name", "fault", "record_no")
     outcome = _judge(objects, staged.rows, policy, clock)
+    transaction.create(report_table(ledger), outcome.report.schema)
+    for field in outcome.report.schema:
+        transaction.add_column(report_table(ledger), field.name, field.dataType)
     steps = [partial(transaction.append, report_table(ledger), outcome.report)]
     if outcome.loads_any_file:
         steps.append(partial(record_loads, transaction, ledger, outcome.loaded_files, clock))
@@ -176,19 +184,29 @@ def _pending(landing: Landing, ledger: DataFrame, policy: LoadPolicy) -> DataFra
 
 def _checked(landing: Landing, objects: DataFrame, feed: Feed) -> DataFrame:
     records = landing.records(objects.where(is_csv(F.col("file_name"))))
-    return check_records(records, feed).select("file_name", *map(quoted, feed.columns), "fault")
+    # Only a faulty record's number is of use, and a column of nulls costs nothing to store.
+    number = F.when(F.isnotnull("fault"), F.col("record_no")).alias("record_no")
+    checked = check_records(records, feed)
+    return checked.select("file_name", *map(quoted, feed.columns), "fault", number)
 
 
 def _judge(objects: DataFrame, checked: DataFrame, policy: LoadPolicy, clock: datetime) -> _Outcome:
     name = F.col("file_name")
+    # A minimum per fault keeps this a hash aggregation, which ``min_by`` of a text would not.
+    firsts = (f"WHEN min(if(fault = '{fault}', record_no, NULL)) THEN '{fault}'" for fault in FAULTS)
     counts = checked.groupBy("file_name").agg(
-        F.expr("count(*) AS data_records"), F.expr("count(fault) AS bad_records")
+        F.expr("count(*) AS data_records"),
+        F.expr("count(fault) AS bad_records"),
+        F.expr(f"CASE min(record_no) {' '.join(firsts)} END AS first_fault"),
+        F.expr("min(record_no) AS first_bad_record"),
     )
+    fault = F.when(is_csv(name) & ~fits_ledger(name), KEY_TOO_LONG).otherwise(F.col("first_fault"))
     too_faulty = F.expr(f"bad_records * 100 > data_records * {policy.max_bad_percent}")
     verdicts, found = materialize_and_measure(
         objects.select("file_name")
         .join(counts, "file_name", "left")
-        .fillna(0)
+        .fillna(0, ["data_records", "bad_records"])
+        .withColumn("fault", fault)
         .withColumns({"is_csv": is_csv(name), "fails": ~fits_ledger(name) | too_faulty}),
         first_failure="min(if(is_csv AND fails, file_name, NULL))",
         first_success="min(if(is_csv AND NOT fails, file_name, NULL))",
@@ -212,6 +230,8 @@ def _judge(objects: DataFrame, checked: DataFrame, policy: LoadPolicy, clock: da
         "bad_records",
         "if(NOT is_csv OR unreached OR fails, 0, data_records - bad_records) AS rows_loaded",
         "run_at",
+        "fault",
+        "first_bad_record",
     )
     loads_every_row = first_failure is None and not found["faulty_files"]
     return _Outcome(report, rows, loads_any_file, loads_every_row)

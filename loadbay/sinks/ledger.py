@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,10 +28,18 @@ def create_ledger(warehouse: Warehouse, ledger: str) -> None:
 
 
 def create_database_ledger(spark: SparkSession, database: Database, ledger: str) -> None:
-    """As ``create_ledger``, in an external database."""
-    empty = spark.createDataFrame([], LEDGER_SCHEMA).limit(0)
-    writer = empty.write.option("createTableColumnTypes", f"file_name VARCHAR({MAX_LEDGER_NAME})")
-    writer.jdbc(database.url, ledger, mode="ignore", properties=database.options)
+    """As ``create_ledger``, in an external database, which enforces the key and the default time."""
+    try:
+        database.read(spark, ledger)
+    except (Py4JJavaError, PySparkException):
+        # Databases report a missing table in different ways. Any other trouble will recur here.
+        key, name, time = (database.quote(spark, field) for field in LEDGER_SCHEMA.names)
+        with database.transaction(spark) as statement:
+            statement.executeUpdate(
+                f"CREATE TABLE {ledger} ({key} BIGINT NOT NULL PRIMARY KEY,"
+                f" {name} VARCHAR({MAX_LEDGER_NAME}) NOT NULL,"
+                f" {time} TIMESTAMP DEFAULT CURRENT_TIMESTAMP)"
+            )
 
 
 def new_entries(files: DataFrame, ledger: DataFrame, clock: datetime | None = None) -> DataFrame:
