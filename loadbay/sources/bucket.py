@@ -1,8 +1,8 @@
-"""Reading the records of real CSV files, large files by many tasks at once.
+"""Cutting real CSV files into numbered records; ``loadbay.operators.records`` types the fields.
 
-Spark's CSV source can split a file or respect quoted line breaks, but not both, and it cannot open
-a file whose name starts with ``_``. Here the tasks only cut bytes into numbered records; splitting
-and typing the fields is left to ``loadbay.operators.records``.
+Ordinary files are scanned by Spark and cut in the JVM. Spark's sources can split a file or respect
+quoted line breaks, but not both, and they hide or misread some names, such as those that start with
+``_``. Large files and such names are therefore read by Python tasks, with the same pattern.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +26,12 @@ from loadbay.storage import Location
 
 SPLIT_BYTES = 32 * 2**20
 
+# Spark holds the files of a scan on one machine. A load of more leaves them all to the executors.
+_MAX_SCANNED_FILES = 100_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# What Hadoop paths take for a scheme or a pattern, and the names that Spark passes over.
+_SPECIAL = r"[:*?\[\]{}\\]"
+_UNSCANNABLE = rf"{_SPECIAL}|(?:\A|/)[_./]|\._COPYING_\z"
 # Spark cannot hold a longer value, so a record that may be longer fails the job.
 _MAX_RECORD_BYTES = 2**30
 # In a large load, a task takes about this many whole splits, or this many small files.
@@ -69,25 +75,67 @@ class Bucket(Landing):
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """Large files are measured at once; the records are read when the result is used."""
         files = (self.csv_files() if files is None else files).select("file_name", "size_bytes")
-        count, total, largest = files.selectExpr(
-            "count(*)", "nvl(sum(size_bytes), 0)", "nvl(max(size_bytes), 0)"
+        is_large = F.col("size_bytes") > self.split_bytes
+        is_ordinary = ~is_large & (F.col("size_bytes") > 0) & ~F.col("file_name").rlike(_UNSCANNABLE)
+        sizes = F.coalesce(F.sum("size_bytes"), F.lit(0)), F.coalesce(F.max("size_bytes"), F.lit(0))
+        count, ordinary, total, largest = files.select(
+            F.count("*"), F.count_if(is_ordinary), *sizes
         ).first()
-        full_tasks = total // (self.split_bytes * _SPLITS_PER_TASK) + count // _FILES_PER_TASK
-        tasks = max(cores(files), full_tasks + 1)
 
-        is_large = F.col("size_bytes") > self.split_bytes
-        spans = files.where(~is_large).selectExpr(
-            "*", "0L AS begin", "size_bytes AS end", "1L AS first_record"
+        parts = []
+        if 0 < ordinary <= _MAX_SCANNED_FILES and not re.search(_SPECIAL, self.root.path):
+            parts.append(self._scanned(files.where(is_ordinary)))
+            files, count = files.where(~is_ordinary), count - ordinary
+        if count or not parts:
+            full_tasks = total // (self.split_bytes * _SPLITS_PER_TASK) + count // _FILES_PER_TASK
+            tasks = max(cores(files), full_tasks + 1)
+            spans = files.where(~is_large).selectExpr(
+                "*", "0L AS begin", "size_bytes AS end", "1L AS first_record"
+            )
+            if largest > self.split_bytes:
+                spans = spans.unionByName(self._split(files.where(is_large), tasks))
+            parts.append(self._read(spans.repartition(tasks)))
+        records = reduce(DataFrame.unionByName, parts)
+        if min(largest, self.split_bytes) * cores(files) > 2 * total:
+            # A small load that is mostly one file: share out the parsing, which costs the most.
+            return records.repartition(cores(files), "record_no")
+        return records
+
+    def _scanned(self, files: DataFrame) -> DataFrame:
+        """The records of at most ``_MAX_SCANNED_FILES`` files, without any Python stage."""
+        spark, files = files.sparkSession, files.toArrow()
+        paths = [f"{self.root.uri}/{name}" for name in set(files["file_name"].to_pylist())]
+        # By default Spark would start a task for each path, just to look up its size.
+        before = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        finally:
+            spark.conf.set(_LISTING_TASKS, before)
+
+        key_start = len(re.sub("^file:/+", "file:/", self.root.uri)) + 2
+        named = scan.withColumn("file_name", F.substr("path", F.lit(key_start)))
+        listed = named.join(F.broadcast(spark.createDataFrame(files)), "file_name", "left")
+        refusal = F.raise_error(F.concat("path", F.lit(" has changed since it was listed")))
+        content = F.when(F.length("content") == F.col("size_bytes"), F.col("content"))
+        whole = listed.select("file_name", content.otherwise(refusal).alias("content"))
+
+        pattern = F.lit(self._pattern().pattern.decode().replace(r"\Z", r"\z"))
+        text = F.col("content").cast("string")
+        # Matching would replace invalid UTF-8. Latin-1 keeps every byte for the checks to find.
+        bytewise = F.transform(
+            F.regexp_extract_all(F.decode("content", "ISO-8859-1"), pattern),
+            lambda record: F.encode(record, "ISO-8859-1").cast("string"),
         )
-        if largest > self.split_bytes:
-            spans = spans.unionByName(self._split(files.where(is_large), tasks))
-        records = spans.repartition(tasks).mapInArrow(
+        cut = F.when(F.is_valid_utf8(text), F.regexp_extract_all(text, pattern)).otherwise(bytewise)
+        records = whole.select("file_name", F.posexplode(cut).alias("record_no", "record_text"))
+        return records.withColumn("record_no", F.col("record_no").cast("long") + 1)
+
+    def _read(self, spans: DataFrame) -> DataFrame:
+        records = spans.mapInArrow(
             partial(_read_spans, self.root, self._pattern()),
             "file_name string, record_no bigint, record_text binary",
         )
-        if min(largest, self.split_bytes) * cores(files) > 2 * total:
-            # A small load that is mostly one file: share out the parsing, which costs the most.
-            records = records.repartition(cores(files), "record_no")
         return records.withColumn("record_text", F.col("record_text").cast("string"))
 
     def _pattern(self, more_follows: bool = False) -> re.Pattern[bytes]:
