@@ -11,14 +11,15 @@ from pyspark.sql import types as T
 from loadbay.functions import csv_fields, dates
 from loadbay.functions.text import matches, standardize
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.records import Feed, check_records
+from loadbay.operators.records import Feed, check_records, sound_rows
 from loadbay.operators.rows import evaluate_once, is_text, quoted
 from loadbay.plans.loading.salvage import RECORD_KEY
 from loadbay.scratch import materialize
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.landing import Landing
 
-_UNCLOSED_FIELD = '"[^"]*+(?:""[^"]*+)*+'
+# Among many dates that read both ways, one that reads only day first is more likely a slip.
+_MOST_DATES_PER_PROOF = 10
 
 # Name of the repair, the column types it applies to, what it looks for and what it puts there.
 _NUMBER_RULES = (
@@ -43,7 +44,8 @@ def load_repaired_records(
         faulty = check_records(landing.records(), feed).where("fault IS NOT NULL")
         rejected = materialize(faulty.selectExpr(*RECORD_KEY, "fault AS reason", "record_text"))
         headers = landing.unmatched_records().where(feed.is_header())
-        mended = mend_records(rejected, headers, feed).withColumnRenamed("record_text", "original")
+        mended = mend_records(rejected, headers, _accepted_dates(landing, rejected, feed), feed)
+        mended = mended.withColumnRenamed("record_text", "original")
         retried = check_records(mended.withColumnRenamed("repaired_text", "record_text"), feed)
         repaired = F.isnull("fault") & F.col("readable")
         outcome = F.when(F.col("is_header"), "repeated_header").when(repaired, "repaired")
@@ -64,7 +66,19 @@ def load_repaired_records(
         transaction.append(log, entries)
 
 
-def mend_records(rejected: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
+def _accepted_dates(landing: Landing, rejected: DataFrame, feed: Feed) -> DataFrame | None:
+    """(``file_name``, ``date``) of the records that were accepted from files with a rejected one."""
+    if not feed.date_column:
+        return None
+    files = landing.csv_files().join(rejected.select("file_name").distinct(), "file_name", "semi")
+    rows = sound_rows(landing.records(files), feed.without_dates())
+    written = rows.select("file_name", F.col(quoted(feed.date_column)).alias("date"))
+    return written.where(dates.parse_us_date(F.col("date")).isNotNull())
+
+
+def mend_records(
+    rejected: DataFrame, headers: DataFrame, accepted_dates: DataFrame | None, feed: Feed
+) -> DataFrame:
     """Add ``repaired_text``, the ``repairs`` made, and the flags ``readable`` and ``is_header``."""
     layouts = _split_leniently(headers, feed).select(
         "file_name", _as_names(F.col("cells")).alias("header")
@@ -77,7 +91,7 @@ def mend_records(rejected: DataFrame, headers: DataFrame, feed: Feed) -> DataFra
     typed = [i for i, field in enumerate(feed.schema) if not is_text(field)]
     rows = _edit_cells(rows, "blank_to_null", typed, _null_if(" *"))
     if feed.date_column:
-        rows = _mend_dates(rows, feed.columns.index(feed.date_column))
+        rows = _mend_dates(rows, accepted_dates, feed.columns.index(feed.date_column))
     text = F.array_join(F.transform("cells", csv_fields.format_field), ",")
     # An empty text would be no record at all, and would drop out of the log.
     text = F.coalesce(F.nullif(text, F.lit("")), F.lit(csv_fields.NULL_MARKER))
@@ -96,14 +110,14 @@ def _split_leniently(records: DataFrame, feed: Feed) -> DataFrame:
     ]
     mark = F.col("delimiter")
     quoted = csv_fields.QUOTED_FIELD
-    pattern = rf"[%1$s]({quoted}(?=[%1$s]|\z)|{_UNCLOSED_FIELD}\z|[^%1$s]*+)"
+    pattern = rf"[%1$s]({quoted}(?=[%1$s]|\z)|{csv_fields.UNCLOSED_FIELD}\z|[^%1$s]*+)"
     tokens = F.regexp_extract_all(F.concat(mark, text), F.format_string(pattern, mark))
 
     def is_broken(token: Column) -> Column:
         return token.startswith('"') & ~matches(token, quoted)
 
     def cell(token: Column) -> Column:
-        closed = F.when(matches(token, _UNCLOSED_FIELD), F.concat(token, F.lit('"')))
+        closed = F.when(matches(token, csv_fields.UNCLOSED_FIELD), F.concat(token, F.lit('"')))
         literal = is_broken(token) & closed.isNull()
         value = csv_fields.field_value(F.coalesce(closed, token), feed.null_marker)
         return F.when(literal, token).otherwise(value)
@@ -166,8 +180,8 @@ def _bind_to_columns(rows: DataFrame, feed: Feed) -> DataFrame:
     return _apply(rows, "column_order", F.transform("offsets", lambda at: F.get(cells, at)))
 
 
-def _mend_dates(rows: DataFrame, index: int) -> DataFrame:
-    """Day and month are exchanged only in files whose rejected dates all allow that reading."""
+def _mend_dates(rows: DataFrame, accepted_dates: DataFrame, index: int) -> DataFrame:
+    """Day and month are exchanged only in files all of whose dates, accepted or not, allow it."""
 
     def full_date(text: Column) -> Column:
         return F.coalesce(dates.format_timestamp_text(dates.parse_iso_day(text)), text)
@@ -175,17 +189,17 @@ def _mend_dates(rows: DataFrame, index: int) -> DataFrame:
     # Unlike an empty number, an empty date is a valid value.
     rows = _edit_cells(rows, "blank_to_null", [index], _null_if(" +"))
     rows = materialize(_edit_cells(rows, "date_without_time", [index], full_date))
-    date = F.get("cells", index)
-    us, swapped = dates.parse_us_date(date), dates.parse_day_first_date(date)
-    evidence = rows.where("readable").groupBy("file_name").agg(
-        F.bool_or(swapped.isNotNull() & us.isNull()).alias("some_day_first"),
-        F.bool_or(us.isNotNull() & swapped.isNull()).alias("some_month_first"),
-    )
-    day_first = evidence.where("some_day_first AND NOT some_month_first")
-    rows = join_lookup(rows, day_first.drop("some_month_first"), ["file_name"], "left")
+    rejected_dates = rows.where("readable").select("file_name", F.get("cells", index).alias("date"))
+    us, swapped = dates.parse_us_date(F.col("date")), dates.parse_day_first_date(F.col("date"))
+    proofs = F.count_if(swapped.isNotNull() & us.isNull())
+    is_proven = (proofs > 0) & (proofs * _MOST_DATES_PER_PROOF >= F.count(swapped))
+    is_day_first = is_proven & ~F.bool_or(us.isNotNull() & swapped.isNull())
+    evidence = rejected_dates.unionByName(accepted_dates).groupBy("file_name")
+    day_first = materialize(evidence.agg(is_day_first.alias("is_day_first")).where("is_day_first"))
+    rows = join_lookup(rows, day_first, ["file_name"], "left")
 
     def exchange(text: Column) -> Column:
-        day = F.when(F.col("some_day_first"), dates.parse_day_first_date(text))
+        day = F.when(F.col("is_day_first"), dates.parse_day_first_date(text))
         return F.coalesce(dates.format_us_date(day), text)
 
     return _edit_cells(rows, "day_first_date", [index], exchange)
