@@ -42,7 +42,6 @@ SCHEMAS = {
 }
 
 _BYTES_PER_MICRO_BATCH = 16 * 2**30
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 class Dataset:
@@ -71,18 +70,10 @@ class Dataset:
     def landing(self) -> LandingTables:
         """The bucket that the listing and record tables describe."""
         objects = by_file_name(self.table("landing_objects"))
-        return LandingTables(objects, self._raw_records(self.table("landing_records")))
+        return LandingTables(objects, by_file_name(self.table("landing_records")))
 
     def record_stream(self) -> DataFrame:
-        return self._raw_records(self.stream("landing_records"))
-
-    def _raw_records(self, records: DataFrame) -> DataFrame:
-        """Parsing costs far more than reading, so a table too small to be split is shared out."""
-        cores = self.spark.sparkContext.defaultParallelism
-        table = self.location("landing_records").info()
-        if table.is_file and _SMALLEST_SPLIT_BYTES / 4 < table.size < cores * _SMALLEST_SPLIT_BYTES:
-            records = records.repartition(cores, "record_no")
-        return by_file_name(records)
+        return by_file_name(self.stream("landing_records"))
 
     def warehouse(self, **tables: str) -> Warehouse:
         """A scratch warehouse whose tables start as the named ones here, which stay unchanged."""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.keys import is_csv, is_under
-from loadbay.operators.joins import join_lookup
+from loadbay.operators.joins import fits_broadcast, join_lookup
+from loadbay.scratch import materialize
 
 
 class Landing(ABC):
@@ -54,8 +55,15 @@ class LandingTables(Landing):
         return LandingTables(self.listing.where(wanted), self.content.where(wanted))
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
+        """No record is shuffled if either the wanted or the unwanted keys can be broadcast."""
         names = (self.csv_files() if files is None else files).select("file_name")
-        return join_lookup(self.unmatched_records(), names, ["file_name"], "semi")
+        records = self.unmatched_records()
+        if not fits_broadcast(names):
+            keys = records.select("file_name").distinct()
+            unwanted = materialize(keys.join(names, "file_name", "anti"))
+            if fits_broadcast(unwanted):
+                return records.join(F.broadcast(unwanted), "file_name", "anti")
+        return join_lookup(records, names, ["file_name"], "semi")
 
     def unmatched_records(self) -> DataFrame:
         return self.content.where(is_csv(F.col("file_name")))
