@@ -92,13 +92,14 @@ class BottomK:
 
     def distinct_shingles(self, sketch: Column) -> Column:
         """The sketch's size or, if it is full, the unbiased estimate from its largest hash."""
-        estimate = F.try_divide((self.k - 1) * F.lit(float(_LARGEST_HASH)), F.get(sketch, self.k - 1))
-        return F.coalesce(estimate, F.size(sketch))
+        share_of_range = F.get(sketch, self.k - 1) / float(_LARGEST_HASH)
+        return F.coalesce(F.try_divide(F.lit(self.k - 1), share_of_range), F.size(sketch))
 
     def as_text(self, sketch: Column) -> Column:
         """The settings and then 16 hex digits per hash; equal exactly for equal sketches."""
         digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))
-        return F.concat(F.lit(f"k{self.k}w{self.shingle_words}:"), F.lower(F.array_join(digits, "")))
+        settings = F.lit(f"k{self.k}w{self.shingle_words}:")
+        return F.concat(settings, F.lower(F.array_join(digits, "")))
 
 
 def _smallest(hashes: np.ndarray, k: int) -> np.ndarray:

@@ -143,7 +143,7 @@ def _distinct_windows(
 
 
 def _steps(texts: Iterable[str | None], order: int) -> Iterator[tuple[list[int], list[str]]]:
-    """Texts in groups of bounded size. A long one is cut into pieces that overlap by the context."""
+    """Texts in groups of bounded size. Pieces of a long one overlap by the context."""
     numbers, pieces, size = [], [], 0
     for number, text in enumerate(texts):
         padded = f"{' ' * (order - 1)}{text} " if text else ""

@@ -86,7 +86,8 @@ def _sample(labelled: DataFrame, sample_chars: int) -> DataFrame:
     )
     lengths = texts.select("lang", "level", F.xxhash64("text"), F.length("text").alias("chars"))
     levels = lengths.distinct().groupBy("lang", "level").agg(F.sum("chars").alias("chars"))
-    rarer = F.sum("chars").over(Window.partitionBy("lang").orderBy(F.desc("level"))) - F.col("chars")
+    rarest_first = Window.partitionBy("lang").orderBy(F.desc("level"))
+    rarer = F.sum("chars").over(rarest_first) - F.col("chars")
     lowest = levels.withColumn("rarer", rarer).where(F.col("rarer") < sample_chars)
     cuts = materialize(lowest.groupBy("lang").agg(F.min("level").alias("lowest")))
     drawn = join_lookup(texts, cuts, ["lang"]).where("level >= lowest")

@@ -2,7 +2,7 @@
 
 A source is taken whole as many times as its target allows. The rest of the target is filled by
 weighted sampling without replacement (Efraimidis and Spirakis, "Weighted random sampling with a
-reservoir"): each document draws an exponential key scaled by its quality, and the smallest go first.
+reservoir"): each document draws an exponential key scaled by its quality; the smallest go first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +53,9 @@ def mix_sources(
     )
     sized = materialize(
         measured.groupBy(*KEY, "source").agg(
-            F.max("size").alias("size"), F.max("quality").alias("quality"), F.count("*").alias("rows")
+            F.max("size").alias("size"),
+            F.max("quality").alias("quality"),
+            F.count("*").alias("rows"),
         )
     ).withColumn("tokens", F.col("size") * F.col("rows"))
     targets = source_targets(sized, weights, budget, max_epochs)
@@ -75,7 +77,7 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
 
 
 def prose_share(text: Column | str) -> Column:
-    """The squared share of letters and white space: near 1 for prose, low for symbols and tables."""
+    """The squared share of letters and white space: near 1 for prose, low for symbols."""
     others = F.length(F.regexp_replace(or_empty(text), r"[\p{L}\p{M}\s]+", ""))
     return F.pow(1 - F.try_divide(others, F.length(text)), 2)
 
@@ -87,7 +89,8 @@ def source_targets(
     totals = sized.groupBy("source").agg(
         F.sum("tokens").alias("source_size"), F.count("*").alias("documents")
     )
-    given = weights.groupBy(group_key("source").alias("source")).agg(F.max("weight").alias("weight"))
+    by_source = weights.groupBy(group_key("source").alias("source"))
+    given = by_source.agg(F.max("weight").alias("weight"))
     weighted = totals.join(given, "source", "left").withColumn(
         "weight", F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))
     )
@@ -103,7 +106,9 @@ def _tokens_per_weight(sources: DataFrame, cap: Column, budget: int) -> float:
     while True:
         is_full = cap <= rate * F.col("weight")
         full, supplied, open_weight = sources.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, F.col("weight")))
+            F.count_if(is_full),
+            F.sum(F.when(is_full, cap)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if full <= full_before or not open_weight:
             return rate

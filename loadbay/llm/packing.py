@@ -104,4 +104,5 @@ def _number_in_buckets(sequences: DataFrame, seed: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *sequences.columns), 1)
     slice_bits = (_SLICES_PER_PARTITION * shuffle_partitions(sequences)).bit_length()
     sliced = sequences.withColumns({"draw": draw, SLICE: F.shiftright(draw, 63 - slice_bits)})
-    return sliced_window(sliced, ["bucket"], ["draw", *sequences.columns], running_sum={"place": "1"})
+    order = ["draw", *sequences.columns]
+    return sliced_window(sliced, ["bucket"], order, running_sum={"place": "1"})

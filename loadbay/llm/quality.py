@@ -70,8 +70,8 @@ def frequent_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
     )
     too_many = F.col("documents") > rules.max_line_documents
     too_common = 100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
-    frequent = join_counted(shared, materialize(hosts), ["site"], "rows").where(too_many | too_common)
-    return materialize(frequent.drop("host_documents"))
+    with_hosts = join_counted(shared, materialize(hosts), ["site"], "rows")
+    return materialize(with_hosts.where(too_many | too_common).drop("host_documents"))
 
 
 def text_measures(text: Column | str) -> Column:

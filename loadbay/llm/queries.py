@@ -111,7 +111,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.size(F.filter("loss_mask", lambda is_on: is_on)).cast("long").alias("n_loss_tokens"),
     )
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

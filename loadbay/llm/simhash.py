@@ -63,8 +63,8 @@ def drop_near_duplicates(
     """
     members = _members(docs, shingle_words, max_distance, block_size)
     stays = unused_name(docs, "_stays")
-    affected = members.where("NOT is_first OR rows > 1").select(*KEY, F.col("is_first").alias(stays))
-    marked = attach(docs, row_key("text"), materialize(affected))
+    affected = members.where("NOT is_first OR rows > 1").withColumnRenamed("is_first", stays)
+    marked = attach(docs, row_key("text"), affected.select(*KEY, stays))
     repeated = marked.where(F.col(stays)).dropDuplicates(["doc_id", "text"])
     return marked.where(F.isnull(stays)).union(repeated).drop(stays)
 
@@ -86,7 +86,9 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
     links = close_links(distinct.select("fingerprint"), max_distance, block_size)
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = distinct.select("fingerprint", "first").join(labels, "fingerprint")
-    firsts = linked.groupBy("component").agg(F.min("first").alias("best"), F.count("*").alias("size"))
+    firsts = linked.groupBy("component").agg(
+        F.min("first").alias("best"), F.count("*").alias("size")
+    )
     best = join_counted(labels, materialize(firsts), ["component"], "size").drop("component")
     groups = distinct.join(best, "fingerprint", "left").select(
         "fingerprint", F.coalesce("best", "first").alias("first"), "copies"

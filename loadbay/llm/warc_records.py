@@ -89,7 +89,8 @@ def _records_at(file: pa.NativeFile, offset: int) -> list[Record | Gap]:
 
 def _inflate(file: pa.NativeFile, offset: int) -> tuple[bytes, int]:
     """A member's content and its length in the file. The library checks its CRC and size."""
-    inflater, content, end, step = zlib.decompressobj(_GZIP_FORMAT), bytearray(), offset, _FIRST_READ
+    inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+    end, step = offset, _FIRST_READ
     while not inflater.eof:
         if not (compressed := _read(file, end, step)):
             raise Damaged("gzip member is cut off")
@@ -143,7 +144,8 @@ def _has_digest(block: bytes, stated: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), in_base_32.rstrip("="))
 
 
 def _next_start(file: pa.NativeFile, offset: int) -> int:
