@@ -24,7 +24,7 @@ def _as_documents(docs: DataFrame) -> DataFrame:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate, and the documents that are short, repetitive or depleted."""
+    """Remove each source's boilerplate, and the short, repetitive or depleted documents."""
     return _as_documents(apply_quality_rules(docs).where("kept"))
 
 
