@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.keys import sender, zone
+from loadbay.functions.keys import is_under, sender, zone
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.records import Feed, check_records
+from loadbay.operators.records import BAD_DATE, Feed, check_records
 from loadbay.operators.rows import column
 from loadbay.scratch import materialize
 from loadbay.sources.landing import Landing
@@ -13,17 +13,28 @@ from loadbay.sources.landing import Landing
 UNUSUAL_SCORE = 4.0
 
 _FEWEST_FILES = 8
+_SIZE_LEEWAY = 0.2
+# Senders differ, so a file may stray this much further from a profile that is not its sender's.
+_BORROWED_TOLERANCE = 1.5
 _QUARTILES_PER_DEVIATION = 1.349
 
 
-def unusual_files(landing: Landing, feed: Feed, figures: list[str]) -> DataFrame:
-    """Score every well-formed file against a profile learned from all files of its sender."""
-    measures = materialize(measure_files(landing, feed, figures))
+def unusual_files(
+    landing: Landing, feed: Feed, figures: list[str], undated: tuple[str, ...] = ()
+) -> DataFrame:
+    """Score every file that would load, empty ones too, against its sender's other files.
+
+    A sender with few files is compared with its zone, and a zone with few with the whole bucket.
+    Under the ``undated`` prefixes, files are loaded without checking their dates.
+    """
+    measures = materialize(measure_files(landing, feed, figures, undated))
     return score_files(measures, learn_profiles(measures))
 
 
-def measure_files(landing: Landing, feed: Feed, figures: list[str]) -> DataFrame:
-    """One row per faultless file and measure.
+def measure_files(
+    landing: Landing, feed: Feed, figures: list[str], undated: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per faultless file and measure. A file without records has only its size.
 
     The measures are the number of records, each column's share of nulls, and the typical and the
     highest magnitude of the ``figures`` columns. Sizes and magnitudes are compared as logarithms.
@@ -32,11 +43,9 @@ def measure_files(landing: Landing, feed: Feed, figures: list[str]) -> DataFrame
     records = F.count("*")
 
     def measure(name: str, level: Column, logarithmic: bool, floor: float, noise: float) -> Column:
-        leeway = F.hypot(F.lit(floor), noise / F.sqrt(records))
-        values = F.lit(name), level.cast("double"), F.lit(logarithmic), leeway
-        return F.struct(*map(Column.alias, values, ("measure", "level", "logarithmic", "leeway")))
+        return _measure(name, level, logarithmic, F.hypot(F.lit(floor), noise / F.sqrt(records)))
 
-    measures = [measure("records", F.log10(records + 1), True, 0.2, 0)]
+    measures = [measure("records", F.log10(records + 1), True, _SIZE_LEEWAY, 0)]
     for name in feed.columns:
         nulls = 1 - F.count(column(name)) / records
         measures.append(measure(f"null share of {name}", nulls, False, 0.05, 0.5))
@@ -45,37 +54,58 @@ def measure_files(landing: Landing, feed: Feed, figures: list[str]) -> DataFrame
         measures.append(measure(f"typical {name}", F.avg(magnitude), True, 0.05, 0.5))
         measures.append(measure(f"highest {name}", F.max(magnitude), True, 0.1, 0.7))
 
-    files = (
+    name, fault = F.col("file_name"), F.col("fault")
+    is_excused = (fault == BAD_DATE) & is_under(name, undated) if undated else F.lit(False)
+    faults = F.count_if(fault.isNotNull() & ~is_excused)
+    measured = (
         check_records(landing.unmatched_records(), feed)
         .groupBy("file_name")
-        .agg(F.count("fault").alias("faults"), F.array(*measures).alias("measures"))
-        .where("faults = 0")
-        .join(landing.csv_files(), "file_name", "semi")
+        .agg(faults.alias("faults"), F.array(*measures).alias("measures"))
+    )
+    nothing = F.array(_measure("records", F.lit(0), True, F.lit(_SIZE_LEEWAY)))
+    files = (
+        landing.csv_files()
+        .join(measured, "file_name", "left")
+        .where("nvl(faults, 0) = 0")
+        .withColumn("measures", F.coalesce("measures", nothing))
     )
-    name = F.col("file_name")
     origin = F.struct(zone(name).alias("zone"), sender(name).alias("sender")).alias("origin")
     return files.select(name, origin, F.inline("measures")).where(F.isnotnull("level"))
 
 
+def _measure(name: str, level: Column, logarithmic: bool, leeway: Column) -> Column:
+    values = F.lit(name), level.cast("double"), F.lit(logarithmic), leeway
+    return F.struct(*map(Column.alias, values, ("measure", "level", "logarithmic", "leeway")))
+
+
 def learn_profiles(measures: DataFrame) -> DataFrame:
     """Per sender and measure, the median and a spread that the outliers themselves do not move."""
     quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75])
-    profiles = measures.groupBy("origin", "measure").agg(
-        F.count("*").alias("files"),
+    profile = F.struct(
         quartiles[1].alias("usual_level"),
         ((quartiles[2] - quartiles[0]) / _QUARTILES_PER_DEVIATION).alias("spread"),
     )
-    return profiles.where(F.col("files") >= _FEWEST_FILES).drop("files")
+    if_enough = F.when(F.count("*") >= _FEWEST_FILES, profile)
+    zoned = measures.withColumn("zone", F.col("origin.zone"))
+    senders = zoned.groupBy("origin", "zone", "measure").agg(if_enough.alias("of_sender"))
+    zones = zoned.groupBy("zone", "measure").agg(if_enough.alias("of_zone"))
+    bucket = zoned.groupBy("measure").agg(profile.alias("of_bucket"))
+    # The last has a row per measure, of which the feed's columns fix the number.
+    known = senders.join(zones, ["zone", "measure"]).join(F.broadcast(bucket), "measure")
+    nearest = F.coalesce("of_sender", "of_zone", "of_bucket")
+    tolerance = F.when(F.isnull("of_sender"), _BORROWED_TOLERANCE).otherwise(1).alias("tolerance")
+    return materialize(known.select("origin", "measure", tolerance, F.inline(F.array(nearest))))
 
 
 def score_files(measures: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per file, the measure that is furthest from usual; null if its sender has no profile."""
+    """Per file, the measure that is furthest from usual."""
 
     def plain(level: str) -> Column:
         value = F.when(F.col("logarithmic"), F.pow(10, level) - 1).otherwise(F.col(level))
         return F.round(value, 3)
 
-    score = F.abs(F.col("level") - F.col("usual_level")) / F.hypot("spread", "leeway")
+    expected = F.hypot("spread", "leeway") * F.col("tolerance")
+    score = F.abs(F.col("level") - F.col("usual_level")) / expected
     finding = F.struct(
         F.round(score, 2).alias("score"),
         "measure",
@@ -87,5 +117,5 @@ def score_files(measures: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("file_name", "origin")
         .agg(F.max(F.when(score.isNotNull(), finding)).alias("worst"))
     )
-    unusual = F.coalesce(F.col("worst.score") >= UNUSUAL_SCORE, F.lit(False))
+    unusual = F.col("worst.score") >= UNUSUAL_SCORE
     return worst.select("file_name", "origin.*", unusual.alias("unusual"), "worst.*")

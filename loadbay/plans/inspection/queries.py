@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.plans.inspection import columns, copies, outliers, sampling, validation
-from loadbay.sales import EXPORT, HEADED_ZONES, INBOX, ORDER_LINE, ORDERS
+from loadbay.sales import DATA, EXPORT, HEADED_ZONES, INBOX, ORDER_LINE, ORDERS
 from loadbay.sources.dataset import Dataset
 
 
@@ -63,4 +63,4 @@ def group_linked_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_unusual_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed file with its greatest departure from what its sender usually delivers."""
     landing = Dataset(spark, data_dir).landing()
-    return outliers.unusual_files(landing, ORDERS, figures=["quantity", "price_each"])
+    return outliers.unusual_files(landing, ORDERS, ["quantity", "price_each"], undated=(DATA,))
