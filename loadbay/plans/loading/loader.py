@@ -193,7 +193,7 @@ def _checked(landing: Landing, objects: DataFrame, feed: Feed) -> DataFrame:
 def _judge(objects: DataFrame, checked: DataFrame, policy: LoadPolicy, clock: datetime) -> _Outcome:
     name = F.col("file_name")
     # A minimum per fault keeps this a hash aggregation, which ``min_by`` of a text would not.
-    firsts = (f"WHEN min(if(fault = '{fault}', record_no, NULL)) THEN '{fault}'" for fault in FAULTS)
+    firsts = (f"WHEN min(if(fault = '{kind}', record_no, NULL)) THEN '{kind}'" for kind in FAULTS)
     counts = checked.groupBy("file_name").agg(
         F.expr("count(*) AS data_records"),
         F.expr("count(fault) AS bad_records"),

@@ -67,7 +67,7 @@ def load_repaired_records(
 
 
 def _accepted_dates(landing: Landing, rejected: DataFrame, feed: Feed) -> DataFrame | None:
-    """(``file_name``, ``date``) of the records that were accepted from files with a rejected one."""
+    """(``file_name``, ``date``) of the accepted records of files with a rejected one."""
     if not feed.date_column:
         return None
     files = landing.csv_files().join(rejected.select("file_name").distinct(), "file_name", "semi")

@@ -94,6 +94,7 @@ def _settle(balance: DataFrame, by: list[str], order: list[str]) -> DataFrame:
     held, owed = F.greatest("copies", F.lit(0)), F.greatest(-F.col("copies"), F.lit(0))
 
     def uncovered(own: Column, other: Column) -> Column:
-        return F.least(own, F.greatest(F.sum(own).over(so_far) - F.sum(other).over(group), F.lit(0)))
+        beyond = F.sum(own).over(so_far) - F.sum(other).over(group)
+        return F.least(own, F.greatest(beyond, F.lit(0)))
 
     return balance.withColumn("copies", uncovered(held, owed) - uncovered(owed, held))

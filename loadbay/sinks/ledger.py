@@ -28,7 +28,7 @@ def create_ledger(warehouse: Warehouse, ledger: str) -> None:
 
 
 def create_database_ledger(spark: SparkSession, database: Database, ledger: str) -> None:
-    """As ``create_ledger``, in an external database, which enforces the key and the default time."""
+    """As ``create_ledger``, in an external database, which enforces the key and default time."""
     try:
         database.read(spark, ledger)
     except (Py4JJavaError, PySparkException):

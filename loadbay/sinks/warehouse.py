@@ -243,7 +243,7 @@ class Transaction(Snapshot):
         return self.append(table, rows)
 
     def partition_by_month(self, table: str, name: str, date: str) -> None:
-        """Store the table in a folder per month of a text column; later writes derive ``name`` too."""
+        """Give the table a folder per month of a text column. Later writes derive ``name`` too."""
         rows = self.read(table).withColumn(name, F.lit(None).cast("string"))
         del self._tables[table]
         self.create(table, rows.schema, name)
@@ -330,7 +330,8 @@ class Transaction(Snapshot):
         if manifest.exists():
             raise refusal
         self._bookmark.write_text(str(self.version))
-        used = {name.partition("/")[0] for entry in self._tables.values() for name in entry["folders"]}
+        folders = (name for entry in self._tables.values() for name in entry["folders"])
+        used = {name.partition("/")[0] for name in folders}
         try:
             manifest.write_text(self._content(), exclusive=True)
         except FileExistsError:

@@ -76,7 +76,8 @@ class Bucket(Landing):
         """Large files are measured at once; the records are read when the result is used."""
         files = (self.csv_files() if files is None else files).select("file_name", "size_bytes")
         is_large = F.col("size_bytes") > self.split_bytes
-        is_ordinary = ~is_large & (F.col("size_bytes") > 0) & ~F.col("file_name").rlike(_UNSCANNABLE)
+        is_scannable = (F.col("size_bytes") > 0) & ~F.col("file_name").rlike(_UNSCANNABLE)
+        is_ordinary = is_scannable & ~is_large
         sizes = F.coalesce(F.sum("size_bytes"), F.lit(0)), F.coalesce(F.max("size_bytes"), F.lit(0))
         count, ordinary, total, largest = files.select(
             F.count("*"), F.count_if(is_ordinary), *sizes
@@ -198,7 +199,8 @@ def _measure_spans(
         records = 0
         while end < stop:
             limit = offset + len(data)
-            found = offset + (before_end if limit < size else at_end).match(data, end - offset).end()
+            pattern = before_end if limit < size else at_end
+            found = offset + pattern.match(data, end - offset).end()
             if found < limit or limit == size:
                 end, records = found, records + 1
             elif limit - end > _MAX_RECORD_BYTES:
