@@ -48,10 +48,10 @@ def _join_salted(
     if not found["keys"]:
         return rows.join(lookup, on, how)
     salts = F.coalesce("_salts", F.lit(1))
-    # A row's values spread a key that lies in one partition, and the partition separates exact
-    # copies of a row. Both stay the same when a task is retried.
+    # A row's values spread a key that lies in one partition, and the partition deals out exact
+    # copies of a row evenly. Both stay the same when a task is retried.
     values = [column(name) for name, kind in rows.dtypes if "map<" not in kind]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *values), salts)
+    salt = F.pmod(F.hash(*values).cast("long") + F.spark_partition_id(), salts)
     salted = _with_salts(rows, hot, on).withColumn("_salt", salt).drop("_salts")
     copies = _with_salts(lookup, hot, on).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
