@@ -54,6 +54,11 @@ class LandingTables(Landing):
         wanted = is_under(F.col("file_name"), prefixes)
         return LandingTables(self.listing.where(wanted), self.content.where(wanted))
 
+    def of_keys(self, files: DataFrame) -> LandingTables:
+        """The part that some rows of a listing name. Scans skip what is outside their key range."""
+        least, greatest = files.agg(F.min("file_name"), F.max("file_name")).first()
+        return LandingTables(files, self.content.where(F.col("file_name").between(least, greatest)))
+
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """No record is shuffled if either the wanted or the unwanted keys can be broadcast."""
         names = (self.csv_files() if files is None else files).select("file_name")

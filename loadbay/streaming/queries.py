@@ -1,7 +1,5 @@
 """The streams, run on a folder of tables until they have caught up, into a scratch warehouse."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ def stream_load_landing_files(
     arrivals = by_file_name(data.stream("landing_objects"))
     files.load_arrivals(
         arrivals.where(F.col("file_name").startswith(EXPORT)),
-        lambda objects: replace(data.landing().under(EXPORT), listing=objects),
+        lambda objects: data.landing().of_keys(objects),
         ORDERS,
         warehouse,
         "orders",
