@@ -21,8 +21,8 @@ from loadbay.llm.documents import or_empty
 from loadbay.llm.warc_records import Gap, Record, gzip_member, salvage
 from loadbay.operators.joins import join_counted, join_lookup
 from loadbay.operators.rows import shuffle_partitions
-from loadbay.scratch import materialize
-from loadbay.storage import Location
+from loadbay.scratch import materialize, work_folder
+from loadbay.storage import Location, WorkFolders
 
 _ENTRY = (
     "file_name string, offset long, length long, fault string, record_type string, "
@@ -50,8 +50,8 @@ def write_archives(
 
     Of pages with the same payload of at least ``min_revisit_bytes``, that with the largest id is
     stored as a response and the others as revisits of it. Each task writes one ``.warc.gz`` file
-    and renames it when complete, so a retried task replaces its file. Returns the stored list of
-    files (``file_name``, ``size_bytes``, ``n_records``).
+    and moves it in when complete, so a lost task leaves nothing there and a retried one replaces
+    its file. Returns the stored list of files (``file_name``, ``size_bytes``, ``n_records``).
 
     Null HTML is an empty payload and a null URL is ``about:blank``. Null ids rank lowest. Rows that
     tie for the largest id are all responses. Other columns are ignored.
@@ -77,7 +77,10 @@ def write_archives(
         F.when(is_revisit, F.col("original")).alias("original"),
     )
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    return materialize(records.mapInArrow(partial(_write, folder, date, compression_level), _FILE))
+    with WorkFolders() as work:
+        drafts = work.new(work_folder(pages.sparkSession, folder), "drafts-")
+        write = partial(_write, folder, drafts, date, compression_level)
+        return materialize(records.mapInArrow(write, _FILE))
 
 
 def read_archives(folder: Location | str, files: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def index_pages(entries: DataFrame) -> DataFrame:
 
 
 def _write(
-    folder: Location, date: str, level: int, batches: Iterator[pa.RecordBatch]
+    folder: Location, drafts: Location, date: str, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows = (
         row
@@ -128,7 +131,7 @@ def _write(
     if (first := next(rows, None)) is None:
         return
     name = f"pages-{TaskContext.get().partitionId():05}.warc.gz"
-    draft, count = folder / f".{uuid.uuid4().hex}.draft", 0
+    draft, count = drafts / uuid.uuid4().hex, 0
     with draft.create(_BYTES_PER_BATCH) as out:
         for count, row in enumerate(chain([first], rows), 1):
             out.write(_member(row, date, level))
