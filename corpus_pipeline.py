@@ -8,6 +8,7 @@ repeated rows and empty tables are treated as each operator's docstring says.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.llm.documents import WORD
 from loadbay.llm.line_spread import remove_cross_site_lines
 from loadbay.llm.mixing import mix_sources, repeat_documents
 from loadbay.llm.packing import pack_into_buckets
@@ -29,8 +30,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that five or more sources share. Every document stays, even if it is emptied."""
-    return _as_documents(remove_cross_site_lines(docs))
+    """Remove lines that five or more sources share, and documents that had no other words."""
+    is_emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(WORD)
+    return _as_documents(remove_cross_site_lines(docs).where(~is_emptied))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
