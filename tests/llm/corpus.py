@@ -56,7 +56,9 @@ def with_clashes(rows: DataFrame, *outputs: str) -> DataFrame:
 
 def assert_extras_survive(result: DataFrame) -> None:
     assert len(set(map(str.lower, result.columns))) == len(result.columns)
-    assert all(row[name] == "extra" for row in result.drop("text").collect() for name in WORKING_NAMES)
+    assert all(
+        row[name] == "extra" for row in result.drop("text").collect() for name in WORKING_NAMES
+    )
 
 
 def stored_rows(folder: str, name: str, *columns: str) -> list[tuple]:

@@ -42,7 +42,9 @@ def test_turns_and_masks_survive_any_control_string(spark, tokenizer):
         for conv_id in range(150)
         for turn in range(rng.randint(1, 6))
     ]
-    rows += [(150, 0, "assistant", prose(0, 40_000))] + [(151, n, "assistant", " a ") for n in range(900)]
+    rows += [(150, 0, "assistant", prose(0, 40_000))] + [
+        (151, n, "assistant", " a ") for n in range(900)
+    ]
     examples = read_back(spark, rows).collect()
     assert len(examples) == 152
     for example in examples:
@@ -58,7 +60,9 @@ def test_turns_and_masks_survive_any_control_string(spark, tokenizer):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [
+        (1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")
+    ]
     rows += [(1, 0, None, None), (None, 0, "user", "alone"), (None, 1, "assistant", "too")]
     assert bag(read_back(spark, rows).select("conv_id", F.concat_ws("|", "turns.text"))) == bag(
         [(1, "|a|a|b|last"), (None, "alone"), (None, "too")]

@@ -24,7 +24,9 @@ SETTINGS = {"max_length": 64, "n_buckets": 4, "token_budget": 200}
 def count_tokens():
     entries = map(str.split, read_vocabulary(None, "byte_bpe_50k.tiktoken").splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 

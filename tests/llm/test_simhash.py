@@ -52,7 +52,9 @@ def expected(rows):
 
 def copies():
     base = prose("base", 900).split()
-    edits = [" ".join(base[:n] + [f"edit{n}"] * (n % 5) + base[n + n % 7 :]) for n in range(0, 900, 31)]
+    edits = [
+        " ".join(base[:n] + [f"edit{n}"] * (n % 5) + base[n + n % 7 :]) for n in range(0, 900, 31)
+    ]
     texts = [*edits, " ".join(base).upper(), "\n".join(base), "one two", "One  two", "two one"]
     return [(100 + n, text, "a") for n, text in enumerate(texts)] + odd_rows()
 
@@ -76,7 +78,9 @@ def test_every_pattern_of_up_to_four_errors_is_found_in_exactly_one_first_table(
         golay.fuzzy_keys(originals), golay.fuzzy_keys(originals ^ errors)
     ):
         rows, other_rows = (np.cumsum(np.diff(v, prepend=v[0]) != 0) for v in (owners, others))
-        shared = np.intersect1d(rows << 40 | keys, other_rows << 40 | other_keys, assume_unique=True)
+        shared = np.intersect1d(
+            rows << 40 | keys, other_rows << 40 | other_keys, assume_unique=True
+        )
         is_first = golay.is_first_table(shared & (2**40 - 1), errors[shared >> 40])
         found += np.bincount(shared[is_first] >> 40, minlength=len(errors)) > 0
     assert (found == 1).all()

@@ -110,4 +110,6 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_query_on_generated_pages(spark, small_data):
     rows = stored_rows(small_data, "pages", "page_id", "url", "html")
-    assert bag(queries.archived_pages(spark, small_data).select(*INDEX)) == bag(expected_index(rows))
+    assert bag(
+        queries.archived_pages(spark, small_data).select(*INDEX)
+    ) == bag(expected_index(rows))
