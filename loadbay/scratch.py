@@ -37,10 +37,11 @@ def work_folder(spark: SparkSession, destination: Location) -> Location:
     ``spark.loadbay.work.dir``, else ``spark.checkpoint.dir``, else one at the top of the bucket.
     """
     configured = spark.conf.get(_WORK_SETTING, None)
-    folder = Location.of(configured) if configured else shared_folder(spark).parent / _WORK_NAME
-    if folder.volume() == destination.volume():
-        return folder
-    if configured or destination.is_mounted:
+    if configured and Location.of(configured).volume() == destination.volume():
+        return Location.of(configured)
+    if (shared := shared_folder(spark).parent).volume() == destination.volume():
+        return shared / _WORK_NAME
+    if destination.is_mounted:
         raise ValueError(f"set {_WORK_SETTING} to a folder on the filesystem of {destination.uri}")
     return destination.top / _WORK_NAME
 

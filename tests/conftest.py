@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
+        .config("spark.loadbay.work.dir", str(tmp_path_factory.mktemp("work")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")
