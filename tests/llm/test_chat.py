@@ -52,7 +52,8 @@ def test_turns_and_masks_survive_any_control_string(spark, tokenizer):
         assert list(map(tuple, example.turns)) == turns
         assert example.learned == [text for role, text in turns if role == "assistant" and text]
         assert tokenizer.decode(example.token_ids, skip_special_tokens=False) == example.formatted
-        masked = [token for token, is_on in zip(example.token_ids, example.loss_mask, strict=True) if is_on]
+        tokens = zip(example.token_ids, example.loss_mask, strict=True)
+        masked = [token for token, is_on in tokens if is_on]
         covered = "".join(example.formatted[start:end] for start, end in example.loss_spans)
         assert tokenizer.decode(masked, skip_special_tokens=False) == covered
         assert sum(token >= 50_256 for token in example.token_ids) == 3 * len(turns)

@@ -34,7 +34,10 @@ def padded(histogram, boundaries):
     return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(histogram, n_buckets):
     *shorter, longest = sorted(histogram)
     choices = ((*inner, longest) for n in range(n_buckets) for inner in combinations(shorter, n))
