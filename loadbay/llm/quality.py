@@ -42,11 +42,12 @@ def apply_quality_rules(
     ``depleted`` (too little left) and ``kept`` (neither).
 
     Null and empty texts have no words and fail. Null hosts count as one host. A document counts
-    once for a line however often it holds the line and however often its row is repeated; rows with
-    different texts are different documents even if their ids are equal or null.
+    once for a line however often it holds the line. Documents are told apart by their texts, not
+    their ids, which may be equal or null. So exact copies are one document and do not turn each
+    other into boilerplate: they stay, for deduplication to keep one of them.
     """
     lines = hashed_lines(docs, host)
-    boilerplate = join_counted(lines, frequent_lines(lines, rules), ["site", "line"], "documents")
+    boilerplate = join_counted(lines, frequent_lines(lines, rules), ["site", "line"], "places")
     cleaned = remove_lines(with_fields(docs, text_measures("text")), host, boilerplate)
 
     n_words, removed = F.col("n_words"), F.col("n_removed_words")
@@ -60,18 +61,21 @@ def apply_quality_rules(
 
 
 def frequent_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The stored lines (``site``, ``line``, ``documents``) that are above a limit on their host."""
-    counted = F.count_distinct(*KEY)
+    """The stored lines (``site``, ``line``) above a limit on their host, and in how many ``places``
+    each occurs.
+    """
+    _, content = KEY
+    counted = F.count_distinct(content)
     hosts = lines.groupBy("site").agg(counted.alias("host_documents"), F.count("*").alias("rows"))
     shared = (
         lines.groupBy("site", "line")
-        .agg(counted.alias("documents"))
+        .agg(counted.alias("documents"), F.count("*").alias("places"))
         .where(F.col("documents") >= min(rules.min_line_documents, rules.max_line_documents + 1))
     )
     too_many = F.col("documents") > rules.max_line_documents
     too_common = 100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
     with_hosts = join_counted(shared, materialize(hosts), ["site"], "rows")
-    return materialize(with_hosts.where(too_many | too_common).drop("host_documents"))
+    return materialize(with_hosts.where(too_many | too_common).select("site", "line", "places"))
 
 
 def text_measures(text: Column | str) -> Column:
