@@ -28,7 +28,7 @@ from loadbay.sinks.ledger import (
     record_loads,
     unrecorded_files,
 )
-from loadbay.sinks.warehouse import Transaction, Warehouse
+from loadbay.sinks.warehouse import Change, Transaction, Warehouse
 from loadbay.sources.bucket import Bucket
 from loadbay.sources.database import Database
 from loadbay.sources.landing import Landing
@@ -59,8 +59,11 @@ RESUME = LoadPolicy(skip_loaded=True)
 
 @dataclass(frozen=True)
 class _Outcome:
+    """``accepted`` picks the checked records that are to be loaded, and ``rejected`` the rest."""
+
     report: DataFrame
-    rows: DataFrame
+    accepted: Change
+    rejected: Change
     loads_any_file: bool
     loads_every_row: bool
 
@@ -134,7 +137,8 @@ def load_within(
         if outcome.loads_every_row:
             transaction.adopt(staged)
         else:
-            steps.append(partial(transaction.append, target, outcome.rows))
+            parts = outcome.accepted, outcome.rejected
+            steps.append(partial(transaction.adopt_part, staged, *parts))
     return side_by_side(transaction.spark, *steps)[0]
 
 
@@ -154,10 +158,11 @@ def load_files_into_database(
     create_database_ledger(spark, database, ledger)
     entries = materialize(database.read(spark, ledger).select("id", "file_name"))
     objects = _pending(landing, entries, policy)
-    outcome = _judge(objects, materialize(_checked(landing, objects, feed)), policy, clock)
+    checked = materialize(_checked(landing, objects, feed))
+    outcome = _judge(objects, checked, policy, clock)
     if outcome.loads_any_file:
         added = new_entries(outcome.loaded_files, entries, clock)
-        append_to_tables(database, {target: outcome.rows, ledger: added})
+        append_to_tables(database, {target: outcome.accepted(checked), ledger: added})
     return outcome.report
 
 
@@ -214,13 +219,23 @@ def _judge(objects: DataFrame, checked: DataFrame, policy: LoadPolicy, clock: da
     )
     first_failure, first_success = found["first_failure"], found["first_success"]
 
-    rows, unreached = checked.where("fault IS NULL"), F.lit(False)
+    is_sound, unreached, failed = F.isnull("fault"), F.lit(False), None
     loads_any_file = first_success is not None
     if first_failure is not None and policy.stop_at_failure:
-        rows, unreached = rows.where(name < first_failure), name > first_failure
+        is_sound, unreached = is_sound & (name < first_failure), name > first_failure
         loads_any_file = loads_any_file and first_success < first_failure
     elif first_failure is not None:
-        rows = join_lookup(rows, verdicts.where("fails").select("file_name"), ["file_name"], "anti")
+        failed = verdicts.where("fails").select("file_name")
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        sound = rows.where(is_sound)
+        return sound if failed is None else join_lookup(sound, failed, ["file_name"], "anti")
+
+    def rejected(rows: DataFrame) -> DataFrame:
+        unsound = rows.where(~is_sound)
+        if failed is None:
+            return unsound
+        return unsound.unionByName(join_lookup(rows.where(is_sound), failed, ["file_name"], "semi"))
 
     report = verdicts.withColumns({"unreached": unreached, "run_at": clock_time(clock)}).selectExpr(
         "file_name",
@@ -234,4 +249,4 @@ def _judge(objects: DataFrame, checked: DataFrame, policy: LoadPolicy, clock: da
         "first_bad_record",
     )
     loads_every_row = first_failure is None and not found["faulty_files"]
-    return _Outcome(report, rows, loads_any_file, loads_every_row)
+    return _Outcome(report, accepted, rejected, loads_any_file, loads_every_row)

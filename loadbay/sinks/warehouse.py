@@ -43,11 +43,12 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows written for a table but not yet part of it."""
+    """Rows written for a table but not yet part of it. ``read`` opens just some of their files."""
 
     table: str
     folder: Location
     rows: DataFrame
+    read: Callable[..., DataFrame]
 
 
 class Warehouse:
@@ -206,8 +207,12 @@ class Transaction(Snapshot):
             write_parquet(rows.hint("rebalance", partition_by), folder, partition_by)
         else:
             write_parquet(rows, folder)
-        stored = self.spark.read.schema(rows.schema).parquet(folder.uri)
-        staged = Staged(table, folder, stored.withColumnsRenamed(hidden))
+
+        def read(*uris: str) -> DataFrame:
+            reader = self.spark.read.schema(rows.schema).option("basePath", folder.uri)
+            return reader.parquet(*uris).withColumnsRenamed(hidden)
+
+        staged = Staged(table, folder, read(folder.uri), read)
         self._staged.append(staged)
         return staged
 
@@ -220,6 +225,15 @@ class Transaction(Snapshot):
         else:
             entry["folders"].append(name)
 
+    def adopt_part(self, staged: Staged, accepted: Change, rejected: Change) -> None:
+        """Adopt the files without a ``rejected`` row, and write the others' ``accepted`` rows."""
+        spoiled, start = _files_with(staged.rows, rejected), len(_path(staged.folder.uri))
+        clean = [file[start:] for file in _files_of(staged.rows) if file not in spoiled]
+        self._tables[staged.table]["folders"] += [staged.folder.name + file for file in clean]
+        if spoiled:
+            mixed = staged.read(*(staged.folder.uri + file[start:] for file in sorted(spoiled)))
+            self.append(staged.table, accepted(mixed))
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows by column name, creating the table if need be, and return them as stored.
 
@@ -278,8 +292,13 @@ class Transaction(Snapshot):
         kept = [join_lookup(self._scan(table, taken), keys, keys.columns, "anti")] if taken else []
         side_by_side(self.spark, *(partial(self.append, table, part) for part in (*kept, rows)))
 
-    def compact(self, table: str, small_bytes: int = SMALL_WRITE_BYTES) -> None:
-        """Merge the writes of less than ``small_bytes``, in each partition that has several."""
+    def compact(
+        self, table: str, small_bytes: int = SMALL_WRITE_BYTES, fold: Change | None = None
+    ) -> None:
+        """Merge the writes of less than ``small_bytes``, in each partition that has several.
+
+        ``fold`` may reduce their rows on the way. It does not see those of the larger writes.
+        """
         small = defaultdict(list)
         for folder in self._tables[table]["folders"]:
             if folder.startswith(_WRITE) and (self._location / table / folder).size() < small_bytes:
@@ -288,7 +307,7 @@ class Transaction(Snapshot):
         if merged:
             rows = self._scan(table, [self._uri(table, folder) for folder in sorted(merged)])
             self._take_out(table, lambda folder: folder in merged)
-            self.append(table, rows.hint("rebalance"))
+            self.append(table, (fold(rows) if fold else rows).hint("rebalance"))
 
     def _partition(self, table: str, folder: str) -> str | None:
         if self._tables[table]["partition_by"]:
@@ -301,9 +320,7 @@ class Transaction(Snapshot):
         if not uris:
             return []
         scan = self._scan(table, uris)
-        found = affected(scan.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE)
-        hit = {_path(unquote(uri)) for (uri,) in found.distinct().collect()}
-        files = sorted(_path(unquote(uri)) for uri in scan.inputFiles())
+        hit, files = _files_with(scan, affected), _files_of(scan)
         entry, kept, taken = self._tables[table], [], []
         for folder, uri in zip(entry["folders"], uris):
             path = _path(uri)
@@ -347,6 +364,16 @@ class Transaction(Snapshot):
         return json.dumps({"tables": self._tables, "marks": self.marks})
 
 
+def _files_of(scan: DataFrame) -> list[str]:
+    return sorted(_path(unquote(uri)) for uri in scan.inputFiles())
+
+
+def _files_with(scan: DataFrame, chosen: Change) -> set[str]:
+    """The files of the scan in which ``chosen`` finds a row."""
+    found = chosen(scan.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE)
+    return {_path(unquote(uri)) for (uri,) in found.distinct().collect()}
+
+
 def _path(uri: str) -> str:
     """Without the scheme, after which Spark writes one slash in some places and three in others."""
     return uri.partition(":")[2].lstrip("/")
