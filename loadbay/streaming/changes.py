@@ -26,12 +26,14 @@ def total_order_statuses(
 
     A batch moves only its own orders from their old status to their new one. The snapshot is
     stored once, on the first start, and later states are only appended, so nothing is rewritten.
+    Both are sorted by order number, and a batch reads only the range between its own numbers.
     """
     snapshot, changed = f"{table}_snapshot", f"{table}_changed"
     log = known_changes(changes).select("order_number", *_STATE)
     with warehouse.transaction() as transaction:
         if not transaction.exists(table):
-            initial = transaction.append(snapshot, _valued_orders(orders, lines))
+            valued = _valued_orders(orders, lines).sortWithinPartitions("order_number")
+            initial = transaction.append(snapshot, valued)
             totals = initial.where("NOT is_deleted").groupBy("order_status").agg(
                 F.count("*").alias("order_count"), F.sum("amount").cast(MONEY).alias("amount")
             )
@@ -40,9 +42,11 @@ def total_order_statuses(
 
     def move(transaction: Transaction, batch: DataFrame) -> None:
         latest = materialize(_latest(batch), warehouse.spark)
-        known = transaction.read(changed).join(latest, "order_number", "semi")
+        bounds = latest.agg(F.min("order_number"), F.max("order_number")).first()
+        in_range = F.col("order_number").between(*map(F.lit, bounds))
+        known = transaction.read(changed).where(in_range).join(latest, "order_number", "semi")
         earlier = _latest(known).select("order_number", F.struct(*_STATE).alias("earlier"))
-        initial = transaction.read(snapshot).select(
+        initial = transaction.read(snapshot).where(in_range).select(
             "order_number", "amount", F.struct(*_STATE).alias("initial")
         )
         moves = materialize(
@@ -54,7 +58,7 @@ def total_order_statuses(
         entering = _contribution(moves, F.struct(*_STATE), 1)
         totals = with_added(transaction, table, ["order_status"], leaving.union(entering))
         transaction.replace(table, totals.where("order_count > 0"))
-        transaction.append(changed, moves)
+        transaction.append(changed, moves.sortWithinPartitions("order_number"))
 
     return deliver(log, warehouse, table, move, every=every)
 

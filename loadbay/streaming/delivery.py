@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.sinks.warehouse import Transaction, Warehouse
+from loadbay.sinks.warehouse import Change, Transaction, Warehouse
 
 _BATCHES_PER_COMPACTION = 50
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +28,7 @@ def deliver(
     apply: Callable[[Transaction, DataFrame], None],
     output_mode: str = "append",
     every: str | None = None,
+    fold: Change | None = None,
 ) -> StreamingQuery:
     """Start a stream that calls ``apply`` for each micro-batch, inside a transaction.
 
@@ -35,6 +36,7 @@ def deliver(
     number is published with the batch's changes, so a batch that Spark repeats after a restart is
     recognized and changes nothing. The checkpoint is kept in the warehouse, under ``name``.
     Now and then a batch also merges the small writes that earlier ones left in the same tables.
+    Those of the table ``name`` pass through ``fold``, which may drop what has become outdated.
     """
     mark = f"stream:{name}"
 
@@ -47,7 +49,7 @@ def deliver(
             apply(transaction, batch)
             if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
                 for table in transaction.changed_tables():
-                    transaction.compact(table)
+                    transaction.compact(table, fold=fold if table == name else None)
             transaction.marks[mark] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

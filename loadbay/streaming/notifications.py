@@ -15,6 +15,7 @@ from loadbay.plans.housekeeping.inventory import WRITE_EVENTS
 from loadbay.scratch import materialize
 from loadbay.sinks.warehouse import Transaction, Warehouse
 from loadbay.streaming.delivery import deliver, first_sightings, with_added
+from loadbay.streaming.revisions import create_revised_table, net_counts, revise, standing_rows
 
 LATE_AFTER = timedelta(hours=1)
 SESSION_PAUSE = timedelta(minutes=30)
@@ -26,7 +27,8 @@ def maintain_listing(
 ) -> StreamingQuery:
     """Keep the latest event per key; ``current_listing`` reads the objects that exist.
 
-    Deleted keys stay in the table, so that an older write arriving late cannot bring them back.
+    A batch appends a row for each of its keys and reads nothing. Deleted keys stay in the table, so
+    that an older write arriving late cannot bring them back.
     """
     known = events.where(F.col("event_type").isin(*WRITE_EVENTS, "delete")).select(
         "object_key",
@@ -37,19 +39,16 @@ def maintain_listing(
     )
     warehouse.create(table, f"{known.schema.toDDL()}, writes bigint")
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
+    def add(transaction: Transaction, batch: DataFrame) -> None:
         writes = (~F.col("is_deleted")).cast("bigint")
-        news = materialize(_latest_events(batch.withColumn("writes", writes)), warehouse.spark)
-        keys = news.select("object_key")
-        olds = transaction.read(table).join(keys, "object_key", "semi")
-        transaction.replace_keys(table, keys, _latest_events(news.unionByName(olds)))
+        transaction.append(table, _latest_events(batch.withColumn("writes", writes)))
 
-    return deliver(first_sightings(known), warehouse, table, merge, "update", every)
+    return deliver(first_sightings(known), warehouse, table, add, "update", every, _latest_events)
 
 
 def current_listing(warehouse: Warehouse, table: str) -> DataFrame:
     """The objects that exist, according to the table that ``maintain_listing`` keeps."""
-    existing = warehouse.read(table).where("NOT is_deleted")
+    existing = _latest_events(warehouse.read(table)).where("NOT is_deleted")
     return existing.select("object_key", "size_bytes", "last_modified", "writes")
 
 
@@ -91,7 +90,8 @@ def group_upload_sessions(
 ) -> StreamingQuery:
     """Keep each sender's bursts of CSV uploads. A late upload may join two of them into one.
 
-    A batch is reduced to one span per half hour and merged with its senders' stored sessions.
+    A batch is reduced to one span per half hour and merged with its senders' stored sessions. Only
+    those that change are written; read the table through ``standing_rows``.
     """
     key, origin = F.col("object_key"), ["zone", "sender"]
     uploads = _uploads(events).where(is_csv(key) & sender(key).isNotNull()).select(
@@ -101,7 +101,8 @@ def group_upload_sessions(
         F.col("event_time").alias("started_at"),
         F.coalesce("size_bytes", F.lit(0)).alias("total_bytes"),
     )
-    warehouse.create(
+    create_revised_table(
+        warehouse,
         table,
         "zone string, sender string, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "uploads bigint, total_bytes bigint",
@@ -122,10 +123,10 @@ def group_upload_sessions(
         spans = materialize(combine(batch.withColumns(single), "period"), warehouse.spark)
         senders = spans.select(*origin).distinct()
         stored = transaction.read(table).join(senders, origin, "semi")
-        numbered = number_sessions(spans.unionByName(stored), origin, SESSION_PAUSE)
-        transaction.replace_keys(table, senders, combine(numbered, "session_no"))
+        numbered = number_sessions(spans.unionByName(standing_rows(stored)), origin, SESSION_PAUSE)
+        revise(transaction, table, stored, combine(numbered, "session_no"))
 
-    return deliver(first_sightings(uploads), warehouse, table, merge, "update", every)
+    return deliver(first_sightings(uploads), warehouse, table, merge, "update", every, net_counts)
 
 
 def match_uploads_to_loads(
@@ -140,7 +141,8 @@ def match_uploads_to_loads(
 
     Spark's outer stream join would need a watermark, and would pair every upload of a key with
     every load of it. Instead both streams go onto one stored timeline per key, and the uploads of
-    the keys in a batch look ahead on theirs.
+    the keys in a batch look ahead on theirs. Only matches that change are written; read the table
+    through ``standing_rows``.
     """
     key = F.col("object_key")
     uploads = _uploads(events).selectExpr(
@@ -152,7 +154,8 @@ def match_uploads_to_loads(
     moments = uploads.unionByName(loads).where(is_csv(key) & is_under(key, prefixes))
     timeline, order = f"{table}_timeline", ["time", "is_load", "id"]
     warehouse.create(timeline, moments.schema)
-    warehouse.create(
+    create_revised_table(
+        warehouse,
         table,
         "event_id bigint, object_key string, ledger_id bigint, wait_seconds bigint, "
         "overdue boolean",
@@ -176,9 +179,10 @@ def match_uploads_to_loads(
             seconds_between(F.col("time"), load["time"]).alias("wait_seconds"),
             load.isNull().alias("overdue"),
         )
-        transaction.replace_keys(table, keys, matches)
+        stored = join_lookup(transaction.read(table), keys, ["object_key"], "semi")
+        revise(transaction, table, stored, matches)
 
-    return deliver(moments, warehouse, table, match, every=every)
+    return deliver(moments, warehouse, table, match, every=every, fold=net_counts)
 
 
 def _uploads(events: DataFrame) -> DataFrame:

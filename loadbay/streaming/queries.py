@@ -7,6 +7,7 @@ from loadbay.sales import EXPORT, LOADED_ZONES, ORDER_COLUMNS, ORDERS
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.dataset import Dataset, by_file_name
 from loadbay.streaming import changes, files, notifications
+from loadbay.streaming.revisions import standing_rows
 
 
 def stream_load_landing_files(
@@ -71,7 +72,7 @@ def stream_upload_sessions(
     data, warehouse = _open(spark, data_dir, warehouse)
     events = data.stream("bucket_events")
     notifications.group_upload_sessions(events, warehouse, "sessions").awaitTermination()
-    return warehouse.read("sessions")
+    return standing_rows(warehouse.read("sessions"))
 
 
 def stream_arrival_to_load(
@@ -82,7 +83,7 @@ def stream_arrival_to_load(
     events, ledger = data.stream("bucket_events"), data.stream("file_metadata")
     stream = notifications.match_uploads_to_loads(events, ledger, LOADED_ZONES, warehouse, "waits")
     stream.awaitTermination()
-    return warehouse.read("waits")
+    return standing_rows(warehouse.read("waits"))
 
 
 def stream_order_status_totals(
