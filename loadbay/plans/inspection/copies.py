@@ -13,6 +13,8 @@ from loadbay.sources.landing import Landing
 
 # Two files of similarity 0.7 share one of these bands with probability 0.9986.
 _BANDS, _HASHES_PER_BAND = 24, 4
+# A sample of this many texts tells a similarity with a standard error of at most 0.011.
+_SAMPLE_TEXTS, _DOUBT = 2_048, 0.05
 
 
 def identical_files(landing: Landing, feed: Feed) -> DataFrame:
@@ -62,8 +64,9 @@ def _combined(hex_digest: Column) -> Column:
 def overlapping_files(landing: Landing, feed: Feed, threshold: float = 0.7) -> DataFrame:
     """Pairs of files whose sets of record texts have a Jaccard similarity of ``threshold`` or more.
 
-    Files with equal sets are compared as one. MinHash bands propose the pairs, and each proposal is
-    then measured exactly, so a pair can be missed but never misreported.
+    Files with equal sets are compared as one. MinHash bands propose the pairs and may miss a few.
+    Files of up to 2,048 distinct texts are then compared exactly. Larger ones are compared by
+    samples of that size, and in full only if the estimate is within 0.05 of the threshold.
     """
     minimums = [f"min(xxhash64({seed}, text))" for seed in range(_BANDS * _HASHES_PER_BAND)]
     bands = [f"xxhash64({band}, {', '.join(minimums[band::_BANDS])})" for band in range(_BANDS)]
@@ -78,7 +81,13 @@ def overlapping_files(landing: Landing, feed: Feed, threshold: float = 0.7) -> D
     )
 
     proposals = materialize(_proposed_pairs(distinct, threshold))
-    alike = _measure_pairs(landing, feed, proposals).where(F.col("similarity") >= threshold)
+    estimates = materialize(_estimate_pairs(landing, feed, proposals))
+    is_sampled = F.greatest("size_a", "size_b") > _SAMPLE_TEXTS
+    in_doubt = is_sampled & (F.abs(F.col("similarity") - threshold) < _DOUBT)
+    measured = estimates.where(~in_doubt).select("content_a", "content_b", "similarity")
+    if not (doubtful := estimates.where(in_doubt)).isEmpty():
+        measured = measured.unionByName(_measure_pairs(landing, feed, doubtful))
+    alike = measured.where(F.col("similarity") >= threshold)
     copies = distinct.where("files > 1").selectExpr(
         "content AS content_a", "content AS content_b", "1D AS similarity"
     )
@@ -117,9 +126,41 @@ def _proposed_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.where((F.col("file_a") < F.col("file_b")) & close_in_size).distinct()
 
 
+def _paired_files(pairs: DataFrame) -> DataFrame:
+    sides = (pairs.select(f"file_{side}", f"size_{side}") for side in "ab")
+    return DataFrame.union(*sides).toDF("file_name", "size").distinct()
+
+
+def _records_of(landing: Landing, files: DataFrame) -> DataFrame:
+    return landing.records(landing.csv_files().join(files, "file_name", "semi"))
+
+
+def _estimate_pairs(landing: Landing, feed: Feed, pairs: DataFrame) -> DataFrame:
+    """Add ``similarity``, reading each file once however many pairs it is in.
+
+    A file's sample is the texts whose hashes lie in a share of all hashes that shrinks with its
+    size. Within the larger file's share, two samples hold all texts of both files.
+    """
+
+    def is_drawn(text: Column, size: Column) -> Column:
+        return F.shiftrightunsigned(text, 11) / 2.0**53 * size <= _SAMPLE_TEXTS
+
+    files = materialize(_paired_files(pairs))
+    records = data_records(_records_of(landing, files), feed)
+    texts = records.select("file_name", F.xxhash64("record_text").alias("text"))
+    drawn = join_lookup(texts, files, ["file_name"]).where(is_drawn(F.col("text"), F.col("size")))
+    samples = materialize(drawn.groupBy("file_name").agg(F.collect_set("text")).toDF("file", "set"))
+
+    both = join_lookup(pairs, samples.toDF("file_a", "sample_a"), ["file_a"])
+    both = join_lookup(both, samples.toDF("file_b", "sample_b"), ["file_b"])
+    larger = F.greatest("size_a", "size_b")
+    a, b = (F.filter(f"sample_{side}", lambda text: is_drawn(text, larger)) for side in "ab")
+    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    return both.select(*pairs.columns, similarity.alias("similarity"))
+
+
 def _measure_pairs(landing: Landing, feed: Feed, pairs: DataFrame) -> DataFrame:
-    names = pairs.select(F.explode(F.array("file_a", "file_b")).alias("file_name")).distinct()
-    texts = _text_sets(landing.records(landing.csv_files().join(names, "file_name", "semi")), feed)
+    texts = _text_sets(_records_of(landing, _paired_files(pairs)), feed)
     of_a = join_lookup(texts.toDF("file_a", "text"), pairs, ["file_a"])
     shared = of_a.join(texts.toDF("file_b", "text"), ["file_b", "text"], "semi")
     return (
