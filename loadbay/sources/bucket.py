@@ -1,27 +1,29 @@
 """Cutting real CSV files into numbered records; ``loadbay.operators.records`` types the fields.
 
-Ordinary files are scanned by Spark and cut in the JVM. Spark's sources can split a file or respect
-quoted line breaks, but not both, and they hide or misread some names, such as those that start with
-``_``. Large files and such names are therefore read by Python tasks, with the same pattern.
+Spark's CSV source can split a file or respect quoted line breaks, but not both. So a small file is
+scanned whole and cut by one pattern. A large one is scanned as text lines, by many tasks, and the
+lines inside an open quote are joined. Both ways run in the JVM and give the same records.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.csv_fields import FIELD, RECORD, UNCLOSED_FIELD
+from loadbay.functions.csv_fields import BYTE_ORDER_MARK, RECORD
 from loadbay.functions.keys import is_under
-from loadbay.operators.tasks import cores, run_in_tasks
+from loadbay.operators.joins import join_lookup
+from loadbay.operators.stitching import stitch_records
+from loadbay.operators.tasks import cores
 from loadbay.scratch import materialize
 from loadbay.sources.landing import Landing
 from loadbay.sources.listing import list_files, look_up_files
+from loadbay.sources.unscannable import fetch_contents, fetch_lines
 from loadbay.storage import Location
 
 SPLIT_BYTES = 32 * 2**20
@@ -32,15 +34,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # What Hadoop paths take for a scheme or a pattern, and the names that Spark passes over.
 _SPECIAL = r"[:*?\[\]{}\\]"
 _UNSCANNABLE = rf"{_SPECIAL}|(?:\A|/)[_./]|\._COPYING_\z"
-# Spark cannot hold a longer value, so a record that may be longer fails the job.
-_MAX_RECORD_BYTES = 2**30
-# In a large load, a task takes about this many whole splits, or this many small files.
-_SPLITS_PER_TASK = 8
-_FILES_PER_TASK = 2_000
-_RECORDS_PER_BATCH = 20_000
-_SPAN_SCHEMA = (
-    "file_name string, size_bytes bigint, start bigint, begin bigint, end bigint, records bigint"
-)
+# A task that fetches files takes about this many bytes, or this many small files.
+_BYTES_PER_TASK, _FILES_PER_TASK = 256 * 2**20, 2_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +44,7 @@ class Bucket(Landing):
 
     ``listing`` may come from an inventory instead of ``Bucket.open``. With ``accept_crlf`` off, a
     carriage return before the line feed belongs to the record, which is then not well formed.
+    Files of more than ``split_bytes`` are shared among tasks.
     """
 
     root: Location
@@ -73,55 +69,70 @@ class Bucket(Landing):
         return replace(self, listing=self.listing.where(is_under(F.col("file_name"), prefixes)))
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
-        """Large files are measured at once; the records are read when the result is used."""
+        """Large files are read at once, and small ones when the result is used."""
         files = (self.csv_files() if files is None else files).select("file_name", "size_bytes")
-        is_large = F.col("size_bytes") > self.split_bytes
-        is_scannable = (F.col("size_bytes") > 0) & ~F.col("file_name").rlike(_UNSCANNABLE)
-        is_ordinary = is_scannable & ~is_large
-        sizes = F.coalesce(F.sum("size_bytes"), F.lit(0)), F.coalesce(F.max("size_bytes"), F.lit(0))
-        count, ordinary, total, largest = files.select(
-            F.count("*"), F.count_if(is_ordinary), *sizes
-        ).first()
-
+        size = F.col("size_bytes")
+        is_large = size > self.split_bytes
+        is_scannable = (size > 0) & ~F.col("file_name").rlike(_UNSCANNABLE)
+        kinds = files.groupBy(is_large.alias("is_large"), is_scannable.alias("is_scannable")).agg(
+            F.count("*").alias("files"), F.sum(size).alias("bytes"), F.max(size).alias("largest")
+        )
         parts = []
-        if 0 < ordinary <= _MAX_SCANNED_FILES and not re.search(_SPECIAL, self.root.path):
-            parts.append(self._scanned(files.where(is_ordinary)))
-            files, count = files.where(~is_ordinary), count - ordinary
-        if count or not parts:
-            full_tasks = total // (self.split_bytes * _SPLITS_PER_TASK) + count // _FILES_PER_TASK
-            tasks = max(cores(files), full_tasks + 1)
-            spans = files.where(~is_large).selectExpr(
-                "*", "0L AS begin", "size_bytes AS end", "1L AS first_record"
-            )
-            if largest > self.split_bytes:
-                spans = spans.unionByName(self._split(files.where(is_large), tasks))
-            parts.append(self._read(spans.repartition(tasks)))
-        records = reduce(DataFrame.unionByName, parts)
-        if min(largest, self.split_bytes) * cores(files) > 2 * total:
+        for kind in kinds.collect():
+            if kind.bytes is None:
+                raise ValueError("the listing must give the size of every file")
+            chosen = files.where((is_large == kind.is_large) & (is_scannable == kind.is_scannable))
+            parts.append(self._read(chosen, kind))
+        if not parts:
+            return self._cut(fetch_contents(self.root, files, 1))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _read(self, files: DataFrame, kind: Row) -> DataFrame:
+        """The records of files that are all large or all small, and all scannable or all not."""
+        is_scanned = kind.is_scannable and kind.files <= _MAX_SCANNED_FILES
+        is_scanned = is_scanned and not re.search(_SPECIAL, self.root.path)
+        full_tasks = kind.bytes // _BYTES_PER_TASK + kind.files // _FILES_PER_TASK
+        tasks = max(cores(files), full_tasks + 1)
+        if kind.is_large and is_scanned:
+            return stitch_records(self._numbered(self._scan_lines(files), files))
+        if kind.is_large:
+            lines = fetch_lines(self.root, files, self.split_bytes, tasks)
+            return stitch_records(self._numbered(lines, files))
+        if not is_scanned:
+            return self._cut(fetch_contents(self.root, files, min(tasks, kind.files)))
+        records = self._cut(self._scan_contents(files))
+        if kind.largest * cores(files) > 2 * kind.bytes:
             # A small load that is mostly one file: share out the parsing, which costs the most.
             return records.repartition(cores(files), "record_no")
         return records
 
-    def _scanned(self, files: DataFrame) -> DataFrame:
-        """The records of at most ``_MAX_SCANNED_FILES`` files, without any Python stage."""
-        spark, files = files.sparkSession, files.toArrow()
+    def _scan(self, spark: SparkSession, files: pa.Table, source: str, **options) -> DataFrame:
         paths = [f"{self.root.uri}/{name}" for name in set(files["file_name"].to_pylist())]
         # By default Spark would start a task for each path, just to look up its size.
         before = spark.conf.get(_LISTING_TASKS)
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
         try:
-            scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+            return spark.read.load(paths, source, recursiveFileLookup=True, **options)
         finally:
             spark.conf.set(_LISTING_TASKS, before)
 
+    def _key(self, path: Column) -> Column:
+        """Spark writes one slash after ``file:`` in some places and three in others."""
         key_start = len(re.sub("^file:/+", "file:/", self.root.uri)) + 2
-        named = scan.withColumn("file_name", F.substr("path", F.lit(key_start)))
+        return F.substr(F.regexp_replace(path, "^file:/+", "file:/"), F.lit(key_start))
+
+    def _scan_contents(self, files: DataFrame) -> DataFrame:
+        spark, files = files.sparkSession, files.toArrow()
+        scan = self._scan(spark, files, "binaryFile")
+        named = scan.withColumn("file_name", self._key(F.col("path")))
         listed = named.join(F.broadcast(spark.createDataFrame(files)), "file_name", "left")
-        refusal = F.raise_error(F.concat("path", F.lit(" has changed since it was listed")))
-        content = F.when(F.length("content") == F.col("size_bytes"), F.col("content"))
-        whole = listed.select("file_name", content.otherwise(refusal).alias("content"))
+        content = _if_unchanged(F.length("content") == F.col("size_bytes"), F.col("content"))
+        return listed.select("file_name", content.alias("content"))
 
-        pattern = F.lit(self._pattern().pattern.decode().replace(r"\Z", r"\z"))
+    def _cut(self, files: DataFrame) -> DataFrame:
+        """A record is a line without quotes, a well-formed record, or else one broken line."""
+        line_end = r"\r?\n" if self.accept_crlf else r"\n"
+        pattern = F.lit(rf'(?!\z)([^"\r\n]*+|{RECORD}|[^\n]*?)(?:{line_end}|\z)')
         text = F.col("content").cast("string")
         # Matching would replace invalid UTF-8. Latin-1 keeps every byte for the checks to find.
         bytewise = F.transform(
@@ -129,108 +140,60 @@ class Bucket(Landing):
             lambda record: F.encode(record, "ISO-8859-1").cast("string"),
         )
         cut = F.when(F.is_valid_utf8(text), F.regexp_extract_all(text, pattern)).otherwise(bytewise)
-        records = whole.select("file_name", F.posexplode(cut).alias("record_no", "record_text"))
+        records = files.select("file_name", F.posexplode(cut).alias("record_no", "record_text"))
         return records.withColumn("record_no", F.col("record_no").cast("long") + 1)
 
-    def _read(self, spans: DataFrame) -> DataFrame:
-        records = spans.mapInArrow(
-            partial(_read_spans, self.root, self._pattern()),
-            "file_name string, record_no bigint, record_text binary",
+    def _scan_lines(self, files: DataFrame) -> DataFrame:
+        return self._scan(files.sparkSession, files.toArrow(), "text", lineSep="\n").selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_size AS size",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS position",
+            "value AS line",
         )
-        return records.withColumn("record_text", F.col("record_text").cast("string"))
 
-    def _pattern(self, more_follows: bool = False) -> re.Pattern[bytes]:
-        """One record: a line without quotes, a well-formed record, or else one broken line.
+    def _numbered(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """Store the lines, and number them through their file from a summary of each block.
 
-        If ``more_follows``, what could yet become a well-formed record takes all remaining bytes.
+        The text source drops a byte order mark and does not tell whether the last line was ended.
+        The bytes that the lines leave unexplained show both: three more, or one less.
         """
-        line_end = r"\r?\n" if self.accept_crlf else r"\n"
-        unfinished = rf"(?:{FIELD},)*+(?:{UNCLOSED_FIELD}|{FIELD}\r)\Z|" if more_follows else ""
-        record = rf'[^"\r\n]*+|{RECORD}|{unfinished}[^\n]*?'
-        return re.compile(rf"(?!\Z)({record})(?:{line_end}|\Z)".encode())
+        lines = materialize(lines)
+        blocks = lines.groupBy("path", "size", "block").agg(
+            F.min("position").alias("start"),
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("line") + 1).alias("bytes"),
+        )
+        key = self._key(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+        in_file = Window.partitionBy("file_name")
+        lines_before = F.sum("lines").over(in_file.orderBy("block")) - F.col("lines")
+        unexplained = F.col("size_bytes") - F.sum("bytes").over(in_file)
+        is_whole = (F.col("size") == F.col("size_bytes")) & unexplained.isin(-1, 0, 2, 3)
+        named = blocks.withColumn("file_name", key).join(files.distinct(), "file_name", "full")
+        summary = named.select(
+            "path",
+            "block",
+            "file_name",
+            (lines_before - F.col("start") + 1).alias("offset"),
+            F.sum("lines").over(in_file).alias("n_lines"),
+            _if_unchanged(is_whole, unexplained).alias("unexplained"),
+        )
 
-    def _split(self, files: DataFrame, tasks: int) -> DataFrame:
-        """Cut large files into spans of whole records.
+        line, line_no = F.col("line"), F.col("position") + F.col("offset")
+        is_ended = (line_no < F.col("n_lines")) | F.col("unexplained").isin(0, 3)
+        has_return = F.lit(self.accept_crlf) & is_ended & line.endswith("\r")
+        shortened = line.cast("binary").substr(F.lit(1), F.octet_length(line) - 1).cast("string")
+        text = F.when(has_return, shortened).otherwise(line)
+        had_mark = (line_no == 1) & (F.col("unexplained") > 0)
+        return join_lookup(lines, materialize(summary), ["path", "block"]).select(
+            "file_name",
+            line_no.alias("line_no"),
+            "n_lines",
+            F.when(had_mark, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text).alias("text"),
+            F.when(has_return, "\r\n").otherwise("\n").alias("line_end"),
+        )
 
-        Each task guesses that a record begins at the first line of its split and reports where its
-        last record ends. A guess is wrong if it fell inside a quoted field, which shows as a gap to
-        the span before; only those splits are measured again, from the right place.
-        """
-        patterns = self._pattern(), self._pattern(more_follows=True)
-        probe = partial(_measure_spans, self.root, *patterns, self.split_bytes)
-
-        def measure(splits: DataFrame) -> DataFrame:
-            return run_in_tasks(splits.repartition(tasks), probe, _SPAN_SCHEMA)
-
-        starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self.split_bytes))
-        spans = materialize(measure(files.withColumn("start", F.explode(starts))))
-        in_file = Window.partitionBy("file_name").orderBy("start")
-        while True:
-            linked = spans.withColumn("true_begin", F.lag("end", 1, 0).over(in_file))
-            wrong = linked.where("begin != true_begin")
-            if wrong.isEmpty():
-                break
-            right = linked.where("begin = true_begin").drop("true_begin")
-            spans = materialize(right.unionByName(measure(wrong)))
-        first_record = F.sum("records").over(in_file) - F.col("records") + 1
-        return spans.withColumn("first_record", first_record).drop("start", "records")
-
-
-def _read_range(root: Location, span: dict, begin: int, end: int) -> bytes:
-    with (root / span["file_name"]).open() as source:
-        if source.size() != span["size_bytes"]:
-            raise OSError(f"{span['file_name']} has changed since it was listed")
-        return source.read_at(end - begin, begin)
-
-
-def _measure_spans(
-    root: Location,
-    at_end: re.Pattern[bytes],
-    before_end: re.Pattern[bytes],
-    split_bytes: int,
-    splits: Iterator[dict],
-) -> Iterator[dict]:
-    for split in splits:
-        size, start = split["size_bytes"], split["start"]
-        stop, offset = min(start + split_bytes, size), max(start - 1, 0)
-        data = _read_range(root, split, offset, stop)
-        guess = offset + (data.find(b"\n") + 1 or len(data)) if start else 0
-        begin = end = split.get("true_begin", guess)
-        records = 0
-        while end < stop:
-            limit = offset + len(data)
-            pattern = before_end if limit < size else at_end
-            found = offset + pattern.match(data, end - offset).end()
-            if found < limit or limit == size:
-                end, records = found, records + 1
-            elif limit - end > _MAX_RECORD_BYTES:
-                raise OSError(f"{split['file_name']}: the record at byte {end} does not end")
-            else:
-                # The record goes on past what was read, however far: read twice as much of it.
-                offset, data = end, _read_range(root, split, end, min(2 * limit - end, size))
-        yield {**split, "begin": begin, "end": end, "records": records}
-
-
-def _read_spans(
-    root: Location, pattern: re.Pattern[bytes], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    names, numbers, texts = [], [], []
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        columns = {
-            "file_name": pa.array(names, pa.string()),
-            "record_no": pa.array(numbers, pa.int64()),
-            "record_text": pa.array(texts, pa.binary()),
-        }
-        del names[:], numbers[:], texts[:]
-        yield from pa.table(columns).to_batches(_RECORDS_PER_BATCH)
-
-    for batch in batches:
-        for span in batch.to_pylist():
-            records = pattern.findall(_read_range(root, span, span["begin"], span["end"]))
-            names.extend([span["file_name"]] * len(records))
-            numbers.extend(range(span["first_record"], span["first_record"] + len(records)))
-            texts.extend(records)
-            if len(texts) >= _RECORDS_PER_BATCH:
-                yield from flush()
-    yield from flush()
+
+def _if_unchanged(is_unchanged: Column, value: Column) -> Column:
+    refusal = F.raise_error(F.concat("file_name", F.lit(" has changed since it was listed")))
+    return F.when(is_unchanged, value).otherwise(refusal)
