@@ -1,19 +1,23 @@
 """The operators with production settings, on a folder of Parquet tables.
 
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``pages`` has ``page_id``, ``url``
-and ``html``.
+and ``html``; ``embeddings`` has ``vec_id``, ``embedding`` and ``label``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.chat import ChatTemplate, format_conversations
+from loadbay.llm.documents import or_empty, words
+from loadbay.llm.hard_negatives import mine_hard_negatives
 from loadbay.llm.language import identify_languages, train_language_models
 from loadbay.llm.line_spread import remove_cross_site_lines
 from loadbay.llm.mixing import mix_sources
 from loadbay.llm.packing import pack_into_buckets
+from loadbay.llm.periodic_runs import collapse_periodic_runs
 from loadbay.llm.pseudonyms import pseudonymize
 from loadbay.llm.quality import apply_quality_rules
+from loadbay.llm.sharding import assign_shards
 from loadbay.llm.simhash import find_near_duplicates
 from loadbay.llm.tokens import token_count
 from loadbay.llm.warc import index_pages, read_archives, write_archives
@@ -122,3 +126,42 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "n_tokens",
         "n_loss_tokens",
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document its longest periodic run, and digests of all runs and of the words kept."""
+    runs = F.col("runs")
+    top = F.array_position(runs["length"], F.array_max(runs["length"])).cast("int")
+    lines = F.transform(runs, lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    found = collapse_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("longest", F.get(runs, top - 1)).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2(F.concat_ws(" ", words("collapsed")), 256).alias("collapsed_sha256"),
+    )
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id: its five best positives, each with its ten hardest negatives."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def ring_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of each document in 16 shards whose row counts are at most one apart."""
+    text = or_empty("text")
+    described = read_table(spark, sf_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    return assign_shards(described, n_shards=16).select(
+        *described.columns,
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "home_shard",
+    )
