@@ -28,6 +28,7 @@ def deduplicate(warehouse: Warehouse, table: str, feed: Feed) -> None:
         )
         unpacked = [f"_others.{name}" for name in others]
         transaction.replace(table, distinct.select(*map(quoted, feed.columns), *unpacked, "copies"))
+        transaction.mark_derived(table, "copies")
 
 
 def undo_repeated_loads(

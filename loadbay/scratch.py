@@ -4,10 +4,12 @@ A written table outlives the executors that computed it, cuts the lineage of ite
 gives the optimizer a measured size instead of an estimate.
 """
 
+import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,14 @@ _WORK_SETTING, _WORK_NAME = "spark.loadbay.work.dir", "loadbay-work"
 _scope: ContextVar[WorkFolders | None] = ContextVar("scratch_scope", default=None)
 
 
+@dataclass(frozen=True)
+class Stored:
+    """A written table, and the folder that its ``rows`` are read from."""
+
+    folder: Location
+    rows: DataFrame
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """This application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -26,10 +36,19 @@ def shared_folder(spark: SparkSession) -> Location:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.partition("[")[0] != "local":
             raise MissingSettings(["spark.checkpoint.dir"])
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loadbay-"))
+        context.setCheckpointDir(configured or _local_folder())
     return Location.of(context.getCheckpointDir())
 
 
+def _local_folder() -> str:
+    """The same for all of a user's local sessions, so that one finds what a killed one left."""
+    folder = os.path.join(tempfile.gettempdir(), f"loadbay-{os.getuid()}")
+    os.makedirs(folder, mode=0o700, exist_ok=True)
+    if os.lstat(folder).st_uid != os.getuid():
+        raise MissingSettings(["spark.checkpoint.dir"])
+    return folder
+
+
 def work_folder(spark: SparkSession, destination: Location) -> Location:
     """Where drafts and replaced versions of ``destination`` lie, out of any loader's way.
 
@@ -68,11 +87,24 @@ def write_parquet(rows: DataFrame, folder: Location, *partition_by: str) -> None
     writer.parquet(folder.uri, partitionBy=list(partition_by) or None)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table, read by the given session."""
+def store(rows: DataFrame, reader: SparkSession | None = None) -> Stored:
+    """Write ``rows`` to a scratch folder, to be read by the given session or else their own."""
     folder = scratch_folder(rows.sparkSession)
     write_parquet(rows, folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.uri)
+    reader = (reader or rows.sparkSession).read.schema(rows.schema)
+    return Stored(folder, reader.parquet(folder.uri))
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table, read by the given session."""
+    return store(rows, reader).rows
+
+
+def materialize_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
+    """Store one or more tables of the same columns as one, planning each only when it is due."""
+    stored = [store(part) for part in parts]
+    reader = stored[0].rows.sparkSession.read.schema(stored[0].rows.schema)
+    return reader.parquet(*(part.folder.uri for part in stored))
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:

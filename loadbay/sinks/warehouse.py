@@ -2,22 +2,27 @@
 
 Every write goes to a folder of its own, and a numbered manifest lists the folders that make up each
 table. Publishing the next manifest is the only step that readers can notice, so a load's rows and
-its ledger entries appear together, and a job that dies leaves every table as it was. Nothing that
-was once published is deleted. Of two jobs that write at once, the later to finish is refused.
+its ledger entries appear together, and a job that dies leaves every table as it was. No transaction
+deletes what was once published. Of two jobs that write at once, the later to finish is refused.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
+from typing import TypeVar
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,15 +31,25 @@ from loadbay.concurrency import side_by_side
 from loadbay.functions.dates import format_month, parse_day
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.rows import column, quoted
-from loadbay.scratch import scratch_scope, write_parquet
+from loadbay.scratch import Stored, scratch_scope, write_parquet
+from loadbay.sinks.commits import create_exclusively, protocol_of, read_created
+from loadbay.sinks.views import define_view, full_name, view_query
 from loadbay.storage import Location, WorkFolders
 
+Result = TypeVar("Result")
 Change = Callable[[DataFrame], DataFrame]
 
 SMALL_WRITE_BYTES = 128 * 2**20
 
 _TABLE_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
 _WRITE, _FILE, _HIDDEN = "_write", "_stored_in", "_staged_"
+_VIEW_MARK = "view:"
+_COMMIT_ATTEMPTS = 5
+
+# What this run is doing: its open transactions, and the names of its writes by table folder.
+_open_transactions: set[Transaction] = set()
+_own_writes: defaultdict[str, set[str]] = defaultdict(set)
+_renewing_views = Lock()
 
 
 class ConcurrentWrite(RuntimeError):
@@ -42,12 +57,10 @@ class ConcurrentWrite(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Staged:
+class Staged(Stored):
     """Rows written for a table but not yet part of it. ``read`` opens just some of their files."""
 
     table: str
-    folder: Location
-    rows: DataFrame
     read: Callable[..., DataFrame]
 
 
@@ -58,6 +71,7 @@ class Warehouse:
         self.spark = spark
         self.location = Location.of(location)
         self._views: set[str] = set()
+        self._served: dict[str, str] = {}
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
@@ -73,21 +87,74 @@ class Warehouse:
             snapshot.read(table).createOrReplaceTempView(table)
             self._views.add(table)
 
+    def serve(self, table: str, name: str | None = None) -> None:
+        """Let every session of Spark's catalog read the table as ``name``, by default its own.
+
+        The name is kept in the warehouse, so the commits of all writers renew the view. If one
+        dies between the two, readers see the previous version until the next transaction ends.
+        """
+        name = full_name(self.spark, name or table)
+        with _renewing_views:
+            self._define_view(Snapshot(self), name, table)
+        self.commit(lambda transaction: transaction.marks.update({_VIEW_MARK + name: table}))
+
+    def renew_views(self) -> None:
+        """Bring the served views to the newest version, also if that changes meanwhile."""
+        with _renewing_views:
+            version = None
+            while (snapshot := Snapshot(self)).version != version:
+                version = snapshot.version
+                for name, table in snapshot.served().items():
+                    if self._served.get(name) != view_query(snapshot, table):
+                        self._define_view(snapshot, name, table)
+
+    def _define_view(self, snapshot: Snapshot, name: str, table: str) -> None:
+        query = view_query(snapshot, table)
+        define_view(self.spark, name, (self.location / table).uri, query)
+        self._served[name] = query
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all changes made in the block when it ends; after an error, none of them."""
+        # A store that cannot commit safely is refused before any work is done.
+        protocol_of(self.spark, self.location)
         with scratch_scope(), WorkFolders() as unpublished:
             transaction = Transaction(self, unpublished)
-            yield transaction
-            transaction.publish()
+            _open_transactions.add(transaction)
+            try:
+                yield transaction
+                transaction.publish()
+            finally:
+                _open_transactions.discard(transaction)
         if self._views:
             self.expose(*self._views)
+        try:
+            if transaction.served():
+                self.renew_views()
+        except (PySparkException, Py4JJavaError, ValueError):
+            # Raising would tell the caller to repeat changes that have been published.
+            logging.getLogger(__name__).exception("committed, but could not renew the views")
+
+    def commit(self, job: Callable[..., Result], *arguments: object) -> Result:
+        """Run ``job(transaction, *arguments)``, and again if another writer gets there first."""
+        for _ in range(_COMMIT_ATTEMPTS - 1):
+            with suppress(ConcurrentWrite), self.transaction() as transaction:
+                return job(transaction, *arguments)
+        with self.transaction() as transaction:
+            return job(transaction, *arguments)
+
+    def own_writes(self, table: str) -> set[str]:
+        """The names of the folders that this run has made for the table, published or not."""
+        return _own_writes[(self.location / table).uri]
+
+    def open_transactions(self) -> list[Transaction]:
+        """Those of this run that have not ended yet."""
+        return [each for each in list(_open_transactions) if each.location == self.location]
 
     def create(self, table: str, schema: T.StructType | str) -> None:
         """Create an empty table unless there is one."""
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        with self.transaction() as transaction:
-            transaction.create(table, schema)
+        self.commit(lambda transaction: transaction.create(table, schema))
 
     def save(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace one table and return it as stored."""
@@ -111,13 +178,13 @@ class Snapshot:
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self._location = warehouse.location
+        self.location = warehouse.location
         # Names a version at or shortly before the newest, which spares listing all of them.
-        self._bookmark = self._location / "_manifests/bookmark"
+        self._bookmark = self.location / "_manifests/bookmark"
         self.version = int(self._bookmark.read_text()) if self._bookmark.exists() else 0
-        while self._manifest(self.version + 1).exists():
+        while manifest_of(self.location, self.version + 1).exists():
             self.version += 1
-        stored = json.loads(self._manifest(self.version).read_text()) if self.version else {}
+        stored = read_manifest(self.location, self.version) if self.version else {}
         self._tables: dict[str, dict] = stored.get("tables", {})
         self.marks: dict = stored.get("marks", {})
 
@@ -129,9 +196,34 @@ class Snapshot:
 
     def schema(self, table: str) -> T.StructType:
         if not self.exists(table):
-            raise LookupError(f"there is no table {table} in {self._location.uri}")
+            raise LookupError(f"there is no table {table} in {self.location.uri}")
         return T.StructType.fromJson(self._tables[table]["schema"])
 
+    def delivered_schema(self, table: str) -> T.StructType:
+        """The columns that files bring, without those that loads and other jobs derive."""
+        schema = self.schema(table)
+        derived = {"file_name", *self._tables[table].get("derived", ())}
+        return T.StructType([field for field in schema if field.name not in derived])
+
+    def partition_column(self, table: str) -> str | None:
+        return self._tables[table]["partition_by"]
+
+    def served(self) -> dict[str, str]:
+        """The table behind each name that was given to ``Warehouse.serve``."""
+        marks = (mark for mark in self.marks if mark.startswith(_VIEW_MARK))
+        return {mark.removeprefix(_VIEW_MARK): self.marks[mark] for mark in marks}
+
+    def layouts(self, table: str) -> list[tuple[list[str], list[str]]]:
+        """The table's URIs in groups whose files have the same columns, with the columns' names."""
+        entry, groups = self._tables[table], defaultdict(list)
+        current = {"columns": self.schema(table).names, "writes": []}
+        forms = [*entry.get("earlier_forms", []), current]
+        form_of = {write: number for number, form in enumerate(forms) for write in form["writes"]}
+        for folder in entry["folders"]:
+            form = form_of.get(_write_of(folder), -1), folder.startswith(_WRITE)
+            groups[form].append(self._uri(table, folder))
+        return [(forms[number]["columns"], uris) for (number, _), uris in groups.items()]
+
     def folders(self, table: str) -> list[str]:
         """The URIs that make up the table: folders or, where some were rewritten, the other files.
 
@@ -146,14 +238,11 @@ class Snapshot:
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema(table))
         if folders and self._tables[table]["partition_by"]:
-            reader = reader.option("basePath", (self._location / table).uri)
+            reader = reader.option("basePath", (self.location / table).uri)
         return reader.parquet(*folders)
 
     def _uri(self, table: str, folder: str) -> str:
-        return (self._location / table / folder).uri if folder.startswith(_WRITE) else folder
-
-    def _manifest(self, version: int) -> Location:
-        return self._location / f"_manifests/{version:012}.json"
+        return (self.location / table / folder).uri if folder.startswith(_WRITE) else folder
 
 
 class Transaction(Snapshot):
@@ -162,7 +251,7 @@ class Transaction(Snapshot):
     def __init__(self, warehouse: Warehouse, unpublished: WorkFolders):
         super().__init__(warehouse)
         self._unpublished = unpublished
-        self._staged: list[Staged] = []
+        self.writes: list[Location] = []
         self._original = self._content()
 
     def changed_tables(self) -> list[str]:
@@ -176,6 +265,15 @@ class Transaction(Snapshot):
         entry = {"schema": schema.jsonValue(), "partition_by": partition_by, "folders": []}
         self._tables.setdefault(table, entry)
 
+    def drop(self, table: str) -> None:
+        """Take a table out of the warehouse. Earlier versions keep their files."""
+        del self._tables[table]
+
+    def mark_derived(self, table: str, *names: str) -> None:
+        """Note that jobs fill these columns, so that loaders do not look for them in files."""
+        entry = self._tables[table]
+        entry["derived"] = sorted({*entry.get("derived", ()), *names})
+
     def attach(self, table: str, parquet: Location, schema: T.StructType) -> None:
         if self.exists(table):
             raise ValueError(f"the table {table} already exists")
@@ -202,7 +300,9 @@ class Transaction(Snapshot):
         hidden = {f"{_HIDDEN}{name}": name for name in extra if name not in schema.names}
         extras = (column(name).alias(stored) for stored, name in hidden.items())
         rows = rows.select(*map(conformed, schema), *extras)
-        folder = self._unpublished.new(self._location / table, f"{_WRITE}=")
+        folder = self._unpublished.new(self.location / table, f"{_WRITE}=")
+        self.writes.append(folder)
+        _own_writes[folder.parent.uri].add(folder.name)
         if partition_by:
             write_parquet(rows.hint("rebalance", partition_by), folder, partition_by)
         else:
@@ -212,9 +312,7 @@ class Transaction(Snapshot):
             reader = self.spark.read.schema(rows.schema).option("basePath", folder.uri)
             return reader.parquet(*uris).withColumnsRenamed(hidden)
 
-        staged = Staged(table, folder, read(folder.uri), read)
-        self._staged.append(staged)
-        return staged
+        return Staged(folder, read(folder.uri), table, read)
 
     def adopt(self, staged: Staged) -> None:
         """Make staged rows part of their table without writing them again."""
@@ -254,20 +352,30 @@ class Transaction(Snapshot):
         self.create(table, rows.schema, partition_by or previous.get("partition_by"))
         if not partition_by and "month_of" in previous:
             self._tables[table]["month_of"] = previous["month_of"]
+        self.mark_derived(table, *previous.get("derived", ()))
         return self.append(table, rows)
 
     def partition_by_month(self, table: str, name: str, date: str) -> None:
         """Give the table a folder per month of a text column. Later writes derive ``name`` too."""
         rows = self.read(table).withColumn(name, F.lit(None).cast("string"))
-        del self._tables[table]
+        previous = self._tables.pop(table)
         self.create(table, rows.schema, name)
         self._tables[table]["month_of"] = date
+        self.mark_derived(table, name, *previous.get("derived", ()))
         self.append(table, rows)
 
     def add_column(self, table: str, name: str, data_type: T.DataType) -> None:
         """Add a column unless it is there. It is null in existing rows, which are not rewritten."""
         if name not in self.schema(table).fieldNames():
-            self._tables[table]["schema"] = self.schema(table).add(name, data_type).jsonValue()
+            self.alter(table, self.schema(table).add(name, data_type))
+
+    def alter(self, table: str, schema: T.StructType) -> None:
+        """Give the table more columns or wider types, in which its files can be read as they are."""
+        entry = self._tables[table]
+        forms = entry.setdefault("earlier_forms", [])
+        writes = set(map(_write_of, entry["folders"])).difference(*(f["writes"] for f in forms))
+        forms.append({"columns": self.schema(table).names, "writes": sorted(writes)})
+        entry["schema"] = schema.jsonValue()
 
     def replace_partitions(self, table: str, values: Collection[str], rows: DataFrame) -> None:
         """Take out whole partitions, whether or not ``rows`` has anything for them, and append."""
@@ -301,7 +409,7 @@ class Transaction(Snapshot):
         """
         small = defaultdict(list)
         for folder in self._tables[table]["folders"]:
-            if folder.startswith(_WRITE) and (self._location / table / folder).size() < small_bytes:
+            if folder.startswith(_WRITE) and (self.location / table / folder).size() < small_bytes:
                 small[self._partition(table, folder)].append(folder)
         merged = {folder for group in small.values() if len(group) > 1 for folder in group}
         if merged:
@@ -342,28 +450,41 @@ class Transaction(Snapshot):
         """Write the next manifest, unless nothing has changed."""
         if self._content() == self._original:
             return
-        manifest = self._manifest(self.version + 1)
-        refusal = ConcurrentWrite(f"{self._location.uri} has changed since version {self.version}")
+        manifest = manifest_of(self.location, self.version + 1)
+        refusal = ConcurrentWrite(f"{self.location.uri} has changed since version {self.version}")
         if manifest.exists():
             raise refusal
         self._bookmark.write_text(str(self.version))
         folders = (name for entry in self._tables.values() for name in entry["folders"])
-        used = {name.partition("/")[0] for name in folders}
+        used = set(map(_write_of, folders))
         try:
-            manifest.write_text(self._content(), exclusive=True)
+            create_exclusively(self.spark, manifest, self._content())
         except FileExistsError:
             used.clear()
             raise refusal from None
         finally:
             # After any other error the manifest may have arrived all the same, so its folders stay.
-            for staged in self._staged:
-                if staged.folder.name in used:
-                    self._unpublished.keep(staged.folder)
+            for folder in self.writes:
+                if folder.name in used:
+                    self._unpublished.keep(folder)
 
     def _content(self) -> str:
         return json.dumps({"tables": self._tables, "marks": self.marks})
 
 
+def manifest_of(warehouse: Location, version: int) -> Location:
+    return warehouse / f"_manifests/{version:012}.json"
+
+
+def read_manifest(warehouse: Location, version: int) -> dict:
+    return json.loads(read_created(manifest_of(warehouse, version)))
+
+
+def _write_of(entry: str) -> str:
+    """The write that a manifest's entry is a part of. All attached files count as one."""
+    return entry.partition("/")[0]
+
+
 def _files_of(scan: DataFrame) -> list[str]:
     return sorted(_path(unquote(uri)) for uri in scan.inputFiles())
 

@@ -6,6 +6,8 @@ import logging
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyarrow import fs
@@ -78,6 +80,19 @@ class Location:
         selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
         return self.filesystem.get_file_info(selector)
 
+    def names(self) -> Iterator[tuple[str, fs.FileInfo | None]]:
+        """The names in the folder; a subfolder's ends in a slash. A file's details come with its
+        name where the store sends them anyway.
+
+        A mounted folder is read a page at a time. Of any other, Arrow fetches all pages at once.
+        """
+        if not self.is_mounted:
+            for entry in self.entries():
+                yield (entry.base_name, entry) if entry.is_file else (f"{entry.base_name}/", None)
+            return
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self.path) as entries:
+            yield from ((entry.name + "/" * entry.is_dir(), None) for entry in entries)
+
     def size(self) -> int:
         """The bytes of the file, or of all files in the folder, at any depth."""
         if (own := self.info()).is_file:
@@ -101,26 +116,12 @@ class Location:
         with self.open() as source:
             return source.read().decode()
 
-    def write_text(self, text: str, exclusive: bool = False) -> None:
-        """Write a small file so that readers see all of it or none of it.
-
-        If ``exclusive``, an existing file raises ``FileExistsError``. On a mounted filesystem that
-        holds even against a simultaneous writer; Arrow offers no such write on other stores.
-        """
+    def write_text(self, text: str) -> None:
+        """Write or replace a small file so that readers see all of it or none of it."""
         draft = self.parent / f".{uuid.uuid4().hex}.draft"
         with draft.create() as out:
             out.write(text.encode())
-        if not exclusive:
-            draft.move_to(self)
-        elif self.is_mounted:
-            try:
-                os.link(draft.path, self.path)
-            finally:
-                os.unlink(draft.path)
-        elif self.exists():
-            raise FileExistsError(self.uri)
-        else:
-            draft.move_to(self)
+        draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename a file or folder. Object stores have no folders, so there each file moves."""

@@ -6,6 +6,7 @@ import pytest
 
 from loadbay.session import session_builder
 from loadbay.sinks.warehouse import Warehouse
+from loadbay.sources.bucket import Bucket
 from loadbay.sources.database import Database
 from tests.awkward_tables import awkward_tables, empty_tables, write_tables
 from tests.helpers import session_settings
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
         .config("spark.loadbay.work.dir", str(tmp_path_factory.mktemp("work")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")
@@ -71,3 +73,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def database(spark) -> Database:
     """An embedded database, held in this process's memory."""
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def scanned(monkeypatch) -> list[list[str]]:
+    """The keys of each scan that is made of a bucket."""
+    scans, scan = [], Bucket._scan
+
+    def noting(bucket, spark, files, *arguments):
+        scans.append(sorted(files["file_name"].to_pylist()))
+        return scan(bucket, spark, files, *arguments)
+
+    monkeypatch.setattr(Bucket, "_scan", noting)
+    return scans

@@ -9,12 +9,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadbay.sources.database import Database
 from loadbay.sources.landing import LandingTables
+from loadbay.storage import Location
 
 
 def table(spark: SparkSession, schema: str | T.StructType, rows: Iterable[tuple]) -> DataFrame:
@@ -57,6 +59,12 @@ def write_bucket(root: Path, files: dict[str, str | bytes]) -> Path:
     return root
 
 
+def unmounted(folder: Path) -> Location:
+    """A local folder that the library takes for a remote store."""
+    filesystem = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+    return Location(folder.as_uri(), filesystem, str(folder).lstrip("/"))
+
+
 def visible_files(root: Path) -> list[str]:
     """The keys of all files but the checksums that Hadoop keeps on a local disk."""
     files = (path for path in root.rglob("*") if path.is_file() and path.suffix != ".crc")
@@ -86,11 +94,14 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
