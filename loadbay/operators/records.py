@@ -122,8 +122,13 @@ def check_records(records: DataFrame, feed: Feed) -> DataFrame:
     ``fault`` is the first of ``FAULTS`` that applies, or null. The columns hold the typed values
     of sound records, with the date normalized; ``row_day`` is the day that this date names.
     """
+    return judge_records(data_records(records, feed), feed)
+
+
+def judge_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """As ``check_records``, taking every row for a data record."""
     fields, texts, values, fault, normalized = _expressions(feed)
-    rows = evaluate_once(data_records(records, feed), "_fields", fields)
+    rows = evaluate_once(records, "_fields", fields)
     rows = evaluate_once(rows.select("*", *texts).select("*", *values), "fault", fault)
     return rows.select(*map(quoted, records.columns), *normalized, "row_day", "fault")
 

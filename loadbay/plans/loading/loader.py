@@ -1,14 +1,16 @@
 """The file loader: each CSV file lands whole, together with its ledger entry, or not at all.
 
-All files of a run are parsed in one parallel pass into a staging table. The verdicts come from
-that table, so a file cannot change between being checked and being loaded.
+Files are parsed in waves, each one parallel pass into a staging table, and all waves are committed
+together. The verdicts come from the staged rows, so a file cannot change between being checked and
+being loaded. A run that stops at a bad file never opens the later waves.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,9 +18,10 @@ from loadbay.concurrency import side_by_side
 from loadbay.functions.keys import fits_ledger, is_csv
 from loadbay.functions.times import clock_time, utc_now
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.records import FAULTS, Feed, check_records
+from loadbay.operators.records import FAULTS, Feed
 from loadbay.operators.rows import quoted
-from loadbay.scratch import materialize, materialize_and_measure
+from loadbay.plans.loading.waves import Wave, plan_waves
+from loadbay.scratch import materialize, materialize_and_measure, store
 from loadbay.settings import require
 from loadbay.sinks.database import append_to_tables
 from loadbay.sinks.ledger import (
@@ -28,10 +31,10 @@ from loadbay.sinks.ledger import (
     record_loads,
     unrecorded_files,
 )
-from loadbay.sinks.warehouse import Change, Transaction, Warehouse
+from loadbay.sinks.warehouse import Staged, Transaction, Warehouse
 from loadbay.sources.bucket import Bucket
 from loadbay.sources.database import Database
-from loadbay.sources.landing import Landing
+from loadbay.sources.landing import Checked, Landing, Store
 from loadbay.storage import Location
 
 LOADED, FAILED, NOT_ATTEMPTED, SKIPPED = "loaded", "failed", "not_attempted", "skipped"
@@ -46,11 +49,13 @@ class LoadPolicy:
     records have a fault; faulty records of other files are left out. ``stop_at_failure`` leaves all
     files after the first failing one, in key order, for a later run. ``skip_loaded`` passes over
     files that the ledger names; it is off by default because a known name can hold new content.
+    ``first_wave_bytes`` is how much a stopping run reads before it first looks for a failure.
     """
 
     stop_at_failure: bool = True
     max_bad_percent: float = 0
     skip_loaded: bool = False
+    first_wave_bytes: int | None = None
 
 
 STRICT = LoadPolicy()
@@ -58,18 +63,37 @@ RESUME = LoadPolicy(skip_loaded=True)
 
 
 @dataclass(frozen=True)
-class _Outcome:
-    """``accepted`` picks the checked records that are to be loaded, and ``rejected`` the rest."""
+class _JudgedWave:
+    """The checked rows of a wave's files, and a verdict on each of its objects.
 
-    report: DataFrame
-    accepted: Change
-    rejected: Change
+    The run ends at the file ``stop``, or else goes on past the ``failed`` files, if there are any.
+    """
+
+    parts: list[Checked]
+    verdicts: DataFrame
+    stop: str | None
+    failed: DataFrame | None
     loads_any_file: bool
-    loads_every_row: bool
+    loads_every_record: bool
 
-    @property
-    def loaded_files(self) -> DataFrame:
-        return self.report.where(f"status = '{LOADED}'")
+    def accepted(self, part: Checked, rows: DataFrame) -> DataFrame:
+        """Those of the part's stored rows that are to be loaded."""
+        sound, barred = rows.where(self._is_sound()), self._barred_files(part)
+        return sound if barred is None else join_lookup(sound, barred, ["file_name"], "anti")
+
+    def rejected(self, part: Checked, rows: DataFrame) -> DataFrame:
+        unsound, barred = rows.where(~self._is_sound()), self._barred_files(part)
+        if barred is None:
+            return unsound
+        return unsound.unionByName(join_lookup(rows, barred, ["file_name"], "semi"))
+
+    def _is_sound(self) -> Column:
+        is_reached = F.lit(True) if self.stop is None else F.col("file_name") < self.stop
+        return F.isnull("fault") & is_reached
+
+    def _barred_files(self, part: Checked) -> DataFrame | None:
+        barred = [files for files in (self.failed, part.misread) if files is not None]
+        return reduce(DataFrame.union, barred) if barred else None
 
 
 def load_prefix(
@@ -104,12 +128,12 @@ def load_files(
 
     The report has ``file_name``, ``status``, ``data_records``, ``bad_records``, ``rows_loaded``,
     ``run_at``, and a file's first ``fault`` with its ``first_bad_record``. It is also kept in the
-    table ``report_table(ledger)``. A target that does not exist is created with the feed's columns
-    and ``file_name``. Bad data never raises an error.
+    table ``report_table(ledger)``. Of a file that was not attempted it tells only what the key
+    shows. A target that does not exist is created with the feed's columns and ``file_name``. Bad
+    data never raises an error, and a run that another writer overtakes is repeated.
     """
     create_ledger(warehouse, ledger)
-    with warehouse.transaction() as transaction:
-        return load_within(transaction, landing, feed, target, ledger, policy, clock)
+    return warehouse.commit(load_within, landing, feed, target, ledger, policy, clock)
 
 
 def load_within(
@@ -120,26 +144,49 @@ def load_within(
     ledger: str,
     policy: LoadPolicy = STRICT,
     clock: datetime | None = None,
+    tags: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """``load_files`` as part of a larger transaction. The ledger must exist."""
+    """``load_files`` as part of a larger transaction. The ledger must exist.
+
+    ``tags`` gives the values of target columns that the files do not hold.
+    """
     clock = clock or utc_now()
     create_target(transaction, target, feed)
-    objects = _pending(landing, transaction.read(ledger), policy)
-    checked = _checked(landing, objects, feed)
-    staged = transaction.stage(target, checked, "file_name", "fault", "record_no")
-    outcome = _judge(objects, staged.rows, policy, clock)
-    transaction.create(report_table(ledger), outcome.report.schema)
-    for field in outcome.report.schema:
+
+    def stage(rows: DataFrame) -> Staged:
+        extra = [name for name in rows.columns if name not in feed.columns]
+        return transaction.stage(target, rows.withColumns(dict(tags or {})), *extra)
+
+    def adopt(wave: _JudgedWave) -> None:
+        for part in wave.parts:
+            if wave.loads_every_record and not part.has_lines_aside:
+                transaction.adopt(part.stored)
+            else:
+                choices = partial(wave.accepted, part), partial(wave.rejected, part)
+                transaction.adopt_part(part.stored, *choices)
+
+    loading, report = _check(landing, transaction.read(ledger), feed, policy, stage, clock)
+    transaction.create(report_table(ledger), report.schema)
+    for field in report.schema:
         transaction.add_column(report_table(ledger), field.name, field.dataType)
-    steps = [partial(transaction.append, report_table(ledger), outcome.report)]
-    if outcome.loads_any_file:
-        steps.append(partial(record_loads, transaction, ledger, outcome.loaded_files, clock))
-        if outcome.loads_every_row:
-            transaction.adopt(staged)
-        else:
-            parts = outcome.accepted, outcome.rejected
-            steps.append(partial(transaction.adopt_part, staged, *parts))
-    return side_by_side(transaction.spark, *steps)[0]
+    steps = [partial(transaction.append, report_table(ledger), report)]
+    if loading:
+        steps.append(partial(record_loads, transaction, ledger, loaded_files(report), clock))
+    return side_by_side(transaction.spark, *steps, *(partial(adopt, wave) for wave in loading))[0]
+
+
+def load_all_or_none(
+    transaction: Transaction,
+    landing: Landing,
+    feed: Feed,
+    target: str,
+    ledger: str,
+    tags: Mapping[str, Column] | None = None,
+) -> None:
+    """``load_within`` for the parts of one export: if any of them fails, so does the transaction."""
+    report = load_within(transaction, landing, feed, target, ledger, tags=tags)
+    if failed := report.where(F.col("status") == FAILED).first():
+        raise ValueError(f"{failed.file_name}: {failed.fault}, record {failed.first_bad_record}")
 
 
 def load_files_into_database(
@@ -157,13 +204,14 @@ def load_files_into_database(
     _check_columns(feed, target, database.read(spark, target).columns, same=str.lower)
     create_database_ledger(spark, database, ledger)
     entries = materialize(database.read(spark, ledger).select("id", "file_name"))
-    objects = _pending(landing, entries, policy)
-    checked = materialize(_checked(landing, objects, feed))
-    outcome = _judge(objects, checked, policy, clock)
-    if outcome.loads_any_file:
-        added = new_entries(outcome.loaded_files, entries, clock)
-        append_to_tables(database, {target: outcome.accepted(checked), ledger: added})
-    return outcome.report
+    loading, report = _check(landing, entries, feed, policy, store, clock)
+    if loading:
+        parts = (wave.accepted(part, part.stored.rows) for wave in loading for part in wave.parts)
+        columns = "file_name", *map(quoted, feed.columns)
+        rows = reduce(DataFrame.union, (part.select(*columns) for part in parts))
+        added = new_entries(loaded_files(report), entries, clock)
+        append_to_tables(database, {target: rows, ledger: added})
+    return report
 
 
 def create_target(transaction: Transaction, target: str, feed: Feed) -> None:
@@ -176,77 +224,89 @@ def report_table(ledger: str) -> str:
     return f"{ledger}_reports"
 
 
+def loaded_files(report: DataFrame) -> DataFrame:
+    return report.where(F.col("status") == LOADED)
+
+
 def _check_columns(feed: Feed, target: str, columns: list[str], same=str) -> None:
     unknown = [name for name in feed.columns if same(name) not in map(same, columns)]
     if unknown:
         raise ValueError(f"the table {target} lacks the columns {', '.join(unknown)}")
 
 
-def _pending(landing: Landing, ledger: DataFrame, policy: LoadPolicy) -> DataFrame:
-    objects = landing.objects()
-    return unrecorded_files(objects, ledger) if policy.skip_loaded else objects
-
-
-def _checked(landing: Landing, objects: DataFrame, feed: Feed) -> DataFrame:
-    records = landing.records(objects.where(is_csv(F.col("file_name"))))
-    # Only a faulty record's number is of use, and a column of nulls costs nothing to store.
-    number = F.when(F.isnotnull("fault"), F.col("record_no")).alias("record_no")
-    checked = check_records(records, feed)
-    return checked.select("file_name", *map(quoted, feed.columns), "fault", number)
-
-
-def _judge(objects: DataFrame, checked: DataFrame, policy: LoadPolicy, clock: datetime) -> _Outcome:
+def _check(
+    landing: Landing, ledger: DataFrame, feed: Feed, policy: LoadPolicy, keep: Store, clock: datetime
+) -> tuple[list[_JudgedWave], DataFrame]:
+    """Check waves until one stops the run. Returns those that load a file, and the report."""
+    name, objects, judged = F.col("file_name"), landing.objects(), []
+    if policy.skip_loaded:
+        objects = materialize(unrecorded_files(objects, ledger))
+    files = objects.where(is_csv(name))
+    for wave in plan_waves(files, policy.first_wave_bytes) if policy.stop_at_failure else [Wave()]:
+        parts = landing.where(wave.holds(name)).check(files.where(wave.holds(name)), feed, keep)
+        judged.append(_judge(objects.where(wave.holds(name)), parts, policy))
+        if judged[-1].stop is not None:
+            break
+
+    verdicts = reduce(DataFrame.union, (each.verdicts for each in judged))
+    unopened = objects.where(wave.precedes(name)).select(name)
+    verdicts = verdicts.unionByName(unopened, allowMissingColumns=True)
+    loading = [each for each in judged if each.loads_any_file]
+    return loading, _report(verdicts, judged[-1].stop, clock)
+
+
+def _judge(objects: DataFrame, parts: list[Checked], policy: LoadPolicy) -> _JudgedWave:
     name = F.col("file_name")
+    nothing = objects.limit(0).selectExpr("file_name", "'' AS fault", "0L AS record_no")
+    records = (part.records().select(*nothing.columns) for part in parts)
     # A minimum per fault keeps this a hash aggregation, which ``min_by`` of a text would not.
     firsts = (f"WHEN min(if(fault = '{kind}', record_no, NULL)) THEN '{kind}'" for kind in FAULTS)
-    counts = checked.groupBy("file_name").agg(
+    per_file = reduce(DataFrame.union, records, nothing).groupBy("file_name")
+    counts = per_file.agg(
         F.expr("count(*) AS data_records"),
         F.expr("count(fault) AS bad_records"),
-        F.expr(f"CASE min(record_no) {' '.join(firsts)} END AS first_fault"),
+        F.expr(f"CASE min(record_no) {' '.join(firsts)} END AS fault"),
         F.expr("min(record_no) AS first_bad_record"),
     )
-    fault = F.when(is_csv(name) & ~fits_ledger(name), KEY_TOO_LONG).otherwise(F.col("first_fault"))
     too_faulty = F.expr(f"bad_records * 100 > data_records * {policy.max_bad_percent}")
     verdicts, found = materialize_and_measure(
         objects.select("file_name")
         .join(counts, "file_name", "left")
         .fillna(0, ["data_records", "bad_records"])
-        .withColumn("fault", fault)
-        .withColumns({"is_csv": is_csv(name), "fails": ~fits_ledger(name) | too_faulty}),
-        first_failure="min(if(is_csv AND fails, file_name, NULL))",
-        first_success="min(if(is_csv AND NOT fails, file_name, NULL))",
+        .withColumn("fails", F.when(is_csv(name), ~fits_ledger(name) | too_faulty)),
+        first_failure="min(if(fails, file_name, NULL))",
+        first_success="min(if(NOT fails, file_name, NULL))",
         faulty_files="count_if(bad_records > 0)",
     )
-    first_failure, first_success = found["first_failure"], found["first_success"]
-
-    is_sound, unreached, failed = F.isnull("fault"), F.lit(False), None
-    loads_any_file = first_success is not None
-    if first_failure is not None and policy.stop_at_failure:
-        is_sound, unreached = is_sound & (name < first_failure), name > first_failure
-        loads_any_file = loads_any_file and first_success < first_failure
-    elif first_failure is not None:
-        failed = verdicts.where("fails").select("file_name")
-
-    def accepted(rows: DataFrame) -> DataFrame:
-        sound = rows.where(is_sound)
-        return sound if failed is None else join_lookup(sound, failed, ["file_name"], "anti")
-
-    def rejected(rows: DataFrame) -> DataFrame:
-        unsound = rows.where(~is_sound)
-        if failed is None:
-            return unsound
-        return unsound.unionByName(join_lookup(rows.where(is_sound), failed, ["file_name"], "semi"))
+    failure, success = found["first_failure"], found["first_success"]
+    stop = failure if policy.stop_at_failure else None
+    return _JudgedWave(
+        parts,
+        verdicts,
+        stop,
+        failed=None if failure == stop else verdicts.where("fails").select("file_name"),
+        loads_any_file=success is not None and (stop is None or success < stop),
+        loads_every_record=failure is None and not found["faulty_files"],
+    )
+
 
-    report = verdicts.withColumns({"unreached": unreached, "run_at": clock_time(clock)}).selectExpr(
+def _report(verdicts: DataFrame, stop: str | None, clock: datetime) -> DataFrame:
+    """What was read of the files behind ``stop`` is left out, so that waves do not show."""
+    name = F.col("file_name")
+    facts = {
+        "is_csv": is_csv(name),
+        "fits": fits_ledger(name),
+        "unreached": is_csv(name) & Wave(through=stop).precedes(name),
+        "run_at": clock_time(clock),
+    }
+    return verdicts.withColumns(facts).selectExpr(
         "file_name",
         f"""CASE WHEN NOT is_csv THEN '{SKIPPED}' WHEN unreached THEN '{NOT_ATTEMPTED}'
                  WHEN fails THEN '{FAILED}' ELSE '{LOADED}' END AS status""",
-        "data_records",
-        "bad_records",
+        "if(unreached, NULL, nvl(data_records, 0)) AS data_records",
+        "if(unreached, NULL, nvl(bad_records, 0)) AS bad_records",
         "if(NOT is_csv OR unreached OR fails, 0, data_records - bad_records) AS rows_loaded",
         "run_at",
-        "fault",
-        "first_bad_record",
+        f"if(is_csv AND NOT fits, '{KEY_TOO_LONG}', if(unreached, NULL, fault)) AS fault",
+        "if(unreached, NULL, first_bad_record) AS first_bad_record",
     )
-    loads_every_row = first_failure is None and not found["faulty_files"]
-    return _Outcome(report, accepted, rejected, loads_any_file, loads_every_row)

@@ -2,35 +2,44 @@
 
 Spark's CSV source can split a file or respect quoted line breaks, but not both. So a small file is
 scanned whole and cut by one pattern. A large one is scanned as text lines, by many tasks, and the
-lines inside an open quote are joined. Both ways run in the JVM and give the same records.
+lines inside an open quote are joined. Both ways run in the JVM and give the same records. A load
+needs only the numbers of faulty records, so ``check`` types a large file's lines as they are read.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.csv_fields import BYTE_ORDER_MARK, RECORD
-from loadbay.functions.keys import is_under
 from loadbay.operators.joins import join_lookup
+from loadbay.operators.records import Feed
+from loadbay.operators.sequences import number_rows
+from loadbay.operators.speculation import settle, type_lines
 from loadbay.operators.stitching import stitch_records
 from loadbay.operators.tasks import cores
-from loadbay.scratch import materialize
-from loadbay.sources.landing import Landing
+from loadbay.scratch import materialize, materialize_in_turn
+from loadbay.session import session_with
+from loadbay.sources.landing import Checked, Landing, Store
 from loadbay.sources.listing import list_files, look_up_files
-from loadbay.sources.unscannable import fetch_contents, fetch_lines
+from loadbay.sources.unscannable import fetch_contents, fetch_lines, look_at_ends
 from loadbay.storage import Location
 
 SPLIT_BYTES = 32 * 2**20
+FILES_PER_SCAN = 100_000
 
-# Spark holds the files of a scan on one machine. A load of more leaves them all to the executors.
-_MAX_SCANNED_FILES = 100_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A task that types lines takes at most this many times ``split_bytes``.
+_SPLITS_PER_BLOCK = 4
 # What Hadoop paths take for a scheme or a pattern, and the names that Spark passes over.
 _SPECIAL = r"[:*?\[\]{}\\]"
 _UNSCANNABLE = rf"{_SPECIAL}|(?:\A|/)[_./]|\._COPYING_\z"
@@ -38,19 +47,33 @@ _UNSCANNABLE = rf"{_SPECIAL}|(?:\A|/)[_./]|\._COPYING_\z"
 _BYTES_PER_TASK, _FILES_PER_TASK = 256 * 2**20, 2_000
 
 
+@dataclass(frozen=True)
+class _Kind:
+    """Listed files that are all large or all small, and all open to Spark's sources or all not."""
+
+    files: DataFrame
+    is_large: bool
+    is_scannable: bool
+    count: int
+    bytes: int
+    largest: int
+
+
 @dataclass(frozen=True)
 class Bucket(Landing):
     """Files under ``root``, as listed at one moment.
 
     ``listing`` may come from an inventory instead of ``Bucket.open``. With ``accept_crlf`` off, a
     carriage return before the line feed belongs to the record, which is then not well formed.
-    Files of more than ``split_bytes`` are shared among tasks.
+    Files of more than ``split_bytes`` are shared among tasks. Spark holds the paths of a scan on
+    one machine, so more than ``files_per_scan`` files are read by several scans, one after another.
     """
 
     root: Location
     listing: DataFrame
     accept_crlf: bool = True
     split_bytes: int = SPLIT_BYTES
+    files_per_scan: int = FILES_PER_SCAN
 
     @classmethod
     def open(cls, spark: SparkSession, root: Location | str, *prefixes: str, **options) -> Bucket:
@@ -65,67 +88,139 @@ class Bucket(Landing):
     def objects(self) -> DataFrame:
         return self.listing
 
-    def under(self, *prefixes: str) -> Bucket:
-        return replace(self, listing=self.listing.where(is_under(F.col("file_name"), prefixes)))
+    def where(self, condition: Column) -> Bucket:
+        return replace(self, listing=self.listing.where(condition))
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
-        """Large files are read at once, and small ones when the result is used."""
+        """Large files are read at once. Small ones wait until they are used, if one scan will do."""
         files = (self.csv_files() if files is None else files).select("file_name", "size_bytes")
+        kinds = self._kinds(files)
+        if (scans := self._scans_needed(kinds)) > 1:
+            return materialize_in_turn(map(self.records, _pack(files, scans)))
+        if not kinds:
+            return self._cut(fetch_contents(self.root, files, 1))
+        return reduce(DataFrame.unionByName, map(self._read, kinds))
+
+    def check(self, files: DataFrame, feed: Feed, store: Store) -> list[Checked]:
+        """A large file is read once, and of its lines only those that are no record are stored."""
+        files = files.select("file_name", "size_bytes")
+        kinds = self._kinds(files)
+        if (scans := self._scans_needed(kinds)) > 1:
+            return [part for some in _pack(files, scans) for part in self.check(some, feed, store)]
+        parts, records = [], []
+        for kind in kinds:
+            if kind.is_large and kind.is_scannable:
+                parts, left = self._check_in_one_pass(kind, feed, store)
+                records += left
+            else:
+                records.append(self._read(kind))
+        if records:
+            parts.append(Checked.of(reduce(DataFrame.unionByName, records), feed, store))
+        return parts
+
+    def _kinds(self, files: DataFrame) -> list[_Kind]:
         size = F.col("size_bytes")
         is_large = size > self.split_bytes
         is_scannable = (size > 0) & ~F.col("file_name").rlike(_UNSCANNABLE)
-        kinds = files.groupBy(is_large.alias("is_large"), is_scannable.alias("is_scannable")).agg(
-            F.count("*").alias("files"), F.sum(size).alias("bytes"), F.max(size).alias("largest")
-        )
-        parts = []
-        for kind in kinds.collect():
-            if kind.bytes is None:
-                raise ValueError("the listing must give the size of every file")
-            chosen = files.where((is_large == kind.is_large) & (is_scannable == kind.is_scannable))
-            parts.append(self._read(chosen, kind))
-        if not parts:
-            return self._cut(fetch_contents(self.root, files, 1))
-        return reduce(DataFrame.unionByName, parts)
-
-    def _read(self, files: DataFrame, kind: Row) -> DataFrame:
-        """The records of files that are all large or all small, and all scannable or all not."""
-        is_scanned = kind.is_scannable and kind.files <= _MAX_SCANNED_FILES
-        is_scanned = is_scanned and not re.search(_SPECIAL, self.root.path)
-        full_tasks = kind.bytes // _BYTES_PER_TASK + kind.files // _FILES_PER_TASK
-        tasks = max(cores(files), full_tasks + 1)
-        if kind.is_large and is_scanned:
+        is_scannable &= F.lit(not re.search(_SPECIAL, self.root.path))
+        measured = files.groupBy(is_large, is_scannable).agg(F.count("*"), F.sum(size), F.max(size))
+        kinds = [
+            _Kind(files.where((is_large == row[0]) & (is_scannable == row[1])), *row)
+            for row in measured.collect()
+        ]
+        if any(kind.bytes is None for kind in kinds):
+            raise ValueError("the listing must give the size of every file")
+        return kinds
+
+    def _scans_needed(self, kinds: list[_Kind]) -> int:
+        return math.ceil(sum(kind.count for kind in kinds) / self.files_per_scan)
+
+    def _read(self, kind: _Kind) -> DataFrame:
+        files = kind.files
+        tasks = max(cores(files), kind.bytes // _BYTES_PER_TASK + kind.count // _FILES_PER_TASK + 1)
+        if kind.is_large and kind.is_scannable:
             return stitch_records(self._numbered(self._scan_lines(files), files))
         if kind.is_large:
             lines = fetch_lines(self.root, files, self.split_bytes, tasks)
             return stitch_records(self._numbered(lines, files))
-        if not is_scanned:
-            return self._cut(fetch_contents(self.root, files, min(tasks, kind.files)))
+        if not kind.is_scannable:
+            return self._cut(fetch_contents(self.root, files, min(tasks, kind.count)))
         records = self._cut(self._scan_contents(files))
         if kind.largest * cores(files) > 2 * kind.bytes:
             # A small load that is mostly one file: share out the parsing, which costs the most.
             return records.repartition(cores(files), "record_no")
         return records
 
-    def _scan(self, spark: SparkSession, files: pa.Table, source: str, **options) -> DataFrame:
+    def _check_in_one_pass(
+        self, kind: _Kind, feed: Feed, store: Store
+    ) -> tuple[list[Checked], list[DataFrame]]:
+        """The typed lines of large files, and the records that those leave to be judged."""
+        spark, parts, records = kind.files.sparkSession, [], []
+        ends = look_at_ends(self.root, kind.files).toArrow()
+        # A task cannot tell the last line, whose carriage return would be part of its text.
+        is_odd = pc.and_(ends["ends_in_return"], self.accept_crlf)
+        odd, regular = ends.filter(is_odd), ends.filter(pc.invert(is_odd))
+        again = [spark.createDataFrame(odd)] if len(odd) else []
+        if len(regular):
+            share = math.ceil(kind.bytes / cores(kind.files))
+            block_bytes = min(share, _SPLITS_PER_BLOCK * self.split_bytes)
+            stored = store(type_lines(self._scan_blocks(spark, regular, block_bytes), feed))
+            # Looking again refuses a file whose size has changed while it was being read.
+            look_at_ends(self.root, kind.files).count()
+            left = settle(stored.rows, feed)
+            parts.append(Checked(stored, left.records is not None, left.misread))
+            records += [] if left.records is None else [left.records]
+            again += [] if left.misread is None else [left.misread]
+        records += [self.records(kind.files.join(names, "file_name", "semi")) for names in again]
+        return parts, records
+
+    def _scan(
+        self, spark: SparkSession, files: pa.Table, source: str, settings: dict | None = None
+    ) -> DataFrame:
+        """The result belongs to another session, so it must not be the left side of a join."""
         paths = [f"{self.root.uri}/{name}" for name in set(files["file_name"].to_pylist())]
         # By default Spark would start a task for each path, just to look up its size.
-        before = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            return spark.read.load(paths, source, recursiveFileLookup=True, **options)
-        finally:
-            spark.conf.set(_LISTING_TASKS, before)
+        settings = {_LISTING_TASKS: spark.sparkContext.defaultParallelism, **(settings or {})}
+        reader = session_with(spark, settings).read
+        return reader.load(paths, source, recursiveFileLookup=True, lineSep="\n")
+
+    def _scan_blocks(self, spark: SparkSession, ends: pa.Table, block_bytes: int) -> DataFrame:
+        """Lines for ``type_lines``. A task gets one block, so a row's number is its position."""
+        settings = {
+            "spark.sql.files.maxPartitionBytes": block_bytes,
+            "spark.sql.files.openCostInBytes": block_bytes,
+            "spark.sql.files.maxPartitionNum": 2**31 - 1,
+        }
+        scan = self._scan(spark, ends, "text", settings)
+        lines = scan.selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS _block",
+            f"monotonically_increasing_id() % {2**33} AS _position",
+            "value AS line",
+        )
+        # Decoding a path for each line would cost more than looking it up, in either spelling.
+        paths = [path for uri in scan.inputFiles() for path in {uri, _with_one_slash(uri)}]
+        key_start = len(_with_one_slash(self.root.uri)) + 1
+        keys = [unquote(_with_one_slash(path))[key_start:] for path in paths]
+        known = pa.table({"path": paths, "file_name": keys}).join(ends, "file_name")
+        had_mark = F.expr("has_mark AND _block = 0 AND _position = 0")
+        named = F.broadcast(spark.createDataFrame(known)).join(lines, "path", "right")
+        return named.select(
+            _if_unchanged(F.isnotnull("has_mark"), F.col("file_name")).alias("file_name"),
+            "_block",
+            "_position",
+            *self._text_and_end(F.lit(True), had_mark),
+        )
 
     def _key(self, path: Column) -> Column:
-        """Spark writes one slash after ``file:`` in some places and three in others."""
-        key_start = len(re.sub("^file:/+", "file:/", self.root.uri)) + 2
+        key_start = len(_with_one_slash(self.root.uri)) + 2
         return F.substr(F.regexp_replace(path, "^file:/+", "file:/"), F.lit(key_start))
 
     def _scan_contents(self, files: DataFrame) -> DataFrame:
         spark, files = files.sparkSession, files.toArrow()
         scan = self._scan(spark, files, "binaryFile")
         named = scan.withColumn("file_name", self._key(F.col("path")))
-        listed = named.join(F.broadcast(spark.createDataFrame(files)), "file_name", "left")
+        listed = F.broadcast(spark.createDataFrame(files)).join(named, "file_name", "right")
         content = _if_unchanged(F.length("content") == F.col("size_bytes"), F.col("content"))
         return listed.select("file_name", content.alias("content"))
 
@@ -144,7 +239,7 @@ class Bucket(Landing):
         return records.withColumn("record_no", F.col("record_no").cast("long") + 1)
 
     def _scan_lines(self, files: DataFrame) -> DataFrame:
-        return self._scan(files.sparkSession, files.toArrow(), "text", lineSep="\n").selectExpr(
+        return self._scan(files.sparkSession, files.toArrow(), "text").selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_size AS size",
             "_metadata.file_block_start AS block",
@@ -158,7 +253,7 @@ class Bucket(Landing):
         The text source drops a byte order mark and does not tell whether the last line was ended.
         The bytes that the lines leave unexplained show both: three more, or one less.
         """
-        lines = materialize(lines)
+        lines = materialize(lines, files.sparkSession)
         blocks = lines.groupBy("path", "size", "block").agg(
             F.min("position").alias("start"),
             F.count("*").alias("lines"),
@@ -179,21 +274,38 @@ class Bucket(Landing):
             _if_unchanged(is_whole, unexplained).alias("unexplained"),
         )
 
-        line, line_no = F.col("line"), F.col("position") + F.col("offset")
+        line_no = F.col("position") + F.col("offset")
         is_ended = (line_no < F.col("n_lines")) | F.col("unexplained").isin(0, 3)
+        had_mark = (line_no == 1) & (F.col("unexplained") > 0)
+        return join_lookup(lines, materialize(summary), ["path", "block"]).select(
+            "file_name", line_no.alias("line_no"), "n_lines", *self._text_and_end(is_ended, had_mark)
+        )
+
+    def _text_and_end(self, is_ended: Column, had_mark: Column) -> tuple[Column, Column]:
+        """The ``text`` of each ``line`` as the file has it, and the ``line_end`` after it."""
+        line = F.col("line")
         has_return = F.lit(self.accept_crlf) & is_ended & line.endswith("\r")
         shortened = line.cast("binary").substr(F.lit(1), F.octet_length(line) - 1).cast("string")
         text = F.when(has_return, shortened).otherwise(line)
-        had_mark = (line_no == 1) & (F.col("unexplained") > 0)
-        return join_lookup(lines, materialize(summary), ["path", "block"]).select(
-            "file_name",
-            line_no.alias("line_no"),
-            "n_lines",
+        return (
             F.when(had_mark, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text).alias("text"),
             F.when(has_return, "\r\n").otherwise("\n").alias("line_end"),
         )
 
 
+def _pack(files: DataFrame, scans: int) -> Iterator[DataFrame]:
+    """Deal the files out in order of size, so that scans are even in both paths and bytes."""
+    ranked = number_rows(files, [], ["size_bytes", "file_name"], "scan")
+    dealt = ranked.withColumn("scan", F.col("scan") % scans)
+    stored = materialize(dealt.repartition("scan").sortWithinPartitions("scan"))
+    return (stored.where(F.col("scan") == scan).drop("scan") for scan in range(scans))
+
+
+def _with_one_slash(uri: str) -> str:
+    """Spark writes one slash after ``file:`` in some places and three in others."""
+    return re.sub("^file:/+", "file:/", uri)
+
+
 def _if_unchanged(is_unchanged: Column, value: Column) -> Column:
     refusal = F.raise_error(F.concat("file_name", F.lit(" has changed since it was listed")))
     return F.when(is_unchanged, value).otherwise(refusal)

@@ -3,14 +3,47 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.keys import is_csv, is_under
 from loadbay.operators.joins import fits_broadcast, join_lookup
-from loadbay.scratch import materialize
+from loadbay.operators.records import Feed, check_records
+from loadbay.operators.rows import quoted
+from loadbay.scratch import Stored, materialize
+
+Store = Callable[[DataFrame], Stored]
+
+
+@dataclass(frozen=True)
+class Checked:
+    """Stored rows with ``file_name``, a feed's columns, ``fault`` and a fault's ``record_no``.
+
+    With ``has_lines_aside``, the rows with a fault are no records, and neither are any rows of the
+    ``misread`` files. Another part then holds what those stood for.
+    """
+
+    stored: Stored
+    has_lines_aside: bool = False
+    misread: DataFrame | None = None
+
+    @classmethod
+    def of(cls, records: DataFrame, feed: Feed, store: Store) -> Checked:
+        # Only a faulty record's number is of use, and a column of nulls costs nothing to store.
+        number = F.when(F.isnotnull("fault"), F.col("record_no")).alias("record_no")
+        checked = check_records(records, feed)
+        return cls(store(checked.select("file_name", *map(quoted, feed.columns), "fault", number)))
+
+    def records(self) -> DataFrame:
+        """The stored rows that are data records."""
+        rows = self.stored.rows.where("fault IS NULL") if self.has_lines_aside else self.stored.rows
+        if self.misread is None:
+            return rows
+        return join_lookup(rows, self.misread, ["file_name"], "anti")
 
 
 class Landing(ABC):
@@ -21,13 +54,21 @@ class Landing(ABC):
         """(``file_name``, ``size_bytes``, ``last_modified``); ``file_name`` is the whole key."""
 
     @abstractmethod
-    def under(self, *prefixes: str) -> Landing:
-        """The part whose keys start with one of the prefixes."""
+    def where(self, condition: Column) -> Self:
+        """The part whose ``file_name`` meets the condition."""
 
     @abstractmethod
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """(``file_name``, ``record_no``, ``record_text``) of some rows of ``csv_files``, or all."""
 
+    def check(self, files: DataFrame, feed: Feed, store: Store) -> list[Checked]:
+        """Type and judge the data records of some rows of ``csv_files``, and ``store`` them."""
+        return [Checked.of(self.records(files), feed, store)]
+
+    def under(self, *prefixes: str) -> Self:
+        """The part whose keys start with one of the prefixes."""
+        return self.where(is_under(F.col("file_name"), prefixes))
+
     def csv_files(self) -> DataFrame:
         return self.objects().where(is_csv(F.col("file_name")))
 
@@ -50,9 +91,8 @@ class LandingTables(Landing):
     def objects(self) -> DataFrame:
         return self.listing
 
-    def under(self, *prefixes: str) -> LandingTables:
-        wanted = is_under(F.col("file_name"), prefixes)
-        return LandingTables(self.listing.where(wanted), self.content.where(wanted))
+    def where(self, condition: Column) -> LandingTables:
+        return LandingTables(self.listing.where(condition), self.content.where(condition))
 
     def of_keys(self, files: DataFrame) -> LandingTables:
         """The part that some rows of a listing name. Scans skip what is outside their key range."""
