@@ -22,7 +22,8 @@ from loadbay.storage import Location, WorkFolders
 PROTOCOL_SETTING = "spark.loadbay.commit.protocol"
 
 _CONTENT = "content"
-_RENAMING_SCHEMES = ("file", "hdfs", "webhdfs", "swebhdfs")
+_HDFS_SCHEMES = ("hdfs", "webhdfs", "swebhdfs")
+_RENAMING_SCHEMES = ("file", *_HDFS_SCHEMES)
 _CONDITIONAL_SCHEMES = ("gs",)
 # How a Hadoop connector announces conditional creation, and how a writer demands it.
 _CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
@@ -61,6 +62,22 @@ def read_created(file: Location) -> str:
     return (file if file.info().is_file else file / _CONTENT).read_text()
 
 
+def replace_atomically(spark: SparkSession, file: Location, text: str) -> None:
+    """Readers see the old text or the new one, and never miss the file."""
+    if file.uri.partition(":")[0] not in _HDFS_SCHEMES:
+        file.write_text(text)
+        return
+    # There Arrow would delete the old file first. Only Hadoop's FileContext renames over it.
+    hadoop, target = spark._jvm.org.apache.hadoop.fs, _path(spark, file)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    with WorkFolders() as work:
+        draft = work.new(file.parent, "draft-") / _CONTENT
+        draft.write_text(text)
+        context.rename(_path(spark, draft), target, options)
+
+
 def _link(spark: SparkSession, file: Location, text: str) -> None:
     with WorkFolders() as work:
         draft = work.new(file.parent, "draft-") / _CONTENT

@@ -32,7 +32,7 @@ from loadbay.functions.dates import format_month, parse_day
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.rows import column, quoted
 from loadbay.scratch import Stored, scratch_scope, write_parquet
-from loadbay.sinks.commits import create_exclusively, protocol_of, read_created
+from loadbay.sinks.commits import create_exclusively, protocol_of, read_created, replace_atomically
 from loadbay.sinks.views import define_view, full_name, view_query
 from loadbay.storage import Location, WorkFolders
 
@@ -454,7 +454,7 @@ class Transaction(Snapshot):
         refusal = ConcurrentWrite(f"{self.location.uri} has changed since version {self.version}")
         if manifest.exists():
             raise refusal
-        self._bookmark.write_text(str(self.version))
+        replace_atomically(self.spark, self._bookmark, str(self.version))
         folders = (name for entry in self._tables.values() for name in entry["folders"])
         used = set(map(_write_of, folders))
         try:
