@@ -1,8 +1,12 @@
 """Small row-level operators shared by the jobs."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadbay.functions.dates import normalize_date
 from loadbay.functions.text import is_filled
@@ -19,6 +23,13 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def small_table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Unlike a table made from a list, this one is read without Python workers."""
+    schema = T.StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def filter_non_blank(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(is_filled(column(name)))
 
