@@ -9,7 +9,7 @@ from loadbay.operators.records import Feed, check_records
 from loadbay.operators.rows import column, latest_per_key, quoted
 from loadbay.operators.sequences import slice_by_range, sliced_window
 from loadbay.scratch import materialize
-from loadbay.sinks.warehouse import Warehouse
+from loadbay.sinks.warehouse import Transaction, Warehouse
 from loadbay.sources.landing import Landing
 
 _CHANGE_TYPES = ("insert", "update", "delete")
@@ -21,15 +21,15 @@ def upsert_files(
     """Replace all rows of each delivered ``key`` by its latest version, or insert that.
 
     The latest is in the file modified last; ties go to the later key, then the later record. The
-    table ``set_aside`` is replaced by the records that are faulty or lack a key.
+    table ``set_aside`` is replaced by the records that are faulty or lack a key. Records are parsed
+    before they meet the listing, so only typed rows are ever shuffled.
     """
     has_key = F.forall(F.array(*(column(name).isNotNull() for name in key)), lambda given: given)
     reason = F.coalesce("fault", F.when(~has_key, "null_key"))
     modified = landing.csv_files().select("file_name", "last_modified")
-    records = join_lookup(landing.unmatched_records(), modified, ["file_name"])
-    order = ["last_modified", "file_name", "record_no"]
-    checked = check_records(records, feed).select(
-        *order,
+    checked = check_records(landing.unmatched_records(), feed).select(
+        "file_name",
+        "record_no",
         *map(quoted, feed.columns),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("record_text")).alias("record_text"),
@@ -37,13 +37,20 @@ def upsert_files(
     with warehouse.transaction() as transaction:
         checked = materialize(checked)
         candidates = checked.where(F.isnull("reason")).drop("reason", "record_text")
-        winners = latest_per_key(candidates, key, order)
+        dated = join_lookup(candidates, modified, ["file_name"])
+        winners = latest_per_key(dated, key, ["last_modified", "file_name", "record_no"])
         winners = materialize(winners.drop("last_modified", "record_no"))
         transaction.create(target, feed.schema)
         transaction.add_column(target, "file_name", T.StringType())
         transaction.replace_keys(target, winners.select(*key), winners)
         others = checked.select("file_name", "record_no", "reason", "record_text")
-        transaction.replace(set_aside, others.where(F.isnotnull("reason")))
+        listed = join_lookup(others.dropna(subset="reason"), modified, ["file_name"], "semi")
+        transaction.replace(set_aside, listed)
+
+
+def merge_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: list[str]) -> None:
+    """Let stored ``rows`` replace all of the table's rows with their ``key``, or be added."""
+    warehouse.commit(Transaction.replace_keys, table, rows.select(*key).distinct(), rows)
 
 
 def known_changes(changes: DataFrame) -> DataFrame:
