@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.dates import is_bad_date
 from loadbay.functions.text import is_filled, standardize
-from loadbay.plans.maintenance import duplicates, lineage, merges, updates
-from loadbay.sales import LOADED_ZONES, ORDER_DATE, ORDER_LINE, ORDERS, sales_rows
+from loadbay.plans.maintenance import duplicates, lineage, merges, rebuilding, updates
+from loadbay.sales import EXPORT, LOADED_ZONES, ORDER_DATE, ORDER_LINE, ORDERS, sales_rows
 from loadbay.sources.dataset import Dataset
 
 _REFRESHED_MONTHS = ("2024-03", "2024-04", "2024-09")
@@ -69,6 +69,14 @@ def attribute_rows_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("orders")
 
 
+def rebuild_warehouse_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lost table, restored from the files of all recorded loads that can still be replayed."""
+    data = Dataset(spark, data_dir)
+    warehouse, tables = data.warehouse(ledger="file_metadata"), ("orders", "ledger", "unreplayed")
+    rebuilding.rebuild_from_ledger(data.landing(), ORDERS, warehouse, *tables, [EXPORT])
+    return warehouse.read("orders")
+
+
 def upsert_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse with every delivered order line in its latest version."""
     data = Dataset(spark, data_dir)
