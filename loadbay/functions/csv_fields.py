@@ -36,11 +36,16 @@ _VALUE_FORMS = {
 }
 
 
-def split_record(text: Column, form: str = RECORD) -> Column:
-    """The record's fields, still quoted; null unless it is valid UTF-8 of the given form."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({FIELD})"))
-    fields = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
-    return F.when(has_form(text, form), fields)
+def split_record(text: Column, form: str | None = None, separator: str = ",") -> Column:
+    """The record's fields, still quoted; null unless it is valid UTF-8 of the given form.
+
+    By default that is any record whose fields are set apart by the ``separator``.
+    """
+    between = re.escape(separator)
+    field, record = (pattern.replace(",", between) for pattern in (FIELD, RECORD))
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), text), F.lit(f"{between}({field})"))
+    fields = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, between))
+    return F.when(has_form(text, form or record), fields)
 
 
 def has_form(text: Column, form: str) -> Column:
@@ -86,9 +91,9 @@ def _value_form(data_type: T.DataType) -> str:
     raise TypeError(f"CSV files cannot hold {data_type.simpleString()} values")
 
 
-def header_names(text: Column) -> Column:
+def header_names(text: Column, separator: str = ",") -> Column:
     """The standardized column names in a header record; null if its quoting is broken."""
-    fields = split_record(F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", ""))
+    fields = split_record(F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", ""), separator=separator)
     return F.transform(fields, lambda field: F.coalesce(standardize(field_value(field)), F.lit("")))
 
 

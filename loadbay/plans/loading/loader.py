@@ -182,11 +182,12 @@ def load_all_or_none(
     target: str,
     ledger: str,
     tags: Mapping[str, Column] | None = None,
-) -> None:
-    """``load_within`` for the parts of one export: if any of them fails, so does the transaction."""
+) -> int:
+    """``load_within`` for the parts of one export: a bad one is an error. Returns the row count."""
     report = load_within(transaction, landing, feed, target, ledger, tags=tags)
     if failed := report.where(F.col("status") == FAILED).first():
         raise ValueError(f"{failed.file_name}: {failed.fault}, record {failed.first_bad_record}")
+    return report.selectExpr("nvl(sum(rows_loaded), 0)").first()[0]
 
 
 def load_files_into_database(

@@ -9,17 +9,23 @@ from pyspark.sql import types as T
 
 from loadbay.concurrency import side_by_side
 from loadbay.operators.records import Feed, sound_rows
-from loadbay.plans.loading import repair, salvage
-from loadbay.plans.loading.loader import RESUME, LoadPolicy, load_files
+from loadbay.plans.loading import diagnosis, partners, repair, salvage
+from loadbay.plans.loading.loader import KEY_TOO_LONG, RESUME, LoadPolicy, load_files
 from loadbay.sales import (
     DATA,
     EXPORT,
     HEADED_ZONES,
+    INBOX,
     ORDER_COLUMNS,
     ORDER_LINE,
     ORDERS,
     ORDERS_AS_DELIVERED,
+    PARTNER_NAMES,
+    sales_rows,
 )
+from loadbay.scratch import scratch_folder
+from loadbay.sinks.exports import publish_file
+from loadbay.sources.bucket import Bucket
 from loadbay.sources.dataset import Dataset
 
 _NIGHTS = (datetime(2025, 2, 1, 2), datetime(2025, 2, 2, 2))
@@ -45,6 +51,30 @@ def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return headerless.unionByName(headed)
 
 
+def explain_load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both zones, and name every bad file's fault and the good files that wait behind it."""
+    data = Dataset(spark, data_dir)
+
+    def run(prefix: str, feed: Feed) -> DataFrame:
+        landing = data.landing().under(prefix)
+        _, faults = diagnosis.load_and_explain(landing, feed, data.warehouse(), "orders", "ledger")
+        return faults.select(F.lit(prefix).alias("prefix"), "*").drop("run_at")
+
+    runs = partial(run, DATA, ORDERS_AS_DELIVERED), partial(run, EXPORT, ORDERS)
+    headerless, headed = side_by_side(spark, *runs)
+    return headerless.unionByName(headed).replace(KEY_TOO_LONG, "name_too_long", "reason")
+
+
+def load_large_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales rows, exported as a single file and loaded from it in one pass by many tasks."""
+    data, bucket = Dataset(spark, data_dir), scratch_folder(spark)
+    sales = sales_rows(data.table("source_orders"), data.table("source_order_lines"))
+    publish_file(sales.select(*ORDER_COLUMNS), bucket / f"{EXPORT}sales_data.csv")
+    landing, warehouse = Bucket.open(spark, bucket, EXPORT, split_bytes=2**19), data.warehouse()
+    load_files(landing, ORDERS.without_dates(), warehouse, "orders", "ledger")
+    return warehouse.read("orders").select(*ORDER_COLUMNS)
+
+
 def ledger_after_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the headerless zone has been loaded on two more nights."""
     data = Dataset(spark, data_dir)
@@ -93,6 +123,14 @@ def load_by_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("orders")
 
 
+def load_partner_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that outside firms delivered, whatever their separators, names and date order."""
+    data = Dataset(spark, data_dir)
+    landing, warehouse, tables = data.landing().under(INBOX), data.warehouse(), ("orders", "ledger")
+    partners.load_partner_files(landing, ORDERS, warehouse, *tables, ORDER_LINE, PARTNER_NAMES)
+    return warehouse.read("orders")
+
+
 def repair_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend and load the rejected records whose meaning is clear; say what became of each."""
     data = Dataset(spark, data_dir)

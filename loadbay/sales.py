@@ -32,6 +32,19 @@ HEADED_ZONES = (EXPORT, INBOX)
 ORDERS = Feed(ORDER_SCHEMA, ORDER_DATE, header=HEADED_ZONES)
 ORDERS_AS_DELIVERED = Feed(ORDER_SCHEMA, header=False)
 
+# What outside firms call the order columns.
+PARTNER_NAMES = {
+    "order no": "order_number",
+    "pos": "line_number",
+    "placed": "orderdate",
+    "account": "customer_id",
+    "article": "product_code",
+    "qty": "quantity",
+    "unit price": "price_each",
+    "state": "order_status",
+    "memo": "remarks",
+}
+
 MONEY = T.DecimalType(38, 2)
 
 
