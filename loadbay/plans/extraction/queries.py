@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.plans.extraction.incremental import IncrementalExtract
 from loadbay.plans.extraction.ranges import balanced_ranges
 from loadbay.plans.extraction.recipients import sales_with_details
+from loadbay.plans.extraction.syncing import SalesSync
+from loadbay.sales import sales_rows
 from loadbay.scratch import scratch_folder
 from loadbay.sinks.exports import publish_folder, read_folder
 from loadbay.sources.dataset import Dataset
 
 _CUTOFFS = (datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2025, 1, 1))
+_SYNC_CUTOFFS = (datetime(2025, 1, 11), datetime(2025, 1, 21), datetime(2025, 1, 21), None)
 
 
 def export_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,17 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.exported().select("order_number", "run_no", *orders.columns[1:])
 
 
+def sync_changes_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales rows after a month's changes were sent in three runs; the second is repeated."""
+    data = Dataset(spark, data_dir)
+    lines = data.table("source_order_lines")
+    sync = SalesSync(data.warehouse(), "orders", "ledger", scratch_folder(spark))
+    sync.start(sales_rows(data.table("source_orders"), lines))
+    for cutoff in _SYNC_CUTOFFS:
+        sync.run(data.table("order_changes"), lines, cutoff)
+    return sync.warehouse.read("orders")
+
+
 def balanced_extract_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen ranges of order numbers that hold nearly equal numbers of order lines."""
     lines = Dataset(spark, data_dir).table("source_order_lines")
