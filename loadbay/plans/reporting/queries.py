@@ -1,10 +1,12 @@
 """The reports, run on the warehouse table in a folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import format_month, parse_day
-from loadbay.plans.reporting import profiles, summary
+from loadbay.plans.reporting import profiles, star, summary
 from loadbay.sales import ORDER_DATE
 from loadbay.sources.dataset import Dataset
 
@@ -16,6 +18,20 @@ def monthly_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.warehouse().save("monthly_sales", totals)
 
 
+def build_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales as facts with customer and product keys, built in two runs; the last is repeated."""
+    data = Dataset(spark, data_dir)
+    warehouse, orders = data.warehouse(), data.table("warehouse_orders")
+    sources = {
+        star.CUSTOMERS: data.table("source_customers"),
+        star.PRODUCTS: data.table("source_products"),
+    }
+    is_early = (parse_day(F.col(ORDER_DATE)) < date(2024, 4, 1)).eqNullSafe(True)
+    for is_due in is_early, ~is_early, ~is_early:
+        star.load_star(warehouse, orders.where(is_due), sources)
+    return star.read_star(warehouse, *sources)
+
+
 def profile_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts, distinct values, range and greatest length of every column."""
     return profiles.profile_columns(Dataset(spark, data_dir).table("warehouse_orders"))
