@@ -2,8 +2,8 @@
 
 Each setting can also be given in an environment variable, such as LOADBAY_SOURCE_URL for
 --source-url. Passwords are taken only from there: LOADBAY_SOURCE_PASSWORD and
-LOADBAY_WAREHOUSE_PASSWORD. The exit status is 0 on success, 1 if a file failed to load and 2 if
-settings are missing.
+LOADBAY_WAREHOUSE_PASSWORD. The exit status is 0 on success, 1 if a file failed to load or an
+erasure left something to do by hand, and 2 if settings are missing.
 """
 
 import argparse
@@ -11,6 +11,7 @@ import os
 import sys
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,13 +19,14 @@ from pyspark.sql import types as T
 from loadbay.catalog import QUERIES
 from loadbay.functions.csv_fields import NULL_MARKER
 from loadbay.operators.records import Feed
-from loadbay.plans.extraction.extract import extract, extract_and_load
+from loadbay.plans.extraction.extract import EXTRACTED, extract, extract_and_load
 from loadbay.plans.inspection import columns, copies, validation
-from loadbay.plans.loading import loader
-from loadbay.plans.maintenance import updates
+from loadbay.plans.loading import diagnosis, evolution, loader, partners, unblocking
+from loadbay.plans.maintenance import erasure, rebuilding, reclaiming, updates
 from loadbay.scratch import scratch_scope
 from loadbay.session import session_builder
 from loadbay.settings import MissingSettings, require
+from loadbay.sinks.releases import Release
 from loadbay.sinks.warehouse import Snapshot, Warehouse
 from loadbay.sources.bucket import Bucket
 from loadbay.sources.database import Database, Split
@@ -50,6 +52,13 @@ _SETTINGS = {
     "schema": "the files' columns, as in 'id bigint, day string' (default: the target's)",
     "date_column": "text column whose US dates are checked and normalized",
     "max_bad_percent": "share of faulty records that a file may have (default 0)",
+    "export": f"which export of the release is loaded (default {EXTRACTED})",
+    "required_columns": "columns, joined by commas, that a header must name",
+    "other_names": "other names of columns, as in 'qty=quantity,placed=orderdate'",
+    "view": "name in Spark's catalog, optionally with its database (default: the target's)",
+    "keep_versions": "number of newest versions whose files are needed (default 1)",
+    "keep_days": "for how long the files of a replaced version are needed (default 7)",
+    "owners": "Parquet table whose only column holds the values to erase, under their column's name",
     "data": "folder of the sales tables",
     "output": "new folder for the result as Parquet (default: print the first rows)",
 }
@@ -57,6 +66,8 @@ _FLAGS = {
     "header": "the first record of each file is a header",
     "resume": "pass over files that the ledger names",
     "keep_going": "go on after a failing file",
+    "explain": "also read the files behind a failing one, and print the first faulty record",
+    "versioned": "publish a release, which replaces the previous one in a single step",
     "no_null_marker": "a bare \\N is text, as in folders written by extract",
 }
 _SOURCE_OPTIONS = ("source_user", "source_class", "split_by", "slices", "sample_from")
@@ -88,21 +99,61 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _extract(spark: SparkSession, settings: Namespace) -> None:
     """Publish the result of a database query as CSV with a header."""
-    extract(spark, _source(settings), settings.query, settings.destination, _split(settings))
+    source, split = _source(settings), _split(settings)
+    extract(spark, source, settings.query, settings.destination, split, settings.versioned)
 
 
 def _load(spark: SparkSession, settings: Namespace) -> int:
     """Load the CSV files under a prefix, each whole or not at all, and record them."""
-    policy = loader.LoadPolicy(
-        stop_at_failure=not settings.keep_going,
-        max_bad_percent=float(settings.max_bad_percent or 0),
-        skip_loaded=settings.resume,
-    )
     warehouse = _warehouse(spark, settings)
-    load = loader.load_files_into_database if isinstance(warehouse, Database) else loader.load_files
     feed = _feed(settings, _target_schema(spark, warehouse, settings))
-    landing = _bucket(spark, settings)
-    return _summarize(load(landing, feed, warehouse, settings.target, settings.ledger, policy))
+    job = _bucket(spark, settings), feed, warehouse, *_tables(settings), _policy(settings)
+    if isinstance(warehouse, Database):
+        if settings.explain:
+            raise ValueError("--explain needs a Parquet warehouse")
+        return _summarize(loader.load_files_into_database(*job))
+    if not settings.explain:
+        return _summarize(loader.load_files(*job))
+    report, faults = diagnosis.load_and_explain(*job)
+    status = _summarize(report)
+    if stop := faults.where("stopped_run").first():
+        if stop.record_no:
+            print(f"{stop.column_name or 'the record'} is at fault in: {stop.record_text}")
+        print(f"{stop.blocked_files} good files wait behind it")
+        print(f"{faults.count()} bad files are listed in {diagnosis.fault_table(settings.ledger)}")
+    return status
+
+
+def _load_release(spark: SparkSession, settings: Namespace) -> None:
+    """Load an export of the current release, adapting the target to its columns."""
+    release, export = Release.current(spark, settings.destination), settings.export or EXTRACTED
+    warehouse, date_column = Warehouse(spark, settings.warehouse), settings.date_column or None
+    evolution.load_release(release, export, warehouse, *_tables(settings), date_column)
+
+
+def _load_partners(spark: SparkSession, settings: Namespace) -> None:
+    """Load new files that have their own separators, column names and date order."""
+    warehouse = Warehouse(spark, settings.warehouse)
+    feed = _feed(settings, _target_schema(spark, warehouse, settings))
+    names = dict(pair.split("=") for pair in (settings.other_names or "").split(",") if pair)
+    landing, required = _bucket(spark, settings), settings.required_columns.split(",")
+    partners.load_partner_files(landing, feed, warehouse, *_tables(settings), required, names)
+
+
+def _unblock(spark: SparkSession, settings: Namespace) -> int:
+    """Load new files, and move each failing one to the folder failed/ of the bucket."""
+    warehouse, bucket = Warehouse(spark, settings.warehouse), _bucket(spark, settings)
+    feed, policy = _feed(settings, _target_schema(spark, warehouse, settings)), _policy(settings)
+    report = unblocking.load_and_unblock(bucket, feed, warehouse, *_tables(settings), policy)
+    return 0 if report is None else _summarize(report)
+
+
+def _rebuild(spark: SparkSession, settings: Namespace) -> None:
+    """Replace a table by the rows of all the loads that its ledger records."""
+    warehouse, unreplayed = Warehouse(spark, settings.warehouse), f"{settings.ledger}_unreplayed"
+    feed, bucket = _feed(settings, T.StructType.fromDDL(settings.schema)), _bucket(spark, settings)
+    rebuilding.rebuild_from_ledger(bucket, feed, warehouse, *_tables(settings), unreplayed)
+    print(f"{warehouse.read(unreplayed).count()} loads could not be replayed; see {unreplayed}")
 
 
 def _transfer(spark: SparkSession, settings: Namespace) -> int:
@@ -138,6 +189,35 @@ def _compact(spark: SparkSession, settings: Namespace) -> None:
     Warehouse(spark, settings.warehouse).compact(settings.target)
 
 
+def _reclaim(spark: SparkSession, settings: Namespace) -> None:
+    """Total a table's files by whether they are needed, and list those that can be deleted."""
+    age = timedelta(days=float(settings.keep_days or 7))
+    retention = reclaiming.Retention(int(settings.keep_versions or 1), age)
+    warehouse = Warehouse(spark, settings.warehouse)
+    files = reclaiming.reclaim_storage(warehouse, settings.target, retention)
+    for row in sorted(reclaiming.storage_totals(files).collect()):
+        print(f"{row.state}: {row.files} files, {row.bytes} bytes")
+    _deliver(files.where(files.state == reclaiming.UNNEEDED), settings.output)
+
+
+def _erase(spark: SparkSession, settings: Namespace) -> int:
+    """Erase some people's rows from a table and from the files under a prefix."""
+    warehouse, owners = Warehouse(spark, settings.warehouse), spark.read.parquet(settings.owners)
+    feed = _feed(settings, _target_schema(spark, warehouse, settings))
+    done = erasure.erase(owners, _bucket(spark, settings), feed, warehouse, settings.target)
+    removed, unreadable = done.report.selectExpr("sum(removed)", "sum(unreadable)").first()
+    old_files = done.old_files.count()
+    print(f"removed {removed} rows and records; {unreadable} records cannot be read")
+    print(f"{old_files} outdated files of the table may hold erased rows and must be deleted")
+    _deliver(done.old_files, settings.output)
+    return int(bool(unreadable or old_files))
+
+
+def _serve(spark: SparkSession, settings: Namespace) -> None:
+    """Give a table a lasting view in Spark's catalog, which every later commit renews."""
+    Warehouse(spark, settings.warehouse).serve(settings.target, settings.view)
+
+
 def _sql(spark: SparkSession, settings: Namespace) -> None:
     """Run a query in Spark SQL on the tables of a Parquet warehouse."""
     Warehouse(spark, settings.warehouse).expose()
@@ -163,8 +243,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run, required: Sequence[str], optional: Sequence[str]) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-        added.set_defaults(run=run, required=required)
+        added = commands.add_parser(_dashed(run.__name__.lstrip("_")), help=run.__doc__)
+        unused = {**dict.fromkeys(_SETTINGS), **dict.fromkeys(_FLAGS, False)}
+        added.set_defaults(run=run, required=required, **unused)
         for name in (*required, *optional):
             option, given = f"--{_dashed(name)}", _environment(name)
             if name in _FLAGS:
@@ -175,12 +256,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     tables = ("warehouse", "target", "ledger")
-    command(_extract, ("source_url", "query", "destination"), _SOURCE_OPTIONS)
+    files_and_tables = ("bucket", "prefix", *tables)
+    loading = ("schema", *_FEED_OPTIONS, "keep_going", "max_bad_percent")
+    command(_extract, ("source_url", "query", "destination"), (*_SOURCE_OPTIONS, "versioned"))
+    command(_load, files_and_tables, (*loading, "resume", "explain", *_WAREHOUSE_OPTIONS))
+    command(_load_release, ("destination", *tables), ("export", "date_column"))
     command(
-        _load,
-        ("bucket", "prefix", *tables),
-        ("schema", *_FEED_OPTIONS, "resume", "keep_going", "max_bad_percent", *_WAREHOUSE_OPTIONS),
-    )
+        _load_partners,
+        (*files_and_tables, "required_columns"),
+        ("schema", "date_column", "other_names"),
+    ).set_defaults(header=True)
+    command(_unblock, files_and_tables, loading)
+    command(_rebuild, ("bucket", *tables, "schema"), _FEED_OPTIONS)
     command(
         _transfer,
         ("source_url", "query", "bucket", "key", *tables),
@@ -188,6 +275,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_backfill, ("warehouse", "target", "date_column"), _WAREHOUSE_OPTIONS)
     command(_compact, ("warehouse", "target"), ())
+    command(_reclaim, ("warehouse", "target"), ("keep_versions", "keep_days", "output"))
+    command(
+        _erase,
+        ("owners", "bucket", "prefix", "warehouse", "target"),
+        ("schema", "header", "no_null_marker", "output"),
+    )
+    command(_serve, ("warehouse", "target"), ("view",))
     command(_sql, ("warehouse", "query"), ("output",))
     inspect = command(_inspect, ("bucket", "prefix", "schema"), (*_FEED_OPTIONS, "output"))
     inspect.add_argument("report", choices=_INSPECTIONS)
@@ -218,7 +312,7 @@ def _bucket(spark: SparkSession, settings: Namespace) -> Bucket:
     root = Location.of(settings.bucket)
     if not root.exists():
         raise FileNotFoundError(f"there is no bucket at {root.uri}")
-    return Bucket.open(spark, root, settings.prefix)
+    return Bucket.open(spark, root, settings.prefix or "")
 
 
 def _warehouse(spark: SparkSession, settings: Namespace) -> Warehouse | Database:
@@ -227,6 +321,18 @@ def _warehouse(spark: SparkSession, settings: Namespace) -> Warehouse | Database
     return Warehouse(spark, settings.warehouse)
 
 
+def _tables(settings: Namespace) -> tuple[str, str]:
+    return settings.target, settings.ledger
+
+
+def _policy(settings: Namespace) -> loader.LoadPolicy:
+    return loader.LoadPolicy(
+        stop_at_failure=not settings.keep_going,
+        max_bad_percent=float(settings.max_bad_percent or 0),
+        skip_loaded=settings.resume,
+    )
+
+
 def _source(settings: Namespace) -> Database:
     return _database(settings.source_url, settings, "source")
 
@@ -252,7 +358,7 @@ def _target_schema(
     if isinstance(warehouse, Database):
         stored = warehouse.read(spark, settings.target).schema
     elif (snapshot := Snapshot(warehouse)).exists(settings.target):
-        stored = snapshot.schema(settings.target)
+        stored = snapshot.delivered_schema(settings.target)
     else:
         raise MissingSettings(["--schema"])
     fields = (field for field in stored if field.name.lower() != "file_name")

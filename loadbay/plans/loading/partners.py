@@ -55,6 +55,7 @@ def load_partner_files(
     One transaction adds the rows and ledger entries, and the decisions to ``<target>_layouts`` and
     ``<target>_date_orders``. ``<target>_left_out`` gets the skipped files and faulty records, with
     their ``reason`` and number of ``records``. Nothing is published unless the counts add up.
+    Every run tries the skipped files again, and replaces what was noted about them.
     """
     if unknown := {*required, *(other_names or {}).values()} - set(feed.columns):
         raise ValueError(f"the feed lacks the columns {', '.join(sorted(unknown))}")
@@ -63,8 +64,7 @@ def load_partner_files(
     def load(transaction: Transaction) -> None:
         files = materialize(unrecorded_files(landing.csv_files(), transaction.read(ledger)))
         records = landing.records(files)
-        layouts = _layouts(files, records, feed, required, other_names or {})
-        layouts = transaction.append(f"{target}_layouts", layouts)
+        layouts = materialize(_layouts(files, records, feed, required, other_names or {}))
         laid_out = join_lookup(data_records(records, feed), layouts, ["file_name"], "left")
         rows, read = materialize_and_measure(_bound(laid_out, feed), records="count(*)")
         if feed.date_column:
@@ -72,13 +72,16 @@ def load_partner_files(
             rows = _with_normal_dates(rows, orders, feed)
 
         sound = rows.where("reason IS NULL").select(*RECORD_KEY, *map(quoted, feed.columns))
-        loaded, left_out, _ = side_by_side(
+        names, left_out_table = files.select("file_name"), f"{target}_left_out"
+        loaded, *_ = side_by_side(
             transaction.spark,
             partial(transaction.append, target, sound),
-            partial(transaction.append, f"{target}_left_out", _left_out(rows, layouts)),
+            partial(transaction.replace_keys, f"{target}_layouts", names, layouts),
+            partial(transaction.replace_keys, left_out_table, names, _left_out(rows, layouts)),
             partial(record_loads, transaction, ledger, layouts.where("skipped IS NULL")),
         )
         transaction.mark_derived(target, "record_no")
+        left_out = join_lookup(transaction.read(left_out_table), names, ["file_name"], "semi")
         stored = loaded.count() + left_out.selectExpr("nvl(sum(records), 0)").first()[0]
         if stored != read["records"]:
             raise RuntimeError(f"read {read['records']} records but accounted for {stored}")

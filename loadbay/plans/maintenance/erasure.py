@@ -73,35 +73,32 @@ def _erase_from_table(transaction: Transaction, owners: DataFrame, table: str) -
 
 def _erase_from_files(owners: DataFrame, bucket: Bucket, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Returns the files' part of the report, and the places of the unreadable records."""
-    records = _with_verdicts(data_records(bucket.records(), feed), owners, feed)
-    unreadable_at = F.when(~F.col("is_readable"), F.col("record_no")).alias("record_no")
-    found = materialize(
-        records.groupBy("file_name", unreadable_at).agg(
-            F.count("is_erased").alias("removed"), F.count("*").alias("records")
-        )
-    )
-    affected = bucket.csv_files().join(found.where("removed > 0"), "file_name", "semi")
+    before = _tally(bucket.records(), owners, feed)
+    removed = before.groupBy("file_name").agg(F.sum("erased").alias("removed"))
+    affected = materialize(bucket.csv_files().join(removed.where("removed > 0"), "file_name", "semi"))
     kept = _with_verdicts(bucket.records(affected), owners, feed).where("is_erased IS NULL")
     lines = kept.selectExpr("file_name", "record_no AS position", "record_text AS line")
     replace_files(affected, lines, bucket.root)
 
-    after = replace(bucket, listing=look_up_files(bucket.root, bucket.csv_files()))
-    rewritten = after.records(after.csv_files().join(affected, "file_name", "semi"))
-    recounted = data_records(rewritten, feed).groupBy("file_name").count()
-    totals = found.groupBy("file_name").agg(
-        F.sum("removed").alias("removed"),
-        F.sum("records").alias("records"),
-        F.count("record_no").alias("unreadable"),
+    now = replace(bucket, listing=look_up_files(bucket.root, bucket.csv_files()))
+    rewritten = now.records(now.csv_files().join(affected, "file_name", "semi"))
+    after = before.join(affected, "file_name", "anti").union(_tally(rewritten, owners, feed))
+    totals = after.groupBy("file_name").agg(
+        F.sum("records").alias("remaining"), F.count("record_no").alias("unreadable")
     )
-    counts = after.objects().join(totals, "file_name", "left").join(recounted, "file_name", "left")
+    counts = now.objects().join(removed, "file_name", "left").join(totals, "file_name", "left")
     report = counts.fillna(0).selectExpr(
-        "file_name AS place",
-        "removed",
-        "if(removed > 0, count, records) AS remaining",
-        "unreadable",
-        "size_bytes AS content_bytes",
+        "file_name AS place", "removed", "remaining", "unreadable", "size_bytes AS content_bytes"
     )
-    return report, found.where("record_no IS NOT NULL").select("file_name", "record_no")
+    return report, after.where("record_no IS NOT NULL").select("file_name", "record_no")
+
+
+def _tally(records: DataFrame, owners: DataFrame, feed: Feed) -> DataFrame:
+    """Count each file's data records. An unreadable one gets a row of its own, with its number."""
+    judged = _with_verdicts(data_records(records, feed), owners, feed)
+    unreadable_at = F.when(~F.col("is_readable"), F.col("record_no")).alias("record_no")
+    counts = F.count("is_erased").alias("erased"), F.count("*").alias("records")
+    return materialize(judged.groupBy("file_name", unreadable_at).agg(*counts))
 
 
 def _with_verdicts(records: DataFrame, owners: DataFrame, feed: Feed) -> DataFrame:
