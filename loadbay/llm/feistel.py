@@ -5,6 +5,7 @@ import math
 from collections.abc import Sequence
 
 _ROUNDS = 10
+_SYMBOLS_PER_NUMBER = 1_024
 
 
 class Feistel:
@@ -52,7 +53,16 @@ class Feistel:
 def step_symbols(
     key: bytes, tweak: str, symbols: Sequence, alphabets: Sequence[Sequence], steps: int
 ) -> list:
-    """Permute a sequence in which each position has its own alphabet, as one mixed-radix number."""
+    """Permute a sequence in which each position has its own alphabet, as one mixed-radix number.
+
+    A very long one is dealt out to several numbers, each with its own permutation.
+    """
+    if (numbers := math.ceil(len(symbols) / _SYMBOLS_PER_NUMBER)) > 1:
+        moved = list(symbols)
+        for first in range(numbers):
+            own, part = slice(first, None, numbers), f"{tweak} {first} of {len(symbols)}"
+            moved[own] = step_symbols(key, part, symbols[own], alphabets[own], steps)
+        return moved
     value = 0
     for symbol, alphabet in zip(symbols, alphabets, strict=True):
         value = value * len(alphabet) + alphabet.index(symbol)

@@ -6,12 +6,14 @@ format, or None if the match is not valid to begin with.
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase, digits
 
 Step = Callable[[Sequence, Sequence[Sequence]], list]
 
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_MONTHS = 12
 _TO_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # A US social security number's area, group and serial; no others are issued.
@@ -88,22 +90,27 @@ def _ipv4(text: str, step: Step) -> str | None:
 
 
 def _date(text: str, step: Step) -> str | None:
-    """Year first, month first with slashes or day first with dots. A day is linked across all.
+    """Year first, else day first with dots and month first without, unless only the other can be.
 
-    Months and days come out with two digits, since the new day may need them.
+    A day is linked across all forms. One after the 12th of its month becomes another such day, so
+    that its order can still be told. Months and days come out with two digits.
     """
     separator = re.search(r"\D", text)[0]
     fields = text.split(separator)
-    order = "Ymd" if len(fields[0]) == 4 else "mdY" if separator == "/" else "dmY"
-    parts = dict(zip(order, map(int, fields)))
+    first, second, _ = numbers = list(map(int, fields))
+    is_day_first = first > _MONTHS or (separator == "." and second <= _MONTHS)
+    order = "Ymd" if len(fields[0]) == 4 else "dmY" if is_day_first else "mdY"
+    parts = dict(zip(order, numbers))
     try:
-        day = date(parts["Y"], parts["m"], parts["d"]).toordinal()
+        moved = date(parts["Y"], parts["m"], parts["d"])
     except ValueError:
         return None
-    if day not in _DAYS:
+    if moved.toordinal() not in _DAYS:
         return None
-    moved = date.fromordinal(step([day], [_DAYS])[0])
-    return separator.join(moved.strftime(f"%{part}") for part in order)
+    while True:
+        moved = date.fromordinal(step([moved.toordinal()], [_DAYS])[0])
+        if (moved.day > _MONTHS) == (parts["d"] > _MONTHS):
+            return separator.join(moved.strftime(f"%{part}") for part in order)
 
 
 def _email(text: str, step: Step) -> str:
@@ -116,40 +123,47 @@ def _secret(text: str, step: Step) -> str:
     return _ignoring_case(text, step, "abcdef")
 
 
-_ALONE_BEFORE, _ALONE_AFTER = r"(?<![0-9A-Za-z])(?<![0-9][.,/-])", r"(?![0-9A-Za-z]|[.,/-][0-9])"
-
-
-def _alone(pattern: str) -> str:
-    """Not a part of a longer word or number."""
-    return f"{_ALONE_BEFORE}(?:{pattern}){_ALONE_AFTER}"
-
-
-# Each kind's pattern and permutation. Where several match at one place, the first wins.
-FORMATS: dict[str, tuple[str, Callable[[str, Step], str | None]]] = {
-    "email": (r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "secret": (r"""(?:(?<=[=:] ["'])|(?<=[=:]["']))[0-9A-Fa-f]{32,128}(?=["'])""", _secret),
-    "iban": (
-        _alone(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"),
-        _iban,
-    ),
-    "card": (
-        _alone(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"),
-        _card,
-    ),
-    "ssn": (_alone(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
-    "phone": (
-        _alone(
-            r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-            r"|\+[0-9]{8,15}|\+[0-9]{1,3}(?:[ -]\(?[0-9]{1,8}\)?){2,5}"
-        ),
-        _phone,
-    ),
-    "ipv4": (_alone(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ipv4),
-    "date": (
-        _ALONE_BEFORE
-        + r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
-        + r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4})"
-        + rf"(?:{_ALONE_AFTER}|(?=T[0-9]{{2}}:))",
-        _date,
-    ),
-}
+@dataclass(frozen=True)
+class Form:
+    """One way to write a kind. If it ``may_overrun``, a match can include what merely follows."""
+
+    kind: str
+    pattern: re.Pattern
+    permute: Callable[[str, Step], str | None]
+    may_overrun: bool = False
+
+
+def _word(pattern: str, or_before: str = "(?!)") -> re.Pattern:
+    """Not inside a longer word or number. Any punctuation may separate it from its neighbours."""
+    return re.compile(f"(?<![0-9A-Za-z])(?:{pattern})(?:(?![0-9A-Za-z])|(?={or_before}))")
+
+
+def _undotted(pattern: str) -> str:
+    """Not a part of a decimal fraction or a version number."""
+    return rf"(?<![0-9]\.)(?:{pattern})(?!\.[0-9])"
+
+
+_EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
+_SECRET = r"""(?:(?<=[=:] ["'])|(?<=[=:]["']))[0-9A-Fa-f]{32,}+(?=["'])"""
+_IBAN = r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+_GROUPED_CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+_US_PHONE = r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+_WORLD_PHONE = r"\+[0-9]{8,15}|\+[0-9]{1,3}(?:[ -]\(?[0-9]{1,8}\)?){2,5}"
+_DATE = "[0-9]{4}_[0-9]{1,2}_[0-9]{1,2}|[0-9]{1,2}_[0-9]{1,2}_[0-9]{4}"
+_DATES = _DATE.replace("_", "-"), _DATE.replace("_", "/"), _undotted(_DATE.replace("_", r"\."))
+
+# Where valid identifiers overlap, the earlier form wins. So strong checks come before weak ones,
+# and a card of a major network before other groups of digits that happen to pass its check.
+FORMS = (
+    Form("email", re.compile(_EMAIL), _email),
+    Form("secret", re.compile(_SECRET), _secret),
+    Form("iban", _word(_IBAN), _iban, may_overrun=True),
+    Form("card", _word(f"{_undotted('[0-9]{13,19}')}|(?=[3-6])(?:{_GROUPED_CARD})"), _card),
+    Form("ssn", _word(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
+    Form("ipv4", _word(_undotted(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}")), _ipv4),
+    Form("phone", _word(_US_PHONE), _phone),
+    Form("date", _word("|".join(_DATES), or_before="T[0-9]{2}:"), _date),
+    Form("card", _word(_GROUPED_CARD), _card),
+    Form("phone", _word(_WORLD_PHONE), _phone, may_overrun=True),
+)
+KINDS = tuple(dict.fromkeys(form.kind for form in FORMS))

@@ -5,18 +5,21 @@ values stay different, and neither a lookup table nor a shuffle is needed.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from loadbay.llm.documents import unused_name
 from loadbay.llm.feistel import step_symbols
-from loadbay.llm.identifiers import FORMATS
+from loadbay.llm.identifiers import FORMS, KINDS, Form, Step
+
+# Where an identifier starts and ends, its kind and what takes its place.
+Replacement = tuple[int, int, str, str]
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _MIN_KEY_BYTES = 16
@@ -24,7 +27,7 @@ _MIN_KEY_BYTES = 16
 _MAY_HOLD_IDENTIFIER = r"""[0-9@]|["'][A-Fa-f]{32}"""
 
 
-def pseudonymize(docs: DataFrame, key: bytes, kinds: Iterable[str] = FORMATS) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: bytes, kinds: Iterable[str] = KINDS) -> DataFrame:
     """Replace each valid identifier in ``text`` with another one of its format.
 
     The kinds are card numbers (Luhn check), IBANs (mod 97), US social security numbers, phone
@@ -33,27 +36,40 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Iterable[str] = FORMATS) ->
 
     Returns each input row, with ``n_identifiers`` and ``identifiers``: the ``kind``, ``start`` and
     ``end`` of each pseudonym, in code points of the new text. A null text stays null and has none.
-    Rows are independent, so null ids and repeated rows need no special care.
+    Rows are independent, so null ids and repeated rows need no special care, and an empty table
+    gives an empty result. Input columns named like an output are replaced.
     """
     return _rewrite(docs, key, list(kinds), steps=1)
 
 
-def restore(docs: DataFrame, key: bytes, kinds: Iterable[str] = FORMATS) -> DataFrame:
-    """Undo ``pseudonymize``, except that dates keep two-digit months and days."""
-    return _rewrite(docs, key, list(kinds), steps=-1)
-
+def restore(docs: DataFrame, key: bytes, kinds: Iterable[str] = KINDS) -> DataFrame:
+    """Undo ``pseudonymize``, except that dates keep two-digit months and days.
 
-def _rewrite(docs: DataFrame, key: bytes, kinds: list[str], steps: int) -> DataFrame:
-    if len(key) < _MIN_KEY_BYTES or not kinds:
-        raise ValueError(f"a key of at least {_MIN_KEY_BYTES} bytes and a kind are needed")
-    pattern = re.compile("|".join(f"(?P<{kind}>{FORMATS[kind][0]})" for kind in kinds))
+    Given its column ``identifiers``, exactly those places are restored. Otherwise the text is
+    searched anew, which can go wrong where a pseudonym and its neighbours pass a check by chance.
+    """
+    spans = DataType.fromDDL(_SPANS).simpleString()
+    places = F.col("identifiers") if ("identifiers", spans) in docs.dtypes else None
+    return _rewrite(docs, key, list(kinds), steps=-1, places=places)
+
+
+def _rewrite(
+    docs: DataFrame, key: bytes, kinds: list[str], steps: int, places: Column | None = None
+) -> DataFrame:
+    if len(key) < _MIN_KEY_BYTES or not kinds or not set(kinds) <= set(KINDS):
+        raise ValueError(f"a key of at least {_MIN_KEY_BYTES} bytes and known kinds are needed")
+    forms = [form for form in FORMS if form.kind in kinds]
+    steppers = {kind: partial(step_symbols, key, kind, steps=steps) for kind in kinds}
     result_type = DataType.fromDDL(f"struct<text: string, spans: {_SPANS}>")
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def rewrite(texts: pa.Array) -> pa.Array:
-        found = [_rewrite_text(text.as_py() or "", pattern, key, steps) for text in texts]
-        return pa.array(found, arrow_type)
+    def rewrite(texts: pa.Array, known: pa.Array) -> pa.Array:
+        results = []
+        for text, spans in zip((text.as_py() or "" for text in texts), known.to_pylist()):
+            find = _search if spans is None else partial(_at_places, spans)
+            results.append(_replaced(text, sorted(find(text, forms, steppers)) if text else []))
+        return pa.array(results, arrow_type)
 
     # Texts that cannot hold an identifier, and those that turn out not to, never leave the JVM or
     # never come back from Python.
@@ -65,17 +81,49 @@ def _rewrite(docs: DataFrame, key: bytes, kinds: list[str], steps: int) -> DataF
         "n_identifiers": F.size(spans).cast("long"),
         "identifiers": spans,
     }
-    return docs.withColumn(name, rewrite(candidate)).withColumns(columns).drop(name)
-
-
-def _rewrite_text(text: str, pattern: re.Pattern, key: bytes, steps: int) -> dict:
+    rewritten = rewrite(candidate, F.lit(places).cast(_SPANS))
+    return docs.withColumn(name, rewritten).withColumns(columns).drop(name)
+
+
+def _search(text: str, forms: list[Form], steppers: dict[str, Step]) -> Iterator[Replacement]:
+    """Form by form. What has been found is blanked out, so that it hides no neighbour."""
+    for form in forms:
+        while found := list(_valid_matches(text, form, steppers[form.kind])):
+            yield from found
+            blanks = [(start, end, kind, "\0" * (end - start)) for start, end, kind, _ in found]
+            text = _replaced(text, blanks)["text"]
+
+
+def _valid_matches(text: str, form: Form, step: Step) -> Iterator[Replacement]:
+    """A match that fails its check is tried shorter, and the search resumes after its start."""
+    position = 0
+    while match := form.pattern.search(text, position):
+        position, candidates = match.start() + 1, [match[0]]
+        if form.may_overrun:
+            shorter = [match[0][: cut.start()] for cut in re.finditer("[ -]", match[0])]
+            candidates += filter(form.pattern.fullmatch, reversed(shorter))
+        for candidate in candidates:
+            if (pseudonym := form.permute(candidate, step)) is not None:
+                position = match.start() + len(candidate)
+                yield match.start(), position, form.kind, pseudonym
+                break
+
+
+def _at_places(
+    spans: list[dict], text: str, forms: list[Form], steppers: dict[str, Step]
+) -> Iterator[Replacement]:
+    permutations = {form.kind: form.permute for form in forms}
+    for kind, start, end in (span.values() for span in spans if span["kind"] in permutations):
+        if (original := permutations[kind](text[start:end], steppers[kind])) is None:
+            raise ValueError("a text has changed since its identifiers were replaced")
+        yield start, end, kind, original
+
+
+def _replaced(text: str, replacements: list[Replacement]) -> dict:
     pieces, spans, read, written = [], [], 0, 0
-    for match in pattern.finditer(text):
-        kind = match.lastgroup
-        pseudonym = FORMATS[kind][1](match[0], partial(step_symbols, key, kind, steps=steps))
-        if pseudonym is not None:
-            start = written + match.start() - read
-            pieces += text[read : match.start()], pseudonym
-            read, written = match.end(), start + len(pseudonym)
-            spans.append({"kind": kind, "start": start, "end": written})
+    for start, end, kind, new in replacements:
+        new_start = written + start - read
+        pieces += text[read:start], new
+        read, written = end, new_start + len(new)
+        spans.append({"kind": kind, "start": new_start, "end": written})
     return {"text": "".join([*pieces, text[read:]]) if spans else None, "spans": spans}
