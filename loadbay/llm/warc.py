@@ -54,7 +54,7 @@ def write_archives(
     its file. Returns the stored list of files (``file_name``, ``size_bytes``, ``n_records``).
 
     Null HTML is an empty payload and a null URL is ``about:blank``. Null ids rank lowest. Rows that
-    tie for the largest id are all responses. Other columns are ignored.
+    tie for the largest id are all responses. Other columns are ignored. No rows give no files.
     """
     folder = Location.of(folder)
     if folder.entries():
@@ -91,6 +91,7 @@ def read_archives(folder: Location | str, files: DataFrame) -> DataFrame:
     also logged. A record has ``record_type``, ``record_id``, ``refers_to_record``, ``url``,
     ``page_id`` and ``payload``, which is its block without HTTP headers. An empty file has no rows.
     A task streams through one file at a time and holds a few megabytes, or one larger record.
+    That also goes for a file compressed as a whole. A record of about 2 GiB or more is a gap.
     """
     names = files.select("file_name").repartition(4 * shuffle_partitions(files), "file_name")
     schema = to_arrow_schema(StructType.fromDDL(_ENTRY))

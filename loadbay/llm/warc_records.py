@@ -9,8 +9,9 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 
+from loadbay.llm.inflating import GZIP_FORMAT, FileBytes, InflatedBytes, Source
+
 _GZIP_START = b"\x1f\x8b\x08"
-_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _ANY_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _BLANK_LINE = b"\r\n\r\n"
@@ -18,16 +19,26 @@ _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _FIRST_READ, _READ = 2**12, 2**18
 # Beyond these a header is taken for damage, and a record could not be a Spark value.
-_MAX_HEADER_BYTES, _MAX_RECORD_BYTES = 2**20, 2**30
+_MAX_HEADER_BYTES, _MAX_RECORD_BYTES = 2**20, 2**31 - 2**24
 
 
 class Damaged(ValueError):
-    """The bytes at some offset are not a sound member or record."""
+    """The bytes at some offset are not a sound member or record.
+
+    ``end`` is where they end, if that is certain.
+    """
+
+    def __init__(self, fault: str, end: int | None = None):
+        super().__init__(fault)
+        self.end = end
 
 
 @dataclass(frozen=True)
 class Record:
-    """``offset`` and ``length`` are those of its gzip member, if it is in one."""
+    """``offset`` and ``length`` are those of its gzip member, if it is in one.
+
+    Of several entries in one member, only the last has a length above 0.
+    """
 
     offset: int
     length: int
@@ -51,7 +62,7 @@ def gzip_member(fields: dict[str, object], block: bytes, level: int) -> bytes:
     fields = fields | {"WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     header = "\r\n".join(["WARC/1.1", *lines]).encode()
-    return zlib.compress(header + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP_FORMAT)
+    return zlib.compress(header + _BLANK_LINE + block + _BLANK_LINE, level, GZIP_FORMAT)
 
 
 def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
@@ -59,68 +70,75 @@ def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
 
     After a failed check, the search goes on at the next gzip signature or version line, until one
     starts something that passes all checks. Records and gaps together cover the file exactly.
+
+    A member of many records is inflated as a stream, whatever its size. If it turns out to be cut
+    off or corrupt, the records before the fault stand on their own checks. A record of about 2 GiB
+    or more cannot be a Spark value, and is reported as a gap that says so.
     """
-    offset, size, damage = 0, file.size(), None
-    while offset < size:
+    return _salvage(FileBytes(file))
+
+
+def _salvage(source: Source) -> Iterator[Record | Gap]:
+    offset, damage = 0, None
+    while start := source.read(offset, len(_GZIP_START)):
+        source.release(offset)
         try:
-            records = _records_at(file, offset)
+            is_member = start == _GZIP_START
+            for entry in _member(source, offset) if is_member else [_plain_record(source, offset)]:
+                if damage:
+                    yield Gap(damage[0], offset - damage[0], damage[1])
+                yield entry
+                offset, damage = entry.offset + entry.length, None
         except Damaged as error:
             damage = damage or (offset, str(error))
-            offset = _next_start(file, offset + 1)
-            continue
-        if damage:
-            yield Gap(damage[0], offset - damage[0], damage[1])
-        yield from records
-        offset, damage = offset + records[0].length, None
+            offset = error.end or _next_start(source, offset + 1)
     if damage:
-        yield Gap(damage[0], size - damage[0], damage[1])
-
-
-def _records_at(file: pa.NativeFile, offset: int) -> list[Record | Gap]:
-    if _read(file, offset, len(_GZIP_START)) != _GZIP_START:
-        return [_plain_record(file, offset)]
-    content, length = _inflate(file, offset)
-    # A member usually holds one record, but a file that was compressed as a whole is one member.
-    found = list(salvage(pa.BufferReader(content)))
-    if all(isinstance(entry, Gap) for entry in found):
-        raise Damaged(found[0].fault if found else "empty gzip member")
-    return [replace(entry, offset=offset, length=length) for entry in found]
-
-
-def _inflate(file: pa.NativeFile, offset: int) -> tuple[bytes, int]:
-    """A member's content and its length in the file. The library checks its CRC and size."""
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
-    end, step = offset, _FIRST_READ
-    while not inflater.eof:
-        if not (compressed := _read(file, end, step)):
-            raise Damaged("gzip member is cut off")
-        try:
-            content += inflater.decompress(compressed, _MAX_RECORD_BYTES + 1 - len(content))
-        except zlib.error as error:
-            raise Damaged(f"gzip member is corrupt: {error}") from error
-        if len(content) > _MAX_RECORD_BYTES:
-            raise Damaged("gzip member is too large")
-        end, step = end + len(compressed), min(2 * step, _READ)
-    return content, end - len(inflater.unused_data) - offset
+        yield Gap(damage[0], offset - damage[0], damage[1])
+
 
+def _member(source: Source, offset: int) -> Iterator[Record | Gap]:
+    """A member usually holds one record, but a file that was compressed as a whole is one member.
 
-def _plain_record(file: pa.NativeFile, offset: int) -> Record:
-    head = _read(file, offset, _FIRST_READ)
+    The latest record is held back, so that a lone one is given only if its member's check passes.
+    """
+    content, held, sound_bytes, is_shared = InflatedBytes(source, offset), [], 0, False
+    for entry in _salvage(content):
+        if isinstance(entry, Record):
+            yield from held
+            held, sound_bytes = [], entry.offset + entry.length
+            is_shared = entry.offset > 0 or content.read(sound_bytes, 5) == b"WARC/"
+        held.append(replace(entry, offset=offset, length=0))
+    if not sound_bytes or (content.fault and not is_shared):
+        raise Damaged(content.fault or (held[0].fault if held else "empty gzip member"))
+    if content.fault:
+        yield replace(held[0], length=InflatedBytes(source, offset).bytes_needed_for(sound_bytes))
+        raise Damaged(content.fault)
+    yield from held[:-1]
+    yield replace(held[-1], length=content.consumed)
+
+
+def _plain_record(source: Source, offset: int) -> Record:
+    head = source.read(offset, _FIRST_READ)
     if not _VERSION_LINE.match(head):
         raise Damaged("no version line")
     if _BLANK_LINE not in head:
-        head = _read(file, offset, _MAX_HEADER_BYTES)
+        head = source.read(offset, _MAX_HEADER_BYTES)
     header, is_closed, _ = head.partition(_BLANK_LINE)
     if not is_closed:
         raise Damaged("header does not end")
     fields = _fields(header)
     size, block_start = int(fields["content-length"]), offset + len(header) + len(_BLANK_LINE)
-    if size > _MAX_RECORD_BYTES or _read(file, block_start + size, 4) != _BLANK_LINE:
+    end, after = block_start + size + len(_BLANK_LINE), source.read(block_start + size, 16)
+    if not after.startswith(_BLANK_LINE):
         raise Damaged("block does not have the stated length")
-    block = _read(file, block_start, size)
+    # Where the length is borne out, a search inside the block would find only embedded records.
+    known_end = end if after == _BLANK_LINE or _ANY_START.match(after, len(_BLANK_LINE)) else None
+    if size > _MAX_RECORD_BYTES:
+        raise Damaged("record is too large for one value", known_end)
+    block = source.read(block_start, size)
     if not _has_digest(block, fields.get("warc-block-digest", "")):
-        raise Damaged("block does not have the stated digest")
-    return Record(offset, block_start + size + len(_BLANK_LINE) - offset, fields, block)
+        raise Damaged("block does not have the stated digest", known_end)
+    return Record(offset, end - offset, fields, block)
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -148,15 +166,14 @@ def _has_digest(block: bytes, stated: str) -> bool:
     return value.rstrip("=") in (digest.hex(), in_base_32.rstrip("="))
 
 
-def _next_start(file: pa.NativeFile, offset: int) -> int:
+def _next_start(source: Source, offset: int) -> int:
+    """The offset of the next gzip signature or version line, or else that of the end."""
     overlap = len(b"WARC/1.1\r\n") - 1
-    while window := _read(file, offset, _READ + overlap):
+    while True:
+        source.release(offset)
+        window = source.read(offset, _READ + overlap)
         if found := _ANY_START.search(window):
             return offset + found.start()
+        if len(window) <= _READ:
+            return offset + len(window)
         offset += _READ
-    return file.size()
-
-
-def _read(file: pa.NativeFile, offset: int, length: int) -> bytes:
-    length = min(length, file.size() - offset)
-    return file.read_at(length, offset) if length > 0 else b""

@@ -3,6 +3,8 @@
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -30,9 +32,9 @@ def expected_index(rows):
         yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind
 
 
-def members(is_gzipped):
+def members(is_gzipped, blocks=BLOCKS):
     fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-01-01"}
-    found = [gzip_member(fields, block, 6) for block in BLOCKS]
+    found = [gzip_member(fields, block, 6) for block in blocks]
     return found if is_gzipped else list(map(gzip.decompress, found))
 
 
@@ -113,3 +115,38 @@ def test_the_query_on_generated_pages(spark, small_data):
     assert bag(
         queries.archived_pages(spark, small_data).select(*INDEX)
     ) == bag(expected_index(rows))
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_file_that_was_compressed_as_a_whole_yields_every_complete_record(level):
+    blocks = [prose(n, 30).encode() for n in range(1_000)]
+    records = members(False, blocks)
+    whole = gzip.compress(b"".join(records), level)
+    for kept in len(whole) - 3, len(whole) - 10, len(whole) // 2, 700:
+        inflated = zlib.decompressobj(31).decompress(whole[:kept])
+        complete = blocks[: len(inflated) // len(records[0])]
+        found, (gap,) = read(whole[:kept])
+        assert complete and found == complete and gap.fault == "gzip member is cut off"
+        assert read(whole[:kept] + b"".join(members(True)))[0] == complete + BLOCKS
+
+
+def test_a_member_of_over_a_gibibyte_is_read_in_bounded_memory():
+    (record,) = members(False, [bytes(2**20)])
+    record = record.replace(b"WARC-Block-Digest", b"Unchecked")
+    overlong = record.replace(b"Content-Length: 1048576", b"Content-Length: 99999999")
+    packer = zlib.compressobj(1, wbits=31)
+    whole = b"".join([*map(packer.compress, [overlong, *[record] * 1_030]), packer.flush()])
+    tracemalloc.start()
+    kinds = [type(entry) for entry in salvage(pa.BufferReader(whole))]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [Gap, *[Record] * 1_030] and peak_bytes < 2**25
+
+
+def test_a_record_inside_a_refused_one_is_not_taken_for_real(monkeypatch):
+    inner, last = members(False)[:2]
+    (outer,) = members(False, [b"an archive: " + inner * 9])
+    found, (gap,) = read(outer.replace(b"an archive", b"an archiv3") + last)
+    assert found == BLOCKS[1:2] and (gap.length, "digest" in gap.fault) == (len(outer), True)
+    monkeypatch.setattr(warc_records, "_MAX_RECORD_BYTES", 1_000)
+    assert read(outer + last) == (found, [Gap(0, len(outer), "record is too large for one value")])
