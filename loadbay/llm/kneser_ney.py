@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from unicodedata import category
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +30,9 @@ class SortedHashes:
     values: np.ndarray
 
     @classmethod
-    def of(cls, values: dict[str, float]) -> "SortedHashes":
-        hashes = np.array([_hash_of(text) for text in values], np.uint64)
-        order = np.argsort(hashes)
-        return cls(hashes[order], np.array(list(values.values()), np.float32)[order])
+    def of(cls, hashes: pd.Series, values: pd.Series) -> "SortedHashes":
+        distinct, firsts = np.unique(hashes.to_numpy().view(np.uint64), return_index=True)
+        return cls(distinct, values.to_numpy()[firsts])
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -55,25 +55,30 @@ class CharacterModel:
         return -np.log2(probability)
 
 
-def estimate(samples: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model per ``lang`` of the ``text`` column, from its ``max_grams`` most frequent n-grams.
+def estimate(samples: DataFrame, order: int) -> dict[str, CharacterModel]:
+    """A model per ``lang`` of the ``text`` column, from all its n-grams.
 
-    A language's model has at most ``order * max_grams`` entries; nothing else is collected.
+    A model has at most ``order`` entries per character of its texts; nothing else is collected.
     """
+
+    @F.arrow_udf("long")
+    def hashed(grams: pa.Array) -> pa.Array:
+        padded = np.array(pc.utf8_lpad(grams, order, "\0").to_pylist(), f"U{order}")
+        return pa.array(_hashes(padded.view(np.uint32).reshape(-1, order)).view(np.int64))
+
     counted = (
         samples.select("lang", "text")
         .mapInArrow(partial(_count_grams, order), "lang string, gram string, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    longest = materialize(counted.withColumn("rank", rank).where(F.col("rank") <= max_grams))
+    longest = materialize(counted)
 
     # A shorter n-gram counts the distinct characters that it follows, not its occurrences.
     suffixes = F.array(*(F.substring("gram", start, order) for start in range(1, order)))
     extended = longest.select("lang", F.explode(suffixes).alias("gram")).distinct()
     shorter = extended.groupBy("lang", F.substring("gram", 2, order).alias("gram")).count()
-    grams = longest.drop("rank").unionByName(shorter).withColumn("n", F.length("gram"))
+    grams = longest.unionByName(shorter).withColumn("n", F.length("gram"))
 
     of_order = Window.partitionBy("lang", "n")
     once, twice = (F.count_if(F.col("count") == times).over(of_order) + 1 for times in (1, 2))
@@ -84,15 +89,15 @@ def estimate(samples: DataFrame, order: int, max_grams: int) -> dict[str, Charac
     total = F.sum("count").over(of_context)
     entries = grams.select(
         "lang",
-        "gram",
-        "context",
-        ((F.col("count") - F.col("discount")) / total).alias("discounted"),
-        (F.col("discount") * F.count("*").over(of_context) / total).alias("backoff"),
+        hashed("gram").alias("gram"),
+        hashed("context").alias("context"),
+        ((F.col("count") - F.col("discount")) / total).cast("float").alias("discounted"),
+        (F.col("discount") * F.count("*").over(of_context) / total).cast("float").alias("backoff"),
     )
     return {
         lang: CharacterModel(
-            SortedHashes.of(dict(zip(rows["gram"], rows["discounted"]))),
-            SortedHashes.of(dict(zip(rows["context"], rows["backoff"]))),
+            SortedHashes.of(rows["gram"], rows["discounted"]),
+            SortedHashes.of(rows["context"], rows["backoff"]),
         )
         for lang, rows in entries.toArrow().to_pandas().groupby("lang")
     }
@@ -173,7 +178,3 @@ def _hashes(windows: np.ndarray) -> np.ndarray:
         hashes += points
         hashes *= _MULTIPLIER
     return hashes
-
-
-def _hash_of(text: str) -> int:
-    return reduce(lambda value, char: (value + ord(char)) * int(_MULTIPLIER) % 2**64, text, 0)

@@ -1,12 +1,14 @@
 """Language identification: the character model that is least surprised by a text names it."""
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.concurrency import side_by_side
 from loadbay.llm.documents import with_fields
 from loadbay.llm.kneser_ney import CharacterModel, cross_entropies, estimate
 from loadbay.operators.joins import join_lookup
@@ -19,19 +21,21 @@ _RESULT = (
     "lang_pred string, score double, cross_entropy double, entropy_excess double, accepted boolean"
 )
 _LEVELS_PER_HALVING = 16
-_CALIBRATION_FOLDS, _LEAST_TO_CALIBRATE = 5, 50
+# A language's sample is cut into about this many pieces at least, of about this length at most.
+_LEAST_PIECES, _LONGEST_PIECE = 50, 2_000
+_FOLDS, _LONGEST_WORD, _STANDARD_ERRORS = 5, 20, 4
 # Beyond about this many characters, the entropy of a text varies with its subject, not by chance.
 _SETTLED_LENGTH = 300
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model per language and, where there was enough text, its usual entropy and the limit."""
+    """A model per language with the usual entropy of its texts, and the limit for rejection."""
 
     order: int
     models: dict[str, CharacterModel]
-    usual_entropy: dict[str, float] = field(default_factory=dict)
-    max_excess: dict[str, float] = field(default_factory=dict)
+    usual_entropy: dict[str, float]
+    max_excess: dict[str, float]
 
 
 def train_language_models(
@@ -39,27 +43,27 @@ def train_language_models(
     *,
     order: int = 4,
     sample_chars: int = 4_000_000,
-    max_grams: int = 100_000,
     max_languages: int = 256,
     false_rejections: float = 0.01,
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang``. Rows with a null language or no letter are passed over.
 
     Each language learns from a sample of whole texts, drawn by their hash until it has about
-    ``sample_chars`` characters; a repeated text counts once. A fifth of the sample is kept back to
-    set the limit at which ``false_rejections`` of the language's own texts are rejected. The models
-    travel with each task and hold at most ``order * max_grams * max_languages`` entries.
+    ``sample_chars`` characters; a repeated text counts once. Every n-gram of the sample is used, so
+    the models, which travel with the tasks, hold at most ``order`` entries per sampled character.
+
+    For rejection, the sample is cut into pieces, however few or long its texts are. A model made
+    without a fifth of them sets the limit that ``false_rejections`` of that fifth exceed. A margin
+    is added that shrinks as the sample grows.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
     sample = _sample(labelled, sample_chars)
-    sizes = dict(sample.groupBy("lang").count().limit(max_languages + 1).collect())
-    if len(sizes) > max_languages:
+    if sample.select("lang").distinct().count() > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
-    large = [lang for lang, size in sizes.items() if size >= _LEAST_TO_CALIBRATE]
-    is_kept_back = F.col("lang").isin(large) & (F.pmod(F.hash("text"), _CALIBRATION_FOLDS) == 0)
-    models = LanguageModels(order, estimate(sample.where(~is_kept_back), order, max_grams))
-    return _calibrated(models, sample.where(is_kept_back), false_rejections)
+    steps = partial(estimate, sample, order), partial(_calibrate, sample, order, false_rejections)
+    models, limits = side_by_side(sample.sparkSession, *steps)
+    return LanguageModels(order, models, *limits)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -71,7 +75,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     ``accepted``, false if that is above the calibrated limit, as for a language never learned.
 
     A null text, one without a letter, and any text if nothing was learned, is ``und`` with score 0,
-    and not accepted.
+    and not accepted. Rows are independent, so repeated ones agree and an empty table gives an empty
+    result. Input columns named like an output are replaced.
     """
     return with_fields(docs, _prediction(models))
 
@@ -94,20 +99,54 @@ def _sample(labelled: DataFrame, sample_chars: int) -> DataFrame:
     return materialize(drawn.select("lang", "text").distinct())
 
 
-def _calibrated(models: LanguageModels, kept_back: DataFrame, rate: float) -> LanguageModels:
-    own = with_fields(kept_back, _prediction(models)).where("lang_pred = lang")
-    usual = own.groupBy("lang").agg(F.median("cross_entropy"))
-    models = replace(models, usual_entropy=dict(usual.collect()))
-    own = with_fields(kept_back, _prediction(models)).where("lang_pred = lang")
-    limits = own.groupBy("lang").agg(F.percentile("entropy_excess", 1 - rate))
-    return replace(models, max_excess=dict(limits.collect()))
+def _pieces(sample: DataFrame) -> DataFrame:
+    """The texts cut after words, each piece with its ``fold`` and its language's ``n_pieces``."""
+    language = Window.partitionBy("lang")
+    share = F.ceil(F.sum(F.length("text")).over(language) / _LEAST_PIECES)
+    length = F.least(share, F.lit(_LONGEST_PIECE))
+    pattern = F.format_string(rf"(?s).{{1,%d}}\S{{0,{_LONGEST_WORD}}}", length)
+    patterns = sample.withColumn("piece", pattern)
+    cut = F.explode(F.regexp_extract_all("text", F.col("piece"), 0)).alias("text")
+    pieces = patterns.select("lang", cut).where(F.col("text").rlike(_LETTER))
+    fold = (F.row_number().over(language.orderBy(F.xxhash64("text"), "text")) - 1) % _FOLDS
+    return materialize(pieces.withColumns({"fold": fold, "n_pieces": F.count("*").over(language)}))
+
+
+def _calibrate(sample: DataFrame, order: int, rate: float) -> tuple[dict, dict]:
+    """Each language's usual entropy and greatest excess. A lone piece is judged by itself."""
+    pieces = _pieces(sample)
+    models = estimate(pieces.where("fold > 0 OR n_pieces = 1"), order)
+
+    @F.arrow_udf("entropy double, evidence double, is_best boolean")
+    def judge(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        entropies, lengths = cross_entropies(list(models.values()), order, texts)
+        own = entropies[range(len(texts)), list(map(list(models).index, languages.to_pylist()))]
+        fields = own, _evidence(lengths), own <= entropies.min(axis=1)
+        return pa.StructArray.from_arrays(fields, ["entropy", "evidence", "is_best"])
+
+    # Pieces that another language explains better are probably mislabelled, unless all are such.
+    language = Window.partitionBy("lang")
+    judged = with_fields(pieces.where("fold = 0"), judge("text", "lang"))
+    trusted = judged.withColumn("any", F.max("is_best").over(language)).where("is_best = any")
+    excess = (F.col("entropy") - F.col("usual")) * F.col("evidence")
+    centred = trusted.withColumn("usual", F.median("entropy").over(language))
+    # Few pieces tell the usual entropy only roughly, and a long text would show the error in full.
+    error = F.coalesce(F.stddev("entropy"), F.lit(0)) * F.sqrt(_SETTLED_LENGTH / F.count("*"))
+    greatest = F.percentile(excess, 1 - rate) + _STANDARD_ERRORS * error
+    found = centred.groupBy("lang", "usual").agg(greatest).collect()
+    return {lang: usual for lang, usual, _ in found}, {lang: limit for lang, _, limit in found}
+
+
+def _evidence(lengths: np.ndarray) -> np.ndarray:
+    """Short texts are less sure of their language and stray further from its usual entropy."""
+    return np.sqrt(lengths * _SETTLED_LENGTH / (lengths + _SETTLED_LENGTH))
 
 
 def _prediction(models: LanguageModels) -> Column:
     names = sorted(models.models)
     ordered = [models.models[name] for name in names]
-    usual = np.array([models.usual_entropy.get(name, 0.0) for name in names])
-    limit = np.array([models.max_excess.get(name, np.inf) for name in names])
+    usual = np.array([models.usual_entropy[name] for name in names])
+    limit = np.array([models.max_excess[name] for name in names])
     if not names:
         blank = UNDETERMINED, 0.0, None, None, False
         return F.struct(*map(F.lit, blank)).cast(f"struct<{_RESULT}>")
@@ -116,8 +155,7 @@ def _prediction(models: LanguageModels) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         entropies, lengths = cross_entropies(ordered, models.order, texts)
         best, lowest, is_blank = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
-        # Short texts are less sure of their language and stray further from its usual entropy.
-        evidence = np.sqrt(lengths * _SETTLED_LENGTH / (lengths + _SETTLED_LENGTH))
+        evidence = _evidence(lengths)
         odds = np.exp2((lowest[:, None] - entropies) * evidence[:, None])
         excess = (lowest - usual[best]) * evidence
         fields = {
