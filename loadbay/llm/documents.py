@@ -9,9 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.operators.rows import shuffle_partitions
+
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["_id", "_content"]
 
+_COPIES_PER_TASK = 100_000
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -62,6 +66,16 @@ def with_fields(rows: DataFrame, values: Column) -> DataFrame:
     return packed.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
+def number_copies(counted: DataFrame, count: str) -> DataFrame:
+    """Each stored row ``count`` times, with ``copy`` from 1. Tasks share a large count."""
+    few = counted.where(F.col(count) <= _COPIES_PER_TASK).withColumn("copy", F.lit(1).cast("long"))
+    firsts = F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_TASK)))
+    many = counted.where(F.col(count) > _COPIES_PER_TASK).withColumn("copy", firsts)
+    shares = few.union(many.repartition(shuffle_partitions(counted), "copy"))
+    last = F.least(F.col("copy") + _COPIES_PER_TASK - 1, count)
+    return shares.withColumn("copy", F.explode(F.sequence("copy", last)))
+
+
 def attach(docs: DataFrame, key: list[Column], results: DataFrame) -> DataFrame:
     """Add the columns of a stored table with one row per ``KEY``; null where it has none."""
     names = [unused_name(docs, name) for name in KEY]

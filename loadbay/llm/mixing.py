@@ -8,13 +8,22 @@ reservoir"): each document draws an exponential key scaled by its quality; the s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import KEY, attach, group_key, or_empty, row_key, word_count
+from loadbay.llm.documents import (
+    KEY,
+    attach,
+    group_key,
+    number_copies,
+    or_empty,
+    row_key,
+    word_count,
+)
 from loadbay.operators.joins import join_counted
 from loadbay.operators.rows import shuffle_partitions
-from loadbay.operators.sequences import SLICE, sliced_window
+from loadbay.operators.sequences import SLICE, number_rows, sliced_window
 from loadbay.scratch import materialize, materialize_and_measure
 
 _LEAST_QUALITY, _BEST_QUALITY = 1e-12, 1e12
+_DECISION = ["size", "source_size", "target", "repeats"]
 
 
 def mix_sources(
@@ -40,7 +49,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gets nothing, and so does a
     document whose size is null or 0. Null or non-positive qualities go last. Tied keys are ordered
-    by hash. Exactly repeated rows all count towards the sizes and are taken or left together.
+    by hash. Each copy of a repeated row draws a key of its own. Input columns named like an output
+    are replaced, and an empty table gives an empty result.
     """
     key = row_key(source, "text")
     size = word_count("text") if size is None else size
@@ -51,22 +61,28 @@ def mix_sources(
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_BEST_QUALITY)).alias("quality"),
     )
-    sized = materialize(
+    sized, found = materialize_and_measure(
         measured.groupBy(*KEY, "source").agg(
             F.max("size").alias("size"),
             F.max("quality").alias("quality"),
             F.count("*").alias("rows"),
-        )
-    ).withColumn("tokens", F.col("size") * F.col("rows"))
+        ),
+        repeated="count_if(rows > 1)",
+    )
+    sized = sized.withColumn("tokens", F.col("size") * F.col("rows"))
     targets = source_targets(sized, weights, budget, max_epochs)
-    queued = join_counted(_queue(sized, seed), targets, ["source"], "documents")
+    copies = number_copies(sized, "rows")
+    queued = join_counted(_queue(copies, seed), targets, ["source"], "documents")
 
     epochs = F.floor(F.try_divide("target", "source_size"))
     remainder = F.col("target") - epochs * F.col("source_size")
-    is_drawn = F.col("reach") - F.col("tokens") / 2 < remainder
+    is_drawn = F.col("reach") - F.col("size") / 2 < remainder
     repeats = F.when(F.col("size") > 0, epochs + is_drawn.cast("long")).otherwise(0)
-    decided = queued.select(*KEY, "size", "source_size", "target", repeats.alias("repeats"))
-    mixed = attach(docs, key, materialize(decided))
+    decided = materialize(queued.withColumn("repeats", repeats).select(*KEY, "copy", *_DECISION))
+    if found["repeated"]:
+        mixed = _attach_to_copies(docs, key, decided, sized.where("rows > 1"))
+    else:
+        mixed = attach(docs, key, decided.drop("copy"))
     return mixed.withColumn("taken", F.col("size") * F.col("repeats"))
 
 
@@ -87,7 +103,7 @@ def source_targets(
 ) -> DataFrame:
     """A row (``source``, ``source_size``, ``documents``, ``target``) per source."""
     totals = sized.groupBy("source").agg(
-        F.sum("tokens").alias("source_size"), F.count("*").alias("documents")
+        F.sum("tokens").alias("source_size"), F.sum("rows").alias("documents")
     )
     by_source = weights.groupBy(group_key("source").alias("source"))
     given = by_source.agg(F.max("weight").alias("weight"))
@@ -121,7 +137,23 @@ def _queue(sized: DataFrame, seed: int) -> DataFrame:
     The logarithm of an exponential key has a density of at most 1/e, whatever its scale. So equal
     steps of it cut even the largest source into slices smaller than one partition's share.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 12) + 0.5) / 2.0**52
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY, "copy"), 12) + 0.5) / 2.0**52
     drawn = sized.withColumn("draw", -F.log(uniform) / F.col("quality"))
     sliced = drawn.withColumn(SLICE, F.floor(F.log("draw") * shuffle_partitions(sized)))
-    return sliced_window(sliced, ["source"], ["draw", *KEY], running_sum={"reach": "tokens"})
+    return sliced_window(sliced, ["source"], ["draw", *KEY, "copy"], running_sum={"reach": "size"})
+
+
+def _attach_to_copies(
+    docs: DataFrame, key: list[Column], decided: DataFrame, repeated: DataFrame
+) -> DataFrame:
+    """``attach`` for decisions per ``copy``. Only repeated rows are numbered, in even slices."""
+    counts = materialize(repeated.select(*KEY, "rows"))
+    rows = docs.select(*key, F.struct("*").alias("row"))
+    single, copies = (join_counted(rows, counts, KEY, "rows", how) for how in ("anti", "semi"))
+    # Copies may differ in columns that no decision depends on.
+    order = {"tie": F.xxhash64(F.col("row").cast("string")), "origin": F.spark_partition_id()}
+    numbered = number_rows(copies.withColumns(order), KEY, list(order), "copy")
+    row = F.col("row").dropFields(*_DECISION)
+    joined = numbered.join(decided, [*KEY, "copy"]).withColumn("row", row)
+    firsts = decided.where("copy = 1").drop("copy")
+    return attach(single.select("row.*"), key, firsts).union(joined.select("row.*", *_DECISION))
