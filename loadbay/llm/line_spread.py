@@ -5,26 +5,40 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.lines import hashed_lines, remove_lines
-from loadbay.operators.joins import join_counted
+from loadbay.llm.lines import hashed_lines, remove_lines, without_later_copies
+from loadbay.operators.joins import join_counted, join_lookup
 from loadbay.scratch import materialize
 
 _STANDARD_ERRORS = 6
 
 
 def remove_cross_site_lines(
-    docs: DataFrame, *, site: str = "source", min_sites: int = 5, precision: int = 12
+    docs: DataFrame,
+    *,
+    site: str = "source",
+    min_sites: int = 5,
+    precision: int = 12,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Cut out of ``text`` every line that occurs on at least ``min_sites`` distinct sites.
 
     Returns each input row, with ``n_removed_lines`` and ``n_removed_words``. Lines are compared as
     ``hashed_lines`` says, and all occurrences go. Blank lines stay, a null text stays null, and a
     text that loses all its lines becomes empty. Null sites count as one site; ids may be null or
-    repeated. A line that one site repeats, however often, is not touched.
+    repeated. A line that one site repeats, however often, is not touched. Input columns named like
+    an output are replaced, and an empty table gives an empty result.
+
+    With ``copies_count_once``, an article that many sites have copied counts for one of them, as
+    ``without_later_copies`` decides. It then stays, for deduplication to keep one copy.
     """
     lines = hashed_lines(docs, site)
     widespread = widespread_lines(lines, min_sites, precision)
-    return remove_lines(docs, site, join_counted(lines, widespread, ["line"], "occurrences"))
+    unwanted = join_counted(lines, widespread, ["line"], "occurrences")
+    if copies_count_once:
+        unwanted = materialize(unwanted)
+        recounted = widespread_lines(without_later_copies(lines, unwanted), min_sites, precision)
+        unwanted = join_lookup(unwanted, recounted, ["line"], "semi")
+    return remove_lines(docs, site, unwanted)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.documents import KEY, attach, group_key, let, row_key, unused_name
+from loadbay.operators.joins import join_counted
 from loadbay.scratch import materialize
 
 _UNTIDY_SPACE = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
@@ -31,6 +32,21 @@ def _describe(line: Column, position: Column) -> Column:
     )
 
 
+def without_later_copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows of ``hashed_lines`` with just one document left of each group of copies.
+
+    ``shared`` are those of the rows whose line is frequent. A document with most of its words in
+    them is taken for a copy, exact or near, of the others that have the same longest such line.
+    """
+    totals = lines.groupBy(*KEY).agg(F.sum("n_words").alias("words"), F.count("*").alias("rows"))
+    longest = F.max_by("line", F.struct("n_words", "line")).alias("longest")
+    parts = shared.groupBy(*KEY).agg(F.sum("n_words").alias("shared_words"), longest)
+    copies = materialize(parts.join(totals, KEY).where("2 * shared_words > words"))
+    firsts = copies.groupBy("longest").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
+    later = materialize(copies.join(firsts, KEY, "anti").select(*KEY, "rows"))
+    return join_counted(lines, later, KEY, "rows", "anti")
+
+
 def remove_lines(docs: DataFrame, site: str, unwanted: DataFrame) -> DataFrame:
     """Cut the given rows of ``hashed_lines`` out of ``text``, leaving the other lines as they are.
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.documents import KEY, WORD, let, or_empty, with_fields, words
-from loadbay.llm.lines import hashed_lines, remove_lines
-from loadbay.operators.joins import join_counted
+from loadbay.llm.lines import hashed_lines, remove_lines, without_later_copies
+from loadbay.operators.joins import join_counted, join_lookup
 from loadbay.scratch import materialize
 
 _SYMBOL = "[#*$%&|<>]"
@@ -33,7 +33,11 @@ class QualityRules:
 
 
 def apply_quality_rules(
-    docs: DataFrame, rules: QualityRules = QualityRules(), *, host: str = "source"
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    *,
+    host: str = "source",
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Cut each host's boilerplate lines out of ``text`` and say which documents are worth keeping.
 
@@ -44,10 +48,16 @@ def apply_quality_rules(
     Null and empty texts have no words and fail. Null hosts count as one host. A document counts
     once for a line however often it holds the line. Documents are told apart by their texts, not
     their ids, which may be equal or null. So exact copies are one document and do not turn each
-    other into boilerplate: they stay, for deduplication to keep one of them.
+    other into boilerplate: they stay, for deduplication to keep one of them. With
+    ``copies_count_once``, so do the near copies that ``without_later_copies`` recognizes. Input
+    columns named like an output are replaced, and an empty table gives an empty result.
     """
     lines = hashed_lines(docs, host)
     boilerplate = join_counted(lines, frequent_lines(lines, rules), ["site", "line"], "places")
+    if copies_count_once:
+        boilerplate = materialize(boilerplate)
+        recounted = frequent_lines(without_later_copies(lines, boilerplate), rules)
+        boilerplate = join_lookup(boilerplate, recounted, ["site", "line"], "semi")
     cleaned = remove_lines(with_fields(docs, text_measures("text")), host, boilerplate)
 
     n_words, removed = F.col("n_words"), F.col("n_removed_words")

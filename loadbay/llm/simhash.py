@@ -47,7 +47,8 @@ def find_near_duplicates(
     Returns each input row, with ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
     ``doc_id`` of its group. No link is missed. Null and empty texts have the fingerprint 0 and link
     like any other. Null ids are passed over, so a group with no id at all has a null
-    ``component_id``. Repeated rows get the same result.
+    ``component_id``. Repeated rows get the same result. Input columns named like an output are
+    replaced, and an empty table gives an empty result.
     """
     members = _members(docs, shingle_words, max_distance, block_size)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
@@ -60,6 +61,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``find_near_duplicates``: that with the smallest id.
 
     A hash of the text decides between equal or null ids, and of a repeated row one copy stays.
+    All columns pass through, and an empty table stays empty.
     """
     members = _members(docs, shingle_words, max_distance, block_size)
     stays = unused_name(docs, "_stays")
