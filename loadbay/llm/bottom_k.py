@@ -47,7 +47,10 @@ class BottomK:
         return smallest(F.array(*texts))
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
-        """Each input row, with the ``sketch`` of its ``text`` and the estimated ``n_shingles``."""
+        """Each input row, with the ``sketch`` of its ``text`` and the estimated ``n_shingles``.
+
+        Input columns of these names are replaced. Rows are independent; no rows give no rows.
+        """
         sketched = docs.withColumn("sketch", self.sketch("text"))
         return sketched.withColumn("n_shingles", self.distinct_shingles(F.col("sketch")))
 

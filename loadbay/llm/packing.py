@@ -1,16 +1,95 @@
 """Batching documents by length, so that as little as possible of each batch is padding."""
 
+import os
 from bisect import bisect_left
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.llm.documents import KEY, number_copies, row_key
+from loadbay.llm.tokens import Encoder, as_lists
+from loadbay.operators.joins import join_counted
 from loadbay.operators.rows import shuffle_partitions
 from loadbay.operators.sequences import SLICE, sliced_window
 from loadbay.scratch import materialize
 
 _SLICES_PER_PARTITION = 8
+_SEQUENCE = ["doc_id", "copy", "token_start", "n_tokens"]
+_PLACE = ["bucket", "padded_length", "batch_id", "slot"]
+
+
+def pack_documents(
+    docs: DataFrame,
+    ranks_path: str | os.PathLike | None = None,
+    *,
+    max_length: int = 4_096,
+    n_buckets: int = 16,
+    token_budget: int = 65_536,
+    seed: int = 0,
+) -> DataFrame:
+    """Encode and batch each whole ``text``: the rows of ``pack_into_buckets``, with ``token_ids``.
+
+    A text is encoded once. Its tokens are stored, and shuffled once, in two bytes each if the
+    vocabulary allows. ``padded_batches`` makes the batches themselves of the result.
+
+    A null or empty text has one row, with no tokens, bucket or batch, and an empty table none. Ids
+    may be null or shared. The copies of a repeated row are numbered and placed independently. Other
+    input columns are ignored, whatever their names.
+    """
+    _check_limits(max_length, n_buckets, token_budget)
+    encoder, key = Encoder(ranks_path), [*KEY, "token_start"]
+    id_type = encoder.id_type
+
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array) -> pa.Array:
+        def sequences(ids: np.ndarray) -> list[bytes]:
+            starts = range(0, len(ids) or 1, max_length)
+            return [ids[start : start + max_length].tobytes() for start in starts]
+
+        encoded = (encoder.encode(text.as_py() or "") for text in texts)
+        return pa.array(map(sequences, encoded), pa.list_(pa.binary()))
+
+    @F.arrow_udf("array<int>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        return as_lists([np.frombuffer(ids.as_buffer(), id_type) for ids in packed], np.int32)
+
+    numbered = F.posexplode(cut("text")).alias("at", "packed")
+    pieces = docs.select(*row_key("text"), "doc_id", numbered)
+    stored = materialize(
+        pieces.withColumn("token_start", F.col("at").cast("long") * max_length).withColumn(
+            "n_tokens", F.expr(f"length(packed) div {id_type.itemsize}")
+        )
+    )
+    values = (F.first(name).alias(name) for name in ("doc_id", "n_tokens", "packed"))
+    distinct = stored.groupBy(*key).agg(*values, F.count("*").alias("copies"))
+    sequences = number_copies(materialize(distinct.drop("packed")), "copies").drop("copies")
+    plan = materialize(_plan(sequences, max_length, n_buckets, token_budget, seed))
+    filled = join_counted(plan, distinct.select(*key, "packed", "copies"), key, "copies")
+    return filled.select(*_SEQUENCE, *_PLACE, unpack("packed").alias("token_ids"))
+
+
+def padded_batches(sequences: DataFrame, pad_id: int) -> DataFrame:
+    """A row per batch of ``pack_documents``, ready for training; it holds at most the token budget.
+
+    Returns ``batch_id``, ``padded_length``, the padded ``input_ids`` of each slot, and the slots'
+    true ``lengths`` and ``doc_ids``. Rows without tokens are in no batch.
+    """
+    slot = F.struct("slot", "doc_id", "n_tokens", "token_ids")
+    batches = sequences.where("batch_id IS NOT NULL").groupBy("batch_id", "padded_length")
+
+    def padded(ids: Column) -> Column:
+        missing = (F.col("padded_length") - F.size(ids)).cast("int")
+        return F.concat(ids, F.array_repeat(F.lit(pad_id), missing))
+
+    return batches.agg(F.sort_array(F.collect_list(slot)).alias("slots")).select(
+        "batch_id",
+        "padded_length",
+        F.transform("slots.token_ids", padded).alias("input_ids"),
+        F.col("slots.n_tokens").alias("lengths"),
+        F.col("slots.doc_id").alias("doc_ids"),
+    )
 
 
 def pack_into_buckets(
@@ -32,11 +111,21 @@ def pack_into_buckets(
     Returns a row per sequence: ``doc_id``, ``copy``, ``token_start``, ``n_tokens``, ``bucket``,
     ``padded_length``, ``batch_id`` (from 0, without gaps) and ``slot``; no other input column.
     Rows with the same id and length are numbered by ``copy`` and each packed by itself; ids may be
-    null. A document whose length is null or 0 has one row, with no bucket or batch.
+    null. A document whose length is null or 0 has one row, with no bucket or batch, and an empty
+    table has none.
     """
+    _check_limits(max_length, n_buckets, token_budget)
+    return _plan(_sequences(docs, tokens, max_length), max_length, n_buckets, token_budget, seed)
+
+
+def _check_limits(max_length: int, n_buckets: int, token_budget: int) -> None:
     if not 0 < max_length <= token_budget or n_buckets < 1:
         raise ValueError("there must be a bucket, and a batch must hold the longest sequence")
-    sequences = _sequences(docs, tokens, max_length)
+
+
+def _plan(
+    sequences: DataFrame, max_length: int, n_buckets: int, token_budget: int, seed: int
+) -> DataFrame:
     filled = sequences.where("n_tokens > 0")
     histogram = dict(filled.groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, n_buckets) or [max_length]
@@ -93,7 +182,7 @@ def _sequences(docs: DataFrame, tokens: Column, max_length: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(max_length))
     n_tokens = F.least(F.col("length") - F.col("token_start"), F.lit(max_length))
     return (
-        counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        number_copies(counted, "count")
         .withColumn("token_start", F.explode(starts))
         .select("doc_id", "copy", "token_start", n_tokens.alias("n_tokens"))
     )

@@ -7,19 +7,19 @@ and ``html``; ``embeddings`` has ``vec_id``, ``embedding`` and ``label``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.llm.bottom_k import BottomK
 from loadbay.llm.chat import ChatTemplate, format_conversations
 from loadbay.llm.documents import or_empty, words
 from loadbay.llm.hard_negatives import mine_hard_negatives
 from loadbay.llm.language import identify_languages, train_language_models
 from loadbay.llm.line_spread import remove_cross_site_lines
 from loadbay.llm.mixing import mix_sources
-from loadbay.llm.packing import pack_into_buckets
+from loadbay.llm.packing import pack_documents
 from loadbay.llm.periodic_runs import collapse_periodic_runs
 from loadbay.llm.pseudonyms import pseudonymize
 from loadbay.llm.quality import apply_quality_rules
 from loadbay.llm.sharding import assign_shards
 from loadbay.llm.simhash import find_near_duplicates
-from loadbay.llm.tokens import token_count
 from loadbay.llm.warc import index_pages, read_archives, write_archives
 from loadbay.operators.sequences import number_rows
 from loadbay.scratch import scratch_folder
@@ -71,8 +71,8 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The batch and slot of every sequence of every document."""
-    return pack_into_buckets(read_table(spark, sf_dir, "documents"), token_count("text"))
+    """The tokens, batch and slot of every sequence of every document."""
+    return pack_documents(read_table(spark, sf_dir, "documents"))
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,6 +104,28 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
+def compared_fingerprints(docs: DataFrame) -> DataFrame:
+    """Compare each ``text`` with its ``edited`` version and with the ``following`` document's text.
+
+    A null text counts as empty. Rows are independent, so ids may be null or repeated and an empty
+    table gives an empty result. Other input columns are ignored, whatever their names.
+    """
+    sketches, names = BottomK(), ("text", "edited", "following")
+    texts = docs.select("doc_id", *(or_empty(name).alias(name) for name in names))
+    own, changed, following = (F.col("sketches")[place] for place in range(len(names)))
+    return texts.withColumn("sketches", sketches.sketches(*names)).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        sketches.as_text(own).alias("fingerprint"),
+        sketches.as_text(changed).alias("edited_fingerprint"),
+        sketches.resemblance(own, changed).alias("near_edited"),
+        sketches.resemblance(own, following).alias("near_next"),
+        sketches.containment(own, changed).alias("contained_in_edited"),
+        sketches.distinct_shingles(own).alias("n_shingles"),
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read the result back, as digests to compare with the input's."""
     template, formatted = ChatTemplate(), F.col("formatted")

@@ -1,12 +1,15 @@
-"""Counting the tokens of a byte-level BPE vocabulary."""
+"""Encoding whole texts, of any length, with a byte-level BPE vocabulary."""
 
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,34 +33,91 @@ def read_vocabulary(path: str | os.PathLike | None, default_name: str) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_text(encoding="utf-8")
 
 
-def token_count(text: Column | str, ranks_path: str | os.PathLike | None = None) -> Column:
-    """The tokens of the whole text, by a ``.tiktoken`` rank file; 0 if it is null or empty.
+class Encoder:
+    """The vocabulary of a ``.tiktoken`` rank file, set up in each task that first uses it.
 
-    The count is exact, except that a run of over 16,384 characters without a word end is encoded
-    in stretches of that length, which bounds the encoder's time and stack.
+    The id after the last rank is ``end_of_text``. Each of the ``markers`` is one token after that.
     """
-    vocabulary = read_vocabulary(ranks_path, "byte_bpe_50k.tiktoken")
+
+    def __init__(self, ranks_path: str | os.PathLike | None = None, markers: Sequence[str] = ()):
+        self._vocabulary = read_vocabulary(ranks_path, "byte_bpe_50k.tiktoken")
+        self.end_of_text = max(map(int, self._vocabulary.split()[1::2])) + 1
+        self._markers = {text: token for token, text in enumerate(markers, self.end_of_text + 1)}
+        self.id_type = np.dtype("<u2" if self.end_of_text + len(markers) < 2**16 else "<u4")
+
+    def encode(self, text: str) -> np.ndarray:
+        """The exact token ids of the whole text."""
+        marked = "(" + "|".join(map(re.escape, self._markers)) + ")"
+        ids = [np.empty(0, self.id_type)]
+        for part in re.split(marked, text) if self._markers else [text]:
+            ids += [[self._markers[part]]] if part in self._markers else self._in_stretches(part)
+        return np.concatenate(ids, dtype=self.id_type, casting="unsafe")
+
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Also where each token starts and ends in the text's UTF-8 bytes."""
+        ids = self.encode(text)
+        sizes = self._token_bytes[ids]
+        ends = np.cumsum(sizes)
+        return ids, np.stack([ends - sizes, ends]).T
+
+    def _in_stretches(self, text: str) -> Iterator[np.ndarray]:
+        """The encoder's stack grows with a run of white space, so it gets bounded stretches.
+
+        They end after a word. Where there is none, the pattern's pieces are found here instead.
+        """
+        start = 0
+        while len(text) - start > _STRETCH:
+            if whole_words := _UP_TO_LAST_WORD_END.match(text, start, start + _STRETCH):
+                yield self._splitting.encode_to_numpy(whole_words[0])
+                start = whole_words.end()
+                continue
+            ids, limit = [], start + _STRETCH
+            for piece in regex.finditer(SPLIT_PATTERN, text, pos=start):
+                ids += self._merging.encode_ordinary(piece[0])
+                if (start := piece.end()) >= limit:
+                    break
+            yield np.array(ids)
+        if start < len(text):
+            yield self._splitting.encode_to_numpy(text[start:])
+
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        entries = map(str.split, self._vocabulary.splitlines())
+        return {base64.b64decode(token): int(rank) for token, rank in entries}
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        tokens = self._ranks | {text.encode(): token for text, token in self._markers.items()}
+        sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        sizes[list(tokens.values())] = list(map(len, tokens))
+        return sizes
+
+    @cached_property
+    def _splitting(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT_PATTERN)
+
+    @cached_property
+    def _merging(self) -> tiktoken.Encoding:
+        return self._encoding("(?s).+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte_bpe", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+
+def token_count(text: Column | str, ranks_path: str | os.PathLike | None = None) -> Column:
+    """The exact number of tokens of the whole text; 0 if it is null or empty."""
+    encoder = Encoder(ranks_path)
 
     @F.arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        entries = map(str.split, vocabulary.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encode = tiktoken.Encoding(
-            "counting", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
-        for texts in batches:
-            counts = (sum(map(len, map(encode, _stretches(text.as_py() or "")))) for text in texts)
-            yield pa.array(counts, pa.int64())
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array((len(encoder.encode(text.as_py() or "")) for text in texts), pa.int64())
 
     return count(text)
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """Cut after words, which no token crosses."""
-    start = 0
-    while len(text) - start > _STRETCH:
-        whole_words = _UP_TO_LAST_WORD_END.match(text, start, start + _STRETCH)
-        end = whole_words.end() if whole_words else start + _STRETCH
-        yield text[start:end]
-        start = end
-    yield text[start:]
+def as_lists(rows: Sequence[np.ndarray], value_type: type) -> pa.ListArray:
+    """One or more arrays as an Arrow column, without making a Python object of each value."""
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(rows).astype(value_type))

@@ -12,8 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loadbay.llm import queries
-from loadbay.llm.packing import optimal_boundaries, pack_into_buckets
-from loadbay.llm.tokens import SPLIT_PATTERN, read_vocabulary, token_count
+from loadbay.llm.packing import (
+    optimal_boundaries,
+    pack_documents,
+    pack_into_buckets,
+    padded_batches,
+)
+from loadbay.llm.tokens import SPLIT_PATTERN, Encoder, read_vocabulary, token_count
 from tests.helpers import bag, session_settings, table
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, with_clashes
 
@@ -21,12 +26,14 @@ SETTINGS = {"max_length": 64, "n_buckets": 4, "token_budget": 200}
 
 
 @pytest.fixture(scope="module")
-def count_tokens():
+def encoding():
     entries = map(str.split, read_vocabulary(None, "byte_bpe_50k.tiktoken").splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    encoding = tiktoken.Encoding(
-        "t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.fixture(scope="module")
+def count_tokens(encoding):
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 
@@ -97,3 +104,34 @@ def test_the_query_on_generated_documents(spark, small_data, count_tokens):
     rows = stored_rows(small_data, "documents", "doc_id", "text")
     plan = queries.length_bucket_batches(spark, small_data).collect()
     assert_sound_plan(plan, [(n, count_tokens(text)) for n, text in rows], 4_096, 16, 65_536)
+
+
+def test_long_runs_without_a_space_are_encoded_exactly(encoding):
+    words, encoder = prose(3, 9_000), Encoder()
+    for text in words.replace(" ", ","), words.replace(" ", "'s\t\t7"), words.replace(" ", ""):
+        assert encoder.encode(text).tolist() == encoding.encode_ordinary(text)
+    blank = "a" + " " * 50_000 + "b"
+    assert encoder.encode(blank).tolist() == encoding.encode_ordinary(blank)
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_sequences_carry_their_tokens_and_make_padded_batches(spark, encoding):
+    rows = [(doc_id, text and text[:3_000], source) for doc_id, text, source in odd_rows()]
+    encoded = [(doc_id, encoding.encode_ordinary(text or "")) for doc_id, text, _ in rows]
+    docs = with_clashes(documents(spark, rows), "token_ids", "packed", "copy")
+    sequences = pack_documents(docs, **SETTINGS)
+    plan = sequences.collect()
+    assert_sound_plan(plan, [(doc_id, len(ids)) for doc_id, ids in encoded], **SETTINGS)
+    assert bag((row.doc_id, row.token_start, *row.token_ids) for row in plan) == bag(
+        (doc_id, at, *ids[at : at + 64])
+        for doc_id, ids in encoded
+        for at in range(0, len(ids) or 1, 64)
+    )
+
+    batches = {batch.batch_id: batch for batch in padded_batches(sequences, pad_id=-1).collect()}
+    assert sum(len(batch.input_ids) for batch in batches.values()) == len(plan) - 3
+    for row in (row for row in plan if row.n_tokens):
+        batch, padding = batches[row.batch_id], [-1] * (row.padded_length - row.n_tokens)
+        assert batch.input_ids[row.slot] == row.token_ids + padding
+        assert (batch.lengths[row.slot], batch.doc_ids[row.slot]) == (row.n_tokens, row.doc_id)
+    assert padded_batches(pack_documents(documents(spark, [])), pad_id=0).collect() == []
