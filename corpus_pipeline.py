@@ -1,8 +1,9 @@
 """From raw documents to training batches, in five stages that each read what the last one kept.
 
 Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``documents``, with
-``n_chars`` brought up to date; other input columns are dropped. Null ids, sources and texts,
-repeated rows and empty tables are treated as each operator's docstring says.
+``n_chars`` brought up to date; other input columns are dropped, whatever their names. Each takes
+whole texts of any length, and turns an empty table into an empty one. The last returns the tokens
+of the cleaned texts with their batches, which ``loadbay.llm.packing.padded_batches`` pads.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,10 @@ from pyspark.sql import functions as F
 from loadbay.llm.documents import WORD
 from loadbay.llm.line_spread import remove_cross_site_lines
 from loadbay.llm.mixing import mix_sources, repeat_documents
-from loadbay.llm.packing import pack_into_buckets
+from loadbay.llm.packing import pack_documents
 from loadbay.llm.quality import apply_quality_rules
 from loadbay.llm.queries import cyclic_weights, read_table
 from loadbay.llm.simhash import drop_near_duplicates
-from loadbay.llm.tokens import token_count
 from loadbay.scratch import materialize
 
 
@@ -25,29 +25,49 @@ def _as_documents(docs: DataFrame) -> DataFrame:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate, and the short, repetitive or depleted documents."""
-    return _as_documents(apply_quality_rules(docs).where("kept"))
+    """Remove each source's boilerplate, and the short, repetitive or depleted documents.
+
+    Null and empty texts go. Null sources are one source, and ids may be null. Repeated rows and
+    other copies count once and all stay, so that deduplication can keep one.
+    """
+    return _as_documents(apply_quality_rules(docs, copies_count_once=True).where("kept"))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that five or more sources share, and documents that had no other words."""
+    """Remove lines that five or more sources share, and documents that had no other words.
+
+    Null and empty texts stay as they are. Null sources are one source, and ids may be null.
+    Repeated rows and other copies count for one source and all stay.
+    """
     is_emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(WORD)
-    return _as_documents(remove_cross_site_lines(docs).where(~is_emptied))
+    return _as_documents(remove_cross_site_lines(docs, copies_count_once=True).where(~is_emptied))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Null and empty texts are one group. Null ids go last, a hash of the text decides between equal
+    ones, and of a repeated row one copy stays.
+    """
     return _as_documents(drop_near_duplicates(docs, shingle_words=4, max_distance=4))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: up to three times, or not at all."""
+    """Return each document as often as the mix takes it: up to three times, or not at all.
+
+    Null and empty texts are never taken. Null is the last source, and ids may be null. Each copy of
+    a repeated row is drawn by itself.
+    """
     return _as_documents(repeat_documents(mix_sources(docs, cyclic_weights(docs))))
 
 
-def plan_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every row its length bucket, batch and slot."""
-    return pack_into_buckets(docs, token_count("text"))
+def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut every row into sequences of token ids, each with its length bucket, batch and slot.
+
+    A null or empty text has one row without tokens or a batch. Ids may be null, and each copy of a
+    repeated row is packed by itself.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -55,7 +75,7 @@ STAGES = [
     ("line_dedup", remove_shared_lines),
     ("simhash_near_dedup", keep_one_of_each_group),
     ("source_mixing", mix_to_weights),
-    ("packing", plan_batches),
+    ("packing", pack_batches),
 ]
 
 
