@@ -8,16 +8,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from loadbay.llm.documents import or_empty
-from loadbay.llm.tokens import read_vocabulary
+from loadbay.llm.documents import let, or_empty
+from loadbay.llm.tokens import Encoder, as_lists
 
-_ENCODED = "token_ids array<int>, loss_mask array<boolean>, loss_spans array<array<int>>"
+_ENCODED = (
+    "formatted string, token_ids array<int>, loss_mask array<boolean>, "
+    "loss_spans array<array<int>>, loss_bytes array<array<int>>"
+)
 _ROWS_PER_STEP = 256
 
 
@@ -50,69 +52,78 @@ class ChatTemplate:
         return [*self.markers, *self.reserved]
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._opening_bracket(r"\\*"), r"$0\\")
+        escaped = F.regexp_replace(text, self._opening_bracket(r"\\*"), r"$0\\")
+        return F.when(text.contains("<") | text.contains("["), escaped).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, "(" + self._opening_bracket(r"\\+") + r")\\", "$1")
+        unescaped = F.regexp_replace(text, "(" + self._opening_bracket(r"\\+") + r")\\", "$1")
+        return F.when(text.contains("\\"), unescaped).otherwise(text)
 
     def _opening_bracket(self, backslashes: str) -> str:
         return "|".join(rf"\{text[0]}(?={backslashes}\Q{text[1:]}\E)" for text in self.controls)
 
     def parse(self, formatted: Column) -> Column:
         """The turns (``role``, ``text``) of a formatted conversation, unescaped."""
-        start, middle, end = (rf"\Q{marker}\E" for marker in self.markers)
-        pattern = F.lit(f"(?s){start}(.*?){middle}(.*?){end}")
-        roles, texts = (F.regexp_extract_all(formatted, pattern, group) for group in (1, 2))
 
-        def turn(role: Column, text: Column) -> Column:
-            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+        def turn(piece: Column) -> Column:
+            head = F.substring_index(piece, self.text_start, 1)
+            role = F.substring_index(head, self.turn_start, -1)
+            text = let(F.substring_index(piece, self.text_start, -1), self.unescape)
+            return F.struct(self.unescape(role).alias("role"), text.alias("text"))
 
-        return F.zip_with(roles, texts, turn)
+        return F.transform(F.array_remove(F.split(formatted, rf"\Q{self.turn_end}\E"), ""), turn)
 
-    def texts_in(self, formatted: Column, spans: Column) -> Column:
-        """What the given spans of a formatted conversation say, unescaped."""
-        return F.transform(spans, lambda s: self.unescape(formatted.substr(s[0] + 1, s[1] - s[0])))
+    def texts_in(self, formatted: Column, byte_spans: Column) -> Column:
+        """What the given ranges of bytes of a formatted conversation say, unescaped.
+
+        Unlike code points, bytes are found without walking the text from its start.
+        """
+
+        def slices(content: Column) -> Column:
+            return F.transform(byte_spans, lambda s: content.substr(s[0] + 1, s[1] - s[0]))
+
+        texts = let(formatted.cast("binary"), slices).cast("array<string>")
+        return F.transform(texts, self.unescape)
 
 
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     *,
-    tokenizer_path: str | os.PathLike | None = None,
+    ranks_path: str | os.PathLike | None = None,
     learned_role: str = "assistant",
     learn_turn_end: bool = False,
     max_turns: int | None = None,
 ) -> DataFrame:
     """Turn rows (``conv_id``, ``turn``, ``role``, ``text``) into training examples.
 
-    Each conversation is rendered whole and encoded once, by a byte-level ``tokenizers`` file, so
-    its tokens are those that the model will see. Returns ``conv_id``, ``part``, ``formatted``,
-    ``token_ids``, ``loss_mask`` and ``loss_spans``, the ranges of code points that the masked
-    tokens cover. The mask is on the texts of ``learned_role`` and, if asked, their end markers.
+    Each conversation is rendered whole and encoded once, by a ``.tiktoken`` file, so its tokens
+    are those that the model will see. Returns ``conv_id``, ``part``, ``formatted``, ``token_ids``,
+    ``loss_mask``, and the ranges that the masked tokens cover: ``loss_spans`` in code points and
+    ``loss_bytes`` in bytes. The mask is on the texts of ``learned_role`` and, if asked, their end
+    markers. The work grows in step with the length of a conversation.
 
     An example is one row and must fit in a task. With ``max_turns``, longer conversations are cut
     before the shuffle into a ``part`` per that many turn numbers; otherwise ``part`` is 0.
 
     Null roles and texts are empty. Null turn numbers go last, ties are ordered by role and text,
     and repeated rows are repeated turns. A row without ``conv_id`` is a conversation by itself.
-    Other input columns are ignored.
+    Other input columns are ignored, and an empty table gives an empty result.
     """
-    vocabulary = read_vocabulary(tokenizer_path, "byte_bpe_50k.json")
-    learned = F.lit(len(template.turn_end) if learn_turn_end else 0)
+    learned = F.lit(len(template.turn_end.encode()) if learn_turn_end else 0)
 
     def render(turn: Column) -> Column:
         role, text = template.escape(turn["role"]), template.escape(turn["text"])
         head = F.concat(F.lit(template.turn_start), role, F.lit(template.text_start))
         return F.struct(
             F.concat(head, text, F.lit(template.turn_end)).alias("formatted"),
-            F.length(head).alias("text_start"),
-            F.when(turn["role"] == learned_role, F.length(text) + learned).alias("learned"),
+            F.octet_length(head).alias("text_start"),
+            F.when(turn["role"] == learned_role, F.octet_length(text) + learned).alias("learned"),
         )
 
     rendered = _conversations(turns, max_turns).withColumn("turns", F.transform("turns", render))
-    kept = StructType([*rendered.drop("turns").schema]).add("formatted", "string")
-    schema = StructType([*kept, *StructType.fromDDL(_ENCODED)])
-    encode = partial(_encode, vocabulary, template.markers, to_arrow_schema(schema))
+    schema = StructType([*rendered.drop("turns").schema, *StructType.fromDDL(_ENCODED)])
+    encode = partial(_encode, Encoder(ranks_path, template.markers), schema.names)
     return rendered.mapInArrow(encode, schema)
 
 
@@ -129,43 +140,45 @@ def _conversations(turns: DataFrame, max_turns: int | None) -> DataFrame:
 
 
 def _encode(
-    vocabulary: str, markers: list[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    encoder: Encoder, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.add_special_tokens(markers)
-    # Post-processing would trim the spaces that tokens begin with out of their offsets.
-    tokenizer.post_processor = None
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_STEP):
-            rows = batch.slice(start, _ROWS_PER_STEP).to_pylist()
-            examples = [row | _example(tokenizer, row["turns"]) for row in rows]
-            yield pa.RecordBatch.from_pylist(examples, schema)
-
-
-def _example(tokenizer: Tokenizer, turns: list[dict]) -> dict:
-    formatted = "".join(turn["formatted"] for turn in turns)
-    encoding = tokenizer.encode(formatted, add_special_tokens=False)
-    offsets = np.array(encoding.offsets, np.int32).reshape(-1, 2)
+            rows = batch.slice(start, _ROWS_PER_STEP)
+            formatted, spans = _joined(rows["turns"])
+            ids, masks, *covered = zip(*map(partial(_example, encoder), formatted, spans))
+            encoded = as_lists(ids, np.int32), as_lists(masks, bool), *map(_as_ranges, covered)
+            yield pa.record_batch([rows["conv_id"], rows["part"], formatted, *encoded], names=names)
+
+
+def _joined(conversations: pa.ListArray) -> tuple[pa.Array, list[np.ndarray]]:
+    """The whole text of each conversation, and the ranges of its bytes that are to be learned."""
+    turns, counts = conversations.flatten(), conversations.value_lengths().to_numpy()
+    firsts = np.cumsum([0, *counts], dtype=np.int32)
+    texts, learned = turns.field("formatted"), turns.field("learned").fill_null(0).to_numpy()
+    sizes = pc.binary_length(texts).to_numpy()
+    before = np.cumsum(sizes) - sizes
+    starts = before - np.repeat(before[firsts[:-1]], counts) + turns.field("text_start").to_numpy()
+    spans = np.split(np.column_stack([starts, starts + learned]), firsts[1:-1])
+    whole = pc.binary_join(pa.ListArray.from_arrays(firsts, texts), pa.scalar("", texts.type))
+    return whole, [own[own[:, 0] < own[:, 1]] for own in spans]
+
+
+def _example(encoder: Encoder, text: pa.StringScalar, spans: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Token ids, their mask, and what the masked ones cover in code points and in bytes."""
+    ids, offsets = encoder.encode_with_offsets(text.as_py())
+    mask, covered = np.zeros(len(ids), bool), np.empty_like(spans)
+    for number, (first, last) in enumerate(overlapping_tokens(offsets, spans)):
+        mask[first:last] = True
+        covered[number] = offsets[first, 0], offsets[last - 1, 1]
+    continuations = np.flatnonzero(np.frombuffer(text.as_buffer(), np.uint8) >> 6 == 0b10)
+    return ids, mask, covered - np.searchsorted(continuations, covered), covered
 
-    spans, turn_start = [], 0
-    for turn in turns:
-        if turn["learned"]:
-            start = turn_start + turn["text_start"]
-            spans.append((start, start + turn["learned"]))
-        turn_start += len(turn["formatted"])
 
-    mask, covered = np.zeros(len(offsets), bool), []
-    for first, last in overlapping_tokens(offsets, np.array(spans, np.int32).reshape(-1, 2)):
-        mask[first:last] = True
-        covered.append([offsets[first, 0], offsets[last - 1, 1]])
-    return {
-        "formatted": formatted,
-        "token_ids": encoding.ids,
-        "loss_mask": mask,
-        "loss_spans": covered,
-    }
+def _as_ranges(spans: tuple[np.ndarray, ...]) -> pa.ListArray:
+    bounds = as_lists([own.ravel() for own in spans], np.int32)
+    pairs = pa.ListArray.from_arrays(range(0, len(bounds.values) + 1, 2), bounds.values)
+    return pa.ListArray.from_arrays(bounds.offsets.to_numpy() // 2, pairs)
 
 
 def overlapping_tokens(offsets: np.ndarray, spans: np.ndarray) -> list[tuple[int, int]]:

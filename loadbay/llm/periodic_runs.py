@@ -104,7 +104,7 @@ def _maximal_pairs(
     """(first start, distance, common words) of the pairs that span ``min_repeats`` distances.
 
     Suffixes from different children of an interval differ right after its prefix, and those of
-    different classes right before it. The smaller side is searched for in the larger, then joins it.
+    different classes right before it. The smaller side is looked up in the larger, then joins it.
     """
     open_intervals: list[tuple[int, int, ClassLists]] = []
     for start, next_lcp in zip(starts.tolist(), lcps.tolist()):

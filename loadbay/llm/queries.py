@@ -132,7 +132,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     read_back = format_conversations(turns, template).select(
         "conv_id",
         template.parse(formatted).alias("turns"),
-        F.concat_ws("", template.texts_in(formatted, F.col("loss_spans"))).alias("learned"),
+        F.concat_ws("", template.texts_in(formatted, F.col("loss_bytes"))).alias("learned"),
         F.length(formatted).cast("long").alias("formatted_chars"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.size(F.filter("loss_mask", lambda is_on: is_on)).cast("long").alias("n_loss_tokens"),

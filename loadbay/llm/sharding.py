@@ -2,8 +2,8 @@
 
 Keys and each shard's virtual nodes are hashed onto one ring. A row belongs to the next node
 clockwise, and goes on to the following ones while their shards are full (Mirrokni, Thorup and
-Zadimoghaddam, "Consistent hashing with bounded loads"). The rows between two nodes all take the same
-way, so the overflow is worked out on their counts, of which there are as many at any corpus size.
+Zadimoghaddam, "Consistent hashing with bounded loads"). The rows between two nodes all take the
+same way, so the overflow is worked out on their counts, whose number does not grow with the corpus.
 """
 
 import json
@@ -105,7 +105,7 @@ def _ring(spark: SparkSession, n_shards: int, virtual_nodes: int, seed: int) ->
 def _line_up(
     docs: DataFrame, key: Column | str, ring: DataFrame, n_nodes: int, seed: int
 ) -> DataFrame:
-    """Store the rows in ring order, with their ``node`` and a ``place`` that is dense per ``part``."""
+    """Store the rows in ring order, with their ``node`` and a ``place``, dense per ``part``."""
 
     def cell(position: Column | str) -> Column:
         return F.shiftright(position, _RING_BITS - n_nodes.bit_length())

@@ -50,7 +50,8 @@ def plain_triplets(
         alike = [(s, i) for s, i, label in scored if label == own_label and i != anchor]
         unlike = [(s, i) for s, i, label in scored if label != own_label]
         for top, positive in alike[:positives]:
-            inside = [(s, i) for s, i in unlike if min_percent * top <= 100 * s <= max_percent * top]
+            least, greatest = min_percent * top, max_percent * top
+            inside = [(s, i) for s, i in unlike if least <= 100 * s <= greatest]
             for rank, (score, negative) in enumerate(inside[:negatives], 1):
                 triplets.append((anchor, positive, rank, negative, top, score))
     return triplets

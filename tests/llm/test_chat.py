@@ -1,6 +1,7 @@
 """Chat formatting by round trip. The conversations are made up, and hostile on purpose."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadbay.llm.chat import ChatTemplate, format_conversations, overlapping_tokens
+from loadbay.llm.queries import chat_digests
 from loadbay.llm.tokens import read_vocabulary
 from tests.helpers import bag, table
 from tests.llm.corpus import prose, with_clashes
@@ -30,7 +32,7 @@ def read_back(spark, rows, **options):
     return format_conversations(turns, **options).select(
         "*",
         TEMPLATE.parse(formatted).alias("turns"),
-        TEMPLATE.texts_in(formatted, F.col("loss_spans")).alias("learned"),
+        TEMPLATE.texts_in(formatted, F.col("loss_bytes")).alias("learned"),
     )
 
 
@@ -52,6 +54,8 @@ def test_turns_and_masks_survive_any_control_string(spark, tokenizer):
         assert list(map(tuple, example.turns)) == turns
         assert example.learned == [text for role, text in turns if role == "assistant" and text]
         assert tokenizer.decode(example.token_ids, skip_special_tokens=False) == example.formatted
+        encoded = tokenizer.encode(example.formatted, add_special_tokens=False)
+        assert encoded.ids == example.token_ids
         tokens = zip(example.token_ids, example.loss_mask, strict=True)
         masked = [token for token, is_on in tokens if is_on]
         covered = "".join(example.formatted[start:end] for start, end in example.loss_spans)
@@ -87,3 +91,11 @@ def test_binary_search_finds_the_tokens_that_a_scan_finds():
 def test_a_template_that_texts_could_complete_is_refused():
     with pytest.raises(ValueError, match="brackets"):
         ChatTemplate(turn_end="\n\n")
+
+
+def test_a_conversation_of_very_many_turns_is_read_back(spark):
+    texts = [f"é {prose(turn, 30)}" for turn in range(30_000)]
+    turns = table(spark, TURNS, [(1, turn, "assistant", text) for turn, text in enumerate(texts)])
+    (digests,) = chat_digests(turns).collect()
+    assert digests.n_turns == len(texts)
+    assert digests.loss_sha256 == sha256("".join(texts).encode()).hexdigest()

@@ -35,7 +35,7 @@ def test_ties_zero_scores_and_a_dominant_vector_over_many_blocks(spark, rule):
     rng.shuffle(vectors)
     rows = [(n - 150, vector, rng.randrange(4)) for n, vector in enumerate(vectors)]
     expected = plain_triplets(rows, 5, **asdict(rule))
-    assert any(score == 0 and negative < positive for _, positive, _, negative, score, _ in expected)
+    assert any(top == 0 and negative < positive for _, positive, _, negative, top, _ in expected)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert bag(mined(spark, rows, 5, rule)) == bag(expected)
 

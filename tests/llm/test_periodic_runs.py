@@ -34,7 +34,8 @@ def repetitive_texts(count: int) -> list[str]:
 
 
 def found_in(spark, texts, **limits):
-    found = collapse_periodic_runs(documents(spark, [(*e, "a") for e in enumerate(texts)]), **limits)
+    docs = documents(spark, [(number, text, "a") for number, text in enumerate(texts)])
+    found = collapse_periodic_runs(docs, **limits)
     return [(list(map(tuple, row.runs)), row.collapsed) for row in sorted(found.collect())]
 
 
