@@ -68,7 +68,7 @@ class Encoder:
         start = 0
         while len(text) - start > _STRETCH:
             if whole_words := _UP_TO_LAST_WORD_END.match(text, start, start + _STRETCH):
-                yield self._splitting.encode_to_numpy(whole_words[0])
+                yield self._splitting.encode_to_numpy(whole_words[0], disallowed_special=())
                 start = whole_words.end()
                 continue
             ids, limit = [], start + _STRETCH
@@ -78,7 +78,7 @@ class Encoder:
                     break
             yield np.array(ids)
         if start < len(text):
-            yield self._splitting.encode_to_numpy(text[start:])
+            yield self._splitting.encode_to_numpy(text[start:], disallowed_special=())
 
     @cached_property
     def _ranks(self) -> dict[bytes, int]:
@@ -101,8 +101,10 @@ class Encoder:
         return self._encoding("(?s).+")
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        # Without any special token, the library's search for them stops at every character.
+        special = {"<|endoftext|>": self.end_of_text}
         return tiktoken.Encoding(
-            "byte_bpe", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+            "byte_bpe", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens=special
         )
 
 

@@ -110,7 +110,7 @@ def test_long_runs_without_a_space_are_encoded_exactly(encoding):
     words, encoder = prose(3, 9_000), Encoder()
     for text in words.replace(" ", ","), words.replace(" ", "'s\t\t7"), words.replace(" ", ""):
         assert encoder.encode(text).tolist() == encoding.encode_ordinary(text)
-    blank = "a" + " " * 50_000 + "b"
+    blank = "<|endoftext|>" + " " * 50_000 + "b <|endoftext|>"
     assert encoder.encode(blank).tolist() == encoding.encode_ordinary(blank)
 
 
