@@ -1,5 +1,7 @@
 """Files that deliver the same data: exactly, largely, or in a few shared order lines."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from loadbay.sources.landing import Landing
 
 # Two files of similarity 0.7 share one of these bands with probability 0.9986.
 _BANDS, _HASHES_PER_BAND = 24, 4
-# A sample of this many texts tells a similarity with a standard error of at most 0.011.
-_SAMPLE_TEXTS, _DOUBT = 2_048, 0.05
+# A sample of n texts tells a similarity with a standard error of at most 0.5 / sqrt(n).
+_STANDARD_ERRORS = 4.5
 
 
 def identical_files(landing: Landing, feed: Feed) -> DataFrame:
@@ -61,12 +63,15 @@ def _combined(hex_digest: Column) -> Column:
     return F.concat_ws(":", *map(F.bit_xor, words))
 
 
-def overlapping_files(landing: Landing, feed: Feed, threshold: float = 0.7) -> DataFrame:
+def overlapping_files(
+    landing: Landing, feed: Feed, threshold: float = 0.7, sample_texts: int | None = 2_048
+) -> DataFrame:
     """Pairs of files whose sets of record texts have a Jaccard similarity of ``threshold`` or more.
 
     Files with equal sets are compared as one. MinHash bands propose the pairs and may miss a few.
-    Files of up to 2,048 distinct texts are then compared exactly. Larger ones are compared by
-    samples of that size, and in full only if the estimate is within 0.05 of the threshold.
+    Files of up to ``sample_texts`` distinct texts are then compared exactly. Larger ones are
+    compared by samples of that size, and in full only if the estimate is too near the threshold to
+    decide. With ``sample_texts=None``, every similarity is exact.
     """
     minimums = [f"min(xxhash64({seed}, text))" for seed in range(_BANDS * _HASHES_PER_BAND)]
     bands = [f"xxhash64({band}, {', '.join(minimums[band::_BANDS])})" for band in range(_BANDS)]
@@ -81,12 +86,17 @@ def overlapping_files(landing: Landing, feed: Feed, threshold: float = 0.7) -> D
     )
 
     proposals = materialize(_proposed_pairs(distinct, threshold))
-    estimates = materialize(_estimate_pairs(landing, feed, proposals))
-    is_sampled = F.greatest("size_a", "size_b") > _SAMPLE_TEXTS
-    in_doubt = is_sampled & (F.abs(F.col("similarity") - threshold) < _DOUBT)
-    measured = estimates.where(~in_doubt).select("content_a", "content_b", "similarity")
-    if not (doubtful := estimates.where(in_doubt)).isEmpty():
-        measured = measured.unionByName(_measure_pairs(landing, feed, doubtful))
+    if sample_texts is None:
+        measured = _measure_pairs(landing, feed, proposals)
+    else:
+        estimates = materialize(_estimate_pairs(landing, feed, proposals, sample_texts))
+        is_sampled = F.greatest("size_a", "size_b") > sample_texts
+        doubt = _STANDARD_ERRORS * 0.5 / math.sqrt(sample_texts)
+        is_close = F.isnull("similarity") | (F.abs(F.col("similarity") - threshold) < doubt)
+        in_doubt = is_sampled & is_close
+        measured = estimates.where(~in_doubt).select("content_a", "content_b", "similarity")
+        if not (doubtful := estimates.where(in_doubt)).isEmpty():
+            measured = measured.unionByName(_measure_pairs(landing, feed, doubtful))
     alike = measured.where(F.col("similarity") >= threshold)
     copies = distinct.where("files > 1").selectExpr(
         "content AS content_a", "content AS content_b", "1D AS similarity"
@@ -135,7 +145,7 @@ def _records_of(landing: Landing, files: DataFrame) -> DataFrame:
     return landing.records(landing.csv_files().join(files, "file_name", "semi"))
 
 
-def _estimate_pairs(landing: Landing, feed: Feed, pairs: DataFrame) -> DataFrame:
+def _estimate_pairs(landing: Landing, feed: Feed, pairs: DataFrame, sample_texts: int) -> DataFrame:
     """Add ``similarity``, reading each file once however many pairs it is in.
 
     A file's sample is the texts whose hashes lie in a share of all hashes that shrinks with its
@@ -143,7 +153,7 @@ def _estimate_pairs(landing: Landing, feed: Feed, pairs: DataFrame) -> DataFrame
     """
 
     def is_drawn(text: Column, size: Column) -> Column:
-        return F.shiftrightunsigned(text, 11) / 2.0**53 * size <= _SAMPLE_TEXTS
+        return F.shiftrightunsigned(text, 11) / 2.0**53 * size <= sample_texts
 
     files = materialize(_paired_files(pairs))
     records = data_records(_records_of(landing, files), feed)
@@ -155,7 +165,7 @@ def _estimate_pairs(landing: Landing, feed: Feed, pairs: DataFrame) -> DataFrame
     both = join_lookup(both, samples.toDF("file_b", "sample_b"), ["file_b"])
     larger = F.greatest("size_a", "size_b")
     a, b = (F.filter(f"sample_{side}", lambda text: is_drawn(text, larger)) for side in "ab")
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    similarity = F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b)))
     return both.select(*pairs.columns, similarity.alias("similarity"))
 
 
