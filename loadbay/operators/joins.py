@@ -1,12 +1,17 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.rows import column, shuffle_partitions
 from loadbay.scratch import materialize_and_measure
 
 _ROWS_PER_SALT = 1_000
+# Of a longer list of values, Parquet holds only the least and the greatest against its pages.
+_VALUES_PER_LIST, _MAX_LISTS = 10, 20
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -35,6 +40,19 @@ def join_counted(
     return _join_salted(rows, lookup.drop(count), on, how, counts)
 
 
+def may_be_among(keys: DataFrame, name: str) -> Column:
+    """A filter that scans can apply and that every value of a text or number column passes.
+
+    It lists the values if they are few, and else gives their range. A join must still follow.
+    """
+    key, most = column(name), _VALUES_PER_LIST * _MAX_LISTS
+    values = sorted(value for (value,) in keys.select(key).dropna().distinct().take(most + 1))
+    if len(values) > most:
+        return key.between(*keys.agg(F.min(key), F.max(key)).first())
+    lists = (values[at : at + _VALUES_PER_LIST] for at in range(0, len(values), _VALUES_PER_LIST))
+    return reduce(operator.or_, map(key.isin, lists), F.lit(False))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, which for a stored table is its size, is within the limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

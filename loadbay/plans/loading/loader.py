@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from loadbay.concurrency import side_by_side
 from loadbay.functions.keys import fits_ledger, is_csv
 from loadbay.functions.times import clock_time, utc_now
-from loadbay.operators.joins import join_lookup
+from loadbay.operators.joins import join_lookup, may_be_among
 from loadbay.operators.records import FAULTS, Feed
 from loadbay.operators.rows import quoted
 from loadbay.plans.loading.waves import Wave, plan_waves
@@ -27,6 +27,7 @@ from loadbay.sinks.database import append_to_tables
 from loadbay.sinks.ledger import (
     create_database_ledger,
     create_ledger,
+    greatest_id,
     new_entries,
     record_loads,
     unrecorded_files,
@@ -210,7 +211,7 @@ def load_files_into_database(
         parts = (wave.accepted(part, part.stored.rows) for wave in loading for part in wave.parts)
         columns = "file_name", *map(quoted, feed.columns)
         rows = reduce(DataFrame.union, (part.select(*columns) for part in parts))
-        added = new_entries(loaded_files(report), entries, clock)
+        added = new_entries(loaded_files(report), greatest_id(entries), clock)
         append_to_tables(database, {target: rows, ledger: added})
     return report
 
@@ -236,12 +237,18 @@ def _check_columns(feed: Feed, target: str, columns: list[str], same=str) -> Non
 
 
 def _check(
-    landing: Landing, ledger: DataFrame, feed: Feed, policy: LoadPolicy, keep: Store, clock: datetime
+    landing: Landing,
+    ledger: DataFrame,
+    feed: Feed,
+    policy: LoadPolicy,
+    keep: Store,
+    clock: datetime,
 ) -> tuple[list[_JudgedWave], DataFrame]:
     """Check waves until one stops the run. Returns those that load a file, and the report."""
     name, objects, judged = F.col("file_name"), landing.objects(), []
     if policy.skip_loaded:
-        objects = materialize(unrecorded_files(objects, ledger))
+        entries = ledger.where(may_be_among(objects, "file_name"))
+        objects = materialize(unrecorded_files(objects, entries))
     files = objects.where(is_csv(name))
     for wave in plan_waves(files, policy.first_wave_bytes) if policy.stop_at_failure else [Wave()]:
         parts = landing.where(wave.holds(name)).check(files.where(wave.holds(name)), feed, keep)

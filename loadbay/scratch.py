@@ -81,10 +81,10 @@ def scratch_scope() -> Iterator[None]:
             _scope.reset(token)
 
 
-def write_parquet(rows: DataFrame, folder: Location, *partition_by: str) -> None:
+def write_parquet(rows: DataFrame, folder: Location, *partition_by: str, **options) -> None:
     """Fill a new folder. Nothing reads it before the call returns, so it needs no marker file."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(folder.uri, partitionBy=list(partition_by) or None)
+    writer.options(**options).parquet(folder.uri, partitionBy=list(partition_by) or None)
 
 
 def store(rows: DataFrame, reader: SparkSession | None = None) -> Stored:

@@ -42,8 +42,14 @@ def create_database_ledger(spark: SparkSession, database: Database, ledger: str)
             )
 
 
-def new_entries(files: DataFrame, ledger: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """Ledger rows for ``files``: ids go on from the ledger's greatest, in key order.
+def greatest_id(ledger: DataFrame, at_least: int = 0) -> int:
+    """0 if there is none. Given an id that the ledger has reached, older entries are not read."""
+    recent = ledger.where(F.col("id") >= at_least) if at_least else ledger
+    return recent.agg(F.max("id")).first()[0] or (greatest_id(ledger) if at_least else 0)
+
+
+def new_entries(files: DataFrame, last_id: int, clock: datetime | None = None) -> DataFrame:
+    """Ledger rows for ``files``: ids go on from ``last_id``, in key order.
 
     All share one time, ``clock`` or now. A name that is null or too long fails the job.
     """
@@ -51,7 +57,7 @@ def new_entries(files: DataFrame, ledger: DataFrame, clock: datetime | None = No
     refusal = F.expr("raise_error(format_string('the ledger cannot hold the name %s', file_name))")
     names = files.select(F.when(fits_ledger(name), name).otherwise(refusal).alias("file_name"))
     return number_rows(names, [], ["file_name"], "id").select(
-        (F.col("id") + ledger.selectExpr("nvl(max(id), 0)").scalar()).alias("id"),
+        (F.col("id") + last_id).alias("id"),
         "file_name",
         clock_time(clock or utc_now()).alias("load_timestamp"),
     )
@@ -61,7 +67,10 @@ def record_loads(
     transaction: Transaction, ledger: str, files: DataFrame, clock: datetime | None = None
 ) -> None:
     """Add an entry for each of ``files``, to be published with the rows they brought."""
-    transaction.append(ledger, new_entries(files, transaction.read(ledger), clock))
+    mark = f"reached:{ledger}"
+    last_id = greatest_id(transaction.read(ledger), transaction.marks.get(mark, 0))
+    transaction.marks[mark] = last_id
+    transaction.append(ledger, new_entries(files, last_id, clock))
 
 
 def loads_per_file(ledger: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ _TABLE_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
 _WRITE, _FILE, _HIDDEN = "_write", "_stored_in", "_staged_"
 _VIEW_MARK = "view:"
 _COMMIT_ATTEMPTS = 5
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_024}
 
 # What this run is doing: its open transactions, and the names of its writes by table folder.
 _open_transactions: set[Transaction] = set()
@@ -131,7 +132,7 @@ class Warehouse:
         try:
             if transaction.served():
                 self.renew_views()
-        except (PySparkException, Py4JJavaError, ValueError):
+        except (PySparkException, Py4JJavaError, LookupError, ValueError):
             # Raising would tell the caller to repeat changes that have been published.
             logging.getLogger(__name__).exception("committed, but could not renew the views")
 
@@ -151,10 +152,16 @@ class Warehouse:
         """Those of this run that have not ended yet."""
         return [each for each in list(_open_transactions) if each.location == self.location]
 
-    def create(self, table: str, schema: T.StructType | str) -> None:
-        """Create an empty table unless there is one."""
+    def create(self, table: str, schema: T.StructType | str, *cluster_by: str) -> None:
+        """Create an empty table unless there is one; see ``Transaction.cluster``."""
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.commit(lambda transaction: transaction.create(table, schema))
+
+        def create(transaction: Transaction) -> None:
+            transaction.create(table, schema)
+            if cluster_by:
+                transaction.cluster(table, *cluster_by)
+
+        self.commit(create)
 
     def save(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace one table and return it as stored."""
@@ -269,6 +276,13 @@ class Transaction(Snapshot):
         """Take a table out of the warehouse. Earlier versions keep their files."""
         del self._tables[table]
 
+    def cluster(self, table: str, *key: str) -> None:
+        """Sort an unpartitioned table's new files by ``key``, in small pages.
+
+        Parquet's own page index then lets a filter on a few keys read a page or two of each file.
+        """
+        self._tables[table]["cluster_by"] = list(key)
+
     def mark_derived(self, table: str, *names: str) -> None:
         """Note that jobs fill these columns, so that loaders do not look for them in files."""
         entry = self._tables[table]
@@ -305,6 +319,8 @@ class Transaction(Snapshot):
         _own_writes[folder.parent.uri].add(folder.name)
         if partition_by:
             write_parquet(rows.hint("rebalance", partition_by), folder, partition_by)
+        elif key := self._tables[table].get("cluster_by"):
+            write_parquet(rows.sortWithinPartitions(*key), folder, **_SMALL_PAGES)
         else:
             write_parquet(rows, folder)
 
@@ -370,7 +386,7 @@ class Transaction(Snapshot):
             self.alter(table, self.schema(table).add(name, data_type))
 
     def alter(self, table: str, schema: T.StructType) -> None:
-        """Give the table more columns or wider types, in which its files can be read as they are."""
+        """Give the table more columns or wider types. Its files must be readable as they are."""
         entry = self._tables[table]
         forms = entry.setdefault("earlier_forms", [])
         writes = set(map(_write_of, entry["folders"])).difference(*(f["writes"] for f in forms))
@@ -415,7 +431,8 @@ class Transaction(Snapshot):
         if merged:
             rows = self._scan(table, [self._uri(table, folder) for folder in sorted(merged)])
             self._take_out(table, lambda folder: folder in merged)
-            self.append(table, (fold(rows) if fold else rows).hint("rebalance"))
+            rows, key = fold(rows) if fold else rows, self._tables[table].get("cluster_by")
+            self.append(table, rows.repartitionByRange(*key) if key else rows.hint("rebalance"))
 
     def _partition(self, table: str, folder: str) -> str | None:
         if self._tables[table]["partition_by"]:

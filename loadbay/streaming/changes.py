@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay.operators.joins import may_be_among
 from loadbay.operators.rows import latest_per_key
 from loadbay.plans.maintenance.merges import known_changes
 from loadbay.sales import MONEY, total_amount
@@ -26,27 +27,28 @@ def total_order_statuses(
 
     A batch moves only its own orders from their old status to their new one. The snapshot is
     stored once, on the first start, and later states are only appended, so nothing is rewritten.
-    Both are sorted by order number, and a batch reads only the range between its own numbers.
+    Both are clustered by order number, so a small batch reads only the pages of its own orders.
     """
     snapshot, changed = f"{table}_snapshot", f"{table}_changed"
     log = known_changes(changes).select("order_number", *_STATE)
     with warehouse.transaction() as transaction:
         if not transaction.exists(table):
-            valued = _valued_orders(orders, lines).sortWithinPartitions("order_number")
+            valued = _valued_orders(orders, lines)
+            for name, rows in (snapshot, valued), (changed, log):
+                transaction.create(name, rows.schema)
+                transaction.cluster(name, "order_number")
             initial = transaction.append(snapshot, valued)
             totals = initial.where("NOT is_deleted").groupBy("order_status").agg(
                 F.count("*").alias("order_count"), F.sum("amount").cast(MONEY).alias("amount")
             )
             transaction.append(table, totals)
-            transaction.create(changed, log.schema)
 
     def move(transaction: Transaction, batch: DataFrame) -> None:
         latest = materialize(_latest(batch), warehouse.spark)
-        bounds = latest.agg(F.min("order_number"), F.max("order_number")).first()
-        in_range = F.col("order_number").between(*map(F.lit, bounds))
-        known = transaction.read(changed).where(in_range).join(latest, "order_number", "semi")
+        is_near = may_be_among(latest, "order_number")
+        known = transaction.read(changed).where(is_near).join(latest, "order_number", "semi")
         earlier = _latest(known).select("order_number", F.struct(*_STATE).alias("earlier"))
-        initial = transaction.read(snapshot).where(in_range).select(
+        initial = transaction.read(snapshot).where(is_near).select(
             "order_number", "amount", F.struct(*_STATE).alias("initial")
         )
         moves = materialize(
@@ -58,7 +60,7 @@ def total_order_statuses(
         entering = _contribution(moves, F.struct(*_STATE), 1)
         totals = with_added(transaction, table, ["order_status"], leaving.union(entering))
         transaction.replace(table, totals.where("order_count > 0"))
-        transaction.append(changed, moves.sortWithinPartitions("order_number"))
+        transaction.append(changed, moves)
 
     return deliver(log, warehouse, table, move, every=every)
 

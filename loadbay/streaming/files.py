@@ -38,6 +38,7 @@ def load_arrivals(
     """
     with warehouse.transaction() as transaction:
         transaction.create(ledger, LEDGER_SCHEMA)
+        transaction.cluster(ledger, "file_name")
         create_target(transaction, target, feed)
 
     def load(transaction: Transaction, batch: DataFrame) -> None:

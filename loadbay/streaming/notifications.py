@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.keys import is_csv, is_under, sender, zone
-from loadbay.functions.times import floor_time, seconds_between
-from loadbay.operators.joins import join_lookup
+from loadbay.functions.times import clock_time, floor_time, seconds_between
+from loadbay.operators.joins import join_lookup, may_be_among
 from loadbay.operators.sequences import number_sessions, slice_by_range, sliced_window
 from loadbay.plans.housekeeping.inventory import WRITE_EVENTS
 from loadbay.scratch import materialize
@@ -90,7 +90,7 @@ def group_upload_sessions(
 ) -> StreamingQuery:
     """Keep each sender's bursts of CSV uploads. A late upload may join two of them into one.
 
-    A batch is reduced to one span per half hour and merged with its senders' stored sessions. Only
+    A batch is reduced to one span per half hour and merged with its senders' nearby sessions. Only
     those that change are written; read the table through ``standing_rows``.
     """
     key, origin = F.col("object_key"), ["zone", "sender"]
@@ -106,6 +106,8 @@ def group_upload_sessions(
         table,
         "zone string, sender string, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "uploads bigint, total_bytes bigint",
+        "sender",
+        "ended_at",
     )
 
     def combine(spans: DataFrame, part: str) -> DataFrame:
@@ -121,8 +123,15 @@ def group_upload_sessions(
         time = F.col("started_at")
         single = {"ended_at": time, "uploads": F.lit(1), "period": floor_time(time, SESSION_PAUSE)}
         spans = materialize(combine(batch.withColumns(single), "period"), warehouse.spark)
-        senders = spans.select(*origin).distinct()
-        stored = transaction.read(table).join(senders, origin, "semi")
+        earliest, latest = spans.agg(F.min(time), F.max("ended_at")).first()
+        if earliest is None:
+            return
+        nearby = transaction.read(table).where(
+            may_be_among(spans, "sender")
+            & (F.col("ended_at") >= clock_time(earliest) - F.lit(SESSION_PAUSE))
+            & (time <= clock_time(latest) + F.lit(SESSION_PAUSE))
+        )
+        stored = nearby.join(spans.select(*origin).distinct(), origin, "semi")
         numbered = number_sessions(spans.unionByName(standing_rows(stored)), origin, SESSION_PAUSE)
         revise(transaction, table, stored, combine(numbered, "session_no"))
 
@@ -153,17 +162,23 @@ def match_uploads_to_loads(
     )
     moments = uploads.unionByName(loads).where(is_csv(key) & is_under(key, prefixes))
     timeline, order = f"{table}_timeline", ["time", "is_load", "id"]
-    warehouse.create(timeline, moments.schema)
+    warehouse.create(timeline, moments.schema, "object_key")
     create_revised_table(
         warehouse,
         table,
         "event_id bigint, object_key string, ledger_id bigint, wait_seconds bigint, "
         "overdue boolean",
+        "object_key",
     )
 
     def match(transaction: Transaction, batch: DataFrame) -> None:
         keys = transaction.append(timeline, batch.distinct()).select(key).distinct()
-        touched = join_lookup(transaction.read(timeline), keys, ["object_key"], "semi").distinct()
+        is_near = may_be_among(keys, "object_key")
+
+        def rows_of_keys(name: str) -> DataFrame:
+            return join_lookup(transaction.read(name).where(is_near), keys, ["object_key"], "semi")
+
+        touched = rows_of_keys(timeline).distinct()
         ahead = sliced_window(
             slice_by_range(touched, "object_key", *order),
             ["object_key"],
@@ -179,8 +194,7 @@ def match_uploads_to_loads(
             seconds_between(F.col("time"), load["time"]).alias("wait_seconds"),
             load.isNull().alias("overdue"),
         )
-        stored = join_lookup(transaction.read(table), keys, ["object_key"], "semi")
-        revise(transaction, table, stored, matches)
+        revise(transaction, table, rows_of_keys(table), matches)
 
     return deliver(moments, warehouse, table, match, every=every, fold=net_counts)
 

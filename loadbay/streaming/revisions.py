@@ -13,8 +13,8 @@ from loadbay.sinks.warehouse import Transaction, Warehouse
 _COUNT = "_count"
 
 
-def create_revised_table(warehouse: Warehouse, table: str, columns: str) -> None:
-    warehouse.create(table, f"{columns}, {_COUNT} bigint")
+def create_revised_table(warehouse: Warehouse, table: str, columns: str, *cluster_by: str) -> None:
+    warehouse.create(table, f"{columns}, {_COUNT} bigint", *cluster_by)
 
 
 def revise(transaction: Transaction, table: str, stored: DataFrame, rows: DataFrame) -> None:
