@@ -58,7 +58,7 @@ _SETTINGS = {
     "view": "name in Spark's catalog, optionally with its database (default: the target's)",
     "keep_versions": "number of newest versions whose files are needed (default 1)",
     "keep_days": "for how long the files of a replaced version are needed (default 7)",
-    "owners": "Parquet table whose only column holds the values to erase, under their column's name",
+    "owners": "Parquet table of the values to erase, in one column named like the target's",
     "data": "folder of the sales tables",
     "output": "new folder for the result as Parquet (default: print the first rows)",
 }

@@ -43,7 +43,8 @@ def split_record(text: Column, form: str | None = None, separator: str = ",") ->
     """
     between = re.escape(separator)
     field, record = (pattern.replace(",", between) for pattern in (FIELD, RECORD))
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), text), F.lit(f"{between}({field})"))
+    led = F.concat(F.lit(separator), text)
+    with_quotes = F.regexp_extract_all(led, F.lit(f"{between}({field})"))
     fields = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, between))
     return F.when(has_form(text, form or record), fields)
 

@@ -24,7 +24,9 @@ from loadbay.storage import Location
 
 # An order is sent as one record that has its ``change_id``, and one without for each of its lines.
 # A deleted order has just the first.
-CHANGES = Feed(T.StructType([*ORDER_SCHEMA]).add("change_id", "long"), header=True, null_marker=None)
+CHANGES = Feed(
+    T.StructType([*ORDER_SCHEMA]).add("change_id", "long"), header=True, null_marker=None
+)
 
 _ORDER = ["order_number"]
 _VERSIONS = T.StructType().add("order_number", "long").add("change_id", "long")
@@ -75,7 +77,8 @@ class SalesSync:
     def _run(
         self, transaction: Transaction, log: DataFrame, lines: DataFrame, cutoff: datetime | None
     ) -> None:
-        last, time, change_id = transaction.marks[self._mark], F.col("changed_at"), F.col("change_id")
+        last = transaction.marks[self._mark]
+        time, change_id = F.col("changed_at"), F.col("change_id")
         log_end, latest = log.agg(F.max(change_id), F.max(time).cast("string")).first()
         if log_end is None:
             return

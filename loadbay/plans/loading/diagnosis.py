@@ -39,8 +39,8 @@ def load_and_explain(
     def load(transaction: Transaction) -> tuple[DataFrame, DataFrame]:
         report = loader.load_within(transaction, landing, feed, target, ledger, policy, clock)
         unloaded = report.where(F.col("status").isin(loader.FAILED, loader.NOT_ATTEMPTED))
-        faults = explain_faults(landing, landing.csv_files().join(unloaded, "file_name", "semi"), feed)
-        stamped = faults.withColumn("run_at", clock_time(clock))
+        files = landing.csv_files().join(unloaded, "file_name", "semi")
+        stamped = explain_faults(landing, files, feed).withColumn("run_at", clock_time(clock))
         return report, transaction.append(fault_table(ledger), stamped)
 
     return warehouse.commit(load)
@@ -55,15 +55,17 @@ def explain_faults(landing: Landing, files: DataFrame, feed: Feed) -> DataFrame:
     """
     name = F.col("file_name")
     files, found = materialize_and_measure(files, files="count(*)")
-    faulty = check_records(landing.records(files.where(fits_ledger(name))), feed).dropna(subset="fault")
+    checked = check_records(landing.records(files.where(fits_ledger(name))), feed)
     first = F.min(F.struct("record_no", "fault", "record_text")).alias("first")
-    firsts = faulty.groupBy(name).agg(first).select(name, "first.*")
-    too_long = files.where(~fits_ledger(name)).select(name, F.lit(loader.KEY_TOO_LONG).alias("reason"))
+    firsts = checked.dropna(subset="fault").groupBy(name).agg(first).select(name, "first.*")
+    reason = F.lit(loader.KEY_TOO_LONG).alias("reason")
+    too_long = files.where(~fits_ledger(name)).select(name, reason)
     bad = quarantine_rows(firsts, feed).unionByName(too_long, allowMissingColumns=True)
 
     order = ["file_name"]
     sliced = slice_by_range(files.select(name), *order)
-    placed = materialize(sliced_window(sliced, [], order, running_sum={"place": "1"}).join(bad, order))
+    numbered = sliced_window(sliced, [], order, running_sum={"place": "1"})
+    placed = materialize(numbered.join(bad, order))
     neighbours = sliced_window(
         placed, [], order, last_before={"previous": "place"}, first_after={"next": "place"}
     )

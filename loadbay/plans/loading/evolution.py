@@ -75,7 +75,8 @@ def load_release(
         run_no = transaction.marks[mark] = transaction.marks.get(mark, 0) + 1
 
         feed = _spelled_as(transaction.schema(target), sent)
-        _adapt(transaction, target, compare(transaction.delivered_schema(target), feed.schema), run_no)
+        changes = compare(transaction.delivered_schema(target), feed.schema)
+        _adapt(transaction, target, changes, run_no)
         rows = load_all_or_none(transaction, bucket, feed, target, ledger, {_RUN_NO: F.lit(run_no)})
         release.check_count(export, rows)
 
@@ -83,7 +84,7 @@ def load_release(
 
 
 def compare(stored: T.StructType, sent: T.StructType) -> list[SchemaChange]:
-    """What it takes for a table to hold the columns that are sent. A narrower type takes nothing."""
+    """What a table needs to hold the columns that are sent. A narrower type needs nothing."""
     changes = []
     for name, kind in ((field.name, field.dataType) for field in sent):
         if name not in stored.names:
@@ -123,6 +124,7 @@ def _adapt(transaction: Transaction, target: str, changes: list[SchemaChange], r
     types = {field.name: field.dataType for field in transaction.schema(target)}
     adapted = types | {change.column_name: change.new_type for change in changes}
     if adapted != types:
-        transaction.alter(target, T.StructType([T.StructField(*field) for field in adapted.items()]))
+        fields = [T.StructField(name, kind) for name, kind in adapted.items()]
+        transaction.alter(target, T.StructType(fields))
     if entries := [(run_no, *change.as_text()) for change in changes]:
         transaction.append(schema_log(target), small_table(transaction.spark, _LOG, entries))

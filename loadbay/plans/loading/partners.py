@@ -1,4 +1,4 @@
-"""Loading outside firms' files, each with its own separator, column names and way to write dates."""
+"""Loading outside firms' files, each with its own separator, column names and date order."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -113,7 +113,7 @@ def _layouts(
         return F.size(F.array_except(F.lit(list(required)), layout["fields"])) == 0
 
     layout = F.get(F.filter(F.array(*map(reading, DELIMITERS, DELIMITERS.values())), is_usable), 0)
-    headers = records.where(feed.is_header()).select("file_name", "record_no", layout.alias("layout"))
+    headers = records.where(feed.is_header()).select(*RECORD_KEY, layout.alias("layout"))
     skipped = (
         F.when(~fits_ledger(F.col("file_name")), KEY_TOO_LONG)
         .when(F.isnull("record_no"), NO_HEADER)
@@ -165,16 +165,18 @@ def _with_normal_dates(rows: DataFrame, orders: DataFrame, feed: Feed) -> DataFr
     lookup = orders.select(F.array("sender").alias("_sender"), F.col("is_day_first").alias("_swap"))
     keyed = rows.withColumn("_sender", F.array(sender(F.col("file_name"))))
     date = column(feed.date_column)
-    exchanged = F.when(F.col("_swap"), dates.format_timestamp_text(dates.parse_day_first_date(date)))
+    day_first = F.when(F.col("_swap"), dates.parse_day_first_date(date))
+    normal = F.coalesce(dates.format_timestamp_text(day_first), dates.normalize_date(date))
+    reason = F.coalesce("reason", F.when(dates.is_bad_date(date), BAD_DATE))
     decided = join_lookup(keyed, lookup, ["_sender"], "left")
-    normal = evaluate_once(decided, feed.date_column, F.coalesce(exchanged, dates.normalize_date(date)))
-    return normal.withColumn("reason", F.coalesce("reason", F.when(dates.is_bad_date(date), BAD_DATE)))
+    return evaluate_once(decided, feed.date_column, normal).withColumn("reason", reason)
 
 
 def _left_out(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """A skipped file has one row, without a ``record_no``, even if it is empty."""
     of_file = F.col("reason").isin(KEY_TOO_LONG, NO_HEADER, MISSING_COLUMNS)
     number = F.when(~of_file, F.col("record_no")).alias("record_no")
-    dropped = rows.dropna(subset="reason").select("file_name", number, "reason", F.lit(1).alias("n"))
+    faulty = rows.dropna(subset="reason")
+    dropped = faulty.select("file_name", number, "reason", F.lit(1).alias("n"))
     skipped = layouts.dropna(subset="skipped").select("file_name", F.lit(None), "skipped", F.lit(0))
     return dropped.union(skipped).groupBy(*RECORD_KEY, "reason").agg(F.sum("n").alias("records"))

@@ -32,7 +32,9 @@ class Erasure:
     old_files: DataFrame
 
 
-def erase(owners: DataFrame, bucket: Bucket, feed: Feed, warehouse: Warehouse, table: str) -> Erasure:
+def erase(
+    owners: DataFrame, bucket: Bucket, feed: Feed, warehouse: Warehouse, table: str
+) -> Erasure:
     """Remove the rows and records that have one of the values in the single column of ``owners``.
 
     Files go first, so that no load can bring back what the table has lost. Each is replaced whole,
@@ -75,7 +77,8 @@ def _erase_from_files(owners: DataFrame, bucket: Bucket, feed: Feed) -> tuple[Da
     """Returns the files' part of the report, and the places of the unreadable records."""
     before = _tally(bucket.records(), owners, feed)
     removed = before.groupBy("file_name").agg(F.sum("erased").alias("removed"))
-    affected = materialize(bucket.csv_files().join(removed.where("removed > 0"), "file_name", "semi"))
+    hit = removed.where("removed > 0")
+    affected = materialize(bucket.csv_files().join(hit, "file_name", "semi"))
     kept = _with_verdicts(bucket.records(affected), owners, feed).where("is_erased IS NULL")
     lines = kept.selectExpr("file_name", "record_no AS position", "record_text AS line")
     replace_files(affected, lines, bucket.root)

@@ -54,10 +54,11 @@ def rebuild_from_ledger(
         )
         replayed = verdicts.where("reason IS NULL").select("ledger_id", "file_name")
         lineage = "ledger_id", "file_name", "record_no"
-        rebuilt = join_lookup(rows, replayed, ["file_name"])
+        columns = *lineage, *map(quoted, feed.columns)
+        rebuilt = join_lookup(rows, replayed, ["file_name"]).select(*columns)
         side_by_side(
             warehouse.spark,
-            partial(transaction.replace, target, rebuilt.select(*lineage, *map(quoted, feed.columns))),
+            partial(transaction.replace, target, rebuilt),
             partial(transaction.replace, unreplayed, verdicts.where("reason IS NOT NULL")),
         )
         transaction.mark_derived(target, *lineage)
@@ -69,4 +70,5 @@ def _typed(records: DataFrame, feed: Feed, normalized_under: Sequence[str]) -> D
         return rows
     date, is_dated = column(feed.date_column), is_under(F.col("file_name"), normalized_under)
     fault = F.coalesce("fault", F.when(is_dated & is_bad_date(date), BAD_DATE))
-    return set_where(rows.withColumn("fault", fault), feed.date_column, normalize_date(date), is_dated)
+    judged = rows.withColumn("fault", fault)
+    return set_where(judged, feed.date_column, normalize_date(date), is_dated)

@@ -101,15 +101,18 @@ def reclaim_storage(
 
 def storage_totals(files: DataFrame) -> DataFrame:
     """The ``files`` and ``bytes`` in each ``state``."""
-    return files.groupBy("state").agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+    totals = F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")
+    return files.groupBy("state").agg(*totals)
 
 
 def _oldest_retained(location: Location, newest: int, retention: Retention, now: datetime) -> int:
     def published_at(version: int) -> datetime:
         return manifest_of(location, version).info().mtime or datetime.min.replace(tzinfo=UTC)
 
-    current_then = bisect_right(range(1, newest + 1), now - retention.age, key=published_at)
-    return min(current_then, newest - retention.versions + 1)
+    by_count = newest - retention.versions + 1
+    if not retention.age:
+        return by_count
+    return min(by_count, bisect_right(range(1, newest + 1), now - retention.age, key=published_at))
 
 
 def _entries(warehouse: Warehouse, table: str, oldest: int, newest: int) -> DataFrame:

@@ -19,7 +19,7 @@ def monthly_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales as facts with customer and product keys, built in two runs; the last is repeated."""
+    """The sales as facts with customer and product keys, from two runs; the last is repeated."""
     data = Dataset(spark, data_dir)
     warehouse, orders = data.warehouse(), data.table("warehouse_orders")
     sources = {

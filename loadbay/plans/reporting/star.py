@@ -35,7 +35,9 @@ CUSTOMERS = Dimension("customer_dimension", "customer_key", "customer_id", ("cou
 PRODUCTS = Dimension("product_dimension", "product_key", "product_code", ("product_line",))
 
 
-def load_star(warehouse: Warehouse, orders: DataFrame, sources: Mapping[Dimension, DataFrame]) -> None:
+def load_star(
+    warehouse: Warehouse, orders: DataFrame, sources: Mapping[Dimension, DataFrame]
+) -> None:
     """Add each distinct order row that is not a fact yet, and its new members, in one transaction.
 
     A fact keeps a digest of its row, with the date normalized, so runs may overlap or be repeated.

@@ -7,8 +7,8 @@ Stores promise this through different operations:
   another that holds something. The "file" is then a folder with the text inside.
 - ``conditional``: an object store creates a whole object only if there is none of that name.
 
-A store that promises none of them is refused, unless ``PROTOCOL_SETTING`` is ``single-writer``. That
-setting can also choose another of the three, such as ``rename`` for a mount without hard links.
+A store that promises none of them is refused, unless ``PROTOCOL_SETTING`` is ``single-writer``.
+That setting can also choose one of the three, such as ``rename`` for a mount without hard links.
 """
 
 import os

@@ -92,7 +92,7 @@ class Bucket(Landing):
         return replace(self, listing=self.listing.where(condition))
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
-        """Large files are read at once. Small ones wait until they are used, if one scan will do."""
+        """Large files are read at once. Small ones wait to be used, if one scan will do."""
         files = (self.csv_files() if files is None else files).select("file_name", "size_bytes")
         kinds = self._kinds(files)
         if (scans := self._scans_needed(kinds)) > 1:
@@ -278,7 +278,10 @@ class Bucket(Landing):
         is_ended = (line_no < F.col("n_lines")) | F.col("unexplained").isin(0, 3)
         had_mark = (line_no == 1) & (F.col("unexplained") > 0)
         return join_lookup(lines, materialize(summary), ["path", "block"]).select(
-            "file_name", line_no.alias("line_no"), "n_lines", *self._text_and_end(is_ended, had_mark)
+            "file_name",
+            line_no.alias("line_no"),
+            "n_lines",
+            *self._text_and_end(is_ended, had_mark),
         )
 
     def _text_and_end(self, is_ended: Column, had_mark: Column) -> tuple[Column, Column]:
