@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The steps' results in order. If one fails, its error is raised once all have ended."""
-    inherit = inheritable_thread_target(spark)
+    # Each step needs its own copy of the job properties, in which Spark notes the running query.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]
