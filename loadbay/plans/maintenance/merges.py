@@ -1,9 +1,12 @@
 """Merging newer versions of rows into a stored table, and keeping their history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadbay.concurrency import side_by_side
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, check_records
 from loadbay.operators.rows import column, latest_per_key, quoted
@@ -42,10 +45,13 @@ def upsert_files(
         winners = materialize(winners.drop("last_modified", "record_no"))
         transaction.create(target, feed.schema)
         transaction.add_column(target, "file_name", T.StringType())
-        transaction.replace_keys(target, winners.select(*key), winners)
         others = checked.select("file_name", "record_no", "reason", "record_text")
         listed = join_lookup(others.dropna(subset="reason"), modified, ["file_name"], "semi")
-        transaction.replace(set_aside, listed)
+        side_by_side(
+            warehouse.spark,
+            partial(transaction.replace_keys, target, winners.select(*key), winners),
+            partial(transaction.replace, set_aside, listed),
+        )
 
 
 def merge_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: list[str]) -> None:

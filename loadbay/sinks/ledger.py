@@ -4,12 +4,13 @@ from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.keys import MAX_LEDGER_NAME, fits_ledger
 from loadbay.functions.times import clock_time, utc_now
+from loadbay.operators.joins import fits_broadcast
 from loadbay.operators.sequences import number_rows
 from loadbay.sinks.warehouse import Transaction, Warehouse
 from loadbay.sources.database import Database
@@ -51,12 +52,17 @@ def greatest_id(ledger: DataFrame, at_least: int = 0) -> int:
 def new_entries(files: DataFrame, last_id: int, clock: datetime | None = None) -> DataFrame:
     """Ledger rows for ``files``: ids go on from ``last_id``, in key order.
 
-    All share one time, ``clock`` or now. A name that is null or too long fails the job.
+    All share one time, ``clock`` or now. A name that is null or too long fails the job. Names
+    within the broadcast limit are numbered by one task, and more than that in slices.
     """
     name = F.col("file_name")
     refusal = F.expr("raise_error(format_string('the ledger cannot hold the name %s', file_name))")
     names = files.select(F.when(fits_ledger(name), name).otherwise(refusal).alias("file_name"))
-    return number_rows(names, [], ["file_name"], "id").select(
+    if fits_broadcast(names):
+        numbered = names.withColumn("id", F.row_number().over(Window.orderBy(name)).cast("long"))
+    else:
+        numbered = number_rows(names, [], ["file_name"], "id")
+    return numbered.select(
         (F.col("id") + last_id).alias("id"),
         "file_name",
         clock_time(clock or utc_now()).alias("load_timestamp"),
