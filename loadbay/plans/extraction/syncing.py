@@ -62,7 +62,8 @@ class SalesSync:
         """Publish, load and apply the changes made before ``cutoff``, or all there are.
 
         A run starts at the stored time, and also takes earlier changes that were logged since the
-        last one. If nothing is due it does nothing, so it can be repeated.
+        last one. With neither a later cutoff nor a change due it does nothing, so it can be
+        repeated.
         """
         self.warehouse.commit(self._run, known_changes(changes), lines, cutoff)
 
@@ -91,12 +92,13 @@ class SalesSync:
         deciding, found = materialize_and_measure(
             latest_per_key(due, _ORDER, ["change_id"]), orders="count(*)"
         )
-        if not found["orders"]:
-            return
         run_no = last["run_no"] + 1
-        key = f"{self.prefix}run-{run_no:06}"
-        publish_folder(_as_records(deciding, lines), self.bucket / key)
-        self._apply(transaction, f"{key}/", run_no)
+        if found["orders"]:
+            key = f"{self.prefix}run-{run_no:06}"
+            publish_folder(_as_records(deciding, lines), self.bucket / key)
+            self._apply(transaction, f"{key}/", run_no)
+        elif through.isoformat() == last.get("through"):
+            return
         position = {"run_no": run_no, "through": through.isoformat(), "log_end": log_end}
         transaction.marks[self._mark] = position
 
