@@ -131,10 +131,12 @@ def load_files(
     ``run_at``, and a file's first ``fault`` with its ``first_bad_record``. It is also kept in the
     table ``report_table(ledger)``. Of a file that was not attempted it tells only what the key
     shows. A target that does not exist is created with the feed's columns and ``file_name``. Bad
-    data never raises an error, and a run that another writer overtakes is repeated.
+    data never raises an error. A run that another writer overtakes goes on from that one's commit
+    if it can, and is otherwise repeated.
     """
     create_ledger(warehouse, ledger)
-    return warehouse.commit(load_within, landing, feed, target, ledger, policy, clock)
+    load = partial(load_within, is_alone=True)
+    return warehouse.commit(load, landing, feed, target, ledger, policy, clock)
 
 
 def load_within(
@@ -146,10 +148,12 @@ def load_within(
     policy: LoadPolicy = STRICT,
     clock: datetime | None = None,
     tags: Mapping[str, Column] | None = None,
+    is_alone: bool = False,
 ) -> DataFrame:
     """``load_files`` as part of a larger transaction. The ledger must exist.
 
-    ``tags`` gives the values of target columns that the files do not hold.
+    ``tags`` gives the values of target columns that the files do not hold. ``is_alone`` promises
+    that the transaction has neither read nor changed anything yet, so that it may catch up.
     """
     clock = clock or utc_now()
     create_target(transaction, target, feed)
@@ -167,6 +171,8 @@ def load_within(
                 transaction.adopt_part(part.stored, *choices)
 
     loading, report = _check(landing, transaction.read(ledger), feed, policy, stage, clock)
+    if is_alone:
+        transaction.catch_up(target, having_read=[ledger] if policy.skip_loaded else [])
     transaction.create(report_table(ledger), report.schema)
     for field in report.schema:
         transaction.add_column(report_table(ledger), field.name, field.dataType)

@@ -257,10 +257,24 @@ class Transaction(Snapshot):
 
     def __init__(self, warehouse: Warehouse, unpublished: WorkFolders):
         super().__init__(warehouse)
-        self._unpublished = unpublished
+        self._warehouse, self._unpublished = warehouse, unpublished
         self.writes: list[Location] = []
         self._original = self._content()
 
+    def catch_up(self, table: str, having_read: Collection[str] = ()) -> None:
+        """Move on to the newest version, so that others' commits do not waste what is staged.
+
+        For a transaction that so far has only created ``table`` and staged rows for it. It stays
+        behind, to be refused, if that table's form or one of the tables it has read has changed.
+        """
+        newest, before = Snapshot(self._warehouse), json.loads(self._original)["tables"]
+        empty = {**self._tables[table], "folders": []}
+        has_form = {**newest._tables.get(table, empty), "folders": []} == empty
+        if has_form and all(newest._tables.get(name) == before.get(name) for name in having_read):
+            self.version, self._tables, self.marks = newest.version, newest._tables, newest.marks
+            self._original = self._content()
+            self._tables.setdefault(table, empty)
+
     def changed_tables(self) -> list[str]:
         before = json.loads(self._original)["tables"]
         return [table for table, entry in self._tables.items() if entry != before.get(table)]
