@@ -11,6 +11,7 @@ from collections.abc import Collection, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,9 @@ def survey_storage(warehouse: Warehouse, table: str, retention: Retention) -> Da
     files = list_files(spark, warehouse.location / table, "_write=")
     working = warehouse.open_transactions()
     newest = Snapshot(warehouse).version
-    oldest = _oldest_retained(warehouse.location, newest, retention, now)
-    oldest = max(min([oldest, *(transaction.version for transaction in working)]), 1)
+    version_before = partial(_version_before, warehouse.location, newest, now)
+    in_use = (transaction.version for transaction in working)
+    oldest = min(newest - retention.versions + 1, version_before(retention.age), *in_use)
 
     files = files.withColumn("write", F.substring_index("file_name", "/", 1))
     entries = _entries(warehouse, table, oldest, newest)
@@ -63,8 +65,12 @@ def survey_storage(warehouse: Warehouse, table: str, retention: Retention) -> Da
     needed = join_lookup(covering, entries, ["entry"], "semi").select("file_name").distinct()
     open_writes = {folder.name for transaction in working for folder in transaction.writes}
     writes = _writes(files, set(warehouse.own_writes(table)), open_writes)
+    lately = _entries(warehouse, table, version_before(retention.write_timeout), newest)
+    committed = lately.groupBy(F.substring_index("entry", "/", 1).alias("write")).count()
+    writes = materialize(writes.join(committed, "write", "left"))
     is_recent = F.col("last_written") > clock_time(now - retention.write_timeout)
-    state = F.when(F.coalesce("is_open", is_recent), IN_PROGRESS).otherwise(UNNEEDED)
+    may_be_open = F.coalesce("is_open", is_recent & F.isnull("count"))
+    state = F.when(may_be_open, IN_PROGRESS).otherwise(UNNEEDED)
     marked = files.join(needed.withColumn("state", F.lit(NEEDED)), "file_name", "left")
     return materialize(
         join_lookup(marked, writes, ["write"]).select(
@@ -105,19 +111,18 @@ def storage_totals(files: DataFrame) -> DataFrame:
     return files.groupBy("state").agg(*totals)
 
 
-def _oldest_retained(location: Location, newest: int, retention: Retention, now: datetime) -> int:
+def _version_before(location: Location, newest: int, now: datetime, age: timedelta) -> int:
+    """The version that was current that long ago. For no age at all, no clock is consulted."""
+
     def published_at(version: int) -> datetime:
         return manifest_of(location, version).info().mtime or datetime.min.replace(tzinfo=UTC)
 
-    by_count = newest - retention.versions + 1
-    if not retention.age:
-        return by_count
-    return min(by_count, bisect_right(range(1, newest + 1), now - retention.age, key=published_at))
+    return bisect_right(range(1, newest + 1), now - age, key=published_at) if age else newest
 
 
 def _entries(warehouse: Warehouse, table: str, oldest: int, newest: int) -> DataFrame:
     """Each ``entry``, a folder or a file, that one of these versions lists for the table."""
-    location = warehouse.location
+    location, oldest = warehouse.location, max(oldest, 1)
 
     def read(versions: Iterator[dict]) -> Iterator[dict]:
         for version in (row["id"] for row in versions):
@@ -141,7 +146,7 @@ def _writes(files: DataFrame, own: Collection[str], open_writes: Collection[str]
     states = ((write, write in open_writes) for write in own)
     known = small_table(files.sparkSession, "write string, is_open boolean", states)
     times = files.groupBy("write").agg(F.max("last_modified").alias("last_written"))
-    return materialize(times.join(known, "write", "left"))
+    return times.join(known, "write", "left")
 
 
 def _delete(folder: Location, own: DataFrame) -> None:
