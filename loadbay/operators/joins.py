@@ -10,6 +10,8 @@ from loadbay.operators.rows import column, shuffle_partitions
 from loadbay.scratch import materialize_and_measure
 
 _ROWS_PER_SALT = 1_000
+# Stored bytes. A task's hash table takes several times as much, and cannot spill to disk.
+_HASHED_BYTES_PER_TASK = 16 * 2**20
 # Of a longer list of values, Parquet holds only the least and the greatest against its pages.
 _VALUES_PER_LIST, _MAX_LISTS = 10, 20
 
@@ -25,7 +27,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
         return rows.join(F.broadcast(lookup), on, how)
     if fits_broadcast(rows):
         return rows.join(lookup, on, how)
-    return _join_salted(rows, lookup, on, how, rows.groupBy(*on).count())
+    return join_salted(rows, lookup, on, how, rows.groupBy(*on).count())
 
 
 def join_counted(
@@ -37,7 +39,7 @@ def join_counted(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.drop(count)), on, how)
     counts = lookup.select(*on, F.col(count).alias("count"))
-    return _join_salted(rows, lookup.drop(count), on, how, counts)
+    return join_salted(rows, lookup.drop(count), on, how, counts)
 
 
 def may_be_among(keys: DataFrame, name: str) -> Column:
@@ -56,12 +58,31 @@ def may_be_among(keys: DataFrame, name: str) -> Column:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, which for a stored table is its size, is within the limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
 
 
-def _join_salted(
+def hashed_if_small(lookup: DataFrame) -> DataFrame:
+    """Ask for a hash join on a stored table of distinct keys, if a task's share of it is small.
+
+    That spares the other side a sort. A larger table is left to a sort-merge join, which can spill.
+    """
+    fits = _estimated_bytes(lookup) <= _HASHED_BYTES_PER_TASK * shuffle_partitions(lookup)
+    return lookup.hint("shuffle_hash" if fits else "merge")
+
+
+def has_hot_key(counts: DataFrame) -> bool:
+    """Whether some key's ``count`` is large enough for ``join_salted`` to spread its rows."""
+    return (counts.agg(F.max("count")).first()[0] or 0) > _ROWS_PER_SALT
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def join_salted(
     rows: DataFrame, lookup: DataFrame, on: list[str], how: str, counts: DataFrame
 ) -> DataFrame:
+    """A shuffled join that spreads the keys of ``rows`` with the largest ``count`` over tasks."""
     hot, found = materialize_and_measure(_hot_keys(counts, on), keys="count(*)")
     if not found["keys"]:
         return rows.join(lookup, on, how)

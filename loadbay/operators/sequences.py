@@ -36,13 +36,15 @@ def sliced_window(
     order: list[str],
     *,
     running_sum: Mapping[str, str] | None = None,
+    total: Mapping[str, str] | None = None,
     last_before: Mapping[str, str] | None = None,
     first_after: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add columns computed along ``order`` within each group of ``by``, whose keys are not null.
 
     Each mapping names new columns and gives their values in SQL: the sum of the value up to and
-    including the row, its last non-null occurrence before the row, or its first one after the row.
+    including the row, its sum over the whole group with null as 0, its last non-null occurrence
+    before the row, or its first one after the row.
     """
     keys = [*by, SLICE]
     summaries, carries, results = [], {}, []
@@ -53,6 +55,11 @@ def sliced_window(
         local = f"sum({value}) {_over(keys, order, 'ASC', 'CURRENT ROW')}"
         results.append(f"{local} + nvl(_{name}, 0) AS {name}")
 
+    for name, value in (total or {}).items():
+        summaries.append(f"sum(nvl({value}, 0)) AS {name}")
+        carries[f"_{name}"] = f"nullif(sum({name}) OVER ({_groups(by)}) - {name}, 0)"
+        results.append(f"sum(nvl({value}, 0)) OVER ({_groups(keys)}) + nvl(_{name}, 0) AS {name}")
+
     for values, direction, nearest in (last_before, "ASC", "max"), (first_after, "DESC", "min"):
         for name, value in (values or {}).items():
             position = f"if(({value}) IS NULL, NULL, struct({', '.join(order)}))"
@@ -71,9 +78,12 @@ def sliced_window(
     return rows.join(carried, keys, "left").selectExpr("*", *results).drop(*carries)
 
 
+def _groups(by: list[str]) -> str:
+    return f"PARTITION BY {', '.join(by)}" if by else ""
+
+
 def _over(by: list[str], order: list[str], direction: str, last_row: str) -> str:
-    groups = f"PARTITION BY {', '.join(by)}" if by else ""
-    ordering = ", ".join(f"{name} {direction}" for name in order)
+    groups, ordering = _groups(by), ", ".join(f"{name} {direction}" for name in order)
     return f"OVER ({groups} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
 
 
