@@ -1,17 +1,20 @@
 """Removing what repeated loads left in an append-only table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import normalize_date
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, sound_rows
 from loadbay.operators.rows import column, normalize_dates, quoted, repeat_rows
+from loadbay.operators.sequences import slice_by_range, sliced_window
 from loadbay.scratch import materialize, materialize_and_measure
 from loadbay.sinks.ledger import LEDGER_SCHEMA
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.landing import Landing
 
+_HELD, _OWED = "greatest(copies, 0)", "greatest(-copies, 0)"
+
 
 def deduplicate(warehouse: Warehouse, table: str, feed: Feed) -> None:
     """Keep one row per combination of the feed's columns, after normalizing dates.
@@ -65,18 +68,20 @@ def undo_repeated_loads(
         stored = normalize_dates(transaction.read(target), feed.date_column)
         others = _other_columns(stored, feed)
         named = ["file_name"] if "file_name" in stored.columns else []
-        balance = (
+        balance, has_debts = _store_balance(
             stored.select(*columns, *others, _weight(stored).alias("copies"))
             .unionByName(marks.select(*columns, *named, "copies"), allowMissingColumns=True)
             .groupBy(*columns, *others)
             .agg(F.sum("copies").alias("copies"))
         )
-        if others:
-            balance = _settle(_settle(balance, [*columns, *named], others), columns, others)
+        if has_debts and named:
+            balance, has_debts = _store_balance(_settle(balance, [*columns, *named], others))
+        if has_debts and others:
+            balance = materialize(_settle(balance, columns, others))
         if "copies" in stored.columns:
             transaction.replace(target, balance.where("copies > 0"))
         else:
-            transaction.replace(target, repeat_rows(materialize(balance), "copies"))
+            transaction.replace(target, repeat_rows(balance, "copies"))
         transaction.append(undone, surplus)
 
 
@@ -88,14 +93,29 @@ def _weight(rows: DataFrame) -> Column:
     return F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
 
 
-def _settle(balance: DataFrame, by: list[str], order: list[str]) -> DataFrame:
-    """Within each group, cancel negative ``copies`` against positive ones, in the given order."""
-    group = Window.partitionBy(*by)
-    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held, owed = F.greatest("copies", F.lit(0)), F.greatest(-F.col("copies"), F.lit(0))
+def _store_balance(balance: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored rows whose ``copies`` are not 0, and whether any of those is negative."""
+    rows, found = materialize_and_measure(balance.where("copies != 0"), owes="any(copies < 0)")
+    return rows, bool(found["owes"])
 
-    def uncovered(own: Column, other: Column) -> Column:
-        beyond = F.sum(own).over(so_far) - F.sum(other).over(group)
-        return F.least(own, F.greatest(beyond, F.lit(0)))
 
-    return balance.withColumn("copies", uncovered(held, owed) - uncovered(owed, held))
+def _settle(balance: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """Within each group, cancel negative ``copies`` against positive ones, in the given order.
+
+    Only the groups with a debt are ordered, and in slices, since every file may hold the same row.
+    """
+    hashed = balance.withColumn("_hash", F.xxhash64(*by))
+    debts = materialize(hashed.where("copies < 0").select("_hash").distinct())
+    clear, owing = (join_lookup(hashed, debts, ["_hash"], how) for how in ("anti", "semi"))
+    summed = sliced_window(
+        slice_by_range(owing.withColumn("_group", F.struct(*by)), "_group", *order),
+        ["_group"],
+        order,
+        running_sum={"_held_so_far": _HELD, "_owed_so_far": _OWED},
+        total={"_held": _HELD, "_owed": _OWED},
+    )
+    still_held = F.expr(f"least({_HELD}, greatest(_held_so_far - _owed, 0))")
+    still_owed = F.expr(f"least({_OWED}, greatest(_owed_so_far - _held, 0))")
+    settled = summed.withColumn("copies", still_held - still_owed)
+    columns = list(map(quoted, balance.columns))
+    return clear.select(columns).union(settled.select(columns))
