@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.operators.joins import has_hot_key, hashed_if_small, join_salted
 from loadbay.operators.rows import shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,11 +77,25 @@ def number_copies(counted: DataFrame, count: str) -> DataFrame:
     return shares.withColumn("copy", F.explode(F.sequence("copy", last)))
 
 
-def attach(docs: DataFrame, key: list[Column], results: DataFrame) -> DataFrame:
-    """Add the columns of a stored table with one row per ``KEY``; null where it has none."""
+def count_copies(docs: DataFrame, key: list[Column]) -> DataFrame | None:
+    """The ``counts`` for ``attach``; None if no id is frequent, and then no text is read."""
+    if not has_hot_key(docs.groupBy("doc_id").count()):
+        return None
+    return docs.select(*key).groupBy(*KEY).count()
+
+
+def attach(
+    docs: DataFrame, key: list[Column], results: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of a stored table with one row per ``KEY``; null where it has none.
+
+    Given the ``count`` of each ``KEY``, the copies of a much-repeated row are spread over tasks.
+    """
     names = [unused_name(docs, name) for name in KEY]
     added = [name for name in results.columns if name not in KEY]
     keyed = docs.withColumns(dict(zip(names, key))).drop(*added)
-    # Hashing the narrow side spares the texts a sort, which would spill them to disk.
-    lookup = results.withColumnsRenamed(dict(zip(KEY, names))).hint("shuffle_hash")
-    return keyed.join(lookup, names, "left").drop(*names)
+    if counts is None:
+        lookup = hashed_if_small(results).withColumnsRenamed(dict(zip(KEY, names)))
+        return keyed.join(lookup, names, "left").drop(*names)
+    packed = keyed.select(*names, F.struct("*")).toDF(*KEY, "_row")
+    return join_salted(packed, results, KEY, "left", counts).select("_row.*", *added).drop(*names)

@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import KEY, attach, group_key, let, row_key, unused_name
+from loadbay.llm.documents import (
+    KEY,
+    attach,
+    count_copies,
+    group_key,
+    let,
+    row_key,
+    unused_name,
+    with_fields,
+)
 from loadbay.operators.joins import join_counted
 from loadbay.scratch import materialize
 
@@ -47,10 +56,13 @@ def without_later_copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
     return join_counted(lines, later, KEY, "rows", "anti")
 
 
-def remove_lines(docs: DataFrame, site: str, unwanted: DataFrame) -> DataFrame:
+def remove_lines(
+    docs: DataFrame, site: str, unwanted: DataFrame, measures: Column | None = None
+) -> DataFrame:
     """Cut the given rows of ``hashed_lines`` out of ``text``, leaving the other lines as they are.
 
-    Adds ``n_removed_lines`` and ``n_removed_words``.
+    Adds the fields of the struct ``measures``, taken before the cut, then ``n_removed_lines`` and
+    ``n_removed_words``.
     """
     positions = unused_name(docs, "_positions")
     found = F.collect_set(F.struct("position", "n_words")).alias("found")
@@ -71,5 +83,6 @@ def remove_lines(docs: DataFrame, site: str, unwanted: DataFrame) -> DataFrame:
 
     cut = F.when(F.isnotnull(positions), let(F.split("text", "\n"), remainder))
     counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_removed_lines", "n_removed_words")}
-    marked = attach(docs, row_key(site, "text"), materialize(removed))
+    key, measured = row_key(site, "text"), docs if measures is None else with_fields(docs, measures)
+    marked = attach(measured, key, materialize(removed), count_copies(docs, key))
     return marked.withColumns({"text": F.coalesce(cut, "text"), **counts}).drop(positions)

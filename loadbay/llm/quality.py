@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import KEY, WORD, let, or_empty, with_fields, words
+from loadbay.llm.documents import KEY, WORD, let, or_empty, words
 from loadbay.llm.lines import hashed_lines, remove_lines, without_later_copies
 from loadbay.operators.joins import join_counted, join_lookup
 from loadbay.scratch import materialize
@@ -58,7 +58,7 @@ def apply_quality_rules(
         boilerplate = materialize(boilerplate)
         recounted = frequent_lines(without_later_copies(lines, boilerplate), rules)
         boilerplate = join_lookup(boilerplate, recounted, ["site", "line"], "semi")
-    cleaned = remove_lines(with_fields(docs, text_measures("text")), host, boilerplate)
+    cleaned = remove_lines(docs, host, boilerplate, text_measures("text"))
 
     n_words, removed = F.col("n_words"), F.col("n_removed_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words

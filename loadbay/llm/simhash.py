@@ -12,7 +12,7 @@ from loadbay.llm import golay
 from loadbay.llm.documents import KEY, attach, row_key, unused_name
 from loadbay.llm.shingles import each_utf8, shingle_hashes
 from loadbay.operators.graphs import connected_components
-from loadbay.operators.joins import join_counted
+from loadbay.operators.joins import has_hot_key, join_counted
 from loadbay.operators.rows import shuffle_partitions
 from loadbay.scratch import materialize, materialize_and_measure
 
@@ -52,7 +52,8 @@ def find_near_duplicates(
     """
     members = _members(docs, shingle_words, max_distance, block_size)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return attach(docs, row_key("text"), members.select(*KEY, digits, "component_id"))
+    groups = members.select(*KEY, digits, "component_id")
+    return attach(docs, row_key("text"), groups, _counts_if_skewed(members))
 
 
 def drop_near_duplicates(
@@ -66,11 +67,16 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance, block_size)
     stays = unused_name(docs, "_stays")
     affected = members.where("NOT is_first OR rows > 1").withColumnRenamed("is_first", stays)
-    marked = attach(docs, row_key("text"), affected.select(*KEY, stays))
+    marked = attach(docs, row_key("text"), affected.select(*KEY, stays), _counts_if_skewed(members))
     repeated = marked.where(F.col(stays)).dropDuplicates(["doc_id", "text"])
     return marked.where(F.isnull(stays)).union(repeated).drop(stays)
 
 
+def _counts_if_skewed(members: DataFrame) -> DataFrame | None:
+    counts = members.select(*KEY, F.col("rows").alias("count"))
+    return counts if has_hot_key(counts) else None
+
+
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
     """A stored row per ``KEY``: ``fingerprint``, ``component_id``, ``is_first`` and ``rows``."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
