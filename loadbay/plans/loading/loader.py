@@ -6,6 +6,7 @@ being loaded. A run that stops at a bad file never opens the later waves.
 """
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -32,7 +33,8 @@ from loadbay.sinks.ledger import (
     record_loads,
     unrecorded_files,
 )
-from loadbay.sinks.warehouse import Staged, Transaction, Warehouse
+from loadbay.sinks.tables import Catalog, RecordedTable
+from loadbay.sinks.warehouse import ConcurrentWrite, Staged, Transaction, Warehouse
 from loadbay.sources.bucket import Bucket
 from loadbay.sources.database import Database
 from loadbay.sources.landing import Checked, Landing, Store
@@ -102,7 +104,7 @@ def load_prefix(
     bucket: Location | str,
     prefix: str,
     feed: Feed,
-    warehouse: Location | str | Database,
+    warehouse: Location | str | Database | Catalog,
     target: str,
     ledger: str,
     policy: LoadPolicy = STRICT,
@@ -113,6 +115,8 @@ def load_prefix(
     landing = Bucket.open(spark, bucket, prefix, accept_crlf=accept_crlf)
     if isinstance(warehouse, Database):
         return load_files_into_database(landing, feed, warehouse, target, ledger, policy)
+    if isinstance(warehouse, Catalog):
+        return load_files_into_catalog(landing, feed, warehouse, target, ledger, policy)
     return load_files(landing, feed, Warehouse(spark, warehouse), target, ledger, policy)
 
 
@@ -214,17 +218,46 @@ def load_files_into_database(
     entries = materialize(database.read(spark, ledger).select("id", "file_name"))
     loading, report = _check(landing, entries, feed, policy, store, clock)
     if loading:
-        parts = (wave.accepted(part, part.stored.rows) for wave in loading for part in wave.parts)
-        columns = "file_name", *map(quoted, feed.columns)
-        rows = reduce(DataFrame.union, (part.select(*columns) for part in parts))
         added = new_entries(loaded_files(report), greatest_id(entries), clock)
-        append_to_tables(database, {target: rows, ledger: added})
+        append_to_tables(database, {target: _accepted_rows(loading, feed), ledger: added})
     return report
 
 
+def load_files_into_catalog(
+    landing: Landing,
+    feed: Feed,
+    catalog: Catalog,
+    target: str,
+    ledger: str,
+    policy: LoadPolicy = STRICT,
+    clock: datetime | None = None,
+) -> DataFrame:
+    """``load_files`` for ordinary tables in Spark's catalog, which gain a partition per run.
+
+    Missing tables are created. An existing target must be partitioned by ``load_no`` alone, and
+    need not have ``file_name``. A value that it cannot hold fails the run, which then adds nothing.
+    A resuming run is repeated if another writer meanwhile records one of its files.
+    """
+    require(database=catalog.database, target=target, ledger=ledger)
+    spark, clock = landing.objects().sparkSession, clock or utc_now()
+    tables = RecordedTable(catalog.table(spark, target), catalog.table(spark, ledger))
+    tables.create(_target_schema(feed))
+    columns = catalog.read(spark, target).columns
+    _check_columns(feed, target, columns, same=str.lower)
+    unwanted = {"file_name"}.difference(map(str.lower, columns))
+    while True:
+        newest = tables.catch_up()
+        loading, report = _check(landing, tables.ledger.read(), feed, policy, store, clock)
+        with suppress(ConcurrentWrite):
+            if loading:
+                rows, files = _accepted_rows(loading, feed).drop(*unwanted), loaded_files(report)
+                tables.append(rows, files, clock, new_since=newest if policy.skip_loaded else None)
+            return report
+
+
 def create_target(transaction: Transaction, target: str, feed: Feed) -> None:
     """Create the target unless it exists; an existing one must have all the feed's columns."""
-    transaction.create(target, T.StructType([*feed.schema]).add("file_name", "string"))
+    transaction.create(target, _target_schema(feed))
     _check_columns(feed, target, transaction.schema(target).fieldNames())
 
 
@@ -236,6 +269,16 @@ def loaded_files(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") == LOADED)
 
 
+def _target_schema(feed: Feed) -> T.StructType:
+    return T.StructType([*feed.schema]).add("file_name", "string")
+
+
+def _accepted_rows(waves: list[_JudgedWave], feed: Feed) -> DataFrame:
+    parts = (wave.accepted(part, part.stored.rows) for wave in waves for part in wave.parts)
+    columns = "file_name", *map(quoted, feed.columns)
+    return reduce(DataFrame.union, (part.select(*columns) for part in parts))
+
+
 def _check_columns(feed: Feed, target: str, columns: list[str], same=str) -> None:
     unknown = [name for name in feed.columns if same(name) not in map(same, columns)]
     if unknown:

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.concurrency import side_by_side
+from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed, sound_rows
 from loadbay.plans.loading import diagnosis, partners, repair, salvage
-from loadbay.plans.loading.loader import KEY_TOO_LONG, RESUME, LoadPolicy, load_files
+from loadbay.plans.loading.loader import (
+    KEY_TOO_LONG,
+    RESUME,
+    LoadPolicy,
+    load_files,
+    load_files_into_catalog,
+)
 from loadbay.sales import (
     DATA,
     EXPORT,
@@ -23,8 +30,10 @@ from loadbay.sales import (
     PARTNER_NAMES,
     sales_rows,
 )
-from loadbay.scratch import scratch_folder
+from loadbay.scratch import materialize, scratch_folder
+from loadbay.session import session_with
 from loadbay.sinks.exports import publish_file
+from loadbay.sinks.tables import LOAD_NO, scratch_catalog
 from loadbay.sources.bucket import Bucket
 from loadbay.sources.dataset import Dataset
 
@@ -75,6 +84,17 @@ def load_large_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("orders").select(*ORDER_COLUMNS)
 
 
+def load_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both zones into catalog tables; another session reads each row with its ledger id."""
+    landing, reader = Dataset(spark, data_dir).landing(), session_with(spark, {})
+    with scratch_catalog(spark) as catalog:
+        for prefix, feed in (DATA, ORDERS_AS_DELIVERED), (EXPORT, ORDERS):
+            load_files_into_catalog(landing.under(prefix), feed, catalog, "orders", "ledger")
+        orders, ledger = (catalog.table(reader, name).read() for name in ("orders", "ledger"))
+        recorded = join_lookup(orders, materialize(ledger), [LOAD_NO, "file_name"], "left")
+        return materialize(recorded.select(LOAD_NO, "id", "file_name", *ORDER_COLUMNS), spark)
+
+
 def ledger_after_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the headerless zone has been loaded on two more nights."""
     data = Dataset(spark, data_dir)

@@ -24,7 +24,7 @@ _OWNER = "loadbay.table"
 def full_name(spark: SparkSession, name: str) -> str:
     """With its database, so that it means the same in every session and never a temporary view."""
     if not _NAME.fullmatch(name):
-        raise ValueError(f"{name!r} is not a valid name for a view")
+        raise ValueError(f"{name!r} is not a valid name in Spark's catalog")
     return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
 
 
