@@ -10,9 +10,9 @@ from loadbay.functions.dates import parse_iso_day
 from loadbay.functions.keys import fits_ledger, is_csv, sender, zone
 from loadbay.operators.graphs import trace_roots
 from loadbay.operators.sequences import number_rows, slice_by_range, sliced_window
+from loadbay.sources.inventories import WRITE_EVENTS
 
 SMALL_FILE_BYTES = 4096
-WRITE_EVENTS = ("put", "copy")
 
 
 def list_prefixes(objects: DataFrame, prefixes: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from loadbay.plans.housekeeping import forecast, inventory, tidying
 from loadbay.sales import EXPORT, ORDERS
 from loadbay.scratch import scratch_folder
 from loadbay.sources.dataset import Dataset
+from loadbay.sources.inventories import bring_up_to_date
 
 _PREFIXES = ("data/", "data", "export/", "inbox/", "missing/")
 
@@ -18,6 +19,12 @@ def list_prefix_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.list_prefixes(objects, _PREFIXES)
 
 
+def list_from_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects that the bucket's inventory and its notifications together say it holds."""
+    data = Dataset(spark, data_dir)
+    return bring_up_to_date(data.landing().objects(), data.table("bucket_events"))
+
+
 def folder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects, bytes and small CSV files of every folder, to size loads and find clutter."""
     return inventory.folder_usage(Dataset(spark, data_dir).landing().objects())

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.csv_fields import BYTE_ORDER_MARK, RECORD
+from loadbay.functions.keys import is_under
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.records import Feed
 from loadbay.operators.sequences import number_rows
@@ -85,6 +86,15 @@ class Bucket(Landing):
         """The named files as they are now, which may not be as a notification described them."""
         return cls(Location.of(root), look_up_files(root, files), **options)
 
+    @classmethod
+    def of_inventory(
+        cls, root: Location | str, listing: DataFrame, *prefixes: str, **options
+    ) -> Bucket:
+        """As ``open``, but listing no folder: files that ``listing`` does not name are not seen."""
+        keys = listing.where(is_under(F.col("file_name"), prefixes or ("",))).select("file_name")
+        # Unstored, the keys' shuffle could be reused for the look-ups and merged into one task.
+        return cls.of_keys(root, materialize(keys.distinct()), **options)
+
     def objects(self) -> DataFrame:
         return self.listing
 

@@ -11,9 +11,9 @@ from loadbay.functions.keys import is_csv, is_under, sender, zone
 from loadbay.functions.times import clock_time, floor_time, seconds_between
 from loadbay.operators.joins import join_lookup, may_be_among
 from loadbay.operators.sequences import number_sessions, slice_by_range, sliced_window
-from loadbay.plans.housekeeping.inventory import WRITE_EVENTS
 from loadbay.scratch import materialize
 from loadbay.sinks.warehouse import Transaction, Warehouse
+from loadbay.sources.inventories import WRITE_EVENTS
 from loadbay.streaming.delivery import deliver, first_sightings, with_added
 from loadbay.streaming.revisions import create_revised_table, net_counts, revise, standing_rows
 
