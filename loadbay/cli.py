@@ -27,9 +27,11 @@ from loadbay.scratch import scratch_scope
 from loadbay.session import session_builder
 from loadbay.settings import MissingSettings, require
 from loadbay.sinks.releases import Release
+from loadbay.sinks.tables import Catalog
 from loadbay.sinks.warehouse import Snapshot, Warehouse
 from loadbay.sources.bucket import Bucket
 from loadbay.sources.database import Database, Split
+from loadbay.sources.inventories import bring_up_to_date, read_inventory
 from loadbay.storage import Location
 
 _SETTINGS = {
@@ -44,7 +46,9 @@ _SETTINGS = {
     "bucket": "folder or URI that keys are relative to",
     "key": "where in the bucket the extract goes",
     "prefix": "text that the keys start with",
-    "warehouse": "folder or URI of a Parquet warehouse, or a JDBC URL",
+    "inventory": "Parquet inventory report of the bucket, to use instead of listing it",
+    "notifications": "Parquet table of the bucket's events, which bring the inventory up to date",
+    "warehouse": "folder or URI of a Parquet warehouse, a JDBC URL, or catalog:DATABASE",
     "warehouse_user": "user name in a JDBC warehouse",
     "warehouse_class": "class that connects to a JDBC warehouse, if its jar is given with --jars",
     "target": "table in the warehouse",
@@ -73,6 +77,8 @@ _FLAGS = {
 _SOURCE_OPTIONS = ("source_user", "source_class", "split_by", "slices", "sample_from")
 _WAREHOUSE_OPTIONS = ("warehouse_user", "warehouse_class")
 _FEED_OPTIONS = ("date_column", "header", "no_null_marker")
+_LISTING_OPTIONS = ("inventory", "notifications")
+_JDBC, _CATALOG = "jdbc:", "catalog:"
 
 _INSPECTIONS = {
     "faults": validation.validate_files,
@@ -105,13 +111,13 @@ def _extract(spark: SparkSession, settings: Namespace) -> None:
 
 def _load(spark: SparkSession, settings: Namespace) -> int:
     """Load the CSV files under a prefix, each whole or not at all, and record them."""
-    warehouse = _warehouse(spark, settings)
+    warehouse = _parquet(spark, settings) if settings.explain else _warehouse(spark, settings)
     feed = _feed(settings, _target_schema(spark, warehouse, settings))
     job = _bucket(spark, settings), feed, warehouse, *_tables(settings), _policy(settings)
     if isinstance(warehouse, Database):
-        if settings.explain:
-            raise ValueError("--explain needs a Parquet warehouse")
         return _summarize(loader.load_files_into_database(*job))
+    if isinstance(warehouse, Catalog):
+        return _summarize(loader.load_files_into_catalog(*job))
     if not settings.explain:
         return _summarize(loader.load_files(*job))
     report, faults = diagnosis.load_and_explain(*job)
@@ -127,13 +133,13 @@ def _load(spark: SparkSession, settings: Namespace) -> int:
 def _load_release(spark: SparkSession, settings: Namespace) -> None:
     """Load an export of the current release, adapting the target to its columns."""
     release, export = Release.current(spark, settings.destination), settings.export or EXTRACTED
-    warehouse, date_column = Warehouse(spark, settings.warehouse), settings.date_column or None
+    warehouse, date_column = _parquet(spark, settings), settings.date_column or None
     evolution.load_release(release, export, warehouse, *_tables(settings), date_column)
 
 
 def _load_partners(spark: SparkSession, settings: Namespace) -> None:
     """Load new files that have their own separators, column names and date order."""
-    warehouse = Warehouse(spark, settings.warehouse)
+    warehouse = _parquet(spark, settings)
     feed = _feed(settings, _target_schema(spark, warehouse, settings))
     names = dict(pair.split("=") for pair in (settings.other_names or "").split(",") if pair)
     landing, required = _bucket(spark, settings), settings.required_columns.split(",")
@@ -142,7 +148,7 @@ def _load_partners(spark: SparkSession, settings: Namespace) -> None:
 
 def _unblock(spark: SparkSession, settings: Namespace) -> int:
     """Load new files, and move each failing one to the folder failed/ of the bucket."""
-    warehouse, bucket = Warehouse(spark, settings.warehouse), _bucket(spark, settings)
+    warehouse, bucket = _parquet(spark, settings), _bucket(spark, settings)
     feed, policy = _feed(settings, _target_schema(spark, warehouse, settings)), _policy(settings)
     report = unblocking.load_and_unblock(bucket, feed, warehouse, *_tables(settings), policy)
     return 0 if report is None else _summarize(report)
@@ -150,7 +156,7 @@ def _unblock(spark: SparkSession, settings: Namespace) -> int:
 
 def _rebuild(spark: SparkSession, settings: Namespace) -> None:
     """Replace a table by the rows of all the loads that its ledger records."""
-    warehouse, unreplayed = Warehouse(spark, settings.warehouse), f"{settings.ledger}_unreplayed"
+    warehouse, unreplayed = _parquet(spark, settings), f"{settings.ledger}_unreplayed"
     feed, bucket = _feed(settings, T.StructType.fromDDL(settings.schema)), _bucket(spark, settings)
     rebuilding.rebuild_from_ledger(bucket, feed, warehouse, *_tables(settings), unreplayed)
     print(f"{warehouse.read(unreplayed).count()} loads could not be replayed; see {unreplayed}")
@@ -167,7 +173,7 @@ def _transfer(spark: SparkSession, settings: Namespace) -> int:
         settings.bucket,
         settings.key,
         Feed(schema, settings.date_column),
-        warehouse if isinstance(warehouse, Database) else warehouse.location,
+        warehouse.location if isinstance(warehouse, Warehouse) else warehouse,
         settings.target,
         settings.ledger,
         _split(settings),
@@ -181,19 +187,19 @@ def _backfill(spark: SparkSession, settings: Namespace) -> None:
     if isinstance(warehouse, Database):
         updates.backfill_database_dates(spark, warehouse, settings.target, settings.date_column)
     else:
-        updates.backfill_dates(warehouse, settings.target, settings.date_column)
+        updates.backfill_dates(_parquet(spark, settings), settings.target, settings.date_column)
 
 
 def _compact(spark: SparkSession, settings: Namespace) -> None:
     """Merge the small loads of a table in a Parquet warehouse."""
-    Warehouse(spark, settings.warehouse).compact(settings.target)
+    _parquet(spark, settings).compact(settings.target)
 
 
 def _reclaim(spark: SparkSession, settings: Namespace) -> None:
     """Total a table's files by whether they are needed, and list those that can be deleted."""
     age = timedelta(days=float(settings.keep_days or 7))
     retention = reclaiming.Retention(int(settings.keep_versions or 1), age)
-    warehouse = Warehouse(spark, settings.warehouse)
+    warehouse = _parquet(spark, settings)
     files = reclaiming.reclaim_storage(warehouse, settings.target, retention)
     for row in sorted(reclaiming.storage_totals(files).collect()):
         print(f"{row.state}: {row.files} files, {row.bytes} bytes")
@@ -202,7 +208,7 @@ def _reclaim(spark: SparkSession, settings: Namespace) -> None:
 
 def _erase(spark: SparkSession, settings: Namespace) -> int:
     """Erase some people's rows from a table and from the files under a prefix."""
-    warehouse, owners = Warehouse(spark, settings.warehouse), spark.read.parquet(settings.owners)
+    warehouse, owners = _parquet(spark, settings), spark.read.parquet(settings.owners)
     feed = _feed(settings, _target_schema(spark, warehouse, settings))
     done = erasure.erase(owners, _bucket(spark, settings), feed, warehouse, settings.target)
     removed, unreadable = done.report.selectExpr("sum(removed)", "sum(unreadable)").first()
@@ -215,12 +221,13 @@ def _erase(spark: SparkSession, settings: Namespace) -> int:
 
 def _serve(spark: SparkSession, settings: Namespace) -> None:
     """Give a table a lasting view in Spark's catalog, which every later commit renews."""
-    Warehouse(spark, settings.warehouse).serve(settings.target, settings.view)
+    _warn_of_passing_catalog(spark)
+    _parquet(spark, settings).serve(settings.target, settings.view)
 
 
 def _sql(spark: SparkSession, settings: Namespace) -> None:
     """Run a query in Spark SQL on the tables of a Parquet warehouse."""
-    Warehouse(spark, settings.warehouse).expose()
+    _parquet(spark, settings).expose()
     _deliver(spark.sql(settings.query), settings.output)
 
 
@@ -259,7 +266,11 @@ def _parser() -> argparse.ArgumentParser:
     files_and_tables = ("bucket", "prefix", *tables)
     loading = ("schema", *_FEED_OPTIONS, "keep_going", "max_bad_percent")
     command(_extract, ("source_url", "query", "destination"), (*_SOURCE_OPTIONS, "versioned"))
-    command(_load, files_and_tables, (*loading, "resume", "explain", *_WAREHOUSE_OPTIONS))
+    command(
+        _load,
+        files_and_tables,
+        (*loading, "resume", "explain", *_LISTING_OPTIONS, *_WAREHOUSE_OPTIONS),
+    )
     command(_load_release, ("destination", *tables), ("export", "date_column"))
     command(
         _load_partners,
@@ -283,7 +294,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_serve, ("warehouse", "target"), ("view",))
     command(_sql, ("warehouse", "query"), ("output",))
-    inspect = command(_inspect, ("bucket", "prefix", "schema"), (*_FEED_OPTIONS, "output"))
+    inspect = command(
+        _inspect, ("bucket", "prefix", "schema"), (*_FEED_OPTIONS, *_LISTING_OPTIONS, "output")
+    )
     inspect.add_argument("report", choices=_INSPECTIONS)
     query = command(_query, ("data",), ("output",))
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
@@ -312,15 +325,38 @@ def _bucket(spark: SparkSession, settings: Namespace) -> Bucket:
     root = Location.of(settings.bucket)
     if not root.exists():
         raise FileNotFoundError(f"there is no bucket at {root.uri}")
-    return Bucket.open(spark, root, settings.prefix or "")
+    if not (settings.inventory or settings.notifications):
+        return Bucket.open(spark, root, settings.prefix or "")
+    require(**{"--inventory": settings.inventory})
+    listing = read_inventory(spark.read.parquet(settings.inventory))
+    if settings.notifications:
+        listing = bring_up_to_date(listing, spark.read.parquet(settings.notifications))
+    return Bucket.of_inventory(root, listing, settings.prefix or "")
 
 
-def _warehouse(spark: SparkSession, settings: Namespace) -> Warehouse | Database:
-    if settings.warehouse.startswith("jdbc:"):
+def _warehouse(spark: SparkSession, settings: Namespace) -> Warehouse | Database | Catalog:
+    if settings.warehouse.startswith(_JDBC):
         return _database(settings.warehouse, settings, "warehouse")
+    if settings.warehouse.startswith(_CATALOG):
+        _warn_of_passing_catalog(spark)
+        return Catalog(settings.warehouse.removeprefix(_CATALOG))
+    return _parquet(spark, settings)
+
+
+def _parquet(spark: SparkSession, settings: Namespace) -> Warehouse:
+    """Another kind of warehouse must not pass for the name of a folder."""
+    if settings.warehouse.startswith((_JDBC, _CATALOG)):
+        wish = "--explain" if settings.explain else "this command"
+        raise ValueError(f"{wish} needs a Parquet warehouse")
     return Warehouse(spark, settings.warehouse)
 
 
+def _warn_of_passing_catalog(spark: SparkSession) -> None:
+    setting = "spark.sql.catalogImplementation"
+    if spark.conf.get(setting) == "in-memory":
+        print(f"the catalog ends with this application unless {setting} is hive", file=sys.stderr)
+
+
 def _tables(settings: Namespace) -> tuple[str, str]:
     return settings.target, settings.ledger
 
@@ -351,11 +387,13 @@ def _feed(settings: Namespace, schema: T.StructType) -> Feed:
 
 
 def _target_schema(
-    spark: SparkSession, warehouse: Warehouse | Database, settings: Namespace
+    spark: SparkSession, warehouse: Warehouse | Database | Catalog, settings: Namespace
 ) -> T.StructType:
     if settings.schema:
         return T.StructType.fromDDL(settings.schema)
-    if isinstance(warehouse, Database):
+    if isinstance(warehouse, Catalog) and not warehouse.table(spark, settings.target).exists():
+        raise MissingSettings(["--schema"])
+    if isinstance(warehouse, Database | Catalog):
         stored = warehouse.read(spark, settings.target).schema
     elif (snapshot := Snapshot(warehouse)).exists(settings.target):
         stored = snapshot.delivered_schema(settings.target)
